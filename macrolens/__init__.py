@@ -18,3 +18,11 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python workers may not have this package installed; ship the few Arrow
+# and pandas helpers by value with each task instead of by import.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -158,3 +158,114 @@ def table_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_to_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period start dates of raw statistics table rows."""
     return selection.period_to_date(_cells(spark, data_dir), _catalog(spark, data_dir))
+
+
+# -- trades and sectors ------------------------------------------------------------
+
+from macrolens.operators import sectors as sector_ops  # noqa: E402
+from macrolens.operators import trades as trade_ops  # noqa: E402
+
+
+def _clean_trades(spark, data_dir):
+    return trade_ops.clean_trades(read_table(spark, data_dir, "trades"))
+
+
+def _tickers(spark, data_dir):
+    return read_table(spark, data_dir, "tickers")
+
+
+def clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective trades without repeats, cancel records or cancelled trades."""
+    return _clean_trades(spark, data_dir)
+
+
+def ticker_daily_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars of every ticker from effective trades."""
+    return trade_ops.ticker_daily_bars(_clean_trades(spark, data_dir))
+
+
+def daily_vwap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average price and traded value per ticker and day."""
+    return trade_ops.daily_vwap(_clean_trades(spark, data_dir))
+
+
+def ticker_monthly_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end price, trade count and volume of every ticker."""
+    return trade_ops.ticker_monthly_prices(_clean_trades(spark, data_dir))
+
+
+def late_trade_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late trade records per trade month, with a one-day allowance."""
+    return trade_ops.late_trade_report(read_table(spark, data_dir, "trades"))
+
+
+def top_tickers_by_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most traded tickers by value in each month."""
+    return trade_ops.top_tickers_by_turnover(trade_ops.daily_vwap(_clean_trades(spark, data_dir)))
+
+
+def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile price per ticker and month."""
+    return trade_ops.approx_price_quantiles(_clean_trades(spark, data_dir))
+
+
+def sector_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly equal-weight sector returns and chained levels."""
+    prices = trade_ops.ticker_monthly_prices(_clean_trades(spark, data_dir))
+    return sector_ops.sector_index(prices, _tickers(spark, data_dir))
+
+
+def sector_turnover_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded value and active tickers per sector and month."""
+    vwap = trade_ops.daily_vwap(_clean_trades(spark, data_dir))
+    return sector_ops.sector_turnover_monthly(vwap, _tickers(spark, data_dir))
+
+
+def approx_distinct_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct tickers traded per sector and month."""
+    return sector_ops.approx_distinct_tickers(_clean_trades(spark, data_dir), _tickers(spark, data_dir))
+
+
+def rolling_sector_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month rolling volatility of sector returns."""
+    return sector_ops.rolling_sector_volatility(sector_index_job(spark, data_dir))
+
+
+def sector_return_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlation of sector monthly returns."""
+    return sector_ops.sector_return_correlation(sector_index_job(spark, data_dir))
+
+
+# -- landed files --------------------------------------------------------------------
+
+from macrolens.sources import files as file_ops  # noqa: E402
+from macrolens.sources import workbook as workbook_ops  # noqa: E402
+
+
+def _landed(spark, data_dir):
+    return read_table(spark, data_dir, "landed_files")
+
+
+def file_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files landed directly in each source folder."""
+    return file_ops.file_manifest(_landed(spark, data_dir))
+
+
+def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the landed comma-separated BCB and IBGE files."""
+    return file_ops.csv_scan(_landed(spark, data_dir))
+
+
+def csv_dialect_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separator, encoding, header and size of each exchange CSV."""
+    return file_ops.csv_dialect_scan(_landed(spark, data_dir))
+
+
+def workbook_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the first sheet of every landed workbook."""
+    return workbook_ops.workbook_scan(_landed(spark, data_dir))
+
+
+def market_export_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly observations of every exchange CSV export, damaged ones included."""
+    return file_ops.market_export_scan(_landed(spark, data_dir))
