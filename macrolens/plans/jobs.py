@@ -269,3 +269,210 @@ def workbook_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_export_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly observations of every exchange CSV export, damaged ones included."""
     return file_ops.market_export_scan(_landed(spark, data_dir))
+
+
+# -- quality reports, time series, releases, regional output ---------------------------
+
+from macrolens.functions.text import fold_text as _fold  # noqa: E402
+from macrolens.operators import quality as quality_ops  # noqa: E402
+from macrolens.operators import regional as regional_ops  # noqa: E402
+from macrolens.operators import releases as release_ops  # noqa: E402
+from macrolens.operators import resilience as resilience_ops  # noqa: E402
+from macrolens.operators import timeseries as ts_ops  # noqa: E402
+
+WIDE_INDEX_FILE = "/landing/ibge/indice_precos_wide.csv"
+
+
+def b3_inventory_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a landed file exists for each expected exchange series."""
+    return quality_ops.b3_inventory(_catalog(spark, data_dir), _landed(spark, data_dir))
+
+
+def coverage_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and missing cells of every landed data file, or the error."""
+    return quality_ops.ordered_report(quality_ops.coverage_audit(_landed(spark, data_dir)))
+
+
+def unpivot_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide price-index file as one row per date and measure."""
+    return file_ops.unpivot_indicators(_landed(spark, data_dir), WIDE_INDEX_FILE)
+
+
+def reconcile_vintages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier exported series against freshly cleaned ones."""
+    old = ts_ops.previous_vintage(file_ops.csv_scan(_landed(spark, data_dir)))
+    return ts_ops.reconcile_vintages(old, cleaning.clean_series(_payloads(spark, data_dir)))
+
+
+def _clean(spark, data_dir):
+    return cleaning.clean_series(_payloads(spark, data_dir))
+
+
+def resample_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One value per clean series and month."""
+    return ts_ops.resample_monthly(_clean(spark, data_dir))
+
+
+def monthly_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All monthly series on one calendar with gaps of up to three months filled."""
+    return ts_ops.monthly_panel(ts_ops.resample_monthly(_clean(spark, data_dir)))
+
+
+def _monthly_rows(spark, data_dir):
+    return ts_ops.monthly_series_rows(_clean(spark, data_dir), _catalog(spark, data_dir))
+
+
+def horizon_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes over 1, 3, 6 and 12 months of every monthly series."""
+    return ts_ops.horizon_change(_monthly_rows(spark, data_dir))
+
+
+def year_to_date_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change since the previous December of every monthly series."""
+    return ts_ops.year_to_date_change(_monthly_rows(spark, data_dir))
+
+
+def series_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without a usable value inside each clean series' span."""
+    return ts_ops.series_gap_report(ts_ops.resample_monthly(_clean(spark, data_dir)))
+
+
+def _releases(spark, data_dir):
+    return release_ops.distinct_releases(read_table(spark, data_dir, "releases"))
+
+
+def first_release_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First print of every period of every series."""
+    return release_ops.first_release_series(_releases(spark, data_dir))
+
+
+def revision_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move between first and latest publication of every period."""
+    return release_ops.revision_summary(_releases(spark, data_dir))
+
+
+def release_lag_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publication lag statistics per series."""
+    first = release_ops.first_release_series(_releases(spark, data_dir))
+    return release_ops.release_lag_stats(first, _catalog(spark, data_dir))
+
+
+def point_in_time_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value known at the start of every month from 2003-01 to 2026-07."""
+    return release_ops.point_in_time_join(_releases(spark, data_dir))
+
+
+def _regional(spark, data_dir):
+    return regional_ops.parse_regional_output(read_table(spark, data_dir, "regional_output"))
+
+
+def _states(spark, data_dir):
+    return read_table(spark, data_dir, "state_units")
+
+
+def parse_grouped_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional output figures parsed from grouped-number text."""
+    return _regional(spark, data_dir).select("municipality_code", "year", "sector", "value_text", "value")
+
+
+def dimension_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipal output rolled up to states, regions and the country per year."""
+    return regional_ops.dimension_rollup(_regional(spark, data_dir), _states(spark, data_dir))
+
+
+def regional_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year output growth per state and sector."""
+    return regional_ops.regional_growth(_regional(spark, data_dir), _states(spark, data_dir))
+
+
+def regional_sector_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector shares of regional output per year."""
+    return regional_ops.regional_sector_share(_regional(spark, data_dir), _states(spark, data_dir))
+
+
+def fold_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folded form of every distinct name and label of the dimension tables."""
+    tickers = _tickers(spark, data_dir)
+    output = read_table(spark, data_dir, "regional_output")
+    states = _states(spark, data_dir)
+    texts = (
+        tickers.select(F.col("company_name").alias("text"))
+        .unionByName(tickers.select(F.col("sector").alias("text")))
+        .unionByName(tickers.select(F.col("subsector").alias("text")))
+        .unionByName(output.select(F.col("municipality_name").alias("text")))
+        .unionByName(output.select(F.col("sector").alias("text")))
+        .unionByName(states.select(F.col("name").alias("text")))
+        .unionByName(states.select(F.col("region").alias("text")))
+    )
+    distinct = texts.filter(F.col("text").isNotNull()).distinct()
+    return distinct.select("text", _fold("text").alias("folded"))
+
+
+# -- resilience -------------------------------------------------------------------------
+
+def _benchmark(spark, data_dir):
+    return resilience_ops.benchmark_levels(file_ops.market_export_scan(_landed(spark, data_dir)))
+
+
+def _index(spark, data_dir):
+    return sector_index_job(spark, data_dir)
+
+
+def _scenarios(spark, data_dir):
+    return read_table(spark, data_dir, "scenarios")
+
+
+def stress_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark stress episodes at a 10% drawdown threshold."""
+    return resilience_ops.stress_periods(_benchmark(spark, data_dir))
+
+
+def benchmark_drawdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running peak and drawdown of the benchmark."""
+    return resilience_ops.benchmark_drawdown(_benchmark(spark, data_dir))
+
+
+def tag_scenarios_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector months tagged with every scenario they overlap."""
+    return resilience_ops.tag_scenarios(_index(spark, data_dir), _scenarios(spark, data_dir))
+
+
+def _risk_return(spark, data_dir):
+    index = _index(spark, data_dir)
+    tagged = resilience_ops.tag_scenarios(index, _scenarios(spark, data_dir))
+    return resilience_ops.sector_risk_return(tagged, index, _benchmark(spark, data_dir))
+
+
+def sector_risk_return_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk and return of every sector in every scenario."""
+    return _risk_return(spark, data_dir)
+
+
+def resilience_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resilience rank of sectors within each scenario."""
+    return resilience_ops.resilience_ranking(_risk_return(spark, data_dir))
+
+
+def sector_resilience_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sectors held up best in the benchmark's stress months."""
+    episodes = resilience_ops.stress_periods(_benchmark(spark, data_dir))
+    return resilience_ops.sector_resilience_ranking(_index(spark, data_dir), episodes)
+
+
+def top_sectors_per_scenario_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most resilient sectors of every scenario."""
+    ranking = resilience_ops.resilience_ranking(_risk_return(spark, data_dir))
+    return resilience_ops.top_sectors_per_scenario(ranking, _scenarios(spark, data_dir))
+
+
+def scenario_benchmark_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compound return and worst drawdown of the benchmark per scenario."""
+    drawdowns = resilience_ops.benchmark_drawdown(_benchmark(spark, data_dir))
+    return resilience_ops.scenario_benchmark_summary(drawdowns, _scenarios(spark, data_dir))
+
+
+def point_in_time_feature_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector next-month returns beside the macro values known at each month start."""
+    from macrolens.operators.models import feature_panel
+
+    return feature_panel(_index(spark, data_dir), _releases(spark, data_dir))

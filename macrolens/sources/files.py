@@ -265,3 +265,75 @@ def wide_file_cells(landed: DataFrame, path: str, sep: str) -> DataFrame:
         (F.col("row_idx") + 1).alias("row_no"),
         F.transform(split_fields(F.col("record"), sep), unquote).alias("fields"),
     )
+
+
+def unpivot_indicators(landed: DataFrame, path: str) -> DataFrame:
+    """One row per date and measure of a ``;``-separated wide indicator file.
+
+    Column 1 is a day-first date; every other column is a measure named by
+    its header text, parsed as a grouped number. Lines without a date are
+    dropped; empty cells give null values.
+    """
+    from macrolens.functions.parsing import parse_day_first_date
+
+    rows = wide_file_cells(landed, path, ";")
+    measures = rows.select(
+        parse_day_first_date(strip_space(F.try_element_at(F.col("fields"), F.lit(1)))).alias("obs_date"),
+        "fields",
+        F.posexplode("header").alias("col_idx", "measure"),
+    ).filter((F.col("col_idx") > 0) & F.col("obs_date").isNotNull())
+    return measures.select(
+        "obs_date",
+        "measure",
+        parse_grouped_number(F.try_element_at(F.col("fields"), F.col("col_idx") + 1)).alias("value"),
+    )
+
+
+def workbook_export_lines(landed: DataFrame) -> DataFrame:
+    """Month, year and value of workbook exports under the B3 folder (any depth).
+
+    Columns 1 to 3 of each sheet row after the header are month, year and
+    value; a numeric value cell is used as stored, text by the grouped-number
+    rule.
+    """
+    from macrolens.sources.workbook import sheet_cells
+
+    books = landed.filter(
+        F.col("path").startswith("/landing/b3/") & base_name(F.col("path")).rlike(r"(?i)\.xlsx$")
+    )
+    cells = sheet_cells(books).filter((F.col("sheet_row") > 1) & F.col("col").between(1, 3))
+    rows = cells.groupBy("path", "sheet_row").agg(
+        F.max(F.when(F.col("col") == 1, F.col("text"))).alias("m"),
+        F.max(F.when(F.col("col") == 2, F.col("text"))).alias("y"),
+        F.max(F.when(F.col("col") == 3, F.struct("kind", "text"))).alias("v"),
+    )
+    whole = r"^\d+(\.0+)?$"
+    m, y = strip_space(F.col("m")), strip_space(F.col("y"))
+    value = F.when(F.col("v.kind") == "string", parse_grouped_number(F.col("v.text"))).otherwise(
+        F.col("v.text").try_cast("double")
+    )
+    return rows.filter(m.rlike(whole) & y.rlike(whole)).select(
+        "path",
+        F.col("sheet_row").cast("long").alias("line_no"),
+        m.try_cast("double").cast("int").alias("month"),
+        y.try_cast("double").cast("int").alias("year"),
+        value.alias("value"),
+    ).filter(F.col("month").between(1, 12))
+
+
+def market_export_observations(landed: DataFrame) -> DataFrame:
+    """Monthly observations of every B3 CSV and workbook export, one per file and month.
+
+    The later line (or sheet row) wins for a repeated month, even when its
+    value is null.
+    """
+    csv_lines = market_export_lines(landed).select(
+        "path", "line_no", "month", "year", parse_grouped_number("value_text").alias("value")
+    )
+    lines = csv_lines.unionByName(workbook_export_lines(landed))
+    dated = lines.withColumn("obs_date", month_date(F.col("year"), F.col("month"))).filter(
+        F.col("obs_date").isNotNull()
+    )
+    return dated.groupBy(F.col("path").alias("source_file"), "obs_date").agg(
+        F.max_by("value", "line_no").alias("value")
+    )
