@@ -6,11 +6,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from macrolens.functions.parsing import strip_space
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _fold_arrow(values: pa.Array) -> pa.Array:
     decomposed = pc.utf8_normalize(values, "NFKD")
     ascii_only = pc.replace_substring_regex(decomposed, r"[^\x00-\x7f]", "")
