@@ -476,3 +476,91 @@ def point_in_time_feature_panel_job(spark: SparkSession, data_dir: str) -> DataF
     from macrolens.operators.models import feature_panel
 
     return feature_panel(_index(spark, data_dir), _releases(spark, data_dir))
+
+
+# -- publishing runs ----------------------------------------------------------------------
+
+import hashlib  # noqa: E402
+
+from macrolens.plans import ingest as ingest_ops  # noqa: E402
+from macrolens.session import output_dir as _output_dir  # noqa: E402
+
+# Responses fetched from this instant on form the incremental batch.
+INCREMENTAL_CUTOFF = dt.datetime(2026, 7, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def _out(spark, job, data_dir):
+    """Stable output folder of a job for one input folder, so reruns replace it."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{_output_dir(spark, job)}/{tag}"
+
+
+def ingest_bcb_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish clean central-bank series and report each series' outcome."""
+    out = _out(spark, "ingest_bcb_series", data_dir)
+    return ingest_ops.ingest_bcb_series(_payloads(spark, data_dir), _catalog(spark, data_dir), out)
+
+
+def ingest_sidra_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one raw labelled table per statistics series and report the outcome."""
+    out = _out(spark, "ingest_sidra_tables", data_dir)
+    return ingest_ops.ingest_sidra_tables(_payloads(spark, data_dir), _catalog(spark, data_dir), out, f"{out}/_staging")
+
+
+def publish_sidra_selections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the per-series selection tables and return the selected rows."""
+    out = _out(spark, "select_sidra_indicators", data_dir)
+    return ingest_ops.select_sidra_indicators(_payloads(spark, data_dir), out, f"{out}/_staging")
+
+
+def ingest_market_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish monthly observations of every exchange export."""
+    out = _out(spark, "ingest_market_exports", data_dir)
+    return ingest_ops.ingest_market_exports(_landed(spark, data_dir), out)
+
+
+def publish_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the exchange file inventory and return it."""
+    out = _out(spark, "b3_inventory_report", data_dir)
+    return ingest_ops.write_inventory(_catalog(spark, data_dir), _landed(spark, data_dir), out)
+
+
+def publish_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the coverage report, ordered by source and file name, and return it."""
+    out = _out(spark, "coverage_audit", data_dir)
+    return ingest_ops.write_coverage(_landed(spark, data_dir), out)
+
+
+def quarantine_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine rejected responses and return the validation of every response."""
+    out = _out(spark, "payload_validation", data_dir)
+    payloads = _payloads(spark, data_dir)
+    ingest_ops.quarantine_rejected(payloads, f"{out}/quarantine")
+    return payload_ops.payload_validation(payloads)
+
+
+def ingestion_run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One status line per catalogued API series."""
+    return ingest_ops.ingestion_run_summary(_payloads(spark, data_dir), _catalog(spark, data_dir))
+
+
+def export_series_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every clean series as a CSV file and count the lines written."""
+    out = _out(spark, "export_series_csv", data_dir)
+    return ingest_ops.export_series_csv(_clean(spark, data_dir), out)
+
+
+def full_refresh_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every ingestion step and report one line per API series."""
+    out = _out(spark, "full_refresh_run", data_dir)
+    return ingest_ops.full_refresh_run(
+        _payloads(spark, data_dir), _catalog(spark, data_dir), _landed(spark, data_dir), out, f"{out}/_staging"
+    )
+
+
+def incremental_series_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge responses landed after the cutoff into stored clean series."""
+    from macrolens.session import new_run_dir
+
+    state = new_run_dir(spark, "incremental_series_refresh")
+    return ingest_ops.incremental_series_refresh(spark, _payloads(spark, data_dir), state, INCREMENTAL_CUTOFF)
