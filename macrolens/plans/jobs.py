@@ -564,3 +564,45 @@ def incremental_series_refresh_job(spark: SparkSession, data_dir: str) -> DataFr
 
     state = new_run_dir(spark, "incremental_series_refresh")
     return ingest_ops.incremental_series_refresh(spark, _payloads(spark, data_dir), state, INCREMENTAL_CUTOFF)
+
+
+# -- streaming ----------------------------------------------------------------------------
+
+import os  # noqa: E402
+
+from macrolens.streaming import jobs as stream_ops  # noqa: E402
+
+
+def _stream_dirs(spark, job):
+    from macrolens.session import new_run_dir
+
+    run = new_run_dir(spark, job)
+    return f"{run}/state", f"{run}/checkpoint"
+
+
+def stream_payload_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean series kept current by a stream of landed responses."""
+    state, ckpt = _stream_dirs(spark, "stream_payload_ingest")
+    source = stream_ops.file_stream(spark, os.path.join(data_dir, "payloads.parquet"))
+    return stream_ops.stream_payload_ingest(spark, source, state, ckpt)
+
+
+def stream_trade_daily_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars kept current by the trade feed, late records included."""
+    state, ckpt = _stream_dirs(spark, "stream_trade_daily_bars")
+    source = stream_ops.file_stream(spark, os.path.join(data_dir, "trades.parquet"))
+    return stream_ops.stream_trade_daily_bars(spark, source, state, ckpt)
+
+
+def stream_release_asof_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest known value of every series kept current by the release feed."""
+    state, ckpt = _stream_dirs(spark, "stream_release_asof")
+    source = stream_ops.file_stream(spark, os.path.join(data_dir, "releases.parquet"))
+    return stream_ops.stream_release_asof(spark, source, state, ckpt)
+
+
+def stream_file_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage report kept current as files land."""
+    state, ckpt = _stream_dirs(spark, "stream_file_coverage")
+    source = stream_ops.file_stream(spark, os.path.join(data_dir, "landed_files.parquet"))
+    return stream_ops.stream_file_coverage(spark, source, state, ckpt)
