@@ -26,3 +26,174 @@ def feature_panel(index: DataFrame, releases: DataFrame) -> DataFrame:
     return sector_months.join(known, "month").select(
         "sector", "month", "series_id", "known_value", "known_period", "sector_return", "next_return"
     )
+
+
+# -- shared feature tables -------------------------------------------------------------
+
+import numpy as np  # noqa: E402
+import pandas as pd  # noqa: E402
+from pyspark.ml import Pipeline  # noqa: E402
+from pyspark.ml.classification import LogisticRegression  # noqa: E402
+from pyspark.ml.feature import Imputer, VectorAssembler  # noqa: E402
+from pyspark.ml.functions import vector_to_array  # noqa: E402
+from pyspark.ml.regression import LinearRegression  # noqa: E402
+from pyspark.sql import Window  # noqa: E402
+
+from macrolens.functions.time import month_index  # noqa: E402
+from macrolens.operators.resilience import benchmark_drawdown, stress_flags  # noqa: E402
+from macrolens.operators.timeseries import month_calendar  # noqa: E402
+
+TRAIN_FRACTION = 0.8
+MIN_TRAIN_MONTHS = 24
+RIDGE = 1e-6
+
+
+def release_series(releases: DataFrame) -> list[str]:
+    """Names of the macro series (small metadata, used as pivot values)."""
+    return sorted(r[0] for r in releases.select("series_id").distinct().collect())
+
+
+def _feature_name(series_id: str) -> str:
+    return "f_" + "".join(ch if ch.isalnum() else "_" for ch in series_id)
+
+
+def wide_feature_panel(index: DataFrame, releases: DataFrame, series: list[str]) -> DataFrame:
+    """One row per sector month with one known-value column per macro series."""
+    panel = feature_panel(index, releases)
+    wide = panel.groupBy("sector", "month", "sector_return", "next_return").pivot("series_id", series).agg(
+        F.first("known_value")
+    )
+    return wide.select(
+        "sector", "month", "sector_return", "next_return",
+        *[F.col(f"`{s}`").alias(_feature_name(s)) for s in series],
+    )
+
+
+def monthly_macro_features(releases: DataFrame, series: list[str]) -> DataFrame:
+    """One row per as-of month with one known-value column per macro series."""
+    known = point_in_time_values(releases, complete=True)
+    wide = known.groupBy(F.col("asof_date").alias("month")).pivot("series_id", series).agg(F.first("value"))
+    return wide.select("month", *[F.col(f"`{s}`").alias(_feature_name(s)) for s in series])
+
+
+def chronological_cutoff(df: DataFrame, fraction: float = TRAIN_FRACTION):
+    """A scalar month: rows before it train, rows from it on are scored."""
+    return df.select(F.percentile_approx(month_index("month"), fraction).alias("_m")).select(
+        F.make_date((F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int"), F.lit(1))
+    ).scalar()
+
+
+def _fit_and_score(df: DataFrame, features: list[str], estimator, cutoff) -> DataFrame:
+    train = df.filter(F.col("month") < cutoff)
+    imputer = Imputer(inputCols=features, outputCols=[f"{c}_i" for c in features], strategy="mean")
+    assembler = VectorAssembler(inputCols=[f"{c}_i" for c in features], outputCol="features", handleInvalid="keep")
+    model = Pipeline(stages=[imputer, assembler, estimator]).fit(train)
+    split = F.when(F.col("month") < cutoff, F.lit("train")).otherwise(F.lit("test"))
+    return model.transform(df).withColumn("split", split)
+
+
+def resilience_model(index: DataFrame, releases: DataFrame, levels: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """Linear model of next-month sector excess return on point-in-time macro values.
+
+    The label is the sector's next-month return minus the benchmark's; the
+    features are values known at the start of the month. Months before the
+    chronological cutoff train the model; later months are scored.
+    """
+    series = release_series(releases)
+    wide = wide_feature_panel(index, releases, series)
+    bench = benchmark_drawdown(levels).select(
+        F.add_months("month", -1).alias("month"), F.col("monthly_return").alias("bench_next")
+    )
+    rows = wide.join(bench, "month").withColumn("label", F.col("next_return") - F.col("bench_next")).filter(
+        F.col("label").isNotNull()
+    )
+    features = ["sector_return"] + [_feature_name(s) for s in series]
+    scored = _fit_and_score(rows, features, LinearRegression(regParam=0.01, labelCol="label"), chronological_cutoff(rows, fraction))
+    return scored.select("sector", "month", "split", "label", "prediction")
+
+
+def stress_month_classifier(releases: DataFrame, levels: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """Logistic model of whether next month is a benchmark stress month."""
+    series = release_series(releases)
+    flags = stress_flags(levels).select(
+        F.add_months("month", -1).alias("month"), F.col("stress").cast("double").alias("label")
+    )
+    rows = monthly_macro_features(releases, series).join(flags, "month")
+    features = [_feature_name(s) for s in series]
+    scored = _fit_and_score(rows, features, LogisticRegression(regParam=0.01), chronological_cutoff(rows, fraction))
+    return scored.select(
+        "month", "split", "label", vector_to_array("probability")[1].alias("probability"), "prediction"
+    )
+
+
+def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
+    k = int(pdf["k"].iloc[0])
+    xtx = np.zeros((k, k))
+    xty = np.zeros(k)
+    for i, j, v in zip(pdf["i"], pdf["j"], pdf["v"]):
+        if j < 0:
+            xty[i] = v
+        else:
+            xtx[i, j] = xtx[j, i] = v
+    beta = np.linalg.solve(xtx + RIDGE * np.eye(k), xty)
+    return pd.DataFrame({"month": [pdf["month"].iloc[0]], "n_train": [int(pdf["n"].iloc[0])], "beta": [beta.tolist()]})
+
+
+def walk_forward_backtest(index: DataFrame, releases: DataFrame, min_train: int = MIN_TRAIN_MONTHS) -> DataFrame:
+    """Month-by-month refit of the sector model on data known at the time.
+
+    The model regresses the next-month sector return on the sector's return
+    this month and the macro values known at the start of the month (nulls
+    as 0), with an intercept. The prediction for month m is made at its end,
+    from rows whose outcome was known by then: months up to m-1. Sums of
+    x x' and x y are accumulated over months (a window per matrix entry), so
+    each refit is a small linear solve. Each month's sectors are ranked by
+    the prediction.
+    """
+    series = release_series(releases)
+    features = [_feature_name(s) for s in series]
+    k = len(features) + 2
+    rows = wide_feature_panel(index, releases, series).select(
+        "sector", "month", "next_return",
+        F.array(
+            F.lit(1.0), F.col("sector_return"), *[F.coalesce(F.col(c), F.lit(0.0)) for c in features]
+        ).alias("x"),
+    )
+    train = rows.filter(F.col("next_return").isNotNull())
+    entries = train.select(
+        "month", F.posexplode("x").alias("i", "xi"), "x", "next_return"
+    ).select(
+        "month", "i",
+        F.explode(F.concat(
+            F.transform(F.sequence(F.lit(0), F.col("i")), lambda j: F.struct(j.alias("j"), (F.col("xi") * F.col("x")[j]).alias("v"))),
+            F.array(F.struct(F.lit(-1).alias("j"), (F.col("xi") * F.col("next_return")).alias("v"))),
+        )).alias("e"),
+    ).select("month", "i", "e.j", "e.v")
+    # Entry (-1, -1) counts the training rows.
+    counted = entries.unionByName(
+        train.select("month", F.lit(-1).alias("i"), F.lit(-1).alias("j"), F.lit(1.0).alias("v"))
+    )
+    per_month = counted.groupBy("month", "i", "j").agg(F.sum("v").alias("v"))
+    # Every matrix entry gets every calendar month (an explode, not a join),
+    # and each month takes the sums of all earlier months.
+    lo = rows.select(F.min("month")).scalar()
+    hi = rows.select(F.max("month")).scalar()
+    calendar = month_calendar(per_month.select("i", "j").distinct(), lo, hi)
+    w = Window.partitionBy("i", "j").orderBy(month_index("month")).rangeBetween(Window.unboundedPreceding, -1)
+    cum = calendar.join(per_month, ["month", "i", "j"], "left").select(
+        "month", "i", "j", F.sum("v").over(w).alias("v")
+    ).filter(F.col("v").isNotNull())
+    n_train = cum.filter(F.col("i") == -1).select("month", F.col("v").cast("long").alias("n"))
+    stats = cum.filter(F.col("i") >= 0).join(n_train, "month").filter(F.col("n") >= min_train)
+    betas = stats.withColumn("k", F.lit(k)).groupBy("month").applyInPandas(
+        _solve, "month date, n_train long, beta array<double>"
+    )
+    scored = rows.join(betas, "month").select(
+        "sector", "month", "n_train", "next_return",
+        F.aggregate(F.zip_with("x", "beta", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v).alias("prediction"),
+    )
+    rank_w = Window.partitionBy("month").orderBy(F.col("prediction").desc())
+    return scored.select(
+        "month", "sector", "n_train", "prediction", F.col("next_return").alias("actual"),
+        F.rank().over(rank_w).cast("int").alias("predicted_rank"),
+    )

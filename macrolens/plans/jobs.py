@@ -606,3 +606,23 @@ def stream_file_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     state, ckpt = _stream_dirs(spark, "stream_file_coverage")
     source = stream_ops.file_stream(spark, os.path.join(data_dir, "landed_files.parquet"))
     return stream_ops.stream_file_coverage(spark, source, state, ckpt)
+
+
+# -- models --------------------------------------------------------------------------------
+
+from macrolens.operators import models as model_ops  # noqa: E402
+
+
+def resilience_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of next-month sector excess return from point-in-time macro values."""
+    return model_ops.resilience_model(_index(spark, data_dir), _releases(spark, data_dir), _benchmark(spark, data_dir))
+
+
+def stress_month_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that next month is a benchmark stress month."""
+    return model_ops.stress_month_classifier(_releases(spark, data_dir), _benchmark(spark, data_dir))
+
+
+def walk_forward_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-by-month refit of the sector model with out-of-sample predictions and ranks."""
+    return model_ops.walk_forward_backtest(_index(spark, data_dir), _releases(spark, data_dir))
