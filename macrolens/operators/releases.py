@@ -133,3 +133,23 @@ def latest_known(releases: DataFrame) -> DataFrame:
         F.col("_r.release_date").alias("release_date"),
         F.col("_r.value").alias("value"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``releases`` view.
+FIRST_RELEASE_SQL = """
+WITH d AS (SELECT DISTINCT ON (release_id) * FROM releases)
+SELECT series_id, ref_period, arg_min(release_date, (release_date, release_id)) AS release_date,
+       arg_min_null(value, (release_date, release_id)) AS value
+FROM d GROUP BY 1, 2
+"""
+
+REVISION_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT ON (release_id) * FROM releases),
+g AS (SELECT series_id, ref_period, count(DISTINCT release_id) AS n_releases,
+             arg_min_null(value, (release_date, release_id)) AS first_value,
+             arg_max_null(value, (release_date, release_id)) AS latest_value
+      FROM d GROUP BY 1, 2)
+SELECT *, latest_value - first_value AS revision,
+       CASE WHEN first_value <> 0 THEN 100 * (latest_value - first_value) / first_value END AS revision_pct
+FROM g
+"""

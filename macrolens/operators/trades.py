@@ -144,3 +144,38 @@ def approx_price_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFram
     return agg.select(
         "ticker", "month", "n_trades", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
+
+
+# Reference SQL (DuckDB dialect) for the trade reports, over a ``trades`` view.
+EFFECTIVE_TRADES_SQL = """
+WITH d AS (SELECT DISTINCT ON (trade_id) * FROM trades),
+cancelled AS (SELECT DISTINCT ref_trade_id AS trade_id FROM trades WHERE trade_type = 'cancel' AND ref_trade_id IS NOT NULL)
+SELECT trade_id, trim(ticker) AS ticker, trade_ts, price, quantity, trade_type, received_at
+FROM d
+WHERE trade_type IN ('regular', 'odd_lot') AND trade_id NOT IN (SELECT trade_id FROM cancelled)
+"""
+
+DAILY_VWAP_SQL = f"""
+WITH c AS ({EFFECTIVE_TRADES_SQL})
+SELECT ticker, CAST(timezone('UTC', trade_ts) AS DATE) AS trade_date,
+       sum(price * quantity) AS traded_value, CAST(sum(quantity) AS BIGINT) AS volume,
+       sum(price * quantity) / sum(quantity) AS vwap
+FROM c WHERE price IS NOT NULL AND quantity > 0
+GROUP BY 1, 2
+"""
+
+TICKER_MONTHLY_PRICES_SQL = f"""
+WITH c AS ({EFFECTIVE_TRADES_SQL})
+SELECT ticker, CAST(date_trunc('month', timezone('UTC', trade_ts)) AS DATE) AS month,
+       arg_max(price, (trade_ts, trade_id)) AS close, count(*) AS n_trades, CAST(sum(quantity) AS BIGINT) AS volume
+FROM c WHERE price IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATE_TRADE_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT ON (trade_id) trade_id, trade_ts, received_at FROM trades),
+x AS (SELECT *, (epoch_us(received_at) - epoch_us(trade_ts)) AS delay FROM d)
+SELECT CAST(date_trunc('month', timezone('UTC', trade_ts)) AS DATE) AS month, count(*) AS n_records,
+       count(*) FILTER (WHERE delay > 86400000000) AS n_late, max(delay) / 3600000000.0 AS max_delay_hours
+FROM x GROUP BY 1
+"""
