@@ -71,8 +71,12 @@ def bcb_series_status(payloads: DataFrame) -> DataFrame:
     response (``block_failed``), or when its accepted responses hold no
     element at all (``no_data``). Computed on the narrow validation columns.
     """
-    validated = validate_payloads(payloads.filter(F.col("source") == "BCB")).select(
-        "series_id", "block_no", "accepted", "n_elements"
+    # Copies of a response collapse on the narrow key columns; bodies are
+    # validated where they lie and never shuffled.
+    validated = (
+        validate_payloads(payloads.filter(F.col("source") == "BCB"), distinct=False)
+        .select("series_id", "block_no", "response_id", "accepted", "n_elements")
+        .dropDuplicates(["response_id"])
     )
     blocks = validated.groupBy("series_id", "block_no").agg(
         F.bool_or("accepted").alias("block_ok"),
@@ -90,13 +94,17 @@ def bcb_series_status(payloads: DataFrame) -> DataFrame:
     )
 
 
-def clean_observations(payloads: DataFrame) -> DataFrame:
-    """Scan, parse and drop bad dates: the rows ``dedup_keep_last`` reads."""
-    return drop_invalid_dates(parse_observations(series_payload_scan(payloads)))
+def clean_observations(payloads: DataFrame, distinct: bool = True) -> DataFrame:
+    """Scan, parse and drop bad dates: the rows ``dedup_keep_last`` reads.
+
+    With ``distinct=False`` copies of a response give repeated rows, which
+    ``dedup_keep_last`` collapses, so the bodies need no shuffle.
+    """
+    return drop_invalid_dates(parse_observations(series_payload_scan(payloads, distinct)))
 
 
 def clean_series(payloads: DataFrame) -> DataFrame:
     """Deduplicated, ordered rows of every BCB series that did not fail."""
     ok = bcb_series_status(payloads).filter("ok").select("series_id")
-    rows = dedup_keep_last(clean_observations(payloads)).join(ok, "series_id", "left_semi")
+    rows = dedup_keep_last(clean_observations(payloads, distinct=False)).join(ok, "series_id", "left_semi")
     return sort_series(rows)

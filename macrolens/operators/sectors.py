@@ -120,15 +120,21 @@ def rolling_sector_volatility(index: DataFrame, months: int = ROLLING_MONTHS, mi
     )
 
 
-def sector_return_correlation(index: DataFrame, min_months: int = CORRELATION_MIN_MONTHS) -> DataFrame:
-    """Pearson correlation of monthly returns for every pair of sectors.
+def sector_names(tickers: DataFrame) -> list[str]:
+    """Folded sector names of the ticker dimension (small metadata)."""
+    return sorted(r[0] for r in ticker_sectors(tickers).select("sector").distinct().collect() if r[0] is not None)
+
+
+def sector_return_correlation(index: DataFrame, sectors: list[str], min_months: int = CORRELATION_MIN_MONTHS) -> DataFrame:
+    """Pearson correlation of monthly returns for every pair of active sectors.
 
     Returns are pivoted to one row per month with one column per sector (the
-    sector list is small metadata), and every pair's statistics are computed
-    in one aggregation over months, without joining sectors to each other.
+    sector names come from the ticker dimension), and every pair's
+    statistics are computed in one aggregation over months, without joining
+    sectors to each other. Pairs involving a sector without any active month
+    are dropped.
     """
     active = index.filter(F.col("n_members") > 0)
-    sectors = sorted(r[0] for r in active.select("sector").distinct().collect())
     spark = index.sparkSession
     schema = "sector_a string, sector_b string, n_months bigint, correlation double"
     if len(sectors) < 2:
@@ -148,9 +154,12 @@ def sector_return_correlation(index: DataFrame, min_months: int = CORRELATION_MI
                 F.lit(b).alias("sector_b"),
                 n.alias("n_months"),
                 F.when(n >= min_months, corr).alias("correlation"),
+                (F.count(ca) > 0).alias("_a"),
+                (F.count(cb) > 0).alias("_b"),
             ).alias(f"p{i}")
         )
     agg = wide.agg(*stats)
-    return agg.select(F.explode(F.array(*[F.col(f"p{i}") for i in range(len(pairs))])).alias("p")).select(
+    exploded = agg.select(F.explode(F.array(*[F.col(f"p{i}") for i in range(len(pairs))])).alias("p"))
+    return exploded.filter(F.col("p._a") & F.col("p._b")).select(
         "p.sector_a", "p.sector_b", "p.n_months", F.when(F.isnan("p.correlation"), None).otherwise(F.col("p.correlation")).alias("correlation")
     )

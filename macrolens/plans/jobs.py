@@ -233,7 +233,8 @@ def rolling_sector_volatility_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def sector_return_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlation of sector monthly returns."""
-    return sector_ops.sector_return_correlation(sector_index_job(spark, data_dir))
+    names = sector_ops.sector_names(_tickers(spark, data_dir))
+    return sector_ops.sector_return_correlation(_index(spark, data_dir), names)
 
 
 # -- landed files --------------------------------------------------------------------
@@ -315,7 +316,7 @@ def resample_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All monthly series on one calendar with gaps of up to three months filled."""
-    return ts_ops.monthly_panel(ts_ops.resample_monthly(_clean(spark, data_dir)))
+    return ts_ops.monthly_panel(_materialize(spark, ts_ops.resample_monthly(_clean(spark, data_dir))))
 
 
 def _monthly_rows(spark, data_dir):
@@ -415,7 +416,18 @@ def _benchmark(spark, data_dir):
 
 
 def _index(spark, data_dir):
-    return sector_index_job(spark, data_dir)
+    """The sector index, checkpointed: it is small (sectors x months) and read
+    several times by the resilience jobs."""
+    return _materialize(spark, sector_index_job(spark, data_dir))
+
+
+def _materialize(spark, df):
+    """Write a small, reused intermediate to the shared checkpoint folder and
+    cut its lineage, so later scans and scalar subqueries do not recompute it."""
+    from macrolens.session import shared_dir
+
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
 
 
 def _scenarios(spark, data_dir):

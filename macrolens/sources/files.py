@@ -278,7 +278,7 @@ def unpivot_indicators(landed: DataFrame, path: str) -> DataFrame:
 
     rows = wide_file_cells(landed, path, ";")
     measures = rows.select(
-        parse_day_first_date(strip_space(F.try_element_at(F.col("fields"), F.lit(1)))).alias("obs_date"),
+        parse_day_first_date(F.try_element_at(F.col("fields"), F.lit(1))).alias("obs_date"),
         "fields",
         F.posexplode("header").alias("col_idx", "measure"),
     ).filter((F.col("col_idx") > 0) & F.col("obs_date").isNotNull())

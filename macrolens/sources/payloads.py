@@ -41,14 +41,19 @@ def _is_single_json_array(trimmed):
     return n.isNotNull() & (two == 2) & (three == 3), n
 
 
-def validate_payloads(payloads: DataFrame) -> DataFrame:
+def validate_payloads(payloads: DataFrame, distinct: bool = True) -> DataFrame:
     """Accept or reject each distinct response, with the first failing check.
 
     Adds ``accepted``, ``reason``, ``detail`` (start of a non-JSON body) and
     ``n_elements`` (array length of an accepted body) to the payload columns,
-    plus ``json_body``, the trimmed body that later scans parse.
+    plus ``json_body``, the trimmed body that later scans parse. With
+    ``distinct=False`` copies of a response are kept (and not shuffled);
+    callers whose aggregates ignore copies use that to skip the shuffle.
     """
-    df = distinct_payloads(payloads)
+    if distinct:
+        df = distinct_payloads(payloads)
+    else:
+        df = payloads.select(*[c for c in PAYLOAD_COLUMNS if c in payloads.columns])
     trimmed = strip_space(F.col("body"))
     df = df.withColumn("json_body", trimmed)
     valid, n = _is_single_json_array(F.col("json_body"))
@@ -78,19 +83,19 @@ def payload_validation(payloads: DataFrame) -> DataFrame:
     )
 
 
-def accepted_bodies(payloads: DataFrame, source: str) -> DataFrame:
+def accepted_bodies(payloads: DataFrame, source: str, distinct: bool = True) -> DataFrame:
     """Accepted responses of one source, with their parsed-ready body."""
-    return validate_payloads(payloads.filter(F.col("source") == source)).filter("accepted")
+    return validate_payloads(payloads.filter(F.col("source") == source), distinct).filter("accepted")
 
 
-def series_payload_scan(payloads: DataFrame) -> DataFrame:
+def series_payload_scan(payloads: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per element of every accepted BCB response.
 
     ``pos`` is the element's 0-based index; ``data`` and ``valor`` are the
     element's fields as text (null when missing or when the element is not
     an object).
     """
-    bodies = accepted_bodies(payloads, "BCB")
+    bodies = accepted_bodies(payloads, "BCB", distinct)
     elements = bodies.select(
         "response_id",
         "series_id",
