@@ -108,3 +108,32 @@ def clean_series(payloads: DataFrame) -> DataFrame:
     ok = bcb_series_status(payloads).filter("ok").select("series_id")
     rows = dedup_keep_last(clean_observations(payloads, distinct=False)).join(ok, "series_id", "left_semi")
     return sort_series(rows)
+
+
+# Reference SQL (DuckDB dialect) over a ``payloads`` view: accepted BCB
+# elements, parsed, last arrival per date, failed series removed, ordered.
+CLEAN_SERIES_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (response_id) * FROM payloads WHERE source = 'BCB'),
+t AS (SELECT *, regexp_replace(body, '^\s+|\s+$', '', 'g') AS tb FROM d),
+v AS (SELECT *, http_status < 400 AND NOT regexp_full_match(coalesce(body, ''), '\s*')
+                AND CASE WHEN json_valid(tb) THEN json_type(tb) = 'ARRAY' ELSE false END AS ok FROM t),
+blocks AS (SELECT series_id, block_no, bool_or(ok) AS block_ok,
+                  sum(CASE WHEN ok THEN json_array_length(tb) ELSE 0 END) AS n
+           FROM v GROUP BY series_id, block_no),
+good AS (SELECT series_id FROM blocks GROUP BY series_id HAVING bool_and(block_ok) AND sum(n) > 0),
+lists AS (SELECT response_id, series_id, json_extract(tb, '$[*]') AS l FROM v WHERE ok),
+el AS (SELECT response_id, series_id, unnest(l) AS e, generate_subscripts(l, 1) - 1 AS pos FROM lists),
+parsed AS (
+  SELECT series_id, response_id, pos,
+         CASE WHEN regexp_full_match(json_extract_string(e, '$.data'), '\d{1,2}/\d{1,2}/\d{4}')
+              THEN CAST(try_strptime(json_extract_string(e, '$.data'), '%d/%m/%Y') AS DATE) END AS obs_date,
+         replace(regexp_replace(json_extract_string(e, '$.valor'), '^\s+|\s+$', '', 'g'), ',', '.') AS vt
+  FROM el),
+typed AS (SELECT *, CASE WHEN regexp_full_match(vt, '-?\d+(\.\d+)?') THEN CAST(vt AS DOUBLE) END AS value
+          FROM parsed WHERE obs_date IS NOT NULL),
+last AS (SELECT * FROM typed
+         QUALIFY row_number() OVER (PARTITION BY series_id, obs_date ORDER BY response_id DESC, pos DESC) = 1)
+SELECT series_id, obs_date, value,
+       CAST(row_number() OVER (PARTITION BY series_id ORDER BY obs_date) - 1 AS BIGINT) AS position
+FROM last WHERE series_id IN (SELECT series_id FROM good)
+"""

@@ -81,3 +81,44 @@ def regional_sector_share(parsed: DataFrame, states: DataFrame) -> DataFrame:
         "value_sum",
         F.try_divide(F.col("value_sum"), F.when(region_total != 0, region_total)).alias("share"),
     )
+
+
+# Reference SQL (DuckDB dialect) over ``regional_output`` and ``state_units`` views.
+_PARSED_OUTPUT_SQL = r"""
+SELECT *, CASE
+  WHEN regexp_replace(value_text, '^\s+|\s+$', '', 'g') IN ('...', '-', 'X') THEN NULL
+  WHEN regexp_full_match(replace(replace(regexp_replace(value_text, '^\s+|\s+$', '', 'g'), '.', ''), ',', '.'), '-?\d+(\.\d+)?')
+    THEN CAST(replace(replace(regexp_replace(value_text, '^\s+|\s+$', '', 'g'), '.', ''), ',', '.') AS DOUBLE)
+  END AS value
+FROM (SELECT DISTINCT ON (municipality_code, year, sector) * FROM regional_output)
+"""
+
+DIMENSION_ROLLUP_SQL = f"""
+WITH p AS ({_PARSED_OUTPUT_SQL}),
+f AS (SELECT p.year, coalesce(s.region, 'unknown') AS region, coalesce(s.abbrev, 'unknown') AS state, p.value
+      FROM p LEFT JOIN state_units s ON p.state_id = s.state_id)
+SELECT CAST(year AS INTEGER) AS year,
+       CASE grouping(region, state) WHEN 0 THEN 'state' WHEN 1 THEN 'region' ELSE 'total' END AS level,
+       region, state, sum(value) AS total_value, count(value) AS n_values
+FROM f GROUP BY GROUPING SETS ((year, region, state), (year, region), (year))
+"""
+
+REGIONAL_GROWTH_SQL = f"""
+WITH p AS ({_PARSED_OUTPUT_SQL}),
+t AS (SELECT s.abbrev AS state, lower(strip_accents(regexp_replace(p.sector, '^\\s+|\\s+$', '', 'g'))) AS sector, p.year, sum(p.value) AS total
+      FROM p JOIN state_units s ON p.state_id = s.state_id GROUP BY 1, 2, 3),
+g AS (SELECT *, lag(year) OVER w AS py, lag(total) OVER w AS pt FROM t WINDOW w AS (PARTITION BY state, sector ORDER BY year))
+SELECT state, sector, CAST(year AS INTEGER) AS year, total,
+       CASE WHEN py = year - 1 AND pt <> 0 THEN 100.0 * (total / pt - 1) END AS growth_pct
+FROM g
+"""
+
+REGIONAL_SHARE_SQL = f"""
+WITH p AS ({_PARSED_OUTPUT_SQL}),
+t AS (SELECT s.region, p.year, lower(strip_accents(regexp_replace(p.sector, '^\\s+|\\s+$', '', 'g'))) AS sector, sum(p.value) AS value_sum
+      FROM p JOIN state_units s ON p.state_id = s.state_id GROUP BY 1, 2, 3)
+SELECT region, CAST(year AS INTEGER) AS year, sector, value_sum,
+       CASE WHEN sum(value_sum) OVER (PARTITION BY region, year) <> 0
+            THEN value_sum / sum(value_sum) OVER (PARTITION BY region, year) END AS share
+FROM t
+"""

@@ -150,6 +150,27 @@ g AS (SELECT series_id, ref_period, count(DISTINCT release_id) AS n_releases,
              arg_max_null(value, (release_date, release_id)) AS latest_value
       FROM d GROUP BY 1, 2)
 SELECT *, latest_value - first_value AS revision,
-       CASE WHEN first_value <> 0 THEN 100 * (latest_value - first_value) / first_value END AS revision_pct
+       CASE WHEN first_value <> 0 THEN 100.0 * ((latest_value - first_value) / first_value) END AS revision_pct
 FROM g
 """
+
+# Brute force: every release joined to every later as-of date.
+POINT_IN_TIME_SQL = """
+WITH d AS (SELECT DISTINCT ON (release_id) * FROM releases),
+a AS (SELECT CAST(unnest(generate_series(DATE '2003-01-01', DATE '2026-07-01', INTERVAL 1 MONTH)) AS DATE) AS asof_date),
+j AS (SELECT d.*, a.asof_date FROM d JOIN a ON d.release_date <= a.asof_date)
+SELECT series_id, asof_date, ref_period, release_date, value FROM j
+QUALIFY row_number() OVER (PARTITION BY series_id, asof_date ORDER BY ref_period DESC, release_date DESC, release_id DESC) = 1
+"""
+
+RELEASE_LAG_SQL = """
+WITH d AS (SELECT DISTINCT ON (release_id) * FROM releases),
+f AS (SELECT series_id, ref_period, arg_min(release_date, (release_date, release_id)) AS release_date FROM d GROUP BY 1, 2),
+c AS (SELECT series_id, lower(strip_accents(trim(native_frequency))) AS freq FROM series_catalog),
+l AS (SELECT f.series_id,
+             datediff('day', CAST(f.ref_period + CASE WHEN c.freq = 'trimestral' THEN INTERVAL 3 MONTH ELSE INTERVAL 1 MONTH END - INTERVAL 1 DAY AS DATE), f.release_date) AS lag_days
+      FROM f LEFT JOIN c ON f.series_id = c.series_id)
+SELECT series_id, count(*) AS n_periods, CAST(min(lag_days) AS INTEGER) AS min_lag, CAST(max(lag_days) AS INTEGER) AS max_lag,
+       avg(lag_days) AS mean_lag, CAST(quantile_disc(lag_days, 0.9) AS INTEGER) AS p90_lag
+FROM l GROUP BY series_id
+"""

@@ -163,3 +163,35 @@ def sector_return_correlation(index: DataFrame, sectors: list[str], min_months:
     return exploded.filter(F.col("p._a") & F.col("p._b")).select(
         "p.sector_a", "p.sector_b", "p.n_months", F.when(F.isnan("p.correlation"), None).otherwise(F.col("p.correlation")).alias("correlation")
     )
+
+
+# Reference SQL (DuckDB dialect) over ``trades`` and ``tickers`` views.
+# DuckDB's strip_accents stands in for the Unicode fold; it agrees on the
+# Portuguese sector labels of the dimension.
+SECTOR_INDEX_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (trade_id) * FROM trades),
+cancelled AS (SELECT DISTINCT ref_trade_id AS trade_id FROM trades WHERE trade_type = 'cancel' AND ref_trade_id IS NOT NULL),
+c AS (SELECT trade_id, regexp_replace(ticker, '^\s+|\s+$', '', 'g') AS ticker, trade_ts, price
+      FROM d WHERE trade_type IN ('regular', 'odd_lot') AND trade_id NOT IN (SELECT trade_id FROM cancelled)),
+p AS (SELECT ticker, CAST(date_trunc('month', timezone('UTC', trade_ts)) AS DATE) AS month,
+             arg_max(price, (trade_ts, trade_id)) AS close
+      FROM c WHERE price IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT ticker, month, close,
+             lag(month) OVER w AS pm, lag(close) OVER w AS pc
+      FROM p WINDOW w AS (PARTITION BY ticker ORDER BY month)),
+ret AS (SELECT ticker, month,
+               CASE WHEN pm = CAST(month - INTERVAL 1 MONTH AS DATE) AND pc <> 0 THEN close / pc - 1 END AS ret FROM r),
+dim AS (SELECT DISTINCT ON (t) t, s FROM (
+          SELECT regexp_replace(ticker, '^\s+|\s+$', '', 'g') AS t,
+                 lower(strip_accents(regexp_replace(sector, '^\s+|\s+$', '', 'g'))) AS s FROM tickers)),
+sm AS (SELECT dim.s AS sector, ret.month, avg(ret.ret) AS avg_ret, count(ret.ret) AS n
+       FROM ret JOIN dim ON ret.ticker = dim.t WHERE dim.s IS NOT NULL GROUP BY 1, 2),
+cal AS (SELECT sector, CAST(unnest(generate_series(min(month), DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS month
+        FROM sm GROUP BY sector),
+f AS (SELECT cal.sector, cal.month, CAST(coalesce(sm.n, 0) AS BIGINT) AS n_members,
+             CASE WHEN sm.n > 0 THEN sm.avg_ret ELSE 0.0 END AS sector_return
+      FROM cal LEFT JOIN sm ON cal.sector = sm.sector AND cal.month = sm.month)
+SELECT sector, month, n_members, sector_return,
+       100.0 * product(1 + sector_return) OVER (PARTITION BY sector ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level
+FROM f
+"""

@@ -208,3 +208,22 @@ def arrival_order(scan: DataFrame) -> DataFrame:
     return scan.join(offsets, "response_id").withColumn(
         "arrival", (F.col("_offset") + F.col("pos") + 1).cast("long")
     ).drop("_offset")
+
+
+# Reference SQL (DuckDB dialect) over a ``payloads`` view: validation of
+# every distinct response with DuckDB's own JSON parser.
+PAYLOAD_VALIDATION_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (response_id) * FROM payloads),
+t AS (SELECT *, regexp_replace(body, '^\s+|\s+$', '', 'g') AS tb FROM d),
+r AS (
+  SELECT *, CASE
+    WHEN http_status >= 400 THEN 'http_error'
+    WHEN regexp_full_match(coalesce(body, ''), '\s*') THEN 'blank_body'
+    WHEN CASE WHEN json_valid(tb) THEN json_type(tb) = 'ARRAY' ELSE false END THEN NULL
+    ELSE 'not_json_array' END AS reason
+  FROM t)
+SELECT response_id, series_id, source, reason IS NULL AS accepted, reason,
+       CASE WHEN reason = 'not_json_array' THEN substr(translate(tb, chr(13) || chr(10), '  '), 1, 500) END AS detail,
+       CASE WHEN reason IS NULL THEN CAST(json_array_length(tb) AS INTEGER) END AS n_elements
+FROM r
+"""

@@ -1,0 +1,72 @@
+"""Jobs compared with independent DuckDB formulations on the shared tables."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from macrolens.operators import cleaning, regional, releases, sectors, trades
+from macrolens.sources import payloads
+from macrolens.tables import read_table
+
+TABLES = ["payloads", "series_catalog", "trades", "tickers", "releases", "regional_output", "state_units"]
+
+
+def _duck(data_dir, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+    return con.execute(sql).fetchall()
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+    return a == b
+
+
+def _assert_same(got, want, key_len):
+    g = {tuple(r[:key_len]): tuple(r) for r in got}
+    w = {tuple(r[:key_len]): tuple(r) for r in want}
+    assert len(g) == len(got) and len(w) == len(want), "keys are not unique"
+    missing, extra = w.keys() - g.keys(), g.keys() - w.keys()
+    assert not missing and not extra, (sorted(missing, key=repr)[:5], sorted(extra, key=repr)[:5])
+    bad = [(g[k], w[k]) for k in g if not all(_close(x, y) for x, y in zip(g[k], w[k]))]
+    assert not bad, bad[:5]
+
+
+def _jobs():
+    def t(spark, d, name):
+        return read_table(spark, d, name)
+
+    return {
+        "payload_validation": (lambda s, d: payloads.payload_validation(t(s, d, "payloads")), payloads.PAYLOAD_VALIDATION_SQL, 1),
+        "clean_series": (lambda s, d: cleaning.clean_series(t(s, d, "payloads")), cleaning.CLEAN_SERIES_SQL, 2),
+        "sector_index": (
+            lambda s, d: sectors.sector_index(trades.ticker_monthly_prices(trades.clean_trades(t(s, d, "trades"))), t(s, d, "tickers")),
+            sectors.SECTOR_INDEX_SQL, 2),
+        "point_in_time_join": (lambda s, d: releases.point_in_time_join(releases.distinct_releases(t(s, d, "releases"))), releases.POINT_IN_TIME_SQL, 2),
+        "release_lag_stats": (
+            lambda s, d: releases.release_lag_stats(releases.first_release_series(releases.distinct_releases(t(s, d, "releases"))), t(s, d, "series_catalog")),
+            releases.RELEASE_LAG_SQL, 1),
+        "dimension_rollup": (
+            lambda s, d: regional.dimension_rollup(regional.parse_regional_output(t(s, d, "regional_output")), t(s, d, "state_units")),
+            regional.DIMENSION_ROLLUP_SQL, 4),
+        "regional_growth": (
+            lambda s, d: regional.regional_growth(regional.parse_regional_output(t(s, d, "regional_output")), t(s, d, "state_units")),
+            regional.REGIONAL_GROWTH_SQL, 3),
+        "regional_sector_share": (
+            lambda s, d: regional.regional_sector_share(regional.parse_regional_output(t(s, d, "regional_output")), t(s, d, "state_units")),
+            regional.REGIONAL_SHARE_SQL, 3),
+    }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(_jobs()))
+def test_job_matches_sql(spark, data_root, folder, name):
+    data_dir = os.path.normpath(os.path.join(data_root, folder))
+    fn, sql, key_len = _jobs()[name]
+    got = [tuple(r) for r in fn(spark, data_dir).collect()]
+    _assert_same(got, _duck(data_dir, sql), key_len)
