@@ -190,3 +190,14 @@ def ordered_report(report: DataFrame) -> DataFrame:
     """Coverage rows in source order (BCB, IBGE, B3), then by file name."""
     order = F.array_position(F.array(*[F.lit(s) for s in SOURCE_ORDER]), F.col("fonte"))
     return report.orderBy(order, "arquivo")
+
+
+# Reference SQL (DuckDB dialect) over ``series_catalog`` and ``landed_files`` views.
+B3_INVENTORY_SQL = r"""
+WITH f AS (SELECT regexp_extract(path, '([^/]*)$', 1) AS name FROM landed_files
+           WHERE regexp_full_match(path, '/landing/b3/[^/]+')),
+e AS (SELECT DISTINCT series_id AS serie FROM series_catalog WHERE source = 'B3')
+SELECT serie, min(name) AS arquivo_encontrado, CASE WHEN min(name) IS NULL THEN 'PENDENTE' ELSE 'OK' END AS status
+FROM e LEFT JOIN f ON starts_with(f.name, e.serie || '.')
+GROUP BY serie
+"""

@@ -218,3 +218,42 @@ def next_month_returns(index: DataFrame) -> DataFrame:
     return active.join(nxt, ["sector", "month"], "left").select(
         "sector", "month", "sector_return", "next_return"
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``landed_files`` view. The benchmark
+# export has no quoted fields, so lines are split on the separator directly.
+_BENCHMARK_SQL = r"""
+WITH f AS (SELECT decode(content) AS txt FROM landed_files WHERE path = '/landing/b3/ibovespa_historico_mensal.csv'),
+l AS (SELECT CASE WHEN contains(txt, ';') THEN ';' ELSE ',' END AS sep,
+             unnest(string_split(replace(txt, chr(13), ''), chr(10))) AS line,
+             generate_subscripts(string_split(replace(txt, chr(13), ''), chr(10)), 1) AS n FROM f),
+x AS (SELECT n, string_split(line, sep) AS f FROM l WHERE trim(line) <> ''),
+y AS (SELECT n, trim(f[1]) AS m, trim(f[2]) AS yr, regexp_replace(trim(f[3]), '^"|"$', '', 'g') AS v FROM x
+      WHERE regexp_full_match(trim(f[1]), '[0-9]+') AND regexp_full_match(trim(f[2]), '[0-9]+')
+        AND CAST(trim(f[1]) AS INTEGER) BETWEEN 1 AND 12),
+z AS (SELECT make_date(CAST(yr AS INTEGER), CAST(m AS INTEGER), 1) AS month,
+             CASE WHEN v IN ('...', '-', 'X') THEN NULL
+                  WHEN regexp_full_match(replace(replace(v, '.', ''), ',', '.'), '-?[0-9]+([.][0-9]+)?')
+                  THEN CAST(replace(replace(v, '.', ''), ',', '.') AS DOUBLE) END AS level
+      FROM y QUALIFY row_number() OVER (PARTITION BY yr, m ORDER BY n DESC) = 1)
+SELECT month, level FROM z WHERE level IS NOT NULL
+"""
+
+STRESS_PERIODS_SQL = f"""
+WITH b AS ({_BENCHMARK_SQL}),
+p AS (SELECT month, level, max(level) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS peak FROM b),
+s AS (SELECT *, CAST(level AS DECIMAL(38, 10)) <= CAST(0.9 AS DECIMAL(38, 10)) * CAST(peak AS DECIMAL(38, 10)) AS stress FROM p),
+t AS (SELECT *, stress AND NOT coalesce(lag(stress) OVER (ORDER BY month), false) AS starts FROM s),
+e AS (SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS episode_no FROM t)
+SELECT CAST(episode_no AS INTEGER) AS episode_no, min(month) AS start_month, max(month) AS end_month,
+       CAST(count(*) AS INTEGER) AS n_months, min(level / peak - 1) AS trough_drawdown
+FROM e WHERE stress GROUP BY episode_no
+"""
+
+BENCHMARK_DRAWDOWN_SQL = f"""
+WITH b AS ({_BENCHMARK_SQL})
+SELECT month, level, max(level) OVER w AS peak, level / max(level) OVER w - 1 AS drawdown,
+       CASE WHEN lag(month) OVER (ORDER BY month) = CAST(month - INTERVAL 1 MONTH AS DATE)
+            THEN level / lag(level) OVER (ORDER BY month) - 1 END AS monthly_return
+FROM b WINDOW w AS (ORDER BY month ROWS UNBOUNDED PRECEDING)
+"""

@@ -145,3 +145,45 @@ def reconcile_vintages(old: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise(F.lit("revised"))
     )
     return both.select("series_id", "obs_date", "old_value", "new_value", status.alias("status"))
+
+
+# Reference SQL (DuckDB dialect) over ``payloads`` and ``series_catalog`` views.
+from macrolens.operators.cleaning import CLEAN_SERIES_SQL  # noqa: E402
+
+_MONTHLY_ROWS_SQL = f"""
+SELECT * FROM ({CLEAN_SERIES_SQL})
+WHERE series_id IN (
+  SELECT series_id FROM series_catalog
+  WHERE lower(strip_accents(regexp_replace(native_frequency, '^\\s+|\\s+$', '', 'g'))) = 'mensal')
+"""
+
+HORIZON_CHANGE_SQL = f"""
+WITH r AS ({_MONTHLY_ROWS_SQL}), k AS (SELECT unnest([1, 3, 6, 12]) AS k)
+SELECT r.series_id, r.obs_date, CAST(k.k AS INTEGER) AS k,
+       CASE WHEN b.value <> 0 THEN 100.0 * (r.value / b.value - 1) END AS change
+FROM r CROSS JOIN k
+LEFT JOIN r AS b ON b.series_id = r.series_id AND b.obs_date = CAST(r.obs_date - to_months(k.k) AS DATE)
+"""
+
+YEAR_TO_DATE_SQL = f"""
+WITH r AS ({_MONTHLY_ROWS_SQL})
+SELECT r.series_id, r.obs_date, CASE WHEN b.value <> 0 THEN 100.0 * (r.value / b.value - 1) END AS ytd_change
+FROM r LEFT JOIN r AS b ON b.series_id = r.series_id AND b.obs_date = make_date(year(r.obs_date) - 1, 12, 1)
+"""
+
+RESAMPLE_MONTHLY_SQL = f"""
+SELECT series_id, CAST(date_trunc('month', obs_date) AS DATE) AS month,
+       arg_max(value, obs_date) AS value, count(*) AS n_obs
+FROM ({CLEAN_SERIES_SQL}) GROUP BY 1, 2
+"""
+
+SERIES_GAP_SQL = f"""
+WITH m AS ({RESAMPLE_MONTHLY_SQL}),
+b AS (SELECT series_id, min(month) AS first_month, max(month) AS last_month FROM m GROUP BY series_id),
+cal AS (SELECT series_id, first_month, last_month,
+               CAST(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS DATE) AS month FROM b),
+j AS (SELECT cal.*, m.value IS NULL AS missing FROM cal LEFT JOIN m ON cal.series_id = m.series_id AND cal.month = m.month)
+SELECT series_id, first_month, last_month, count(*) AS n_months, count(*) FILTER (WHERE missing) AS n_missing,
+       min(month) FILTER (WHERE missing) AS first_missing
+FROM j GROUP BY 1, 2, 3
+"""

@@ -147,10 +147,10 @@ def approx_price_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 # Reference SQL (DuckDB dialect) for the trade reports, over a ``trades`` view.
-EFFECTIVE_TRADES_SQL = """
+EFFECTIVE_TRADES_SQL = r"""
 WITH d AS (SELECT DISTINCT ON (trade_id) * FROM trades),
 cancelled AS (SELECT DISTINCT ref_trade_id AS trade_id FROM trades WHERE trade_type = 'cancel' AND ref_trade_id IS NOT NULL)
-SELECT trade_id, trim(ticker) AS ticker, trade_ts, price, quantity, trade_type, received_at
+SELECT trade_id, regexp_replace(ticker, '^\s+|\s+$', '', 'g') AS ticker, trade_ts, price, quantity, trade_type, received_at
 FROM d
 WHERE trade_type IN ('regular', 'odd_lot') AND trade_id NOT IN (SELECT trade_id FROM cancelled)
 """
@@ -179,3 +179,19 @@ SELECT CAST(date_trunc('month', timezone('UTC', trade_ts)) AS DATE) AS month, co
        count(*) FILTER (WHERE delay > 86400000000) AS n_late, max(delay) / 3600000000.0 AS max_delay_hours
 FROM x GROUP BY 1
 """
+
+TICKER_DAILY_BARS_SQL = f"""
+WITH c AS ({EFFECTIVE_TRADES_SQL})
+SELECT ticker, CAST(timezone('UTC', trade_ts) AS DATE) AS trade_date,
+       arg_min(price, (trade_ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (trade_ts, trade_id)) AS close, CAST(sum(quantity) AS BIGINT) AS volume, count(*) AS n_trades
+FROM c WHERE price IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_TICKERS_BY_TURNOVER_SQL = f"""
+WITH v AS ({DAILY_VWAP_SQL}),
+m AS (SELECT CAST(date_trunc('month', trade_date) AS DATE) AS month, ticker, sum(traded_value) AS turnover FROM v GROUP BY 1, 2)
+SELECT month, ticker, turnover, CAST(rank() OVER (PARTITION BY month ORDER BY turnover DESC) AS INTEGER) AS turnover_rank
+FROM m QUALIFY rank() OVER (PARTITION BY month ORDER BY turnover DESC) <= 10
+"""

@@ -101,3 +101,36 @@ def request_manifest(catalog: DataFrame, end: dt.date, start: dt.date = DEFAULT_
         ).alias("category"),
     )
     return bcb.unionByName(ibge)
+
+
+# Reference SQL (DuckDB dialect) over a ``series_catalog`` view.
+CATALOG_VALIDATION_SQL = r"""
+WITH c AS (
+  SELECT *, lower(strip_accents(regexp_replace(native_frequency, '^\s+|\s+$', '', 'g'))) AS frequency,
+         regexp_replace(table_code, '^\s+|\s+$', '', 'g') AS code
+  FROM series_catalog),
+p AS (
+  SELECT series_id, frequency, CASE
+    WHEN source IS NULL OR source NOT IN ('BCB', 'IBGE', 'B3') THEN 'unknown_source'
+    WHEN source IN ('BCB', 'IBGE') AND (code IS NULL OR code = '') THEN 'missing_code'
+    WHEN source IN ('BCB', 'IBGE') AND NOT regexp_full_match(code, '[0-9]+') THEN 'bad_code'
+    WHEN frequency IS NULL OR frequency NOT IN ('mensal', 'diaria', 'diaria/eventos', 'trimestral', 'trimestre movel') THEN 'unknown_frequency'
+    WHEN role IS NULL OR role NOT IN ('feature', 'benchmark', 'target') THEN 'unknown_role'
+  END AS problem FROM c)
+SELECT series_id, frequency, problem IS NULL AS valid, problem FROM p
+"""
+
+DATE_RANGE_BLOCKS_SQL = """
+WITH s AS (SELECT series_id FROM series_catalog WHERE source = 'BCB'),
+k AS (SELECT unnest(range(0, 40)) AS block_no),
+b AS (SELECT series_id, block_no,
+             CASE WHEN block_no = 0 THEN DATE '2012-01-01'
+                  ELSE CAST(DATE '2012-01-01' + INTERVAL 5 YEAR + to_years(CAST(5 * (block_no - 1) AS INTEGER)) AS DATE) END AS block_start,
+             CAST(DATE '2012-01-01' + INTERVAL 5 YEAR + to_years(CAST(5 * block_no AS INTEGER)) - INTERVAL 5 YEAR AS DATE) AS _unused
+      FROM s, k),
+n AS (SELECT series_id, block_no, block_start,
+             CAST(DATE '2012-01-01' + INTERVAL 5 YEAR + to_years(CAST(5 * block_no AS INTEGER)) AS DATE) AS next_start FROM b)
+SELECT series_id, CAST(block_no AS INTEGER) AS block_no, block_start,
+       least(CAST(next_start - INTERVAL 1 DAY AS DATE), DATE '2026-06-30') AS block_end
+FROM n WHERE block_start <= DATE '2026-06-30'
+"""

@@ -337,3 +337,13 @@ def market_export_observations(landed: DataFrame) -> DataFrame:
     return dated.groupBy(F.col("path").alias("source_file"), "obs_date").agg(
         F.max_by("value", "line_no").alias("value")
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``landed_files`` view.
+FILE_MANIFEST_SQL = r"""
+SELECT CASE regexp_extract(path, '^/landing/([^/]+)/[^/]+$', 1) WHEN 'bcb' THEN 'BCB' WHEN 'ibge' THEN 'IBGE' ELSE 'B3' END AS source,
+       regexp_extract(path, '([^/]*)$', 1) AS file_name, path, length
+FROM landed_files
+WHERE regexp_full_match(path, '/landing/(bcb|ibge|b3)/[^/]+')
+  AND regexp_matches(lower(regexp_extract(path, '([^/]*)$', 1)), '\.(csv|xls|xlsx)$')
+"""

@@ -6,11 +6,11 @@ import os
 import duckdb
 import pytest
 
-from macrolens.operators import cleaning, regional, releases, sectors, trades
-from macrolens.sources import payloads
+from macrolens.operators import cleaning, quality, regional, releases, resilience, sectors, timeseries, trades
+from macrolens.sources import catalog, files, payloads
 from macrolens.tables import read_table
 
-TABLES = ["payloads", "series_catalog", "trades", "tickers", "releases", "regional_output", "state_units"]
+TABLES = ["payloads", "series_catalog", "trades", "tickers", "releases", "regional_output", "state_units", "landed_files"]
 
 
 def _duck(data_dir, sql):
@@ -41,7 +41,31 @@ def _jobs():
     def t(spark, d, name):
         return read_table(spark, d, name)
 
+    def clean(s, d):
+        return cleaning.clean_series(t(s, d, "payloads"))
+
+    def monthly_rows(s, d):
+        return timeseries.monthly_series_rows(clean(s, d), t(s, d, "series_catalog"))
+
+    def bench(s, d):
+        return resilience.benchmark_levels(files.market_export_scan(t(s, d, "landed_files")))
+
+    def effective(s, d):
+        return trades.clean_trades(t(s, d, "trades"))
+
     return {
+        "ticker_daily_bars": (lambda s, d: trades.ticker_daily_bars(effective(s, d)), trades.TICKER_DAILY_BARS_SQL, 2),
+        "top_tickers_by_turnover": (lambda s, d: trades.top_tickers_by_turnover(trades.daily_vwap(effective(s, d))), trades.TOP_TICKERS_BY_TURNOVER_SQL, 2),
+        "horizon_change": (lambda s, d: timeseries.horizon_change(monthly_rows(s, d)), timeseries.HORIZON_CHANGE_SQL, 3),
+        "year_to_date_change": (lambda s, d: timeseries.year_to_date_change(monthly_rows(s, d)), timeseries.YEAR_TO_DATE_SQL, 2),
+        "resample_monthly": (lambda s, d: timeseries.resample_monthly(clean(s, d)), timeseries.RESAMPLE_MONTHLY_SQL, 2),
+        "series_gap_report": (lambda s, d: timeseries.series_gap_report(timeseries.resample_monthly(clean(s, d))), timeseries.SERIES_GAP_SQL, 1),
+        "catalog_validation": (lambda s, d: catalog.catalog_validation(t(s, d, "series_catalog")), catalog.CATALOG_VALIDATION_SQL, 1),
+        "date_range_blocks": (lambda s, d: catalog.date_range_blocks(t(s, d, "series_catalog"), __import__("datetime").date(2026, 6, 30)), catalog.DATE_RANGE_BLOCKS_SQL, 2),
+        "b3_inventory_report": (lambda s, d: quality.b3_inventory(t(s, d, "series_catalog"), t(s, d, "landed_files")), quality.B3_INVENTORY_SQL, 1),
+        "file_manifest": (lambda s, d: files.file_manifest(t(s, d, "landed_files")).select("source", "file_name", "path", "length"), files.FILE_MANIFEST_SQL, 3),
+        "stress_periods": (lambda s, d: resilience.stress_periods(bench(s, d)), resilience.STRESS_PERIODS_SQL, 1),
+        "benchmark_drawdown": (lambda s, d: resilience.benchmark_drawdown(bench(s, d)), resilience.BENCHMARK_DRAWDOWN_SQL, 1),
         "payload_validation": (lambda s, d: payloads.payload_validation(t(s, d, "payloads")), payloads.PAYLOAD_VALIDATION_SQL, 1),
         "clean_series": (lambda s, d: cleaning.clean_series(t(s, d, "payloads")), cleaning.CLEAN_SERIES_SQL, 2),
         "sector_index": (
