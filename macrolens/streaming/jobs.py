@@ -102,18 +102,21 @@ def _effective(state: DataFrame) -> DataFrame:
 def stream_trade_daily_bars(spark: SparkSession, source: DataFrame, state_dir: str, checkpoint: str) -> DataFrame:
     """Daily bars per ticker kept current as trade records arrive, late ones included.
 
-    Trade state holds, per trade id, whether a cancel was seen and the
-    trade itself; a batch merges into the buckets it touches. Bars are then
-    recomputed for every month holding a touched trade and those month
-    partitions are replaced, so a late trade or a late cancel updates bars
-    that were already published.
+    Two tables hold the state. ``trade_state``, bucketed by trade id, keeps
+    per id whether a cancel was seen and the trade itself, so a cancel that
+    arrives before or after its trade resolves the same way. ``effective``,
+    partitioned by trade month, keeps the effective trades. A micro-batch
+    rewrites only the buckets of its ids and the months of the trades whose
+    resolution changed, then recomputes bars for those months, replacing
+    bars that were already published.
     """
-    state_path, bars_path = f"{state_dir}/trade_state", f"{state_dir}/bars"
+    state_path = f"{state_dir}/trade_state"
+    effective_path = f"{state_dir}/effective"
+    bars_path = f"{state_dir}/bars"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = _resolve(_keyed_trades(batch))
         staging = f"{state_dir}/_staging/{batch_id}"
-        replace_table(incoming, f"{staging}/incoming")
+        replace_table(_resolve(_keyed_trades(batch)), f"{staging}/incoming")
         incoming = spark.read.parquet(f"{staging}/incoming")
         buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
         if not buckets:
@@ -125,14 +128,26 @@ def stream_trade_daily_bars(spark: SparkSession, source: DataFrame, state_dir: s
         replace_table(merged, f"{staging}/merged")
         merged = spark.read.parquet(f"{staging}/merged")
         publish_partitions(merged, state_path, ["bucket"])
-        touched = merged.join(incoming.select("_key"), "_key", "left_semi").filter(F.col("_trade").isNotNull())
-        months = touched.select(utc_month("_trade.trade_ts").alias("m")).distinct()
-        affected = [r[0] for r in months.collect()]
-        if not affected:
+
+        changed = merged.join(incoming.select("_key"), "_key", "left_semi").filter(F.col("_trade").isNotNull())
+        changed = changed.withColumn("trade_month", utc_month("_trade.trade_ts"))
+        months = [r[0] for r in changed.select("trade_month").distinct().collect()]
+        if not months:
             return
-        clean = _effective(spark.read.parquet(state_path))
-        bars = trade_ops.ticker_daily_bars(clean.filter(utc_month("trade_ts").isin(affected)))
-        publish_partitions(bars.withColumn("trade_month", F.trunc("trade_date", "month")), bars_path, ["trade_month"])
+        fresh = _effective(changed).withColumn("trade_month", utc_month("trade_ts"))
+        rows = fresh
+        if path_exists(spark, effective_path):
+            kept = (
+                spark.read.parquet(effective_path)
+                .filter(F.col("trade_month").isin(months))
+                .join(changed.select(F.col("_key").alias("trade_id")), "trade_id", "left_anti")
+            )
+            rows = kept.unionByName(fresh)
+        replace_table(rows, f"{staging}/effective")
+        rows = spark.read.parquet(f"{staging}/effective")
+        publish_partitions(rows, effective_path, ["trade_month"])
+        bars = trade_ops.ticker_daily_bars(rows).withColumn("trade_month", F.trunc("trade_date", "month"))
+        publish_partitions(bars, bars_path, ["trade_month"])
 
     _run(source, checkpoint, handle)
     schema = "ticker string, trade_date date, open double, high double, low double, close double, volume bigint, n_trades bigint"
