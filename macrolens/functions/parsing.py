@@ -69,9 +69,8 @@ def period_code_to_date(code, frequency) -> Column:
     For a quarterly frequency (``trimestral``) NN is the quarter, otherwise
     the month. Anything else is null.
     """
-    code = _col(code)
+    text = _col(code)
     frequency = _col(frequency)
-    text = strip_space(code)
     year = F.substring(text, 1, 4)
     nn = F.substring(text, 5, 2).try_cast("int")
     quarterly = frequency == F.lit("trimestral")

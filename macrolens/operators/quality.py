@@ -65,9 +65,15 @@ def _missing_in(fields, n_cols) -> Column:
     return F.aggregate(F.sequence(F.lit(0), n_cols - 1), F.lit(0).cast("long"), missing)
 
 
-def _csv_profile(files: DataFrame, sep_col: str, text: Column) -> DataFrame:
-    """linhas, colunas, missing cells and the longest row of CSV files."""
+def _csv_profile(files: DataFrame, sep_col: str | None, text: Column) -> DataFrame:
+    """linhas, colunas, missing cells and the longest row of CSV files.
+
+    Without ``sep_col`` the separator is detected per file (as ``separator``).
+    """
     with_records = files.withColumn("_records", file_ops.split_records(text))
+    if sep_col is None:
+        with_records = with_records.withColumn("separator", file_ops.detect_separator(F.col("_records")))
+        sep_col = "separator"
 
     def profile_for(sep):
         header = file_ops.split_fields(F.col("_records")[0], sep)
@@ -96,8 +102,7 @@ def coverage_audit(landed: DataFrame) -> DataFrame:
     dialect or has a row longer than its header; otherwise ``OK`` with data
     rows or ``VAZIO`` without.
     """
-    manifest = file_ops.file_manifest(landed)
-    with_bytes = manifest.join(landed.select("path", "content"), "path")
+    with_bytes = file_ops.manifest_files(landed)
     name = F.col("file_name")
     is_csv = name.rlike(file_ops.CSV_SUFFIX)
     api_csv = with_bytes.filter(is_csv & F.col("source").isin("BCB", "IBGE"))
@@ -117,20 +122,16 @@ def coverage_audit(landed: DataFrame) -> DataFrame:
     api_report = api.select("source", "file_name", "_p", api_error.alias("message"))
 
     # Exchange folder: the first fitting dialect.
-    dialects = file_ops.csv_dialects(landed, b3_csv).select("path", "separator")
-    b3 = _csv_profile(
-        b3_csv.join(dialects, "path", "left"),
-        "separator",
-        file_ops.decoded_text(F.col("content")),
-    )
+    b3 = _csv_profile(b3_csv, None, file_ops.decoded_text(F.col("content")))
     b3_error = F.when(F.col("length") == 0, F.lit("arquivo vazio (0 bytes)")).when(
         F.col("separator").isNull(), F.lit("nenhum dialeto com mais de uma coluna")
     )
     b3_report = b3.select("source", "file_name", "_p", b3_error.alias("message"))
 
     # Workbooks: first sheet, row 1 is the header.
-    books = with_bytes.filter(name.rlike(r"(?i)\.xlsx$")).select("path", "source", "file_name", "length")
-    cells = sheet_cells(landed.join(books.select("path"), "path", "left_semi"))
+    book_files = with_bytes.filter(name.rlike(r"(?i)\.xlsx$"))
+    books = book_files.select("path", "source", "file_name", "length")
+    cells = sheet_cells(book_files.select("path", "content"))
     header = cells.filter(F.col("sheet_row") == 1).groupBy("path").agg(
         F.count("*").alias("colunas"), F.collect_set("col").alias("_cols")
     )

@@ -40,12 +40,20 @@ def folder_source(path) -> Column:
     return expr
 
 
-def file_manifest(landed: DataFrame) -> DataFrame:
-    """Data files lying directly in a source folder, tagged by source."""
-    files = landed.select("path", "length", folder_source(F.col("path")).alias("source"))
+def manifest_files(landed: DataFrame) -> DataFrame:
+    """Manifest rows with the file bytes: a filter over the landed table, so
+    file contents are never shuffled to meet their listing."""
+    files = landed.select(
+        "path", "length", "content", folder_source(F.col("path")).alias("source")
+    )
     return files.filter(
         F.col("source").isNotNull() & base_name(F.col("path")).rlike(DATA_FILE_SUFFIX)
-    ).select("source", base_name(F.col("path")).alias("file_name"), "path", "length")
+    ).select("source", base_name(F.col("path")).alias("file_name"), "path", "length", "content")
+
+
+def file_manifest(landed: DataFrame) -> DataFrame:
+    """Data files lying directly in a source folder, tagged by source."""
+    return manifest_files(landed).drop("content")
 
 
 def decoded_text(content, encoding: str | None = None) -> Column:
@@ -96,10 +104,9 @@ def data_records(records) -> Column:
 
 def csv_files(landed: DataFrame, sources=("BCB", "IBGE")) -> DataFrame:
     """Manifest CSV files of the given sources with their bytes."""
-    manifest = file_manifest(landed).filter(
+    return manifest_files(landed).filter(
         F.col("source").isin(list(sources)) & F.col("file_name").rlike(CSV_SUFFIX)
     )
-    return manifest.join(landed.select("path", "content"), "path")
 
 
 def tokenized(files: DataFrame, sep: str = ",", encoding: str | None = "UTF-8") -> DataFrame:
@@ -158,6 +165,18 @@ def _dialect_fit(header_fields, record_fields) -> Column:
     return (n > 1) & (longest <= n)
 
 
+def detect_separator(records) -> Column:
+    """The first separator whose header splits into more than one field and
+    that no later non-blank record exceeds; null when none fits."""
+    rows = data_records(records)
+    choice = None
+    for sep in DIALECT_SEPARATORS:
+        head = split_fields(records[0], sep)
+        fit = _dialect_fit(head, F.transform(rows, _fields_of(sep)))
+        choice = F.when(fit, F.lit(sep)) if choice is None else choice.when(fit, F.lit(sep))
+    return choice
+
+
 def csv_dialects(landed: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Separator, encoding, header and row count of B3 CSV files, or ERRO.
 
@@ -171,13 +190,7 @@ def csv_dialects(landed: DataFrame, files: DataFrame | None = None) -> DataFrame
         F.is_valid_utf8("content").alias("_utf8"),
         split_records(text).alias("_records"),
     ).withColumn("_rows", data_records(F.col("_records")))
-    choice = None
-    for sep in DIALECT_SEPARATORS:
-        head = split_fields(F.col("_records")[0], sep)
-        fields = F.transform(F.col("_rows"), _fields_of(sep))
-        fit = _dialect_fit(head, fields)
-        choice = F.when(fit, F.lit(sep)) if choice is None else choice.when(fit, F.lit(sep))
-    with_sep = base.withColumn("separator", choice)
+    with_sep = base.withColumn("separator", detect_separator(F.col("_records")))
     ok = F.col("separator").isNotNull()
 
     def header_for(sep):
