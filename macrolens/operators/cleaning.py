@@ -104,10 +104,17 @@ def clean_observations(payloads: DataFrame, distinct: bool = True) -> DataFrame:
 
 
 def clean_series(payloads: DataFrame) -> DataFrame:
-    """Deduplicated, ordered rows of every BCB series that did not fail."""
+    """Deduplicated, ordered rows of every BCB series that did not fail.
+
+    Rows with an unparsed date fall into one (series, null) group of the
+    last-arrival aggregation and are dropped after it; filtering them first
+    would make Spark evaluate the JSON extraction twice (once in the pushed
+    filter, once in the projection).
+    """
     ok = bcb_series_status(payloads).filter("ok").select("series_id")
-    rows = dedup_keep_last(clean_observations(payloads, distinct=False)).join(ok, "series_id", "left_semi")
-    return sort_series(rows)
+    observations = parse_observations(series_payload_scan(payloads, distinct=False))
+    rows = dedup_keep_last(observations).filter(F.col("obs_date").isNotNull())
+    return sort_series(rows.join(ok, "series_id", "left_semi"))
 
 
 # Reference SQL (DuckDB dialect) over a ``payloads`` view: accepted BCB

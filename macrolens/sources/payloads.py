@@ -102,14 +102,14 @@ def series_payload_scan(payloads: DataFrame, distinct: bool = True) -> DataFrame
         "block_no",
         F.posexplode(F.from_json("json_body", "array<string>")).alias("pos", "element"),
     )
-    fields = F.from_json("element", "struct<data:string,valor:string>")
+    # json_tuple reads both fields in one pass over each element; as a
+    # generator its outputs are not re-derived by filters pushed below it.
     return elements.select(
         "response_id",
         "series_id",
         "block_no",
         F.col("pos").cast("int").alias("pos"),
-        fields["data"].alias("data"),
-        fields["valor"].alias("valor"),
+        F.json_tuple("element", "data", "valor").alias("data", "valor"),
     )
 
 
