@@ -66,7 +66,7 @@ def ingest_bcb_series(payloads: DataFrame, catalog: DataFrame, out_dir: str) ->
     clean = cleaning.clean_series(bcb)
     publish_partitions(clean, f"{out_dir}/series", ["series_id"])
     spark = payloads.sparkSession
-    published = spark.read.parquet(f"{out_dir}/series")
+    published = spark.read.schema(clean.schema).parquet(f"{out_dir}/series")
     fresh = published.join(cleaning.bcb_series_status(bcb).filter("ok").select("series_id"), "series_id", "left_semi")
     return bcb_status(bcb, catalog, fresh).drop("error_reason")
 
@@ -109,16 +109,11 @@ def _stage_cells(cells: DataFrame, path: str) -> DataFrame:
     every response.
     """
     cells.repartition("series_id").write.mode("overwrite").partitionBy("series_id").parquet(path)
-    return cells.sparkSession.read.parquet(path)
-
-
-def _wide_table(cells: DataFrame, series_id: str, labels: list[str]) -> DataFrame:
-    rows = cells.filter(F.col("series_id") == series_id)
-    wide = rows.groupBy("row_no").pivot("column_name", labels).agg(F.first("cell"))
-    return wide.select("row_no", *[F.col(f"`{c}`") for c in labels])
+    return cells.sparkSession.read.schema(cells.schema).parquet(path)
 
 
 def _labels_by_series(cells: DataFrame) -> dict[str, list[str]]:
+    """Column labels of each series in column order (small metadata)."""
     cols = selection.table_columns(cells).collect()
     out: dict[str, list[str]] = {}
     for r in sorted(cols, key=lambda r: (r["series_id"], r["column_pos"], r["column_name"])):
@@ -126,18 +121,41 @@ def _labels_by_series(cells: DataFrame) -> dict[str, list[str]]:
     return out
 
 
+def _layouts(cells: DataFrame) -> dict[tuple[str, ...], list[str]]:
+    """Series grouped by identical column layout."""
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for series_id, labels in _labels_by_series(cells).items():
+        groups.setdefault(tuple(labels), []).append(series_id)
+    return groups
+
+
+def write_wide_tables(cells: DataFrame, path: str, extra: DataFrame | None = None) -> None:
+    """One table per series under ``path/series_id=<id>``, labels as column names.
+
+    Series that share a column layout are pivoted and written together, one
+    job per layout; dynamic partition overwrite replaces only the series
+    written, so a series missing from ``cells`` keeps its previous table.
+    ``extra`` adds columns by (series_id, row_no) and keeps only its rows.
+    """
+    for labels, series in _layouts(cells).items():
+        rows = cells.filter(F.col("series_id").isin(series))
+        wide = rows.groupBy("series_id", "row_no").pivot("column_name", list(labels)).agg(F.first("cell"))
+        wide = wide.select("series_id", "row_no", *[F.col(f"`{c}`") for c in labels])
+        if extra is not None:
+            wide = wide.join(extra, ["series_id", "row_no"])
+        publish_partitions(wide, path, ["series_id"])
+
+
 def ingest_sidra_tables(payloads: DataFrame, catalog: DataFrame, out_dir: str, staging_dir: str) -> DataFrame:
     """Write one raw table per IBGE series, labels as column names, values as text.
 
     Only series that load are rewritten, so a failed series keeps its
-    previous raw table. The loop runs over series names (metadata); each
-    iteration is a distributed write of one staged partition.
+    previous raw table.
     """
     ibge = payloads.filter(F.col("source") == "IBGE")
     cells = _stage_cells(payload_ops.labelled_payload_scan(ibge), f"{staging_dir}/cells")
     status = ibge_status(ibge, catalog, cells)
-    for series_id, labels in _labels_by_series(cells).items():
-        replace_table(_wide_table(cells, series_id, labels), f"{out_dir}/raw/{series_id}")
+    write_wide_tables(cells, f"{out_dir}/raw")
     return status.drop("error_reason")
 
 
@@ -145,13 +163,9 @@ def select_sidra_indicators(payloads: DataFrame, out_dir: str, staging_dir: str)
     """Write one selection table per IBGE series: kept rows, all columns, ``valor_numerico``."""
     ibge = payloads.filter(F.col("source") == "IBGE")
     cells = _stage_cells(payload_ops.labelled_payload_scan(ibge), f"{staging_dir}/cells")
-    selected = selection.select_indicators(cells)
-    replace_table(selected, f"{staging_dir}/selected")
+    replace_table(selection.select_indicators(cells), f"{staging_dir}/selected")
     selected = cells.sparkSession.read.parquet(f"{staging_dir}/selected")
-    for series_id, labels in _labels_by_series(cells).items():
-        kept = selected.filter(F.col("series_id") == series_id).select("row_no", "valor_numerico")
-        wide = _wide_table(cells, series_id, labels).join(kept, "row_no")
-        replace_table(wide, f"{out_dir}/selected/{series_id}")
+    write_wide_tables(cells, f"{out_dir}/selected", selected.select("series_id", "row_no", "valor_numerico"))
     return selected
 
 
@@ -188,7 +202,7 @@ def ingest_market_exports(landed: DataFrame, out_dir: str) -> DataFrame:
     obs = file_ops.market_export_observations(landed)
     publish_partitions(obs, f"{out_dir}/market_exports", ["source_file"])
     spark = landed.sparkSession
-    written = spark.read.parquet(f"{out_dir}/market_exports")
+    written = spark.read.schema(obs.schema).parquet(f"{out_dir}/market_exports")
     return written.join(obs.select("source_file").distinct(), "source_file", "left_semi").select(
         "source_file", "obs_date", "value"
     )
@@ -312,22 +326,30 @@ def merge_payload_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -
     batch = batch.filter(F.col("source") == "BCB")
     touched = batch.select("series_id").distinct()
     old_obs = old_blocks = None
-    if path_exists(spark, obs_path):
-        old_obs = spark.read.parquet(obs_path).join(touched, "series_id", "left_semi")
-        old_blocks = spark.read.parquet(blocks_path).join(touched, "series_id", "left_semi")
+    if path_exists(spark, f"{state_dir}/_schema/observations"):
+        obs_schema = spark.read.parquet(f"{state_dir}/_schema/observations").schema
+        blocks_schema = spark.read.parquet(f"{state_dir}/_schema/blocks").schema
+        old_obs = spark.read.schema(obs_schema).parquet(obs_path).join(touched, "series_id", "left_semi")
+        old_blocks = spark.read.schema(blocks_schema).parquet(blocks_path).join(touched, "series_id", "left_semi")
     obs, blocks = _merge_state(old_obs, old_blocks, batch)
     staging = f"{state_dir}/_staging"
     replace_table(obs, f"{staging}/observations")
     replace_table(blocks, f"{staging}/blocks")
     publish_partitions(spark.read.parquet(f"{staging}/observations"), obs_path, ["series_id"])
     publish_partitions(spark.read.parquet(f"{staging}/blocks"), blocks_path, ["series_id"])
+    replace_table(obs.limit(0), f"{state_dir}/_schema/observations")
+    replace_table(blocks.limit(0), f"{state_dir}/_schema/blocks")
     newest = batch.agg(F.max("response_id").alias("response_id"))
     replace_table(newest, f"{state_dir}/watermark")
 
 
 def read_state_series(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Clean series from the stored state (which may hold no series yet)."""
+    obs_schema = spark.read.parquet(f"{state_dir}/_schema/observations").schema
+    blocks_schema = spark.read.parquet(f"{state_dir}/_schema/blocks").schema
     return series_from_state(
-        spark.read.parquet(f"{state_dir}/observations"), spark.read.parquet(f"{state_dir}/blocks")
+        spark.read.schema(obs_schema).parquet(f"{state_dir}/observations"),
+        spark.read.schema(blocks_schema).parquet(f"{state_dir}/blocks"),
     )
 
 
@@ -341,7 +363,7 @@ def incremental_series_refresh(
     """
     before = payloads.filter(F.col("fetched_at") < F.lit(cutoff))
     after = payloads.filter(F.col("fetched_at") >= F.lit(cutoff))
-    if not path_exists(spark, f"{state_dir}/observations"):
+    if not path_exists(spark, f"{state_dir}/_schema/observations"):
         merge_payload_batch(spark, before, state_dir)
     if path_exists(spark, f"{state_dir}/merged_watermark"):
         mark = spark.read.parquet(f"{state_dir}/merged_watermark").first()["response_id"]

@@ -3,8 +3,8 @@
 An .xlsx file is a zip archive of XML parts. Unzipping needs Python, so a
 small Arrow-batched helper opens each workbook inside the task that holds
 it and emits one row per stored cell of the first sheet (row, column, kind
-and stored text). Header matching, shared-string lookup and the reshaping
-into (row, column name, cell) run as Spark joins and aggregations.
+and text, shared strings resolved). Header matching and the reshaping into
+(row, column name, cell) run as Spark joins.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ XLSX_SUFFIX = r"(?i)\.xlsx$"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
-CELL_SCHEMA = "path string, sheet_row int, col int, kind string, text string, shared_index int"
-STRINGS_SCHEMA = "path string, shared_index int, text string"
+CELL_SCHEMA = "path string, sheet_row int, col int, kind string, text string"
 
 
 def _local(tag: str) -> str:
@@ -62,13 +61,27 @@ def _text_of(el) -> str:
     return "".join(t.text or "" for t in el.iter() if _local(t.tag) == "t")
 
 
+def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
+    try:
+        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
+    except (KeyError, ET.ParseError):
+        return []
+    return [_text_of(si) for si in sst if _local(si.tag) == "si"]
+
+
 def _sheet_cells(path: str, data: bytes):
-    """(path, row, column, kind, text, shared index) of the first sheet's cells."""
+    """(path, row, column, kind, text) of the first sheet's stored cells.
+
+    Shared and inline strings have kind ``string``; other cells keep their
+    stored type (``n`` for numbers) and stored text. An unreadable workbook
+    gives no cells.
+    """
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
         sheet = ET.fromstring(zf.read(_first_sheet_part(zf)))
     except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
-        return [], []
+        return []
+    strings = _shared_strings(zf)
     cells = []
     for c in sheet.iter():
         if _local(c.tag) != "c":
@@ -76,47 +89,26 @@ def _sheet_cells(path: str, data: bytes):
         m = _CELL_REF.match(c.get("r", ""))
         if not m:
             continue
+        row, col = int(m.group(2)), _column_number(m.group(1))
         kind = c.get("t", "n")
         v = next((x for x in c if _local(x.tag) == "v"), None)
         if kind == "inlineStr":
             inline = next((x for x in c if _local(x.tag) == "is"), None)
-            text = _text_of(inline) if inline is not None else None
-            cells.append((path, int(m.group(2)), _column_number(m.group(1)), "string", text, None))
+            cells.append((path, row, col, "string", _text_of(inline) if inline is not None else None))
         elif kind == "s":
-            idx = int(v.text) if v is not None and v.text is not None else None
-            cells.append((path, int(m.group(2)), _column_number(m.group(1)), "shared", None, idx))
+            idx = int(v.text) if v is not None and v.text is not None else -1
+            cells.append((path, row, col, "string", strings[idx] if 0 <= idx < len(strings) else None))
         else:
-            text = v.text if v is not None else None
-            cells.append((path, int(m.group(2)), _column_number(m.group(1)), kind, text, None))
-    strings = []
-    try:
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        i = 0
-        for si in sst:
-            if _local(si.tag) == "si":
-                strings.append((path, i, _text_of(si)))
-                i += 1
-    except (KeyError, ET.ParseError):
-        pass
-    return cells, strings
+            cells.append((path, row, col, kind, v.text if v is not None else None))
+    return cells
 
 
 def _cells_batches(batches):
     for pdf in batches:
         rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            cells, _ = _sheet_cells(path, bytes(content))
-            rows.extend(cells)
-        yield pd.DataFrame(rows, columns=["path", "sheet_row", "col", "kind", "text", "shared_index"])
-
-
-def _strings_batches(batches):
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            _, strings = _sheet_cells(path, bytes(content))
-            rows.extend(strings)
-        yield pd.DataFrame(rows, columns=["path", "shared_index", "text"])
+            rows.extend(_sheet_cells(path, bytes(content)))
+        yield pd.DataFrame(rows, columns=["path", "sheet_row", "col", "kind", "text"])
 
 
 def workbook_files(landed: DataFrame) -> DataFrame:
@@ -126,22 +118,12 @@ def workbook_files(landed: DataFrame) -> DataFrame:
 
 
 def sheet_cells(landed: DataFrame) -> DataFrame:
-    """Every stored cell of each workbook's first sheet, shared strings resolved.
+    """Every stored cell of each workbook's first sheet.
 
     Columns: path, sheet_row, col (1-based), kind (``string`` for shared or
     inline text, else the stored type such as ``n``), text.
     """
-    files = workbook_files(landed)
-    raw = files.mapInPandas(_cells_batches, CELL_SCHEMA)
-    strings = files.mapInPandas(_strings_batches, STRINGS_SCHEMA)
-    resolved = raw.join(strings.withColumnRenamed("text", "_shared"), ["path", "shared_index"], "left")
-    return resolved.select(
-        "path",
-        "sheet_row",
-        "col",
-        F.when(F.col("kind") == "shared", F.lit("string")).otherwise(F.col("kind")).alias("kind"),
-        F.when(F.col("kind") == "shared", F.col("_shared")).otherwise(F.col("text")).alias("text"),
-    )
+    return workbook_files(landed).mapInPandas(_cells_batches, CELL_SCHEMA)
 
 
 def workbook_scan(landed: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def stream_payload_ingest(spark: SparkSession, source: DataFrame, state_dir: str
         ingest_ops.merge_payload_batch(spark, batch, state_dir)
 
     _run(source, checkpoint, handle)
-    if not path_exists(spark, f"{state_dir}/observations"):
+    if not path_exists(spark, f"{state_dir}/_schema/observations"):
         return spark.createDataFrame([], "series_id string, obs_date date, value double, position bigint")
     return ingest_ops.read_state_series(spark, state_dir)
 

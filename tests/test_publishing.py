@@ -83,3 +83,34 @@ def test_file_coverage_stream_equals_batch(spark, tmp_dir):
     df.write.parquet(src)
     got = S.stream_file_coverage(spark, S.file_stream(spark, src), os.path.join(tmp_dir, "s"), os.path.join(tmp_dir, "c"))
     assert rows(got) == rows(quality.coverage_audit(df))
+
+
+def test_raw_tables_use_labels_and_survive_failures(spark, tmp_dir):
+    catalog = spark.createDataFrame(
+        [("t", "IBGE", "x", "9", "mensal", "feature", None), ("u", "IBGE", "y", "8", "mensal", "feature", None)], CATALOG
+    )
+    # Made-up table responses; "u" has only its header element.
+    body = '[{"V":"Valor","M":"Mês (Código)"},{"V":"1.5","M":"202001"},{"V":"...","M":"202002"}]'
+    first = _payloads(spark, [(1, "t", "IBGE", None, 200, body), (2, "u", "IBGE", None, 200, '[{"V":"Valor"}]')])
+    status = {r.series_id: (r.status, r.n_rows, r.n_columns)
+              for r in ingest.ingest_sidra_tables(first, catalog, tmp_dir, os.path.join(tmp_dir, "stage1")).collect()}
+    assert status == {"t": ("OK", 2, 2), "u": ("ERRO", 0, 0)}
+    raw = spark.read.parquet(os.path.join(tmp_dir, "raw", "series_id=t"))
+    assert raw.columns == ["row_no", "Valor", "Mês (Código)"]
+    assert rows(raw) == [(1, "1.5", "202001"), (2, "...", "202002")]
+    broken = _payloads(spark, [(3, "t", "IBGE", None, 500, "")])
+    ingest.ingest_sidra_tables(broken, catalog, tmp_dir, os.path.join(tmp_dir, "stage2")).collect()
+    assert rows(spark.read.parquet(os.path.join(tmp_dir, "raw", "series_id=t"))) == rows(raw)
+    selected = ingest.select_sidra_indicators(first, tmp_dir, os.path.join(tmp_dir, "stage3"))
+    assert rows(selected, "series_id", "row_no", "valor_numerico") == [("t", 1, 1.5), ("t", 2, None)]
+    table = spark.read.parquet(os.path.join(tmp_dir, "selected", "series_id=t"))
+    assert table.columns == ["row_no", "Valor", "Mês (Código)", "valor_numerico"]
+
+
+def test_runs_with_nothing_to_publish(spark, tmp_dir):
+    failed = _payloads(spark, [(1, "a", "BCB", 0, 500, "")])
+    status = rows(ingest.ingest_bcb_series(failed, _catalog(spark), tmp_dir), "series_id", "status")
+    assert status == [("a", "ERRO"), ("b", "ERRO"), ("c", "ERRO")]
+    state = os.path.join(tmp_dir, "state")
+    ingest.merge_payload_batch(spark, failed, state)
+    assert ingest.read_state_series(spark, state).count() == 0
