@@ -173,3 +173,40 @@ def period_to_date(cells: DataFrame, catalog: DataFrame) -> DataFrame:
         "period_text",
         period_code_to_date("period_text", "frequency").alias("period_date"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``payloads`` view: row selection of
+# the statistics tables. DuckDB's strip_accents stands in for the fold; it
+# agrees on the Portuguese labels and values of these tables.
+from macrolens.sources.payloads import LABELLED_SCAN_SQL  # noqa: E402
+
+SELECT_INDICATORS_SQL = f"""
+WITH c AS ({LABELLED_SCAN_SQL}),
+txt AS (SELECT series_id, row_no,
+               string_agg(' ' || lower(strip_accents(coalesce(cell, ''))), '' ORDER BY column_pos) AS search_text
+        FROM c GROUP BY 1, 2),
+kept AS (SELECT series_id, row_no FROM txt WHERE CASE
+           WHEN series_id = 'ipca' THEN regexp_matches(search_text, 'variacao mensal') OR regexp_matches(search_text, '12 meses')
+           WHEN series_id = 'desemprego' THEN regexp_matches(search_text, 'taxa de desocupacao')
+           ELSE true END),
+cols AS (SELECT series_id, column_name, min(column_pos) AS column_pos FROM c GROUP BY 1, 2),
+vc AS (SELECT series_id, arg_min(column_name, (CASE WHEN trim(lower(column_name)) = 'valor' THEN 0 ELSE 1 END, column_pos)) AS value_column
+       FROM cols WHERE contains(lower(column_name), 'valor') GROUP BY 1),
+v AS (SELECT c.series_id, c.row_no, c.cell AS valor_text FROM c JOIN vc ON c.series_id = vc.series_id AND c.column_name = vc.value_column)
+SELECT k.series_id, k.row_no, v.valor_text,
+       CASE WHEN regexp_replace(v.valor_text, '^\\s+|\\s+$', '', 'g') IN ('...', '..', '-', 'X') THEN NULL
+            WHEN regexp_full_match(regexp_replace(v.valor_text, '^\\s+|\\s+$', '', 'g'), '-?[0-9]+([.][0-9]+)?')
+            THEN CAST(regexp_replace(v.valor_text, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS valor_numerico
+FROM kept k LEFT JOIN v ON k.series_id = v.series_id AND k.row_no = v.row_no
+"""
+
+TABLE_PROFILE_SQL = f"""
+WITH c AS ({LABELLED_SCAN_SQL})
+SELECT series_id, count(DISTINCT row_no) AS n_rows, count(DISTINCT column_name) AS n_columns,
+       count(DISTINCT row_no) * count(DISTINCT column_name) - count(cell) AS missing_cells
+FROM c GROUP BY series_id
+"""
+
+INFLATION_SQL = f"SELECT * FROM ({SELECT_INDICATORS_SQL}) WHERE series_id = 'ipca'"
+UNEMPLOYMENT_SQL = f"SELECT * FROM ({SELECT_INDICATORS_SQL}) WHERE series_id = 'desemprego'"
+PASSTHROUGH_SQL = f"SELECT * FROM ({SELECT_INDICATORS_SQL}) WHERE series_id NOT IN ('ipca', 'desemprego')"

@@ -227,3 +227,32 @@ SELECT response_id, series_id, source, reason IS NULL AS accepted, reason,
        CASE WHEN reason IS NULL THEN CAST(json_array_length(tb) AS INTEGER) END AS n_elements
 FROM r
 """
+
+# Labelled cells of the latest accepted IBGE response per series.
+LABELLED_SCAN_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (response_id) * FROM payloads WHERE source = 'IBGE'),
+t AS (SELECT *, regexp_replace(body, '^\s+|\s+$', '', 'g') AS tb FROM d),
+v AS (SELECT * FROM t WHERE http_status < 400 AND NOT regexp_full_match(coalesce(body, ''), '\s*')
+        AND CASE WHEN json_valid(tb) THEN json_type(tb) = 'ARRAY' ELSE false END),
+latest AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY response_id DESC) = 1),
+lists AS (SELECT series_id, response_id, json_extract(tb, '$[*]') AS l FROM latest WHERE json_array_length(tb) >= 2),
+hdr AS (SELECT series_id, response_id, l, l[1] AS h, json_keys(l[1]) AS hk FROM lists),
+hkeys AS (SELECT series_id, unnest(hk) AS k, generate_subscripts(hk, 1) - 1 AS kpos, h FROM hdr),
+hlab AS (SELECT series_id, k, kpos, coalesce(json_extract_string(h, '$."' || k || '"'), k) AS lab FROM hkeys),
+vals AS (SELECT series_id, json_extract_string(h, '$."' || unnest(hk) || '"') AS val FROM hdr),
+hname AS (SELECT hlab.series_id, hlab.k, hlab.kpos,
+                 CASE WHEN (SELECT count(*) FROM vals WHERE vals.series_id = hlab.series_id AND vals.val = hlab.lab) > 1
+                      THEN hlab.lab || ' ' || hlab.k ELSE hlab.lab END AS name
+          FROM hlab),
+rws AS (SELECT series_id, response_id, hk, unnest(l[2:]) AS e, generate_subscripts(l[2:], 1) AS row_no FROM hdr),
+rkeys AS (SELECT series_id, response_id, hk, row_no, e, json_keys(e) AS rk FROM rws),
+cells AS (SELECT series_id, response_id, hk, row_no, e, unnest(rk) AS k, generate_subscripts(rk, 1) AS kidx, rk FROM rkeys),
+placed AS (SELECT c.*, list_position(hk, k) AS hpos,
+                  len(hk) + len(list_filter(rk[1:kidx], lambda x: NOT list_contains(hk, x))) - 1 AS apos
+           FROM cells c)
+SELECT p.series_id, p.response_id, CAST(p.row_no AS INTEGER) AS row_no,
+       CAST(CASE WHEN p.hpos IS NOT NULL AND p.hpos > 0 THEN p.hpos - 1 ELSE p.apos END AS INTEGER) AS column_pos,
+       coalesce(hn.name, p.k) AS column_name,
+       json_extract_string(p.e, '$."' || p.k || '"') AS cell
+FROM placed p LEFT JOIN hname hn ON hn.series_id = p.series_id AND hn.k = p.k
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from macrolens.operators import cleaning, quality, regional, releases, resilience, sectors, timeseries, trades
+from macrolens.operators import cleaning, quality, regional, releases, resilience, sectors, selection, timeseries, trades
 from macrolens.sources import catalog, files, payloads
 from macrolens.tables import read_table
 
@@ -27,9 +27,10 @@ def _close(a, b):
     return a == b
 
 
-def _assert_same(got, want, key_len):
-    g = {tuple(r[:key_len]): tuple(r) for r in got}
-    w = {tuple(r[:key_len]): tuple(r) for r in want}
+def _assert_same(got, want, key):
+    idx = range(key) if isinstance(key, int) else key
+    g = {tuple(r[i] for i in idx): tuple(r) for r in got}
+    w = {tuple(r[i] for i in idx): tuple(r) for r in want}
     assert len(g) == len(got) and len(w) == len(want), "keys are not unique"
     missing, extra = w.keys() - g.keys(), g.keys() - w.keys()
     assert not missing and not extra, (sorted(missing, key=repr)[:5], sorted(extra, key=repr)[:5])
@@ -53,7 +54,13 @@ def _jobs():
     def effective(s, d):
         return trades.clean_trades(t(s, d, "trades"))
 
+    def cells(s, d):
+        return payloads.labelled_payload_scan(t(s, d, "payloads"))
+
     return {
+        "labelled_payload_scan": (cells, payloads.LABELLED_SCAN_SQL, (0, 2, 4)),
+        "select_sidra_indicators": (lambda s, d: selection.select_indicators(cells(s, d)), selection.SELECT_INDICATORS_SQL, 2),
+        "table_profile": (lambda s, d: selection.table_profile(cells(s, d)), selection.TABLE_PROFILE_SQL, 1),
         "ticker_daily_bars": (lambda s, d: trades.ticker_daily_bars(effective(s, d)), trades.TICKER_DAILY_BARS_SQL, 2),
         "top_tickers_by_turnover": (lambda s, d: trades.top_tickers_by_turnover(trades.daily_vwap(effective(s, d))), trades.TOP_TICKERS_BY_TURNOVER_SQL, 2),
         "horizon_change": (lambda s, d: timeseries.horizon_change(monthly_rows(s, d)), timeseries.HORIZON_CHANGE_SQL, 3),
