@@ -257,3 +257,71 @@ SELECT month, level, max(level) OVER w AS peak, level / max(level) OVER w - 1 AS
             THEN level / lag(level) OVER (ORDER BY month) - 1 END AS monthly_return
 FROM b WINDOW w AS (ORDER BY month ROWS UNBOUNDED PRECEDING)
 """
+
+# Reference SQL (DuckDB dialect) for the resilience chain, over ``trades``,
+# ``tickers``, ``scenarios`` and ``landed_files`` views. Scenario overlap is
+# written as an interval join here; the Spark job expands scenarios into
+# months instead.
+from macrolens.operators.sectors import SECTOR_INDEX_SQL  # noqa: E402
+
+TAG_SCENARIOS_SQL = f"""
+WITH si AS ({SECTOR_INDEX_SQL}),
+sc AS (SELECT scenario_id, lower(trim(kind)) AS kind, start_date, end_date FROM scenarios
+       WHERE end_date IS NULL OR start_date <= end_date)
+SELECT si.sector, si.month, sc.scenario_id, sc.kind, si.sector_return
+FROM si JOIN sc ON si.month <= coalesce(sc.end_date, DATE '9999-12-31')
+              AND CAST(si.month + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) >= sc.start_date
+"""
+
+SECTOR_RISK_RETURN_SQL = f"""
+WITH si AS ({SECTOR_INDEX_SQL}),
+prev AS (SELECT *, CASE WHEN lag(month) OVER (PARTITION BY sector ORDER BY month) = CAST(month - INTERVAL 1 MONTH AS DATE)
+                        THEN lag(level) OVER (PARTITION BY sector ORDER BY month) END AS prev_level FROM si),
+tg AS ({TAG_SCENARIOS_SQL}),
+bm AS ({BENCHMARK_DRAWDOWN_SQL}),
+r AS (SELECT tg.scenario_id, tg.sector, tg.month, tg.sector_return AS r, p.level, p.prev_level, bm.monthly_return AS b
+      FROM tg JOIN prev p ON p.sector = tg.sector AND p.month = tg.month
+      LEFT JOIN bm ON bm.month = tg.month
+      WHERE p.n_members > 0),
+dd AS (SELECT *, level / greatest(coalesce(first_value(prev_level) OVER g, 0),
+                                  max(level) OVER (PARTITION BY scenario_id, sector ORDER BY month ROWS UNBOUNDED PRECEDING)) - 1 AS d
+       FROM r WINDOW g AS (PARTITION BY scenario_id, sector ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT CAST(scenario_id AS INTEGER) AS scenario_id, sector, count(*) AS n_months, avg(r) AS mean_return,
+       product(1 + r) - 1 AS compound_return, avg(r - b) AS excess_return, stddev_samp(r) AS volatility,
+       CASE WHEN var_samp(b) <> 0 THEN covar_samp(r, b) / var_samp(b) END AS beta, min(d) AS max_drawdown
+FROM dd GROUP BY scenario_id, sector
+"""
+
+_RANKS_SQL = """
+SELECT *, CAST(return_rank + vol_rank AS INTEGER) AS rank_sum,
+       CAST(rank() OVER (PARTITION BY {part} ORDER BY return_rank + vol_rank) AS INTEGER) AS resilience_rank
+FROM (SELECT *, CAST(rank() OVER (PARTITION BY {part} ORDER BY mean_return DESC NULLS LAST) AS INTEGER) AS return_rank,
+                CAST(rank() OVER (PARTITION BY {part} ORDER BY volatility ASC NULLS LAST) AS INTEGER) AS vol_rank
+      FROM (SELECT * REPLACE (round(mean_return, 6) AS mean_return, round(volatility, 6) AS volatility) FROM m))
+"""
+
+RESILIENCE_RANKING_SQL = f"""
+WITH m AS ({SECTOR_RISK_RETURN_SQL})
+SELECT scenario_id, sector, return_rank, vol_rank, rank_sum, resilience_rank
+FROM ({_RANKS_SQL.format(part="scenario_id")})
+"""
+
+SECTOR_RESILIENCE_RANKING_SQL = f"""
+WITH si AS ({SECTOR_INDEX_SQL}),
+ep AS ({STRESS_PERIODS_SQL}),
+sm AS (SELECT DISTINCT CAST(unnest(generate_series(start_month, end_month, INTERVAL 1 MONTH)) AS DATE) AS month FROM ep),
+m AS (SELECT sector, count(*) AS stress_months, avg(sector_return) AS mean_return, stddev_samp(sector_return) AS volatility
+      FROM si WHERE n_members > 0 AND month IN (SELECT month FROM sm) GROUP BY sector)
+SELECT sector, stress_months, mean_return, volatility, rank_sum, resilience_rank AS rank
+FROM ({_RANKS_SQL.format(part="1")})
+"""
+
+SCENARIO_BENCHMARK_SQL = f"""
+WITH bm AS ({BENCHMARK_DRAWDOWN_SQL}),
+sc AS (SELECT scenario_id, start_date, end_date FROM scenarios WHERE end_date IS NULL OR start_date <= end_date)
+SELECT CAST(sc.scenario_id AS INTEGER) AS scenario_id, count(*) AS n_months, product(1 + bm.monthly_return) - 1 AS compound_return,
+       min(bm.drawdown) AS worst_drawdown
+FROM bm JOIN sc ON bm.month <= coalesce(sc.end_date, DATE '9999-12-31')
+              AND CAST(bm.month + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) >= sc.start_date
+GROUP BY sc.scenario_id
+"""

@@ -10,7 +10,7 @@ from macrolens.operators import cleaning, quality, regional, releases, resilienc
 from macrolens.sources import catalog, files, payloads
 from macrolens.tables import read_table
 
-TABLES = ["payloads", "series_catalog", "trades", "tickers", "releases", "regional_output", "state_units", "landed_files"]
+TABLES = ["payloads", "series_catalog", "trades", "tickers", "releases", "regional_output", "state_units", "landed_files", "scenarios"]
 
 
 def _duck(data_dir, sql):
@@ -57,7 +57,23 @@ def _jobs():
     def cells(s, d):
         return payloads.labelled_payload_scan(t(s, d, "payloads"))
 
+    def index(s, d):
+        return sectors.sector_index(trades.ticker_monthly_prices(effective(s, d)), t(s, d, "tickers"))
+
+    def risk(s, d):
+        idx = index(s, d)
+        return resilience.sector_risk_return(resilience.tag_scenarios(idx, t(s, d, "scenarios")), idx, bench(s, d))
+
     return {
+        "tag_scenarios": (lambda s, d: resilience.tag_scenarios(index(s, d), t(s, d, "scenarios")), resilience.TAG_SCENARIOS_SQL, 3),
+        "sector_risk_return": (risk, resilience.SECTOR_RISK_RETURN_SQL, 2),
+        "resilience_ranking": (lambda s, d: resilience.resilience_ranking(risk(s, d)), resilience.RESILIENCE_RANKING_SQL, 2),
+        "sector_resilience_ranking": (
+            lambda s, d: resilience.sector_resilience_ranking(index(s, d), resilience.stress_periods(bench(s, d))),
+            resilience.SECTOR_RESILIENCE_RANKING_SQL, 1),
+        "scenario_benchmark_summary": (
+            lambda s, d: resilience.scenario_benchmark_summary(resilience.benchmark_drawdown(bench(s, d)), t(s, d, "scenarios")),
+            resilience.SCENARIO_BENCHMARK_SQL, 1),
         "labelled_payload_scan": (cells, payloads.LABELLED_SCAN_SQL, (0, 2, 4)),
         "select_sidra_indicators": (lambda s, d: selection.select_indicators(cells(s, d)), selection.SELECT_INDICATORS_SQL, 2),
         "table_profile": (lambda s, d: selection.table_profile(cells(s, d)), selection.TABLE_PROFILE_SQL, 1),
