@@ -23,6 +23,36 @@ OK = "OK"
 ERROR = "ERRO"
 
 
+# -- publication ledger ---------------------------------------------------------------
+
+def series_fingerprints(payloads: DataFrame) -> DataFrame:
+    """Per series, an order-independent fingerprint of the responses it has.
+
+    Copies are removed on the narrow (series, response) key first, so the XOR
+    of the hashed ids changes exactly when the set of responses changes.
+    """
+    ids = payloads.select("series_id", "response_id").dropDuplicates()
+    return ids.groupBy("series_id").agg(F.bit_xor(F.xxhash64("response_id")).alias("fingerprint"))
+
+
+def pending_series(fingerprints: DataFrame, ledger_path: str) -> DataFrame:
+    """Series whose current fingerprint is not yet recorded as published."""
+    spark = fingerprints.sparkSession
+    if not path_exists(spark, ledger_path):
+        return fingerprints
+    done = spark.read.schema("fingerprint bigint, series_id string").parquet(ledger_path)
+    return fingerprints.join(done, ["series_id", "fingerprint"], "left_anti")
+
+
+def record_published(published: DataFrame, ledger_path: str) -> None:
+    """Record fingerprints of series whose tables were committed.
+
+    Written after the tables, so a stop in between only repeats the
+    (idempotent) publication of those series.
+    """
+    publish_partitions(published.select("fingerprint", "series_id"), ledger_path, ["series_id"])
+
+
 # -- central-bank series ------------------------------------------------------------
 
 def quarantine_rejected(payloads: DataFrame, path: str) -> DataFrame:
@@ -59,13 +89,19 @@ def ingest_bcb_series(payloads: DataFrame, catalog: DataFrame, out_dir: str) ->
     Rejected responses go to ``quarantine``. Clean rows are published under
     ``series`` partitioned by ``series_id`` with dynamic overwrite: a series
     that fails has no rows in the new output, so its previous table stays.
-    A rerun rewrites the same partitions with the same rows.
+    A series whose responses are unchanged since its last publication is
+    not rewritten, so a rerun or a resumed run repeats no published series.
     """
     bcb = payloads.filter(F.col("source") == "BCB")
+    spark = payloads.sparkSession
     quarantine_rejected(bcb, f"{out_dir}/quarantine")
     clean = cleaning.clean_series(bcb)
-    publish_partitions(clean, f"{out_dir}/series", ["series_id"])
-    spark = payloads.sparkSession
+    ledger = f"{out_dir}/_ledger/series"
+    todo = pending_series(series_fingerprints(bcb), ledger)
+    replace_table(todo, f"{out_dir}/_ledger_pending/series")
+    todo = spark.read.parquet(f"{out_dir}/_ledger_pending/series")
+    publish_partitions(clean.join(todo.select("series_id"), "series_id", "left_semi"), f"{out_dir}/series", ["series_id"])
+    record_published(todo, ledger)
     published = spark.read.schema(clean.schema).parquet(f"{out_dir}/series")
     fresh = published.join(cleaning.bcb_series_status(bcb).filter("ok").select("series_id"), "series_id", "left_semi")
     return bcb_status(bcb, catalog, fresh).drop("error_reason")
@@ -129,14 +165,17 @@ def _layouts(cells: DataFrame) -> dict[tuple[str, ...], list[str]]:
     return groups
 
 
-def write_wide_tables(cells: DataFrame, path: str, extra: DataFrame | None = None) -> None:
+def write_wide_tables(cells: DataFrame, path: str, extra: DataFrame | None = None, todo: DataFrame | None = None) -> None:
     """One table per series under ``path/series_id=<id>``, labels as column names.
 
     Series that share a column layout are pivoted and written together, one
     job per layout; dynamic partition overwrite replaces only the series
     written, so a series missing from ``cells`` keeps its previous table.
-    ``extra`` adds columns by (series_id, row_no) and keeps only its rows.
+    ``extra`` adds columns by (series_id, row_no) and keeps only its rows;
+    ``todo`` limits the write to the series it lists.
     """
+    if todo is not None:
+        cells = cells.join(todo.select("series_id"), "series_id", "left_semi")
     for labels, series in _layouts(cells).items():
         rows = cells.filter(F.col("series_id").isin(series))
         wide = rows.groupBy("series_id", "row_no").pivot("column_name", list(labels)).agg(F.first("cell"))
@@ -155,7 +194,12 @@ def ingest_sidra_tables(payloads: DataFrame, catalog: DataFrame, out_dir: str, s
     ibge = payloads.filter(F.col("source") == "IBGE")
     cells = _stage_cells(payload_ops.labelled_payload_scan(ibge), f"{staging_dir}/cells")
     status = ibge_status(ibge, catalog, cells)
-    write_wide_tables(cells, f"{out_dir}/raw")
+    ledger = f"{out_dir}/_ledger/raw"
+    todo = pending_series(series_fingerprints(ibge), ledger)
+    replace_table(todo, f"{staging_dir}/pending_raw")
+    todo = ibge.sparkSession.read.parquet(f"{staging_dir}/pending_raw")
+    write_wide_tables(cells, f"{out_dir}/raw", todo=todo)
+    record_published(todo, ledger)
     return status.drop("error_reason")
 
 
@@ -165,7 +209,12 @@ def select_sidra_indicators(payloads: DataFrame, out_dir: str, staging_dir: str)
     cells = _stage_cells(payload_ops.labelled_payload_scan(ibge), f"{staging_dir}/cells")
     replace_table(selection.select_indicators(cells), f"{staging_dir}/selected")
     selected = cells.sparkSession.read.parquet(f"{staging_dir}/selected")
-    write_wide_tables(cells, f"{out_dir}/selected", selected.select("series_id", "row_no", "valor_numerico"))
+    ledger = f"{out_dir}/_ledger/selected"
+    todo = pending_series(series_fingerprints(ibge), ledger)
+    replace_table(todo, f"{staging_dir}/pending_selected")
+    todo = ibge.sparkSession.read.parquet(f"{staging_dir}/pending_selected")
+    write_wide_tables(cells, f"{out_dir}/selected", selected.select("series_id", "row_no", "valor_numerico"), todo)
+    record_published(todo, ledger)
     return selected
 
 
@@ -253,9 +302,10 @@ FULL_REFRESH_STEPS = [
 def full_refresh_run(payloads: DataFrame, catalog: DataFrame, landed: DataFrame, out_dir: str, staging_dir: str) -> DataFrame:
     """Run every ingestion step and return one status line per API series.
 
-    A marker is written after each step; resuming after a stop skips steps
-    already published. Every step replaces its outputs, so rerunning the
-    whole run leaves the same tables.
+    A marker is written after each step, and the series steps keep a ledger
+    of published series, so resuming after a stop skips finished steps and
+    already published series. Every step replaces its outputs, so rerunning
+    the whole run leaves the same tables.
     """
     spark = payloads.sparkSession
     markers = f"{out_dir}/_steps"

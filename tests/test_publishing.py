@@ -114,3 +114,18 @@ def test_runs_with_nothing_to_publish(spark, tmp_dir):
     state = os.path.join(tmp_dir, "state")
     ingest.merge_payload_batch(spark, failed, state)
     assert ingest.read_state_series(spark, state).count() == 0
+
+
+def test_unchanged_series_are_not_rewritten(spark, tmp_dir):
+    first = _payloads(spark, [
+        (1, "a", "BCB", 0, 200, '[{"data":"01/01/2020","valor":"1"}]'),
+        (2, "b", "BCB", 0, 200, '[{"data":"01/01/2020","valor":"2"}]'),
+    ])
+    ingest.ingest_bcb_series(first, _catalog(spark), tmp_dir).collect()
+    folder_a = os.path.join(tmp_dir, "series", "series_id=a")
+    before = sorted(os.listdir(folder_a))
+    second = first.union(_payloads(spark, [(3, "b", "BCB", 0, 200, '[{"data":"01/01/2020","valor":"9"}]')]))
+    ingest.ingest_bcb_series(second, _catalog(spark), tmp_dir).collect()
+    assert sorted(os.listdir(folder_a)) == before
+    published = rows(spark.read.parquet(os.path.join(tmp_dir, "series")), "series_id", "value")
+    assert published == [("a", 1.0), ("b", 9.0)]
