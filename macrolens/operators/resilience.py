@@ -47,6 +47,18 @@ def benchmark_drawdown(levels: DataFrame) -> DataFrame:
     )
 
 
+def sector_drawdown(index: DataFrame) -> DataFrame:
+    """Running peak and drawdown of every sector index level per month.
+
+    The sector counterpart of the benchmark drawdown: how far each sector
+    stands below its own best level. The window holds one row per sector
+    and month.
+    """
+    w = Window.partitionBy("sector").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max("level").over(w)
+    return index.select("sector", "month", "level", peak.alias("peak"), (F.col("level") / peak - 1).alias("drawdown"))
+
+
 def stress_flags(levels: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Benchmark months with peak, drawdown and whether the month is under stress."""
     w = Window.partitionBy("path").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -325,3 +337,9 @@ FROM bm JOIN sc ON bm.month <= coalesce(sc.end_date, DATE '9999-12-31')
               AND CAST(bm.month + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) >= sc.start_date
 GROUP BY sc.scenario_id
 """
+
+SECTOR_DRAWDOWN_SQL = f"""
+WITH si AS ({SECTOR_INDEX_SQL})
+SELECT sector, month, level, max(level) OVER w AS peak, level / max(level) OVER w - 1 AS drawdown
+FROM si WINDOW w AS (PARTITION BY sector ORDER BY month ROWS UNBOUNDED PRECEDING)
+"""

@@ -434,6 +434,11 @@ def _scenarios(spark, data_dir):
     return read_table(spark, data_dir, "scenarios")
 
 
+def sector_drawdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running peak and drawdown of every sector index."""
+    return resilience_ops.sector_drawdown(_index(spark, data_dir))
+
+
 def stress_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark stress episodes at a 10% drawdown threshold."""
     return resilience_ops.stress_periods(_benchmark(spark, data_dir))

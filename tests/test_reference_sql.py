@@ -65,6 +65,7 @@ def _jobs():
         return resilience.sector_risk_return(resilience.tag_scenarios(idx, t(s, d, "scenarios")), idx, bench(s, d))
 
     return {
+        "sector_drawdown": (lambda s, d: resilience.sector_drawdown(index(s, d)), resilience.SECTOR_DRAWDOWN_SQL, 2),
         "tag_scenarios": (lambda s, d: resilience.tag_scenarios(index(s, d), t(s, d, "scenarios")), resilience.TAG_SCENARIOS_SQL, 3),
         "sector_risk_return": (risk, resilience.SECTOR_RISK_RETURN_SQL, 2),
         "resilience_ranking": (lambda s, d: resilience.resilience_ranking(risk(s, d)), resilience.RESILIENCE_RANKING_SQL, 2),
