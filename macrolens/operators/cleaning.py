@@ -117,7 +117,7 @@ def clean_series(payloads: DataFrame) -> DataFrame:
     return sort_series(rows.join(ok, "series_id", "left_semi"))
 
 
-# Reference SQL (DuckDB dialect) over a ``payloads`` view: accepted BCB
+# Check SQL (DuckDB dialect) over a ``payloads`` view: accepted BCB
 # elements, parsed, last arrival per date, failed series removed, ordered.
 CLEAN_SERIES_SQL = r"""
 WITH d AS (SELECT DISTINCT ON (response_id) * FROM payloads WHERE source = 'BCB'),

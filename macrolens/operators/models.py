@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macrolens.functions.time import month_index
 from macrolens.operators.releases import point_in_time_values
-from macrolens.operators.resilience import next_month_returns
+from macrolens.operators.resilience import benchmark_drawdown, next_month_returns, stress_flags
+from macrolens.operators.timeseries import month_calendar
 
 
 def feature_panel(index: DataFrame, releases: DataFrame) -> DataFrame:
@@ -28,20 +37,6 @@ def feature_panel(index: DataFrame, releases: DataFrame) -> DataFrame:
     )
 
 
-# -- shared feature tables -------------------------------------------------------------
-
-import numpy as np  # noqa: E402
-import pandas as pd  # noqa: E402
-from pyspark.ml import Pipeline  # noqa: E402
-from pyspark.ml.classification import LogisticRegression  # noqa: E402
-from pyspark.ml.feature import Imputer, VectorAssembler  # noqa: E402
-from pyspark.ml.functions import vector_to_array  # noqa: E402
-from pyspark.ml.regression import LinearRegression  # noqa: E402
-from pyspark.sql import Window  # noqa: E402
-
-from macrolens.functions.time import month_index  # noqa: E402
-from macrolens.operators.resilience import benchmark_drawdown, stress_flags  # noqa: E402
-from macrolens.operators.timeseries import month_calendar  # noqa: E402
 
 TRAIN_FRACTION = 0.8
 MIN_TRAIN_MONTHS = 24

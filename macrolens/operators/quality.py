@@ -193,7 +193,7 @@ def ordered_report(report: DataFrame) -> DataFrame:
     return report.orderBy(order, "arquivo")
 
 
-# Reference SQL (DuckDB dialect) over ``series_catalog`` and ``landed_files`` views.
+# Check SQL (DuckDB dialect) over ``series_catalog`` and ``landed_files`` views.
 B3_INVENTORY_SQL = r"""
 WITH f AS (SELECT regexp_extract(path, '([^/]*)$', 1) AS name FROM landed_files
            WHERE regexp_full_match(path, '/landing/b3/[^/]+')),

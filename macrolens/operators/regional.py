@@ -83,7 +83,7 @@ def regional_sector_share(parsed: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over ``regional_output`` and ``state_units`` views.
+# Check SQL (DuckDB dialect) over ``regional_output`` and ``state_units`` views.
 _PARSED_OUTPUT_SQL = r"""
 SELECT *, CASE
   WHEN regexp_replace(value_text, '^\s+|\s+$', '', 'g') IN ('...', '-', 'X') THEN NULL

@@ -135,7 +135,7 @@ def latest_known(releases: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a ``releases`` view.
+# Check SQL (DuckDB dialect) over a ``releases`` view.
 FIRST_RELEASE_SQL = """
 WITH d AS (SELECT DISTINCT ON (release_id) * FROM releases)
 SELECT series_id, ref_period, arg_min(release_date, (release_date, release_id)) AS release_date,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrolens.functions.time import month_index
+from macrolens.operators.sectors import SECTOR_INDEX_SQL
 from macrolens.operators.timeseries import month_calendar
 
 BENCHMARK_FILE = "/landing/b3/ibovespa_historico_mensal.csv"
@@ -232,7 +233,7 @@ def next_month_returns(index: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a ``landed_files`` view. The benchmark
+# Check SQL (DuckDB dialect) over a ``landed_files`` view. The benchmark
 # export has no quoted fields, so lines are split on the separator directly.
 _BENCHMARK_SQL = r"""
 WITH f AS (SELECT decode(content) AS txt FROM landed_files WHERE path = '/landing/b3/ibovespa_historico_mensal.csv'),
@@ -270,11 +271,10 @@ SELECT month, level, max(level) OVER w AS peak, level / max(level) OVER w - 1 AS
 FROM b WINDOW w AS (ORDER BY month ROWS UNBOUNDED PRECEDING)
 """
 
-# Reference SQL (DuckDB dialect) for the resilience chain, over ``trades``,
+# Check SQL (DuckDB dialect) for the resilience chain, over ``trades``,
 # ``tickers``, ``scenarios`` and ``landed_files`` views. Scenario overlap is
 # written as an interval join here; the Spark job expands scenarios into
 # months instead.
-from macrolens.operators.sectors import SECTOR_INDEX_SQL  # noqa: E402
 
 TAG_SCENARIOS_SQL = f"""
 WITH si AS ({SECTOR_INDEX_SQL}),

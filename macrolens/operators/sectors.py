@@ -165,7 +165,7 @@ def sector_return_correlation(index: DataFrame, sectors: list[str], min_months:
     )
 
 
-# Reference SQL (DuckDB dialect) over ``trades`` and ``tickers`` views.
+# Check SQL (DuckDB dialect) over ``trades`` and ``tickers`` views.
 # DuckDB's strip_accents stands in for the Unicode fold; it agrees on the
 # Portuguese sector labels of the dimension.
 SECTOR_INDEX_SQL = r"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from macrolens.functions.parsing import parse_decimal_point, period_code_to_date
 from macrolens.functions.text import fold_label, fold_text
+from macrolens.sources.payloads import LABELLED_SCAN_SQL
 
 # Row selection rules per series: regular expressions matched against the
 # folded row text. Series without a rule keep every row.
@@ -175,10 +176,9 @@ def period_to_date(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a ``payloads`` view: row selection of
+# Check SQL (DuckDB dialect) over a ``payloads`` view: row selection of
 # the statistics tables. DuckDB's strip_accents stands in for the fold; it
 # agrees on the Portuguese labels and values of these tables.
-from macrolens.sources.payloads import LABELLED_SCAN_SQL  # noqa: E402
 
 SELECT_INDICATORS_SQL = f"""
 WITH c AS ({LABELLED_SCAN_SQL}),

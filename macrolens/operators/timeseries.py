@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from macrolens.functions.parsing import parse_decimal_comma
 from macrolens.functions.text import fold_label
 from macrolens.functions.time import month_index
+from macrolens.operators.cleaning import CLEAN_SERIES_SQL
 
 HORIZONS = [1, 3, 6, 12]
 DEFAULT_MAX_FILL = 3
@@ -147,8 +148,7 @@ def reconcile_vintages(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.select("series_id", "obs_date", "old_value", "new_value", status.alias("status"))
 
 
-# Reference SQL (DuckDB dialect) over ``payloads`` and ``series_catalog`` views.
-from macrolens.operators.cleaning import CLEAN_SERIES_SQL  # noqa: E402
+# Check SQL (DuckDB dialect) over ``payloads`` and ``series_catalog`` views.
 
 _MONTHLY_ROWS_SQL = f"""
 SELECT * FROM ({CLEAN_SERIES_SQL})

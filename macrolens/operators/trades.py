@@ -146,7 +146,7 @@ def approx_price_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect) for the trade reports, over a ``trades`` view.
+# Check SQL (DuckDB dialect) for the trade reports, over a ``trades`` view.
 EFFECTIVE_TRADES_SQL = r"""
 WITH d AS (SELECT DISTINCT ON (trade_id) * FROM trades),
 cancelled AS (SELECT DISTINCT ref_trade_id AS trade_id FROM trades WHERE trade_type = 'cancel' AND ref_trade_id IS NOT NULL)

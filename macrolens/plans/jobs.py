@@ -9,13 +9,30 @@ full run uses. Jobs that publish tables write them under
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrolens.functions.text import fold_text as _fold
 from macrolens.operators import cleaning, selection
+from macrolens.operators import models as model_ops
+from macrolens.operators import quality as quality_ops
+from macrolens.operators import regional as regional_ops
+from macrolens.operators import releases as release_ops
+from macrolens.operators import resilience as resilience_ops
+from macrolens.operators import sectors as sector_ops
+from macrolens.operators import timeseries as ts_ops
+from macrolens.operators import trades as trade_ops
+from macrolens.plans import ingest as ingest_ops
+from macrolens.session import new_run_dir, shared_dir
+from macrolens.session import output_dir as _output_dir
 from macrolens.sources import catalog as catalog_ops
+from macrolens.sources import files as file_ops
 from macrolens.sources import payloads as payload_ops
+from macrolens.sources import workbook as workbook_ops
+from macrolens.streaming import jobs as stream_ops
 from macrolens.tables import read_table
 
 # End of the requested range in a full run.
@@ -139,7 +156,7 @@ def select_inflation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_unemployment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unemployment-rate rows of the labour survey table."""
+    """Unemployment-rate rows of the labour force table."""
     return selection.select_indicators(_cells(spark, data_dir), series=["desemprego"])
 
 
@@ -162,9 +179,6 @@ def period_to_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- trades and sectors ------------------------------------------------------------
 
-from macrolens.operators import sectors as sector_ops  # noqa: E402
-from macrolens.operators import trades as trade_ops  # noqa: E402
-
 
 def _clean_trades(spark, data_dir):
     return trade_ops.clean_trades(read_table(spark, data_dir, "trades"))
@@ -239,9 +253,6 @@ def sector_return_correlation_job(spark: SparkSession, data_dir: str) -> DataFra
 
 # -- landed files --------------------------------------------------------------------
 
-from macrolens.sources import files as file_ops  # noqa: E402
-from macrolens.sources import workbook as workbook_ops  # noqa: E402
-
 
 def _landed(spark, data_dir):
     return read_table(spark, data_dir, "landed_files")
@@ -274,12 +285,6 @@ def market_export_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- quality reports, time series, releases, regional output ---------------------------
 
-from macrolens.functions.text import fold_text as _fold  # noqa: E402
-from macrolens.operators import quality as quality_ops  # noqa: E402
-from macrolens.operators import regional as regional_ops  # noqa: E402
-from macrolens.operators import releases as release_ops  # noqa: E402
-from macrolens.operators import resilience as resilience_ops  # noqa: E402
-from macrolens.operators import timeseries as ts_ops  # noqa: E402
 
 WIDE_INDEX_FILE = "/landing/ibge/indice_precos_wide.csv"
 
@@ -424,8 +429,6 @@ def _index(spark, data_dir):
 def _materialize(spark, df):
     """Write a small, reused intermediate to the shared checkpoint folder and
     cut its lineage, so later scans and scalar subqueries do not recompute it."""
-    from macrolens.session import shared_dir
-
     shared_dir(spark)
     return df.checkpoint(eager=True)
 
@@ -490,17 +493,11 @@ def scenario_benchmark_summary_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def point_in_time_feature_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector next-month returns beside the macro values known at each month start."""
-    from macrolens.operators.models import feature_panel
-
-    return feature_panel(_index(spark, data_dir), _releases(spark, data_dir))
+    return model_ops.feature_panel(_index(spark, data_dir), _releases(spark, data_dir))
 
 
 # -- publishing runs ----------------------------------------------------------------------
 
-import hashlib  # noqa: E402
-
-from macrolens.plans import ingest as ingest_ops  # noqa: E402
-from macrolens.session import output_dir as _output_dir  # noqa: E402
 
 # Responses fetched from this instant on form the incremental batch.
 INCREMENTAL_CUTOFF = dt.datetime(2026, 7, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -577,22 +574,14 @@ def full_refresh_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_series_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge responses landed after the cutoff into stored clean series."""
-    from macrolens.session import new_run_dir
-
     state = new_run_dir(spark, "incremental_series_refresh")
     return ingest_ops.incremental_series_refresh(spark, _payloads(spark, data_dir), state, INCREMENTAL_CUTOFF)
 
 
 # -- streaming ----------------------------------------------------------------------------
 
-import os  # noqa: E402
-
-from macrolens.streaming import jobs as stream_ops  # noqa: E402
-
 
 def _stream_dirs(spark, job):
-    from macrolens.session import new_run_dir
-
     run = new_run_dir(spark, job)
     return f"{run}/state", f"{run}/checkpoint"
 
@@ -627,8 +616,6 @@ def stream_file_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- models --------------------------------------------------------------------------------
 
-from macrolens.operators import models as model_ops  # noqa: E402
-
 
 def resilience_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of next-month sector excess return from point-in-time macro values."""

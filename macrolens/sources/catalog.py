@@ -103,7 +103,7 @@ def request_manifest(catalog: DataFrame, end: dt.date, start: dt.date = DEFAULT_
     return bcb.unionByName(ibge)
 
 
-# Reference SQL (DuckDB dialect) over a ``series_catalog`` view.
+# Check SQL (DuckDB dialect) over a ``series_catalog`` view.
 CATALOG_VALIDATION_SQL = r"""
 WITH c AS (
   SELECT *, lower(strip_accents(regexp_replace(native_frequency, '^\s+|\s+$', '', 'g'))) AS frequency,

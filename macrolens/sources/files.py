@@ -352,7 +352,7 @@ def market_export_observations(landed: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a ``landed_files`` view.
+# Check SQL (DuckDB dialect) over a ``landed_files`` view.
 FILE_MANIFEST_SQL = r"""
 SELECT CASE regexp_extract(path, '^/landing/([^/]+)/[^/]+$', 1) WHEN 'bcb' THEN 'BCB' WHEN 'ibge' THEN 'IBGE' ELSE 'B3' END AS source,
        regexp_extract(path, '([^/]*)$', 1) AS file_name, path, length

@@ -210,7 +210,7 @@ def arrival_order(scan: DataFrame) -> DataFrame:
     ).drop("_offset")
 
 
-# Reference SQL (DuckDB dialect) over a ``payloads`` view: validation of
+# Check SQL (DuckDB dialect) over a ``payloads`` view: validation of
 # every distinct response with DuckDB's own JSON parser.
 PAYLOAD_VALIDATION_SQL = r"""
 WITH d AS (SELECT DISTINCT ON (response_id) * FROM payloads),

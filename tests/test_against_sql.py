@@ -1,4 +1,4 @@
-"""Queries compared with reference SQL run by DuckDB over the same tables."""
+"""Trade and release jobs compared with their check SQL run by DuckDB over the same tables."""
 
 import math
 import os

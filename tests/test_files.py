@@ -81,6 +81,7 @@ def test_dialects(spark):
 
 
 def test_market_export_skips_noise_and_keeps_later_line(spark):
+    # Made-up export with a banner, a damaged header, a blank line and repeated months.
     text = ("Serie historica\r\nM?s;Ano;Valor\r\n\r\n1;2015;10,0\r\n2;2015;11,5\r\n1;2015;12.000,25\r\n"
             "2;2015;\r\n13;2015;1\r\n").encode("utf-8")
     got = rows(FS.market_export_scan(_landed(spark, [("/landing/b3/sub/x.csv", text)])), "obs_date", "value")
@@ -89,6 +90,7 @@ def test_market_export_skips_noise_and_keeps_later_line(spark):
 
 def test_workbook_scan_and_export(spark):
     book = _xlsx([["Mês", "Ano", "Valor"], [1, 2020, 12536.49], [2, 2020, "1.234,5"], [2, 2020, None]])
+    # "bad.xlsx" is made-up corrupted content: not a zip archive.
     landed = _landed(spark, [("/landing/b3/w.xlsx", book), ("/landing/b3/bad.xlsx", b"not a zip")])
     cells = rows(WB.workbook_scan(landed), "path", "row_no", "column_name", "cell")
     assert ("/landing/b3/w.xlsx", 1, "Valor", "12536.49") in cells
@@ -99,6 +101,7 @@ def test_workbook_scan_and_export(spark):
 
 
 def test_coverage_statuses(spark):
+    # Made-up damaged files: header only, zero bytes, a long row, a short row, binary .xls.
     landed = _landed(spark, [
         ("/landing/b3/head.csv", "Mês;Ano;Valor\r\n".encode()),
         ("/landing/b3/zero.csv", b""),
