@@ -13,7 +13,10 @@ UNKNOWN = "unknown"
 
 def parse_regional_output(output: DataFrame) -> DataFrame:
     """One row per (municipality, year, sector) with the parsed figure."""
-    distinct = output.dropDuplicates(["municipality_code", "year", "sector"])
+    # Rows equal in (municipality, year, sector) are copies of each other.
+    distinct = output.select(
+        "municipality_code", "state_id", "municipality_name", "year", "sector", "value_text"
+    ).distinct()
     return distinct.withColumn("value", parse_grouped_number("value_text"))
 
 

@@ -17,9 +17,7 @@ QUARTERLY = "trimestral"
 
 def distinct_releases(releases: DataFrame) -> DataFrame:
     """Rows repeated with one ``release_id`` are copies: keep one of each."""
-    return releases.select("release_id", "series_id", "ref_period", "release_date", "value").dropDuplicates(
-        ["release_id"]
-    )
+    return releases.select("release_id", "series_id", "ref_period", "release_date", "value").distinct()
 
 
 def _release(*cols):

@@ -26,8 +26,10 @@ PAYLOAD_COLUMNS = [
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """Rows repeated with one ``response_id`` are copies: keep one of each."""
+    # Copies are equal in every column, so a plain distinct removes them; it
+    # runs as a hash aggregate, without sorting the response bodies.
     cols = [c for c in PAYLOAD_COLUMNS if c in payloads.columns]
-    return payloads.select(*cols).dropDuplicates(["response_id"])
+    return payloads.select(*cols).distinct()
 
 
 def _is_single_json_array(trimmed):
