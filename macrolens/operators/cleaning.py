@@ -144,3 +144,35 @@ SELECT series_id, obs_date, value,
        CAST(row_number() OVER (PARTITION BY series_id ORDER BY obs_date) - 1 AS BIGINT) AS position
 FROM last WHERE series_id IN (SELECT series_id FROM good)
 """
+
+# Shared pieces of the check SQL: accepted BCB elements and their parsing.
+_BCB_ELEMENTS_CTES = r"""
+d AS (SELECT DISTINCT ON (response_id) * FROM payloads WHERE source = 'BCB'),
+t AS (SELECT *, regexp_replace(body, '^\s+|\s+$', '', 'g') AS tb FROM d),
+v AS (SELECT *, http_status < 400 AND NOT regexp_full_match(coalesce(body, ''), '\s*')
+                AND CASE WHEN json_valid(tb) THEN json_type(tb) = 'ARRAY' ELSE false END AS ok FROM t),
+lists AS (SELECT response_id, series_id, block_no, json_extract(tb, '$[*]') AS l FROM v WHERE ok),
+el AS (SELECT response_id, series_id, block_no, unnest(l) AS e, generate_subscripts(l, 1) - 1 AS pos FROM lists),
+scan AS (SELECT response_id, series_id, block_no, CAST(pos AS INTEGER) AS pos,
+                json_extract_string(e, '$.data') AS data, json_extract_string(e, '$.valor') AS valor FROM el),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(data, '\d{1,2}/\d{1,2}/\d{4}') THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS obs_date,
+         replace(regexp_replace(valor, '^\s+|\s+$', '', 'g'), ',', '.') AS vt
+  FROM scan),
+typed AS (SELECT *, CASE WHEN regexp_full_match(vt, '-?\d+(\.\d+)?') THEN CAST(vt AS DOUBLE) END AS value FROM parsed),
+last AS (SELECT * FROM typed WHERE obs_date IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY series_id, obs_date ORDER BY response_id DESC, pos DESC) = 1)
+"""
+
+SERIES_PAYLOAD_SCAN_SQL = f"WITH {_BCB_ELEMENTS_CTES} SELECT * FROM scan"
+UNION_BLOCKS_SQL = f"""WITH {_BCB_ELEMENTS_CTES}
+SELECT series_id, response_id, pos, row_number() OVER (PARTITION BY series_id ORDER BY response_id, pos) AS arrival, data, valor
+FROM scan"""
+PARSE_DAY_FIRST_SQL = f"WITH {_BCB_ELEMENTS_CTES} SELECT response_id, pos, data, obs_date FROM typed"
+PARSE_DECIMAL_COMMA_SQL = f"WITH {_BCB_ELEMENTS_CTES} SELECT response_id, pos, valor, value FROM typed"
+DROP_INVALID_DATES_SQL = f"""WITH {_BCB_ELEMENTS_CTES}
+SELECT response_id, series_id, pos, obs_date, value FROM typed WHERE obs_date IS NOT NULL"""
+DEDUP_KEEP_LAST_SQL = f"WITH {_BCB_ELEMENTS_CTES} SELECT series_id, obs_date, value, response_id, pos FROM last"
+SORT_SERIES_SQL = f"""WITH {_BCB_ELEMENTS_CTES}
+SELECT series_id, obs_date, value, CAST(row_number() OVER (PARTITION BY series_id ORDER BY obs_date) - 1 AS BIGINT) AS position
+FROM last"""

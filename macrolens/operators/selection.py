@@ -210,3 +210,35 @@ FROM c GROUP BY series_id
 INFLATION_SQL = f"SELECT * FROM ({SELECT_INDICATORS_SQL}) WHERE series_id = 'ipca'"
 UNEMPLOYMENT_SQL = f"SELECT * FROM ({SELECT_INDICATORS_SQL}) WHERE series_id = 'desemprego'"
 PASSTHROUGH_SQL = f"SELECT * FROM ({SELECT_INDICATORS_SQL}) WHERE series_id NOT IN ('ipca', 'desemprego')"
+
+_CELL_COLUMNS_CTES = f"""
+c AS ({LABELLED_SCAN_SQL}),
+rws AS (SELECT DISTINCT series_id, row_no FROM c),
+cols AS (SELECT series_id, column_name, min(column_pos) AS column_pos FROM c GROUP BY 1, 2)
+"""
+
+PROJECT_VALUE_SQL = f"""
+WITH {_CELL_COLUMNS_CTES},
+vc AS (SELECT series_id, arg_min(column_name, (CASE WHEN trim(lower(column_name)) = 'valor' THEN 0 ELSE 1 END, column_pos)) AS value_column
+       FROM cols WHERE contains(lower(column_name), 'valor') GROUP BY 1)
+SELECT r.series_id, r.row_no, vc.value_column, c.cell AS value_text
+FROM rws r LEFT JOIN vc ON r.series_id = vc.series_id
+LEFT JOIN c ON c.series_id = r.series_id AND c.row_no = r.row_no AND c.column_name = vc.value_column
+"""
+
+PROJECT_PERIOD_SQL = f"""
+WITH {_CELL_COLUMNS_CTES},
+pc AS (SELECT series_id, arg_min(column_name, column_pos) AS period_column FROM cols
+       WHERE regexp_matches(lower(strip_accents(column_name)), '(^|[^a-z0-9])(mes|trimestre|periodo)([^a-z0-9]|$)') GROUP BY 1)
+SELECT r.series_id, r.row_no, pc.period_column, c.cell AS period_text
+FROM rws r LEFT JOIN pc ON r.series_id = pc.series_id
+LEFT JOIN c ON c.series_id = r.series_id AND c.row_no = r.row_no AND c.column_name = pc.period_column
+"""
+
+SEARCH_ROWS_SQL = f"""
+WITH c AS ({LABELLED_SCAN_SQL}),
+txt AS (SELECT series_id, row_no, string_agg(' ' || lower(strip_accents(coalesce(cell, ''))), '' ORDER BY column_pos) AS search_text
+        FROM c GROUP BY 1, 2)
+SELECT series_id, row_no FROM txt
+WHERE regexp_matches(search_text, 'variacao mensal') OR regexp_matches(search_text, '12 meses')
+"""

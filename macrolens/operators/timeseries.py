@@ -187,3 +187,13 @@ SELECT series_id, first_month, last_month, count(*) AS n_months, count(*) FILTER
        min(month) FILTER (WHERE missing) AS first_missing
 FROM j GROUP BY 1, 2, 3
 """
+
+MONTHLY_PANEL_SQL = f"""
+WITH m AS ({RESAMPLE_MONTHLY_SQL}),
+cal AS (SELECT s.series_id, CAST(unnest(generate_series((SELECT min(month) FROM m), (SELECT max(month) FROM m), INTERVAL 1 MONTH)) AS DATE) AS month
+        FROM (SELECT DISTINCT series_id FROM m) s),
+j AS (SELECT cal.series_id, cal.month, m.value FROM cal LEFT JOIN m ON cal.series_id = m.series_id AND cal.month = m.month),
+f AS (SELECT *, last_value(value IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY month
+                 RANGE BETWEEN INTERVAL 3 MONTH PRECEDING AND CURRENT ROW) AS carried FROM j)
+SELECT month, series_id, coalesce(value, carried) AS value, value IS NULL AND carried IS NOT NULL AS filled FROM f
+"""

@@ -134,3 +134,15 @@ SELECT series_id, CAST(block_no AS INTEGER) AS block_no, block_start,
        least(CAST(next_start - INTERVAL 1 DAY AS DATE), DATE '2026-06-30') AS block_end
 FROM n WHERE block_start <= DATE '2026-06-30'
 """
+
+REQUEST_MANIFEST_SQL = f"""
+WITH b AS ({DATE_RANGE_BLOCKS_SQL}),
+c AS (SELECT trim(series_id) AS series_id, trim(source) AS source, trim(table_code) AS code FROM series_catalog)
+SELECT b.series_id, c.source, b.block_no, c.code, strftime(b.block_start, '%d/%m/%Y') AS date_from,
+       strftime(b.block_end, '%d/%m/%Y') AS date_to, 'json' AS format, CAST(NULL AS VARCHAR) AS category
+FROM b JOIN c ON b.series_id = c.series_id
+UNION ALL
+SELECT series_id, source, CAST(NULL AS INTEGER), code, NULL, NULL, 'json',
+       CASE WHEN series_id = 'pib' OR code = '1621' THEN '90707' END
+FROM c WHERE source = 'IBGE'
+"""

@@ -64,7 +64,30 @@ def _jobs():
         idx = index(s, d)
         return resilience.sector_risk_return(resilience.tag_scenarios(idx, t(s, d, "scenarios")), idx, bench(s, d))
 
+    def scan(s, d):
+        return payloads.series_payload_scan(t(s, d, "payloads"))
+
+    def observations(s, d):
+        return cleaning.clean_observations(t(s, d, "payloads"))
+
     return {
+        "series_payload_scan": (scan, cleaning.SERIES_PAYLOAD_SCAN_SQL, (0, 3)),
+        "union_blocks": (lambda s, d: payloads.arrival_order(scan(s, d)).select("series_id", "response_id", "pos", "arrival", "data", "valor"),
+                         cleaning.UNION_BLOCKS_SQL, (1, 2)),
+        "parse_day_first_dates": (lambda s, d: cleaning.parse_observations(scan(s, d)).select("response_id", "pos", "data", "obs_date"),
+                                  cleaning.PARSE_DAY_FIRST_SQL, 2),
+        "parse_decimal_comma": (lambda s, d: cleaning.parse_observations(scan(s, d)).select("response_id", "pos", "valor", "value"),
+                                cleaning.PARSE_DECIMAL_COMMA_SQL, 2),
+        "drop_invalid_dates": (lambda s, d: observations(s, d).select("response_id", "series_id", "pos", "obs_date", "value"),
+                               cleaning.DROP_INVALID_DATES_SQL, (0, 2)),
+        "dedup_keep_last": (lambda s, d: cleaning.dedup_keep_last(observations(s, d)), cleaning.DEDUP_KEEP_LAST_SQL, 2),
+        "sort_series": (lambda s, d: cleaning.sort_series(cleaning.dedup_keep_last(observations(s, d))), cleaning.SORT_SERIES_SQL, 2),
+        "project_value_column": (lambda s, d: selection.project_value_column(cells(s, d)), selection.PROJECT_VALUE_SQL, 2),
+        "project_period_column": (lambda s, d: selection.project_period_column(cells(s, d)), selection.PROJECT_PERIOD_SQL, 2),
+        "search_rows": (lambda s, d: selection.search_rows(cells(s, d)), selection.SEARCH_ROWS_SQL, 2),
+        "request_manifest": (lambda s, d: catalog.request_manifest(t(s, d, "series_catalog"), __import__("datetime").date(2026, 6, 30)),
+                             catalog.REQUEST_MANIFEST_SQL, 3),
+        "monthly_panel": (lambda s, d: timeseries.monthly_panel(timeseries.resample_monthly(clean(s, d))), timeseries.MONTHLY_PANEL_SQL, 2),
         "sector_drawdown": (lambda s, d: resilience.sector_drawdown(index(s, d)), resilience.SECTOR_DRAWDOWN_SQL, 2),
         "tag_scenarios": (lambda s, d: resilience.tag_scenarios(index(s, d), t(s, d, "scenarios")), resilience.TAG_SCENARIOS_SQL, 3),
         "sector_risk_return": (risk, resilience.SECTOR_RISK_RETURN_SQL, 2),
