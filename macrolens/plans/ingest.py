@@ -72,14 +72,19 @@ def bcb_status(payloads: DataFrame, catalog: DataFrame, clean: DataFrame) -> Dat
         F.count("*").alias("n_rows"), F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
     )
     joined = expected.join(status, "series_id", "left").join(counts, "series_id", "left")
-    ok = F.coalesce(F.col("ok"), F.lit(False))
+    # OK means the cleaning yields rows; a series whose every date failed to
+    # parse has nothing to publish.
+    ok = F.coalesce(F.col("ok"), F.lit(False)) & F.coalesce(F.col("n_rows") > 0, F.lit(False))
     return joined.select(
         "series_id",
         F.when(ok, F.lit(OK)).otherwise(F.lit(ERROR)).alias("status"),
         F.when(ok, F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("n_rows"),
         F.when(ok, F.col("first_date")).alias("first_date"),
         F.when(ok, F.col("last_date")).alias("last_date"),
-        F.when(ok, F.lit(None)).otherwise(F.coalesce("error_reason", F.lit(cleaning.NO_PAYLOAD))).alias("error_reason"),
+        F.when(ok, F.lit(None))
+        .when(F.col("ok").isNull(), F.lit(cleaning.NO_PAYLOAD))
+        .otherwise(F.coalesce("error_reason", F.lit(cleaning.NO_DATA)))
+        .alias("error_reason"),
     )
 
 
@@ -422,3 +427,65 @@ def incremental_series_refresh(
     merge_payload_batch(spark, after, state_dir)
     replace_table(spark.read.parquet(f"{state_dir}/watermark"), f"{state_dir}/merged_watermark")
     return read_state_series(spark, state_dir)
+
+
+# Check SQL (DuckDB dialect) over ``payloads`` and ``series_catalog`` views.
+_BCB_STATUS_CTES = f"""
+cs AS ({cleaning.CLEAN_SERIES_SQL}),
+e AS (SELECT DISTINCT series_id FROM series_catalog WHERE source = 'BCB'),
+pv AS (SELECT DISTINCT ON (response_id) *, regexp_replace(body, '^\\s+|\\s+$', '', 'g') AS tb FROM payloads WHERE source = 'BCB'),
+ok AS (SELECT *, http_status < 400 AND NOT regexp_full_match(coalesce(body, ''), '\\s*')
+                 AND CASE WHEN json_valid(tb) THEN json_type(tb) = 'ARRAY' ELSE false END AS accepted FROM pv),
+blk AS (SELECT series_id, block_no, bool_or(accepted) AS block_ok FROM ok GROUP BY 1, 2),
+ser AS (SELECT series_id, bool_and(block_ok) AS all_ok FROM blk GROUP BY 1),
+agg AS (SELECT series_id, count(*) AS n, min(obs_date) AS f, max(obs_date) AS l FROM cs GROUP BY 1),
+st AS (SELECT e.series_id, agg.n IS NOT NULL AS is_ok, agg.n, agg.f, agg.l,
+              CASE WHEN agg.n IS NOT NULL THEN NULL WHEN ser.series_id IS NULL THEN 'no_payload'
+                   WHEN NOT ser.all_ok THEN 'block_failed' ELSE 'no_data' END AS reason
+       FROM e LEFT JOIN agg ON e.series_id = agg.series_id LEFT JOIN ser ON e.series_id = ser.series_id)
+"""
+
+INGEST_BCB_SERIES_SQL = f"""
+WITH {_BCB_STATUS_CTES}
+SELECT series_id, CASE WHEN is_ok THEN 'OK' ELSE 'ERRO' END AS status, CAST(coalesce(n, 0) AS BIGINT) AS n_rows,
+       f AS first_date, l AS last_date
+FROM st
+"""
+
+_IBGE_STATUS_CTES = f"""
+cells AS ({payload_ops.LABELLED_SCAN_SQL}),
+sel AS ({selection.SELECT_INDICATORS_SQL}),
+ie AS (SELECT DISTINCT series_id FROM series_catalog WHERE source = 'IBGE'),
+iv AS (SELECT DISTINCT ON (response_id) *, regexp_replace(body, '^\\s+|\\s+$', '', 'g') AS tb FROM payloads WHERE source = 'IBGE'),
+ia AS (SELECT *, http_status < 400 AND NOT regexp_full_match(coalesce(body, ''), '\\s*')
+                 AND CASE WHEN json_valid(tb) THEN json_type(tb) = 'ARRAY' ELSE false END AS accepted FROM iv),
+reach AS (SELECT series_id, bool_or(accepted) AS any_ok FROM ia GROUP BY 1),
+latest AS (SELECT series_id, json_array_length(tb) - 1 AS data_rows FROM ia WHERE accepted
+           QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY response_id DESC) = 1),
+shape AS (SELECT series_id, count(DISTINCT column_name) AS n_columns FROM cells GROUP BY 1),
+nsel AS (SELECT series_id, count(*) AS n_sel FROM sel GROUP BY 1),
+ist AS (SELECT ie.series_id, shape.n_columns IS NOT NULL AS is_ok, latest.data_rows, shape.n_columns, coalesce(nsel.n_sel, 0) AS n_sel,
+               CASE WHEN shape.n_columns IS NOT NULL THEN NULL WHEN reach.series_id IS NULL THEN 'no_payload'
+                    WHEN NOT reach.any_ok THEN 'block_failed' ELSE 'no_data' END AS reason
+        FROM ie LEFT JOIN reach ON ie.series_id = reach.series_id LEFT JOIN latest ON ie.series_id = latest.series_id
+        LEFT JOIN shape ON ie.series_id = shape.series_id LEFT JOIN nsel ON ie.series_id = nsel.series_id)
+"""
+
+INGEST_SIDRA_TABLES_SQL = f"""
+WITH {_IBGE_STATUS_CTES}
+SELECT series_id, CASE WHEN is_ok THEN 'OK' ELSE 'ERRO' END AS status,
+       CAST(CASE WHEN is_ok THEN data_rows ELSE 0 END AS BIGINT) AS n_rows,
+       CAST(CASE WHEN is_ok THEN n_columns ELSE 0 END AS BIGINT) AS n_columns
+FROM ist
+"""
+
+INGESTION_RUN_SUMMARY_SQL = f"""
+WITH {_BCB_STATUS_CTES}, {_IBGE_STATUS_CTES}
+SELECT series_id, 'BCB' AS source, CASE WHEN is_ok THEN 'OK' ELSE 'ERRO' END AS status,
+       CAST(CASE WHEN is_ok THEN n END AS BIGINT) AS raw_rows, CAST(NULL AS BIGINT) AS selected_rows, reason AS error_reason
+FROM st
+UNION ALL
+SELECT series_id, 'IBGE', CASE WHEN is_ok THEN 'OK' ELSE 'ERRO' END,
+       CAST(CASE WHEN is_ok THEN data_rows END AS BIGINT), CAST(CASE WHEN is_ok THEN n_sel END AS BIGINT), reason
+FROM ist
+"""

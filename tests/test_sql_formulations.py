@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from macrolens.operators import cleaning, quality, regional, releases, resilience, sectors, selection, timeseries, trades
+from macrolens.plans import ingest
 from macrolens.sources import catalog, files, payloads
 from macrolens.tables import read_table
 
@@ -71,6 +72,12 @@ def _jobs():
         return cleaning.clean_observations(t(s, d, "payloads"))
 
     return {
+        "bcb_status": (lambda s, d: ingest.bcb_status(t(s, d, "payloads").filter("source = 'BCB'"), t(s, d, "series_catalog"),
+                                                     clean(s, d)).drop("error_reason"), ingest.INGEST_BCB_SERIES_SQL, 1),
+        "ibge_status": (lambda s, d: ingest.ibge_status(t(s, d, "payloads"), t(s, d, "series_catalog"), cells(s, d)).drop("error_reason"),
+                        ingest.INGEST_SIDRA_TABLES_SQL, 1),
+        "ingestion_run_summary": (lambda s, d: ingest.ingestion_run_summary(t(s, d, "payloads"), t(s, d, "series_catalog")),
+                                  ingest.INGESTION_RUN_SUMMARY_SQL, 1),
         "series_payload_scan": (scan, cleaning.SERIES_PAYLOAD_SCAN_SQL, (0, 3)),
         "union_blocks": (lambda s, d: payloads.arrival_order(scan(s, d)).select("series_id", "response_id", "pos", "arrival", "data", "valor"),
                          cleaning.UNION_BLOCKS_SQL, (1, 2)),
