@@ -125,3 +125,7 @@ SELECT region, CAST(year AS INTEGER) AS year, sector, value_sum,
             THEN value_sum / sum(value_sum) OVER (PARTITION BY region, year) END AS share
 FROM t
 """
+
+PARSE_GROUPED_NUMBERS_SQL = f"""
+SELECT municipality_code, year, sector, value_text, value FROM ({_PARSED_OUTPUT_SQL})
+"""

@@ -172,3 +172,9 @@ SELECT series_id, count(*) AS n_periods, CAST(min(lag_days) AS INTEGER) AS min_l
        avg(lag_days) AS mean_lag, CAST(quantile_disc(lag_days, 0.9) AS INTEGER) AS p90_lag
 FROM l GROUP BY series_id
 """
+
+LATEST_KNOWN_SQL = """
+WITH d AS (SELECT DISTINCT ON (release_id) * FROM releases)
+SELECT series_id, ref_period, release_date, value FROM d
+QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY ref_period DESC, release_date DESC, release_id DESC) = 1
+"""

@@ -343,3 +343,10 @@ WITH si AS ({SECTOR_INDEX_SQL})
 SELECT sector, month, level, max(level) OVER w AS peak, level / max(level) OVER w - 1 AS drawdown
 FROM si WINDOW w AS (PARTITION BY sector ORDER BY month ROWS UNBOUNDED PRECEDING)
 """
+
+TOP_SECTORS_PER_SCENARIO_SQL = f"""
+WITH r AS ({RESILIENCE_RANKING_SQL})
+SELECT r.scenario_id, lower(trim(s.kind)) AS kind, r.sector, r.resilience_rank
+FROM r JOIN scenarios s ON r.scenario_id = s.scenario_id
+WHERE r.resilience_rank <= 3
+"""

@@ -195,3 +195,27 @@ SELECT sector, month, n_members, sector_return,
        100.0 * product(1 + sector_return) OVER (PARTITION BY sector ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level
 FROM f
 """
+
+SECTOR_TURNOVER_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (trade_id) * FROM trades),
+cancelled AS (SELECT DISTINCT ref_trade_id AS trade_id FROM trades WHERE trade_type = 'cancel' AND ref_trade_id IS NOT NULL),
+c AS (SELECT trade_id, regexp_replace(ticker, '^\s+|\s+$', '', 'g') AS ticker, trade_ts, price, quantity
+      FROM d WHERE trade_type IN ('regular', 'odd_lot') AND trade_id NOT IN (SELECT trade_id FROM cancelled)),
+v AS (SELECT ticker, CAST(timezone('UTC', trade_ts) AS DATE) AS trade_date, sum(price * quantity) AS traded_value
+      FROM c WHERE price IS NOT NULL AND quantity > 0 GROUP BY 1, 2),
+dim AS (SELECT DISTINCT ON (t) t, s FROM (
+          SELECT regexp_replace(ticker, '^\s+|\s+$', '', 'g') AS t,
+                 lower(strip_accents(regexp_replace(sector, '^\s+|\s+$', '', 'g'))) AS s FROM tickers))
+SELECT coalesce(dim.s, 'unclassified') AS sector, CAST(date_trunc('month', v.trade_date) AS DATE) AS month,
+       sum(v.traded_value) AS turnover, count(DISTINCT v.ticker) AS n_tickers
+FROM v LEFT JOIN dim ON v.ticker = dim.t GROUP BY 1, 2
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH si AS ({SECTOR_INDEX_SQL})
+SELECT sector, month,
+       CAST(count(CASE WHEN n_members > 0 THEN 1 END) OVER w AS INTEGER) AS n_obs,
+       CASE WHEN count(CASE WHEN n_members > 0 THEN 1 END) OVER w >= 6
+            THEN stddev_samp(CASE WHEN n_members > 0 THEN sector_return END) OVER w END AS volatility
+FROM si WINDOW w AS (PARTITION BY sector ORDER BY month RANGE BETWEEN INTERVAL 11 MONTH PRECEDING AND CURRENT ROW)
+"""

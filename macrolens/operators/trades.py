@@ -195,3 +195,10 @@ m AS (SELECT CAST(date_trunc('month', trade_date) AS DATE) AS month, ticker, sum
 SELECT month, ticker, turnover, CAST(rank() OVER (PARTITION BY month ORDER BY turnover DESC) AS INTEGER) AS turnover_rank
 FROM m QUALIFY rank() OVER (PARTITION BY month ORDER BY turnover DESC) <= 10
 """
+
+# Effective trades with timestamps rendered as UTC wall-clock values.
+CLEAN_TRADES_SQL = f"""
+SELECT trade_id, ticker, timezone('UTC', trade_ts) AS trade_ts, price, quantity, trade_type,
+       timezone('UTC', received_at) AS received_at
+FROM ({EFFECTIVE_TRADES_SQL})
+"""

@@ -489,3 +489,7 @@ SELECT series_id, 'IBGE', CASE WHEN is_ok THEN 'OK' ELSE 'ERRO' END,
        CAST(CASE WHEN is_ok THEN data_rows END AS BIGINT), CAST(CASE WHEN is_ok THEN n_sel END AS BIGINT), reason
 FROM ist
 """
+
+EXPORT_SERIES_CSV_SQL = f"""
+SELECT series_id, count(*) AS n_lines FROM ({cleaning.CLEAN_SERIES_SQL}) GROUP BY series_id
+"""

@@ -72,6 +72,14 @@ def _jobs():
         return cleaning.clean_observations(t(s, d, "payloads"))
 
     return {
+        "latest_known": (lambda s, d: releases.latest_known(releases.distinct_releases(t(s, d, "releases"))), releases.LATEST_KNOWN_SQL, 1),
+        "parse_grouped_numbers": (lambda s, d: regional.parse_regional_output(t(s, d, "regional_output")).select(
+            "municipality_code", "year", "sector", "value_text", "value"), regional.PARSE_GROUPED_NUMBERS_SQL, 3),
+        "top_sectors_per_scenario": (lambda s, d: resilience.top_sectors_per_scenario(resilience.resilience_ranking(risk(s, d)), t(s, d, "scenarios")),
+                                     resilience.TOP_SECTORS_PER_SCENARIO_SQL, (0, 2)),
+        "sector_turnover_monthly": (lambda s, d: sectors.sector_turnover_monthly(trades.daily_vwap(effective(s, d)), t(s, d, "tickers")),
+                                    sectors.SECTOR_TURNOVER_SQL, 2),
+        "rolling_sector_volatility": (lambda s, d: sectors.rolling_sector_volatility(index(s, d)), sectors.ROLLING_VOLATILITY_SQL, 2),
         "bcb_status": (lambda s, d: ingest.bcb_status(t(s, d, "payloads").filter("source = 'BCB'"), t(s, d, "series_catalog"),
                                                      clean(s, d)).drop("error_reason"), ingest.INGEST_BCB_SERIES_SQL, 1),
         "ibge_status": (lambda s, d: ingest.ibge_status(t(s, d, "payloads"), t(s, d, "series_catalog"), cells(s, d)).drop("error_reason"),
