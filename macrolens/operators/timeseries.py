@@ -197,3 +197,30 @@ f AS (SELECT *, last_value(value IGNORE NULLS) OVER (PARTITION BY series_id ORDE
                  RANGE BETWEEN INTERVAL 3 MONTH PRECEDING AND CURRENT ROW) AS carried FROM j)
 SELECT month, series_id, coalesce(value, carried) AS value, value IS NULL AND carried IS NOT NULL AS filled FROM f
 """
+
+# The earlier exports are plain ``data,valor`` files without quoting, so the
+# check SQL splits lines and fields directly.
+RECONCILE_VINTAGES_SQL = f"""
+WITH f AS (SELECT regexp_extract(path, '(?i)^/landing/bcb/([^/]+)\\.csv$', 1) AS series_id, decode(content) AS txt
+           FROM landed_files WHERE regexp_matches(path, '(?i)^/landing/bcb/[^/]+\\.csv$')),
+l AS (SELECT series_id, unnest(string_split(replace(txt, chr(13), ''), chr(10))) AS line,
+             generate_subscripts(string_split(replace(txt, chr(13), ''), chr(10)), 1) AS n FROM f),
+h AS (SELECT series_id, string_split(line, ',') AS hdr FROM l WHERE n = 1),
+r AS (SELECT l.series_id, l.n, string_split(l.line, ',') AS fld, h.hdr FROM l JOIN h USING (series_id)
+      WHERE l.n > 1 AND trim(l.line) <> ''),
+x AS (SELECT series_id, n, fld[list_position(hdr, 'data')] AS data, fld[list_position(hdr, 'valor')] AS valor FROM r),
+o AS (SELECT series_id,
+             CASE WHEN regexp_full_match(data, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime(data, '%Y-%m-%d') AS DATE) END AS obs_date,
+             CASE WHEN regexp_full_match(replace(regexp_replace(valor, '^\\s+|\\s+$', '', 'g'), ',', '.'), '-?\\d+(\\.\\d+)?')
+                  THEN CAST(replace(regexp_replace(valor, '^\\s+|\\s+$', '', 'g'), ',', '.') AS DOUBLE) END AS old_value, n
+      FROM x),
+old AS (SELECT series_id, obs_date, old_value FROM o WHERE obs_date IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY series_id, obs_date ORDER BY n DESC) = 1),
+new AS (SELECT series_id, obs_date, value AS new_value FROM ({CLEAN_SERIES_SQL})
+        WHERE series_id IN (SELECT DISTINCT series_id FROM old))
+SELECT coalesce(old.series_id, new.series_id) AS series_id, coalesce(old.obs_date, new.obs_date) AS obs_date,
+       old.old_value, new.new_value,
+       CASE WHEN old.series_id IS NULL THEN 'added' WHEN new.series_id IS NULL THEN 'removed'
+            WHEN old.old_value IS NOT DISTINCT FROM new.new_value THEN 'same' ELSE 'revised' END AS status
+FROM old FULL OUTER JOIN new ON old.series_id = new.series_id AND old.obs_date = new.obs_date
+"""

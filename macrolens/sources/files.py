@@ -360,3 +360,19 @@ FROM landed_files
 WHERE regexp_full_match(path, '/landing/(bcb|ibge|b3)/[^/]+')
   AND regexp_matches(lower(regexp_extract(path, '([^/]*)$', 1)), '\.(csv|xls|xlsx)$')
 """
+
+# The wide price-index file is ``;``-separated UTF-8 without quoting.
+UNPIVOT_INDICATORS_SQL = r"""
+WITH f AS (SELECT decode(content) AS txt FROM landed_files WHERE path = '/landing/ibge/indice_precos_wide.csv'),
+l AS (SELECT unnest(string_split(replace(txt, chr(13), ''), chr(10))) AS line,
+             generate_subscripts(string_split(replace(txt, chr(13), ''), chr(10)), 1) AS n FROM f),
+h AS (SELECT string_split(line, ';') AS hdr FROM l WHERE n = 1),
+r AS (SELECT l.n, string_split(l.line, ';') AS fld, h.hdr FROM l, h WHERE l.n > 1 AND trim(l.line) <> ''),
+m AS (SELECT n, fld, unnest(hdr[2:]) AS measure, generate_subscripts(hdr[2:], 1) + 1 AS i FROM r),
+v AS (SELECT CASE WHEN regexp_full_match(fld[1], '\d{1,2}/\d{1,2}/\d{4}') THEN CAST(try_strptime(fld[1], '%d/%m/%Y') AS DATE) END AS obs_date,
+             measure, regexp_replace(fld[i], '^\s+|\s+$', '', 'g') AS t FROM m)
+SELECT obs_date, measure,
+       CASE WHEN t IN ('...', '-', 'X') THEN NULL
+            WHEN regexp_full_match(replace(replace(t, '.', ''), ',', '.'), '-?\d+(\.\d+)?') THEN CAST(replace(replace(t, '.', ''), ',', '.') AS DOUBLE) END AS value
+FROM v WHERE obs_date IS NOT NULL
+"""

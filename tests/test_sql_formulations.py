@@ -72,6 +72,10 @@ def _jobs():
         return cleaning.clean_observations(t(s, d, "payloads"))
 
     return {
+        "reconcile_vintages": (lambda s, d: timeseries.reconcile_vintages(timeseries.previous_vintage(files.csv_scan(t(s, d, "landed_files"))), clean(s, d)),
+                               timeseries.RECONCILE_VINTAGES_SQL, 2),
+        "unpivot_indicators": (lambda s, d: files.unpivot_indicators(t(s, d, "landed_files"), "/landing/ibge/indice_precos_wide.csv"),
+                               files.UNPIVOT_INDICATORS_SQL, 2),
         "latest_known": (lambda s, d: releases.latest_known(releases.distinct_releases(t(s, d, "releases"))), releases.LATEST_KNOWN_SQL, 1),
         "parse_grouped_numbers": (lambda s, d: regional.parse_regional_output(t(s, d, "regional_output")).select(
             "municipality_code", "year", "sector", "value_text", "value"), regional.PARSE_GROUPED_NUMBERS_SQL, 3),
