@@ -192,3 +192,21 @@ def walk_forward_backtest(index: DataFrame, releases: DataFrame, min_train: int
         "month", "sector", "n_train", "prediction", F.col("next_return").alias("actual"),
         F.rank().over(rank_w).cast("int").alias("predicted_rank"),
     )
+
+
+# Check SQL (DuckDB dialect) over ``trades``, ``tickers`` and ``releases`` views.
+def feature_panel_sql() -> str:
+    from macrolens.operators.releases import POINT_IN_TIME_SQL
+    from macrolens.operators.sectors import SECTOR_INDEX_SQL
+
+    return f"""
+WITH si AS ({SECTOR_INDEX_SQL}),
+a AS (SELECT * FROM si WHERE n_members > 0),
+nx AS (SELECT a.sector, a.month, a.sector_return, b.sector_return AS next_return
+       FROM a LEFT JOIN a AS b ON b.sector = a.sector AND b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE)),
+pit AS ({POINT_IN_TIME_SQL}),
+s AS (SELECT DISTINCT series_id FROM releases)
+SELECT nx.sector, nx.month, s.series_id, pit.value AS known_value, pit.ref_period AS known_period, nx.sector_return, nx.next_return
+FROM nx CROSS JOIN s
+LEFT JOIN pit ON pit.series_id = s.series_id AND pit.asof_date = nx.month
+"""

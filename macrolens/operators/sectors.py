@@ -219,3 +219,17 @@ SELECT sector, month,
             THEN stddev_samp(CASE WHEN n_members > 0 THEN sector_return END) OVER w END AS volatility
 FROM si WINDOW w AS (PARTITION BY sector ORDER BY month RANGE BETWEEN INTERVAL 11 MONTH PRECEDING AND CURRENT ROW)
 """
+
+SECTOR_CORRELATION_SQL = f"""
+WITH si AS ({SECTOR_INDEX_SQL}),
+a AS (SELECT sector, month, sector_return AS r FROM si WHERE n_members > 0),
+p AS (SELECT x.sector AS sector_a, y.sector AS sector_b, x.r AS ra, y.r AS rb
+      FROM a x JOIN a y ON x.month = y.month AND x.sector < y.sector),
+s AS (SELECT DISTINCT sector FROM a),
+pairs AS (SELECT x.sector AS sector_a, y.sector AS sector_b FROM s x JOIN s y ON x.sector < y.sector)
+SELECT pairs.sector_a, pairs.sector_b, count(p.ra) AS n_months,
+       CASE WHEN count(p.ra) >= 3 AND stddev_samp(p.ra) * stddev_samp(p.rb) <> 0
+            THEN covar_samp(p.ra, p.rb) / (stddev_samp(p.ra) * stddev_samp(p.rb)) END AS correlation
+FROM pairs LEFT JOIN p ON p.sector_a = pairs.sector_a AND p.sector_b = pairs.sector_b
+GROUP BY 1, 2
+"""

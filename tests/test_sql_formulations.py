@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from macrolens.operators import cleaning, quality, regional, releases, resilience, sectors, selection, timeseries, trades
+from macrolens.operators import cleaning, models, quality, regional, releases, resilience, sectors, selection, timeseries, trades
 from macrolens.plans import ingest
 from macrolens.sources import catalog, files, payloads
 from macrolens.tables import read_table
@@ -72,6 +72,10 @@ def _jobs():
         return cleaning.clean_observations(t(s, d, "payloads"))
 
     return {
+        "point_in_time_feature_panel": (lambda s, d: models.feature_panel(index(s, d), releases.distinct_releases(t(s, d, "releases"))),
+                                        models.feature_panel_sql(), 3),
+        "sector_return_correlation": (lambda s, d: sectors.sector_return_correlation(index(s, d), sectors.sector_names(t(s, d, "tickers"))),
+                                      sectors.SECTOR_CORRELATION_SQL, 2),
         "reconcile_vintages": (lambda s, d: timeseries.reconcile_vintages(timeseries.previous_vintage(files.csv_scan(t(s, d, "landed_files"))), clean(s, d)),
                                timeseries.RECONCILE_VINTAGES_SQL, 2),
         "unpivot_indicators": (lambda s, d: files.unpivot_indicators(t(s, d, "landed_files"), "/landing/ibge/indice_precos_wide.csv"),
