@@ -251,7 +251,9 @@ def market_export_lines(landed: DataFrame) -> DataFrame:
 
 
 def month_date(year, month) -> Column:
-    return F.try_to_date(F.concat_ws("-", year.cast("string"), month.cast("string"), F.lit("1")), "yyyy-M-d")
+    """First day of a month; any year 1-9999 (a whole number) and month 1-12."""
+    valid = year.between(1, 9999) & month.between(1, 12)
+    return F.when(valid, F.make_date(year, month, F.lit(1)))
 
 
 def market_export_scan(landed: DataFrame) -> DataFrame:
