@@ -109,3 +109,57 @@ def test_market_export_scan(spark, folder):
     got = {(r.path, r.obs_date): r.value
            for r in FS.market_export_scan(spark.read.parquet(os.path.join(folder, "landed_files.parquet"))).collect()}
     assert got == want
+
+
+NA_TOKENS = {"NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a", "#N/A", "<NA>"}
+
+
+def _profile(rows):
+    header, body = rows[0], [r for r in rows[1:] if not _blank(r)]
+    n = len(header)
+    if any(len(r) > n for r in body):
+        return None
+    missing = sum(1 for r in body for i in range(n) if i >= len(r) or r[i] == "" or r[i] in NA_TOKENS)
+    return len(body), n, missing
+
+
+def test_coverage_audit(spark, folder):
+    from macrolens.operators import quality
+    from macrolens.sources.workbook import _sheet_cells
+
+    want = {}
+    for path, data in _landed(folder):
+        m = re.fullmatch(r"/landing/(bcb|ibge|b3)/([^/]+)", path)
+        if not m or not re.search(r"(?i)\.(csv|xls|xlsx)$", m.group(2)):
+            continue
+        fonte, name = {"bcb": "BCB", "ibge": "IBGE", "b3": "B3"}[m.group(1)], m.group(2)
+        result = None
+        lower = name.lower()
+        if len(data) == 0 or lower.endswith(".xls"):
+            result = None
+        elif lower.endswith(".xlsx"):
+            cells = _sheet_cells(path, data)
+            head = {c for _, r, c, _, _ in cells if r == 1}
+            if head:
+                rows = {r for _, r, c, _, _ in cells if r > 1}
+                filled = sum(1 for _, r, c, _, t in cells if r > 1 and c in head and t not in (None, "") and t not in NA_TOKENS)
+                result = (len(rows), len(head), len(rows) * len(head) - filled)
+        elif fonte in ("BCB", "IBGE"):
+            text = _utf8(data)
+            result = _profile(_records(text, ",")) if text is not None else None
+        else:
+            text = _utf8(data)
+            text = text if text is not None else data.decode("iso-8859-1")
+            for sep in (";", ","):
+                rows = _records(text, sep)
+                if rows and len(rows[0]) > 1:
+                    result = _profile(rows)
+                    if result is not None:
+                        break
+        if result is None:
+            want[(fonte, name)] = (None, None, None, "ERRO")
+        else:
+            want[(fonte, name)] = (*result, "OK" if result[0] > 0 else "VAZIO")
+    got = {(r.fonte, r.arquivo): (r.linhas, r.colunas, r.missing_cells, r.status)
+           for r in quality.coverage_audit(spark.read.parquet(os.path.join(folder, "landed_files.parquet"))).collect()}
+    assert got == want
