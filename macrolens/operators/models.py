@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -78,11 +78,24 @@ def chronological_cutoff(df: DataFrame, fraction: float = TRAIN_FRACTION):
     ).scalar()
 
 
-def _fit_and_score(df: DataFrame, features: list[str], estimator, cutoff) -> DataFrame:
+def _fit_and_score(df: DataFrame, features: list[str], estimator, cutoff, categorical: str | None = None) -> DataFrame:
+    """Fit on rows before ``cutoff`` and score every row.
+
+    Numeric features are mean-imputed on the training rows; a categorical
+    column (the sector) enters as one-hot fixed effects.
+    """
     train = df.filter(F.col("month") < cutoff)
     imputer = Imputer(inputCols=features, outputCols=[f"{c}_i" for c in features], strategy="mean")
-    assembler = VectorAssembler(inputCols=[f"{c}_i" for c in features], outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[imputer, assembler, estimator]).fit(train)
+    stages = [imputer]
+    inputs = [f"{c}_i" for c in features]
+    if categorical is not None:
+        stages += [
+            StringIndexer(inputCol=categorical, outputCol=f"{categorical}_idx", handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"{categorical}_idx"], outputCols=[f"{categorical}_vec"], handleInvalid="keep"),
+        ]
+        inputs.append(f"{categorical}_vec")
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+    model = Pipeline(stages=stages + [assembler, estimator]).fit(train)
     split = F.when(F.col("month") < cutoff, F.lit("train")).otherwise(F.lit("test"))
     return model.transform(df).withColumn("split", split)
 
@@ -91,7 +104,8 @@ def resilience_model(index: DataFrame, releases: DataFrame, levels: DataFrame, f
     """Linear model of next-month sector excess return on point-in-time macro values.
 
     The label is the sector's next-month return minus the benchmark's; the
-    features are values known at the start of the month. Months before the
+    features are the sector's return this month, the macro values known at
+    the start of the month and sector fixed effects. Months before the
     chronological cutoff train the model; later months are scored.
     """
     series = release_series(releases)
@@ -103,7 +117,9 @@ def resilience_model(index: DataFrame, releases: DataFrame, levels: DataFrame, f
         F.col("label").isNotNull()
     )
     features = ["sector_return"] + [_feature_name(s) for s in series]
-    scored = _fit_and_score(rows, features, LinearRegression(regParam=0.01, labelCol="label"), chronological_cutoff(rows, fraction))
+    scored = _fit_and_score(
+        rows, features, LinearRegression(regParam=0.01, labelCol="label"), chronological_cutoff(rows, fraction), "sector"
+    )
     return scored.select("sector", "month", "split", "label", "prediction")
 
 
