@@ -221,8 +221,7 @@ a AS (SELECT * FROM si WHERE n_members > 0),
 nx AS (SELECT a.sector, a.month, a.sector_return, b.sector_return AS next_return
        FROM a LEFT JOIN a AS b ON b.sector = a.sector AND b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE)),
 pit AS ({POINT_IN_TIME_SQL}),
-s AS (SELECT DISTINCT series_id FROM releases)
-SELECT nx.sector, nx.month, s.series_id, pit.value AS known_value, pit.ref_period AS known_period, nx.sector_return, nx.next_return
-FROM nx CROSS JOIN s
-LEFT JOIN pit ON pit.series_id = s.series_id AND pit.asof_date = nx.month
+g AS (SELECT nx.*, unnest((SELECT list(DISTINCT series_id) FROM releases)) AS series_id FROM nx)
+SELECT g.sector, g.month, g.series_id, pit.value AS known_value, pit.ref_period AS known_period, g.sector_return, g.next_return
+FROM g LEFT JOIN pit ON pit.series_id = g.series_id AND pit.asof_date = g.month
 """

@@ -158,11 +158,11 @@ WHERE series_id IN (
 """
 
 HORIZON_CHANGE_SQL = f"""
-WITH r AS ({_MONTHLY_ROWS_SQL}), k AS (SELECT unnest([1, 3, 6, 12]) AS k)
-SELECT r.series_id, r.obs_date, CAST(k.k AS INTEGER) AS k,
-       CASE WHEN b.value <> 0 THEN 100.0 * (r.value / b.value - 1) END AS change
-FROM r CROSS JOIN k
-LEFT JOIN r AS b ON b.series_id = r.series_id AND b.obs_date = CAST(r.obs_date - to_months(k.k) AS DATE)
+WITH r AS ({_MONTHLY_ROWS_SQL}),
+rk AS (SELECT *, unnest([1, 3, 6, 12]) AS k FROM r)
+SELECT rk.series_id, rk.obs_date, CAST(rk.k AS INTEGER) AS k,
+       CASE WHEN b.value <> 0 THEN 100.0 * (rk.value / b.value - 1) END AS change
+FROM rk LEFT JOIN r AS b ON b.series_id = rk.series_id AND b.obs_date = CAST(rk.obs_date - to_months(rk.k) AS DATE)
 """
 
 YEAR_TO_DATE_SQL = f"""
