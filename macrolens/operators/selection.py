@@ -119,19 +119,23 @@ def project_period_column(cells: DataFrame) -> DataFrame:
 
 
 def selected_rows(cells: DataFrame, rules: dict | None = None) -> DataFrame:
-    """(series_id, row_no) kept by the per-series rules; other series keep all."""
+    """(series_id, row_no) kept by the per-series rules; other series keep all.
+
+    Only tables with a rule need their rows folded and searched.
+    """
     rules = SELECTION_RULES if rules is None else rules
-    text = row_search_text(cells)
-    keep = F.lit(True)
+    ruled = list(rules)
+    others = table_rows(cells.filter(~F.col("series_id").isin(ruled)))
+    if not ruled:
+        return others
+    text = row_search_text(cells.filter(F.col("series_id").isin(ruled)))
     cond = None
     for series, patterns in rules.items():
         match = _matches_any(F.col("search_text"), patterns)
         cond = F.when(F.col("series_id") == series, match) if cond is None else cond.when(
             F.col("series_id") == series, match
         )
-    if cond is not None:
-        keep = cond.otherwise(True)
-    return text.filter(keep).select("series_id", "row_no")
+    return text.filter(cond).select("series_id", "row_no").unionByName(others)
 
 
 def select_indicators(cells: DataFrame, rules: dict | None = None, series=None, exclude=None) -> DataFrame:
