@@ -10,9 +10,6 @@ from macrolens.session import new_run_dir
 #: Most ids that are sent to every executor; a longer list is joined by shuffling.
 BROADCAST_IDS = 2_000_000
 
-#: White space and word characters are ASCII rules here, so every engine splits alike.
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it again.
@@ -26,11 +23,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def lower_ascii(text):
-    """Text with A-Z in lower case and all else, null included as empty, unchanged."""
-    return F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
-
-
 def with_small(df: DataFrame, rows: int) -> DataFrame:
     """Mark ``df`` for broadcasting if its ``rows`` are few enough to hold everywhere."""
     return F.broadcast(df) if rows <= BROADCAST_IDS else df
@@ -42,3 +34,24 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     ``ids`` must be a written table: it is counted to choose the join.
     """
     return docs.join(with_small(ids.select("doc_id"), ids.count()), "doc_id", "left_anti").select(docs.columns)
+
+
+def id_range(docs: DataFrame, ranges: int):
+    """A column that numbers about ``ranges`` ranges of ``doc_id`` from 0, in order and of similar size.
+
+    Up to 128 bounds come from quantiles of the ids; further ranges split the
+    span between two bounds evenly. Null ids belong to range 0.
+    """
+    outer = min(ranges, 128)
+    bounds = docs.agg(F.percentile_approx("doc_id", [i / outer for i in range(outer + 1)], 10_000)).first()[0]
+    if not bounds or len(set(bounds)) < 2:
+        return F.lit(0)
+    bounds, inner, doc_id = sorted(set(bounds)), -(-ranges // outer), F.col("doc_id")
+    known = F.lit(bounds).cast("array<bigint>")
+    # Rows outside the bounds belong to the first and the last span.
+    span = F.greatest(F.lit(0), F.least(F.lit(len(bounds) - 2), F.size(F.filter(known, lambda b: b <= doc_id)) - 1))
+    if inner > 1:
+        low, high = F.get(known, span), F.get(known, span + 1)
+        part = F.floor((doc_id - low).cast("double") * inner / (high - low))
+        span = span * inner + F.greatest(F.lit(0), F.least(F.lit(inner - 1), part))
+    return F.when(doc_id.isNull(), 0).otherwise(span).cast("int")

@@ -22,12 +22,14 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macrolens.llm.tables import id_range
+
 #: Documents, and the longest of them in characters, that the dictionary is trained on.
 SAMPLE_DOCS, SAMPLE_CHARS = 500, 8_192
 DICTIONARY_BYTES = 65_536
 BLOCK_BYTES, BLOCK_DOCS = 1 << 20, 4_096
 #: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 BLOCKS = ("shard int, first_doc long, last_doc long, shard_start long, doc_ids array<long>, n_tokens array<long>, "
           "offsets array<long>, payload binary, id_bytes int, dictionary_hash string")
@@ -126,7 +128,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, b
         encode, id_bytes = _encoder(tokenizer_json, by_word)
         shared = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor(level=3)
         end = end_id.to_bytes(id_bytes, "little")
-        for batch in batches:
+        # Few texts at a time, as split texts take much memory.
+        for batch in (whole.slice(at, 64) for whole in batches for at in range(0, whole.num_rows, 64)):
             arrays = [x + end for x in encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) // id_bytes for x in arrays], pa.int64()), pa.array([id_bytes] * len(arrays), pa.int32()),
@@ -134,14 +137,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, b
                 ["doc_id", "n_tokens", "id_bytes", "frame"])
 
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    steps = [i / shards for i in range(1, shards)]
-    bounds = docs.agg(F.percentile_approx("doc_id", steps or [0.5], 10_000)).first()[0] if steps else None
-    shard = F.lit(0)
-    if bounds:
-        # The number of bounds not above an id is its shard, so shards are in order of ids.
-        bounds = sorted(set(bounds))
-        shard = F.coalesce(F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda b: b <= F.col("doc_id"))), F.lit(0))
-        shard = F.when(F.col("doc_id").isNull(), 0).otherwise(shard)
+    shard = id_range(docs, shards)
 
     def pack(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -173,7 +169,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, b
         if frames:
             yield block()
 
-    frames = docs.mapInArrow(compress, "doc_id long, n_tokens long, id_bytes int, frame binary").withColumn("shard", shard.cast("int"))
+    frames = docs.mapInArrow(compress, "doc_id long, n_tokens long, id_bytes int, frame binary").withColumn("shard", F.least(shard, F.lit(shards - 1)))
     dealt = frames.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "doc_id")
     dealt.select("shard", "doc_id", "n_tokens", "id_bytes", "frame").mapInArrow(pack, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
