@@ -43,7 +43,6 @@ PHRASES = (("mit", ("mit", "license")), ("apache", ("apache", "license")), ("gpl
 
 #: What separates words: ASCII characters other than letters and digits.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text):
@@ -52,11 +51,11 @@ def words(text):
 
 
 def word_order(docs: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The vocabulary by number of documents that have a word, rarest first, then by code point."""
+    """The vocabulary by number of documents that have a word, rarest first, then longest first."""
     present = F.array_intersect(F.split(F.lower("text"), GAP), F.lit(vocabulary))
     found = docs.select(F.explode(present).alias("word")).groupBy("word").count().collect()
     counts = {r["word"]: r["count"] for r in found}
-    return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
+    return sorted(vocabulary, key=lambda w: (counts.get(w, 0), -len(w), w))
 
 
 def matching_templates(docs: DataFrame, templates: tuple = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
@@ -86,7 +85,7 @@ def matching_templates(docs: DataFrame, templates: tuple = TEMPLATES, threshold:
     numbers = F.lit(order)
     known = F.array_intersect("words", numbers)
     blocks = blocks.select("row", "nth", F.size("words").alias("n"), F.array_sort(F.transform(known, lambda w: F.array_position(numbers, w).cast("int") - 1)).alias("known"))
-    own = blocks.where(F.size("known") > 0).select("*", F.posexplode("known").alias("at", "word"))
+    own = blocks.select("*", F.posexplode("known").alias("at", "word"))
     joined = own.join(F.broadcast(prefixes), "word")  # as many rows as the templates have prefix words
     left = 1 + F.least(F.size("known") - F.col("at") - 1, F.size("template") - F.col("place") - 1)
     joined = joined.where((F.col("n") >= F.col("need")) & (left + F.least("at", "place") >= F.col("need")))
@@ -122,7 +121,7 @@ def scan(docs: DataFrame) -> DataFrame:
     matched = written(matching_templates(texts.select("row", "text")), "license-blocks")
 
     named = F.when(F.lower("text").contains("license"), words(F.col("text")))
-    counted = texts.select("doc_id", "row", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"), named.alias("words"))
+    counted = texts.select("doc_id", "row", F.size(F.array_remove(F.split("text", GAP), "")).cast("long").alias("n_words"), named.alias("words"))
     at = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))
     columns = {}
     for label, phrase in PHRASES:
