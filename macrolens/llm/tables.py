@@ -37,7 +37,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def id_range(docs: DataFrame, ranges: int):
-    """A column that numbers about ``ranges`` ranges of ``doc_id`` from 0, in order and of similar size.
+    """A column that numbers up to ``ranges`` ranges of ``doc_id`` from 0, in order and of similar size.
 
     Up to 128 bounds come from quantiles of the ids; further ranges split the
     span between two bounds evenly. Null ids belong to range 0.
@@ -46,7 +46,7 @@ def id_range(docs: DataFrame, ranges: int):
     bounds = docs.agg(F.percentile_approx("doc_id", [i / outer for i in range(outer + 1)], 10_000)).first()[0]
     if not bounds or len(set(bounds)) < 2:
         return F.lit(0)
-    bounds, inner, doc_id = sorted(set(bounds)), -(-ranges // outer), F.col("doc_id")
+    bounds, inner, doc_id = sorted(set(bounds)), ranges // outer, F.col("doc_id")
     known = F.lit(bounds).cast("array<bigint>")
     # Rows outside the bounds belong to the first and the last span.
     span = F.greatest(F.lit(0), F.least(F.lit(len(bounds) - 2), F.size(F.filter(known, lambda b: b <= doc_id)) - 1))

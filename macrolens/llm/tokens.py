@@ -43,14 +43,28 @@ def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]
     final comma or full stop is encoded apart, which such a tokenizer with lower
     case does as well; this leaves fewer distinct words.
     """
-    from array import array
+    import numpy as np
 
-    kind = "H" if id_bytes == 2 else "I"
+    kind = np.dtype("<u2" if id_bytes == 2 else "<u4")
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
     known: dict[str, bytes] = {}
 
     def learn(words: list[str]) -> None:
-        for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            known[word] = array(kind, found.ids).tobytes()
+        # Words of letters are encoded together, which is faster; each ends with a token that says so.
+        letters = [word for word in words if word.isalpha()] if ends_word.any() else []
+        single = [word for word in words if not word.isalpha()] if letters else words
+        for at in range(0, len(letters), 512):
+            part = letters[at : at + 512]
+            ids = np.array(tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, kind)
+            stops = ((np.flatnonzero(ends_word[ids]) + 1) * id_bytes).tolist()
+            if len(stops) == len(part):
+                raw = ids.tobytes()
+                known.update((word, raw[low:high]) for word, low, high in zip(part, [0, *stops], stops))
+            else:
+                single += part
+        for word, found in zip(single, tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            known[word] = np.array(found.ids, kind).tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > KNOWN_WORDS:
@@ -129,7 +143,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, b
         shared = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor(level=3)
         end = end_id.to_bytes(id_bytes, "little")
         # Few texts at a time, as split texts take much memory.
-        for batch in (whole.slice(at, 64) for whole in batches for at in range(0, whole.num_rows, 64)):
+        for batch in (whole.slice(at, 128) for whole in batches for at in range(0, whole.num_rows, 128)):
             arrays = [x + end for x in encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) // id_bytes for x in arrays], pa.int64()), pa.array([id_bytes] * len(arrays), pa.int32()),
