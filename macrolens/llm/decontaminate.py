@@ -26,7 +26,7 @@ DIMENSIONS, OVERSAMPLING, POWER_STEPS = 128, 16, 2
 BLOCK = 16
 #: Words in more than this share of documents don't help the search, unless a passage has few others.
 COMMON, LEAST_WORDS = 0.05, 8
-COSINE = 0.45
+COSINE = 0.6
 #: Shares of a passage's words, in order, that make a copy, and a paraphrase if ``ANSWER`` of its last words are there.
 COPY, PARAPHRASE, ANSWER, ANSWER_WORDS = 0.8, 0.6, 0.6, 5
 

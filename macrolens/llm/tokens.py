@@ -28,13 +28,24 @@ from macrolens.llm.tables import id_range
 SAMPLE_DOCS, SAMPLE_CHARS = 500, 8_192
 DICTIONARY_BYTES = 65_536
 BLOCK_BYTES, BLOCK_DOCS = 1 << 20, 4_096
-#: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+#: Distinct words whose ids a Python worker remembers.
+KNOWN_WORDS = 1_000_000
 
 BLOCKS = ("shard int, first_doc long, last_doc long, shard_start long, doc_ids array<long>, n_tokens array<long>, "
           "offsets array<long>, payload binary, id_bytes int, dictionary_hash string")
 
 
+def _lasting(name: str) -> dict:
+    """A dictionary that outlasts the task, as Spark reuses Python workers.
+
+    Functions reach the workers by value, so their globals are new in each task.
+    """
+    import sys
+    from types import ModuleType
+
+    return vars(sys.modules.setdefault("_macrolens_worker", ModuleType("_macrolens_worker"))).setdefault(name, {})
+
+
 def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]:
     """Encode texts word by word, each distinct word once.
 
@@ -48,7 +59,7 @@ def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]
     kind = np.dtype("<u2" if id_bytes == 2 else "<u4")
     ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
     ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-    known: dict[str, bytes] = {}
+    known: dict[str, bytes] = _lasting(f"words of {hashlib.sha256(tokenizer.to_str().encode()).hexdigest()}")
 
     def learn(words: list[str]) -> None:
         # Words of letters are encoded together, which is faster; each ends with a token that says so.
@@ -77,7 +88,7 @@ def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]
             except UnicodeEncodeError:
                 pass
             split.append(text.replace("\n", " ").split(" "))
-        new = {word for words in split for word in words}.difference(known)
+        new = set().union(*split).difference(known)
         ends = {word: word[:-1] for word in new if word[-1:] in (".", ",") and word[:-1].isalpha()}
         learn(list((new - ends.keys()).union(set(ends.values()) - known.keys(), {".", ","} - known.keys())))
         for word, start in ends.items():
