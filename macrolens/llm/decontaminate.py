@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolens.llm.tables import written
+from macrolens.llm.tables import slices, written
 
 #: Benchmark passages that one search holds in memory; more are searched in several goes.
 ITEMS_AT_ONCE = 10_000
@@ -63,7 +63,7 @@ def _numbered(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
         import pyarrow as pa
 
         get = shared.value.get
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch.column(1).to_pylist():
                 words = words_of(text)

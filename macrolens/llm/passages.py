@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolens.llm.tables import with_small, written
+from macrolens.llm.tables import slices, with_small, written
 
 _LINE = re.compile(r"[^.,;:!?\n]*[.,;:!?\n]*\s*")
 #: One in so many lines ends a chunk.
@@ -54,7 +56,7 @@ def _chunk_hashes(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in slices(batches):
             hashes = [[c[0] for c in chunks(text)] for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.list_(pa.int64()))], ["doc_id", "hashes"])
 
@@ -71,18 +73,25 @@ def remove_passages(text: str, repeated: set[int], first_here: set[int]) -> tupl
     kept, last, removed, shares, compared, seen = [], 0, 0, False, [], set()
     run: list[tuple[int, int, int, int]] = []
 
+    def enough(part: list[tuple[int, int, int, int]]) -> bool:
+        return sum(c[3] for c in part) >= LEAST_LINES and len(text[part[0][1] : part[-1][2]].split()) >= LEAST_WORDS
+
     def close() -> None:
         nonlocal last, removed, shares
-        if sum(c[3] for c in run) < LEAST_LINES or len(text[run[0][1] : run[-1][2]].split()) < LEAST_WORDS:
+        if not enough(run):
             return
-        shares = True
-        for number, start, end, _ in run:
-            compared.append((number, text[start:end].encode("utf-8", "replace")))
-            if number not in first_here or number in seen:
-                kept.append(text[last:start])
-                removed += end - start
-                last = end
-            seen.add(number)
+        shares, earlier = True, []
+        for chunk in run:
+            compared.append((chunk[0], text[chunk[1] : chunk[2]].encode("utf-8", "replace")))
+            earlier.append(chunk[0] not in first_here or chunk[0] in seen)
+            seen.add(chunk[0])
+        # A passage that starts here may hold a short phrase known from before, which stays with it.
+        for known, part in groupby(zip(earlier, run), key=itemgetter(0)):
+            part = [chunk for _, chunk in part]
+            if known and enough(part):
+                for _, start, end, _ in part:
+                    kept.append(text[last:start])
+                    removed, last = removed + end - start, end
 
     for chunk in chunks(text):
         if chunk[0] in repeated:
@@ -100,7 +109,7 @@ def _clean(docs: DataFrame, marks: DataFrame, n_marks: int) -> DataFrame:
         import pyarrow as pa
 
         kind = pa.list_(pa.struct([("hash", pa.int64()), ("chunk", pa.binary())]))
-        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
+        for batch in slices(batches):
             out = []
             for text, repeated, first in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 if repeated:

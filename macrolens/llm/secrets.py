@@ -15,6 +15,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrolens.llm.tables import slices
+
 #: Kinds in the order in which spans of equal start are listed.
 KINDS = ("assign", "access", "hex", "novel")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -82,7 +84,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         import pyarrow as pa
 
         kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in slices(batches):
             found = [[dict(zip(("start", "kind", "end"), s)) for s in spans(text or "")] for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "found"])
 

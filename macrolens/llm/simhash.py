@@ -28,7 +28,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macrolens.llm.tables import with_small, without_ids, written
+from macrolens.llm.tables import slices, with_small, without_ids, written
 
 SEED = 42
 #: Bit ranges of the three parts of a fingerprint.
@@ -68,7 +68,7 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 4) -> DataFrame:
     def scan(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in slices(batches):
             values = fingerprint_texts(batch.column(1).to_pylist(), words_per_shingle)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fp"])
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batches: Iterator, rows: int = 256) -> Iterator:
+    """Arrow batches in smaller parts, so that few texts are Python objects at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def with_small(df: DataFrame, rows: int) -> DataFrame:
     """Mark ``df`` for broadcasting if its ``rows`` are few enough to hold everywhere."""
     return F.broadcast(df) if rows <= BROADCAST_IDS else df

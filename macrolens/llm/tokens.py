@@ -22,14 +22,14 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrolens.llm.tables import id_range
+from macrolens.llm.tables import id_range, slices
 
 #: Documents, and the longest of them in characters, that the dictionary is trained on.
 SAMPLE_DOCS, SAMPLE_CHARS = 500, 8_192
 DICTIONARY_BYTES = 65_536
 BLOCK_BYTES, BLOCK_DOCS = 1 << 20, 4_096
 #: Distinct words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 
 BLOCKS = ("shard int, first_doc long, last_doc long, shard_start long, doc_ids array<long>, n_tokens array<long>, "
           "offsets array<long>, payload binary, id_bytes int, dictionary_hash string")
@@ -79,7 +79,9 @@ def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > KNOWN_WORDS:
-            known.clear()
+            # Words learned early are the frequent ones.
+            for word in list(known)[KNOWN_WORDS // 2 :]:
+                del known[word]
         split = []
         for text in texts:
             try:
@@ -154,7 +156,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, b
         shared = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor(level=3)
         end = end_id.to_bytes(id_bytes, "little")
         # Few texts at a time, as split texts take much memory.
-        for batch in (whole.slice(at, 128) for whole in batches for at in range(0, whole.num_rows, 128)):
+        for batch in slices(batches, 128):
             arrays = [x + end for x in encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) // id_bytes for x in arrays], pa.int64()), pa.array([id_bytes] * len(arrays), pa.int32()),
