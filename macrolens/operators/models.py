@@ -21,9 +21,9 @@ from macrolens.operators.timeseries import month_calendar
 def feature_panel(index: DataFrame, releases: DataFrame) -> DataFrame:
     """Long panel: sector month, macro series, value known at the month's start.
 
-    The as-of values are complete per series (null before the first
-    release), so the equi-join on month gives every series for every sector
-    month; the panel is as large as its definition, no larger.
+    Every series appears in every sector month, with null before its first
+    release and in months outside the as-of calendar; the panel is as large
+    as its definition, no larger.
     """
     known = point_in_time_values(releases, complete=True).select(
         "series_id",
@@ -32,6 +32,10 @@ def feature_panel(index: DataFrame, releases: DataFrame) -> DataFrame:
         F.col("ref_period").alias("known_period"),
     )
     sector_months = next_month_returns(index)
+    # Calendar months of the index: a few hundred dates, however many series there are.
+    months = [r["month"] for r in index.select("month").distinct().collect()]
+    each = releases.select("series_id").distinct().withColumn("month", F.explode(F.lit(months).cast("array<date>")))
+    known = each.join(known, ["series_id", "month"], "left")
     return sector_months.join(known, "month").select(
         "sector", "month", "series_id", "known_value", "known_period", "sector_return", "next_return"
     )

@@ -21,7 +21,8 @@ DEFAULT_TOP_K = 3
 RANK_DECIMALS = 6
 # Levels are compared as exact decimals: in binary floating point
 # 90 <= (1 - 0.10) * 100 is false.
-_EXACT = "decimal(38,10)"
+# Narrow enough that the product of a level and a share keeps every decimal.
+_EXACT, _SHARE = "decimal(24,10)", "decimal(10,8)"
 
 
 def benchmark_levels(exports: DataFrame, path: str = BENCHMARK_FILE) -> DataFrame:
@@ -64,7 +65,7 @@ def stress_flags(levels: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     """Benchmark months with peak, drawdown and whether the month is under stress."""
     w = Window.partitionBy("path").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     peak = F.max("level").over(w)
-    limit = (F.lit(1).cast(_EXACT) - F.lit(str(threshold)).cast(_EXACT)) * peak.cast(_EXACT)
+    limit = (F.lit(1) - F.lit(str(threshold)).cast(_SHARE)).cast(_SHARE) * peak.cast(_EXACT)
     return levels.select(
         "path",
         "month",

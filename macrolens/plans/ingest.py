@@ -10,6 +10,7 @@ status rows, never exceptions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -304,16 +305,39 @@ FULL_REFRESH_STEPS = [
 ]
 
 
+def _run_of_inputs(out_dir: str, payloads: DataFrame, catalog: DataFrame, landed: DataFrame) -> str:
+    """Name of the run that the current inputs belong to: the last one if they are unchanged, else a new one."""
+    def digest(df: DataFrame, *cols: str) -> str:
+        total = F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))
+        return str(df.select(*cols).distinct().agg(F.count(F.lit(1)), total).first())
+
+    key = "|".join([
+        digest(payloads, "response_id", "series_id", "http_status", "fetched_at"),
+        digest(catalog, *catalog.columns),
+        digest(landed, "path", "modification_time", "length"),
+    ])
+    spark, path = payloads.sparkSession, f"{out_dir}/_inputs"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        last = spark.read.schema("inputs string, run string").json(path).first()
+        if last and last["inputs"] == key:
+            return last["run"]
+    run = uuid.uuid4().hex
+    replace_table(spark.createDataFrame([(key, run)], "inputs string, run string"), path, "json")
+    return run
+
+
 def full_refresh_run(payloads: DataFrame, catalog: DataFrame, landed: DataFrame, out_dir: str, staging_dir: str) -> DataFrame:
     """Run every ingestion step and return one status line per API series.
 
     A marker is written after each step, and the series steps keep a ledger
     of published series, so resuming after a stop skips finished steps and
-    already published series. Every step replaces its outputs, so rerunning
+    already published series. Markers hold for the inputs they were written
+    for: once a response, file or catalog row changes, all steps run again.
+    Every step replaces its outputs, so rerunning
     the whole run leaves the same tables.
     """
     spark = payloads.sparkSession
-    markers = f"{out_dir}/_steps"
+    markers = f"{out_dir}/_steps/{_run_of_inputs(out_dir, payloads, catalog, landed)}"
     steps = {
         "bcb_series": lambda: ingest_bcb_series(payloads, catalog, out_dir),
         "sidra_raw": lambda: ingest_sidra_tables(payloads, catalog, out_dir, staging_dir),
@@ -394,7 +418,11 @@ def merge_payload_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -
     publish_partitions(spark.read.parquet(f"{staging}/blocks"), blocks_path, ["series_id"])
     replace_table(obs.limit(0), f"{state_dir}/_schema/observations")
     replace_table(blocks.limit(0), f"{state_dir}/_schema/blocks")
-    newest = batch.agg(F.max("response_id").alias("response_id"))
+    newest = F.max("response_id")
+    if path_exists(spark, f"{state_dir}/watermark"):
+        # An empty or late batch never moves the watermark back.
+        newest = F.greatest(newest, F.lit(spark.read.parquet(f"{state_dir}/watermark").first()["response_id"]).cast("long"))
+    newest = batch.agg(newest.alias("response_id"))
     replace_table(newest, f"{state_dir}/watermark")
 
 

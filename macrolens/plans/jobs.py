@@ -70,11 +70,6 @@ def request_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- payloads ------------------------------------------------------------------
 
-def payload_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or reject every landed response, with the reason."""
-    return payload_ops.payload_validation(_payloads(spark, data_dir))
-
-
 def series_payload_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of every accepted central-bank response."""
     return payload_ops.series_payload_scan(_payloads(spark, data_dir))
@@ -145,11 +140,6 @@ def project_period_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.project_period_column(_cells(spark, data_dir))
 
 
-def select_sidra_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wanted indicator rows of every table with their numeric value."""
-    return selection.select_indicators(_cells(spark, data_dir))
-
-
 def select_inflation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and twelve-month inflation rows of the consumer price table."""
     return selection.select_indicators(_cells(spark, data_dir), series=["ipca"])
@@ -289,16 +279,6 @@ def market_export_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 WIDE_INDEX_FILE = "/landing/ibge/indice_precos_wide.csv"
 
 
-def b3_inventory_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a landed file exists for each expected exchange series."""
-    return quality_ops.b3_inventory(_catalog(spark, data_dir), _landed(spark, data_dir))
-
-
-def coverage_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns and missing cells of every landed data file, or the error."""
-    return quality_ops.ordered_report(quality_ops.coverage_audit(_landed(spark, data_dir)))
-
-
 def unpivot_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide price-index file as one row per date and measure."""
     return file_ops.unpivot_indicators(_landed(spark, data_dir), WIDE_INDEX_FILE)

@@ -141,7 +141,7 @@ def labelled_payload_scan(payloads: DataFrame) -> DataFrame:
     ).filter(F.size("elements") >= 2)
 
     header = F.col("elements")[0]
-    header_keys = F.map_keys(header)
+    header_keys = F.array_distinct(F.map_keys(header))  # a body may repeat a key
     values = F.map_values(header)
 
     def label_for(k):

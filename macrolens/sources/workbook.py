@@ -13,6 +13,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -61,10 +62,14 @@ def _text_of(el) -> str:
     return "".join(t.text or "" for t in el.iter() if _local(t.tag) == "t")
 
 
+#: What reading a damaged part of a zip archive raises.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError)
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     try:
         sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    except (KeyError, ET.ParseError):
+    except (KeyError, ET.ParseError, *DAMAGED):
         return []
     return [_text_of(si) for si in sst if _local(si.tag) == "si"]
 
@@ -79,17 +84,19 @@ def _sheet_cells(path: str, data: bytes):
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
         sheet = ET.fromstring(zf.read(_first_sheet_part(zf)))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
+    except (KeyError, ET.ParseError, ValueError, *DAMAGED):
         return []
     strings = _shared_strings(zf)
     cells = []
+    row = col = 0
     for c in sheet.iter():
+        if _local(c.tag) == "row":
+            row, col = int(c.get("r", row + 1)), 0
         if _local(c.tag) != "c":
             continue
+        # References are optional; a cell without one follows the cell before it.
         m = _CELL_REF.match(c.get("r", ""))
-        if not m:
-            continue
-        row, col = int(m.group(2)), _column_number(m.group(1))
+        row, col = (int(m.group(2)), _column_number(m.group(1))) if m else (row, col + 1)
         kind = c.get("t", "n")
         v = next((x for x in c if _local(x.tag) == "v"), None)
         if kind == "inlineStr":
