@@ -29,7 +29,7 @@ SAMPLE_DOCS, SAMPLE_CHARS = 500, 8_192
 DICTIONARY_BYTES = 65_536
 BLOCK_BYTES, BLOCK_DOCS = 1 << 20, 4_096
 #: Distinct words whose ids a Python worker remembers.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 600_000
 
 BLOCKS = ("shard int, first_doc long, last_doc long, shard_start long, doc_ids array<long>, n_tokens array<long>, "
           "offsets array<long>, payload binary, id_bytes int, dictionary_hash string")
@@ -92,7 +92,8 @@ def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]
             split.append(text.replace("\n", " ").split(" "))
         new = set().union(*split).difference(known)
         ends = {word: word[:-1] for word in new if word[-1:] in (".", ",") and word[:-1].isalpha()}
-        learn(list((new - ends.keys()).union(set(ends.values()) - known.keys(), {".", ","} - known.keys())))
+        # difference() looks words up in a dictionary; the minus sign would walk through all known words.
+        learn(list(new.difference(ends).union(set(ends.values()).difference(known), {".", ","}.difference(known))))
         for word, start in ends.items():
             known[word] = known[start] + known[word[-1]]
         return [b"".join(map(known.__getitem__, words)) for words in split]
