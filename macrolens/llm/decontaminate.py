@@ -144,7 +144,11 @@ def _search(numbered: DataFrame, items: list[tuple], vectors) -> DataFrame:
     def verify(ids, window: int, words: list[int]) -> tuple[float, float]:
         """Shares of the passage, and of its end, that stand in order around a window."""
         low = max(0, window * BLOCK - len(words))
-        near = ids[low : (window + 2) * BLOCK + len(words)].tolist()
+        near = ids[low : (window + 2) * BLOCK + len(words)]
+        near = near[near > 0].tolist()
+        # Words that don't occur here can't be common, which rules out most candidates without comparing them in order.
+        if sum(map(set(near).__contains__, words)) < PARAPHRASE * len(words):
+            return 0.0, 0.0
         share = common_length(words, near) / len(words)
         end = words[-ANSWER_WORDS:]
         return share, common_length(end, near) / len(end) if PARAPHRASE <= share < COPY else share
