@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolens.operators import cleaning, quality, selection
-from macrolens.plans.storage import is_done, mark_done, path_exists, publish_partitions, replace_table
+from macrolens.plans.storage import is_done, mark_done, partition_folder, path_exists, publish_partitions, replace_table
 from macrolens.sources import files as file_ops
 from macrolens.sources import payloads as payload_ops
 
@@ -108,9 +108,8 @@ def ingest_bcb_series(payloads: DataFrame, catalog: DataFrame, out_dir: str) ->
     todo = spark.read.parquet(f"{out_dir}/_ledger_pending/series")
     publish_partitions(clean.join(todo.select("series_id"), "series_id", "left_semi"), f"{out_dir}/series", ["series_id"])
     record_published(todo, ledger)
-    published = spark.read.schema(clean.schema).parquet(f"{out_dir}/series")
-    fresh = published.join(cleaning.bcb_series_status(bcb).filter("ok").select("series_id"), "series_id", "left_semi")
-    return bcb_status(bcb, catalog, fresh).drop("error_reason")
+    # The stored table may hold rows of earlier responses, so the outcome comes from the current ones.
+    return bcb_status(bcb, catalog, clean).drop("error_reason")
 
 
 # -- statistics tables ----------------------------------------------------------------
@@ -171,24 +170,44 @@ def _layouts(cells: DataFrame) -> dict[tuple[str, ...], list[str]]:
     return groups
 
 
+def unique_names(labels: tuple[str, ...], taken: list[str]) -> list[str]:
+    """Column names for labels; one that equals an earlier name, ignoring case, gets a number."""
+    names, seen = [], {name.lower() for name in taken}
+    for label in labels:
+        name, number = label, 1
+        while name.lower() in seen:
+            number += 1
+            name = f"{label} {number}"
+        seen.add(name.lower())
+        names.append(name)
+    return names
+
+
 def write_wide_tables(cells: DataFrame, path: str, extra: DataFrame | None = None, todo: DataFrame | None = None) -> None:
     """One table per series under ``path/series_id=<id>``, labels as column names.
 
     Series that share a column layout are pivoted and written together, one
     job per layout; dynamic partition overwrite replaces only the series
     written, so a series missing from ``cells`` keeps its previous table.
-    ``extra`` adds columns by (series_id, row_no) and keeps only its rows;
-    ``todo`` limits the write to the series it lists.
+    ``extra`` adds columns by (series_id, row_no) and keeps only its rows; a
+    series without any gets an empty table. ``todo`` limits the write to the series it lists.
     """
     if todo is not None:
         cells = cells.join(todo.select("series_id"), "series_id", "left_semi")
+    keys = ["series_id", "row_no"]
+    filled = None if extra is None else {r["series_id"] for r in extra.select("series_id").distinct().collect()}
     for labels, series in _layouts(cells).items():
-        rows = cells.filter(F.col("series_id").isin(series))
-        wide = rows.groupBy("series_id", "row_no").pivot("column_name", list(labels)).agg(F.first("cell"))
-        wide = wide.select("series_id", "row_no", *[F.col(f"`{c}`") for c in labels])
+        # Labels may differ in case only, so columns are pivoted by number and named afterwards.
+        place = F.array_position(F.lit(list(labels)), F.col("column_name"))
+        rows = cells.filter(F.col("series_id").isin(series)).withColumn("place", place)
+        wide = rows.groupBy(*keys).pivot("place", list(range(1, len(labels) + 1))).agg(F.first("cell"))
+        names = unique_names(labels, keys if extra is None else extra.columns)
+        wide = wide.select(*keys, *[F.col(str(i)).alias(name) for i, name in enumerate(names, 1)])
         if extra is not None:
-            wide = wide.join(extra, ["series_id", "row_no"])
+            wide = wide.join(extra, keys)
         publish_partitions(wide, path, ["series_id"])
+        for series_id in sorted(set(series) - filled) if extra is not None else []:
+            replace_table(wide.filter("false").drop("series_id"), f"{path}/{partition_folder('series_id', series_id)}")
 
 
 def ingest_sidra_tables(payloads: DataFrame, catalog: DataFrame, out_dir: str, staging_dir: str) -> DataFrame:
@@ -253,14 +272,14 @@ def ingestion_run_summary(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
 # -- files ----------------------------------------------------------------------------
 
 def ingest_market_exports(landed: DataFrame, out_dir: str) -> DataFrame:
-    """Write monthly observations of every exchange export, partitioned by source file."""
+    """Write monthly observations of every exchange export, partitioned by source file.
+
+    The table is replaced as a whole, so files that are gone or yield no month leave nothing behind.
+    """
     obs = file_ops.market_export_observations(landed)
-    publish_partitions(obs, f"{out_dir}/market_exports", ["source_file"])
-    spark = landed.sparkSession
-    written = spark.read.schema(obs.schema).parquet(f"{out_dir}/market_exports")
-    return written.join(obs.select("source_file").distinct(), "source_file", "left_semi").select(
-        "source_file", "obs_date", "value"
-    )
+    replace_table(obs, f"{out_dir}/market_exports", partition_by=("source_file",))
+    written = landed.sparkSession.read.schema(obs.schema).parquet(f"{out_dir}/market_exports")
+    return written.select("source_file", "obs_date", "value")
 
 
 def write_inventory(catalog: DataFrame, landed: DataFrame, out_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from macrolens.operators import sectors as sector_ops
 from macrolens.operators import timeseries as ts_ops
 from macrolens.operators import trades as trade_ops
 from macrolens.plans import ingest as ingest_ops
-from macrolens.session import new_run_dir, shared_dir
+from macrolens.session import shared_dir
 from macrolens.session import output_dir as _output_dir
 from macrolens.sources import catalog as catalog_ops
 from macrolens.sources import files as file_ops
@@ -554,42 +554,43 @@ def full_refresh_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_series_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge responses landed after the cutoff into stored clean series."""
-    state = new_run_dir(spark, "incremental_series_refresh")
+    state = _out(spark, "incremental_series_refresh", data_dir)
     return ingest_ops.incremental_series_refresh(spark, _payloads(spark, data_dir), state, INCREMENTAL_CUTOFF)
 
 
 # -- streaming ----------------------------------------------------------------------------
 
 
-def _stream_dirs(spark, job):
-    run = new_run_dir(spark, job)
+def _stream_dirs(spark, job, data_dir):
+    """State and checkpoint of a stream; they stay, so that a later call goes on where the last one stopped."""
+    run = _out(spark, job, data_dir)
     return f"{run}/state", f"{run}/checkpoint"
 
 
 def stream_payload_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean series kept current by a stream of landed responses."""
-    state, ckpt = _stream_dirs(spark, "stream_payload_ingest")
+    state, ckpt = _stream_dirs(spark, "stream_payload_ingest", data_dir)
     source = stream_ops.file_stream(spark, os.path.join(data_dir, "payloads.parquet"))
     return stream_ops.stream_payload_ingest(spark, source, state, ckpt)
 
 
 def stream_trade_daily_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars kept current by the trade feed, late records included."""
-    state, ckpt = _stream_dirs(spark, "stream_trade_daily_bars")
+    state, ckpt = _stream_dirs(spark, "stream_trade_daily_bars", data_dir)
     source = stream_ops.file_stream(spark, os.path.join(data_dir, "trades.parquet"))
     return stream_ops.stream_trade_daily_bars(spark, source, state, ckpt)
 
 
 def stream_release_asof_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest known value of every series kept current by the release feed."""
-    state, ckpt = _stream_dirs(spark, "stream_release_asof")
+    state, ckpt = _stream_dirs(spark, "stream_release_asof", data_dir)
     source = stream_ops.file_stream(spark, os.path.join(data_dir, "releases.parquet"))
     return stream_ops.stream_release_asof(spark, source, state, ckpt)
 
 
 def stream_file_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage report kept current as files land."""
-    state, ckpt = _stream_dirs(spark, "stream_file_coverage")
+    state, ckpt = _stream_dirs(spark, "stream_file_coverage", data_dir)
     source = stream_ops.file_stream(spark, os.path.join(data_dir, "landed_files.parquet"))
     return stream_ops.stream_file_coverage(spark, source, state, ckpt)
 

@@ -4,6 +4,8 @@ works on local disks, HDFS or object stores."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,8 +32,14 @@ def publish_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
     writer.partitionBy(*partition_by).format(fmt).save(path)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    writer = df.write.mode("overwrite")
+def partition_folder(column: str, value: str) -> str:
+    """Folder name of one partition; characters that paths reserve are written as ``%XX``."""
+    return f"{column}=" + re.sub(r'[\x00-\x1f\x7f"#%\'*/:=?\\{\[\]^]', lambda m: f"%{ord(m[0]):02X}", value)
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = (), **options) -> None:
+    """Replace the whole table, with all of its partitions."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.format(fmt).save(path)

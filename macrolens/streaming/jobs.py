@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolens.functions.time import utc_month
+from macrolens.functions.time import utc_date, utc_month
 from macrolens.operators import quality, trades as trade_ops
 from macrolens.plans import ingest as ingest_ops
 from macrolens.plans.storage import path_exists, publish_partitions, replace_table
 from macrolens.sources import payloads as payload_ops
 
-# Trade state is spread over this many hash buckets of the trade id, so a
-# micro-batch rewrites only the buckets it touches.
-TRADE_STATE_BUCKETS = 64
-
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file or folder read as a stream with the schema of its files.
@@ -72,88 +68,60 @@ def stream_payload_ingest(spark: SparkSession, source: DataFrame, state_dir: str
 
 # -- trades ------------------------------------------------------------------------------
 
-def _keyed_trades(trades: DataFrame) -> DataFrame:
-    kind = F.col("trade_type")
-    is_cancel = kind == trade_ops.CANCEL_TYPE
-    effective = kind.isin(trade_ops.EFFECTIVE_TYPES)
-    return trades.select(
-        F.when(is_cancel, F.col("ref_trade_id")).when(effective, F.col("trade_id")).alias("_key"),
-        F.coalesce(is_cancel, F.lit(False)).alias("_cancelled"),
-        F.when(effective, F.struct(*trade_ops.TRADE_COLUMNS)).alias("_trade"),
-    ).filter(F.col("_key").isNotNull())
-
-
-def _resolve(keyed: DataFrame) -> DataFrame:
-    return keyed.groupBy("_key").agg(F.max("_cancelled").alias("_cancelled"), F.max("_trade").alias("_trade")).withColumn(
-        "bucket", F.pmod(F.xxhash64("_key"), F.lit(TRADE_STATE_BUCKETS)).cast("int")
-    )
-
-
-def _effective(state: DataFrame) -> DataFrame:
-    kept = state.filter(~F.col("_cancelled") & F.col("_trade").isNotNull())
-    return kept.select(
-        *[
-            (F.regexp_replace(F.col("_trade.ticker"), r"^\s+|\s+$", "") if c == "ticker" else F.col(f"_trade.{c}")).alias(c)
-            for c in trade_ops.TRADE_COLUMNS
-        ]
-    )
-
-
 def stream_trade_daily_bars(spark: SparkSession, source: DataFrame, state_dir: str, checkpoint: str) -> DataFrame:
     """Daily bars per ticker kept current as trade records arrive, late ones included.
 
-    Two tables hold the state. ``trade_state``, bucketed by trade id, keeps
-    per id whether a cancel was seen and the trade itself, so a cancel that
-    arrives before or after its trade resolves the same way. ``effective``,
-    partitioned by trade month, keeps the effective trades. A micro-batch
-    rewrites only the buckets of its ids and the months of the trades whose
-    resolution changed, then recomputes bars for those months, replacing
-    bars that were already published.
+    Trades and the ids of cancelled trades are only ever appended: each
+    micro-batch writes partitions of its own, which a replay replaces. It then
+    recomputes the bars of the dates that it touches, those of its trades and
+    of the trades that it cancels, and replaces the bars of their months.
     """
-    state_path = f"{state_dir}/trade_state"
-    effective_path = f"{state_dir}/effective"
-    bars_path = f"{state_dir}/bars"
+    trades_path, cancels_path, bars_path = (f"{state_dir}/{name}" for name in ("trades", "cancels", "bars"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staging = f"{state_dir}/_staging/{batch_id}"
-        replace_table(_resolve(_keyed_trades(batch)), f"{staging}/incoming")
-        incoming = spark.read.parquet(f"{staging}/incoming")
-        buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        merged = incoming
-        if path_exists(spark, state_path):
-            old = spark.read.parquet(state_path).filter(F.col("bucket").isin(buckets))
-            merged = _resolve(old.drop("bucket").unionByName(incoming.drop("bucket")))
-        replace_table(merged, f"{staging}/merged")
-        merged = spark.read.parquet(f"{staging}/merged")
-        publish_partitions(merged, state_path, ["bucket"])
-
-        changed = merged.join(incoming.select("_key"), "_key", "left_semi").filter(F.col("_trade").isNotNull())
-        changed = changed.withColumn("trade_month", utc_month("_trade.trade_ts"))
-        months = [r[0] for r in changed.select("trade_month").distinct().collect()]
+        number = F.lit(batch_id).cast("long").alias("batch")
+        kind, day = F.col("trade_type"), utc_date("trade_ts").alias("trade_date")
+        arrived = batch.filter(kind.isin(trade_ops.EFFECTIVE_TYPES) & F.col("trade_id").isNotNull()).select(
+            *trade_ops.TRADE_COLUMNS, utc_month("trade_ts").alias("trade_month"), number
+        )
+        cancelled = batch.filter((kind == trade_ops.CANCEL_TYPE) & F.col("ref_trade_id").isNotNull()).select(
+            F.col("ref_trade_id").alias("trade_id"), number
+        ).distinct()
+        publish_partitions(arrived.repartition("trade_month", day), trades_path, ["trade_month", "batch"])
+        publish_partitions(cancelled, cancels_path, ["batch"])
+        trades = spark.read.schema(arrived.schema).parquet(trades_path)
+        cancels = spark.read.schema(cancelled.schema).parquet(cancels_path)
+
+        # Only ids and times of stored trades are read to date the new cancels.
+        new_cancels = cancels.filter(F.col("batch") == batch_id).select("trade_id")
+        dates = trades.filter(F.col("batch") == batch_id).select("trade_month", day).unionByName(
+            trades.join(new_cancels, "trade_id", "left_semi").select("trade_month", day)
+        )
+        replace_table(dates.filter("trade_date is not null").distinct(), f"{staging}/dates")
+        dates = spark.read.parquet(f"{staging}/dates")
+        # Months are bounded by the calendar.
+        months = [r["trade_month"] for r in dates.select("trade_month").distinct().collect()]
         if not months:
             return
-        fresh = _effective(changed).withColumn("trade_month", utc_month("trade_ts"))
-        rows = fresh
-        if path_exists(spark, effective_path):
-            kept = (
-                spark.read.parquet(effective_path)
-                .filter(F.col("trade_month").isin(months))
-                .join(changed.select(F.col("_key").alias("trade_id")), "trade_id", "left_anti")
-            )
-            rows = kept.unionByName(fresh)
-        replace_table(rows, f"{staging}/effective")
-        rows = spark.read.parquet(f"{staging}/effective")
-        publish_partitions(rows, effective_path, ["trade_month"])
-        bars = trade_ops.ticker_daily_bars(rows).withColumn("trade_month", F.trunc("trade_date", "month"))
-        publish_partitions(bars, bars_path, ["trade_month"])
+        touched = trades.filter(F.col("trade_month").isin(months)).withColumn("trade_date", day).join(
+            dates.select("trade_date"), "trade_date", "left_semi"
+        ).join(cancels, "trade_id", "left_anti")
+        bars = trade_ops.ticker_daily_bars(trade_ops.clean_trades(touched.withColumn("ref_trade_id", F.lit(None).cast("long"))))
+        # A date without trades left keeps an empty row, so that even a month without any is replaced.
+        bars = dates.join(bars, "trade_date", "left")
+        if path_exists(spark, bars_path):
+            old = spark.read.schema(bars.schema).parquet(bars_path).filter(F.col("trade_month").isin(months))
+            bars = bars.unionByName(old.join(dates.select("trade_date"), "trade_date", "left_anti"))
+        replace_table(bars, f"{staging}/bars")
+        publish_partitions(spark.read.parquet(f"{staging}/bars").repartition("trade_month"), bars_path, ["trade_month"])
 
     _run(source, checkpoint, handle)
     schema = "ticker string, trade_date date, open double, high double, low double, close double, volume bigint, n_trades bigint"
     if not path_exists(spark, bars_path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(bars_path).drop("trade_month")
+    bars = spark.read.schema(f"{schema}, trade_month date").parquet(bars_path)
+    return bars.filter("n_trades is not null").drop("trade_month")
 
 
 # -- releases ----------------------------------------------------------------------------
