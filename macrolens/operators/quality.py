@@ -70,10 +70,11 @@ def _csv_profile(files: DataFrame, sep_col: str | None, text: Column) -> DataFra
 
     Without ``sep_col`` the separator is detected per file (as ``separator``).
     """
-    with_records = files.withColumn("_records", file_ops.split_records(text))
     if sep_col is None:
-        with_records = with_records.withColumn("separator", file_ops.detect_separator(F.col("_records")))
-        sep_col = "separator"
+        with_records, sep_col = file_ops.with_separator(files, text), "separator"
+    else:
+        by_separator = F.when(F.col(sep_col) == ";", file_ops.split_records(text, ";")).otherwise(file_ops.split_records(text, ","))
+        with_records = files.withColumn("_records", by_separator)
 
     def profile_for(sep):
         header = file_ops.split_fields(F.col("_records")[0], sep)
@@ -133,7 +134,7 @@ def coverage_audit(landed: DataFrame) -> DataFrame:
     books = book_files.select("path", "source", "file_name", "length")
     cells = sheet_cells(book_files.select("path", "content"))
     header = cells.filter(F.col("sheet_row") == 1).groupBy("path").agg(
-        F.count("*").alias("colunas"), F.collect_set("col").alias("_cols")
+        F.count("*").alias("colunas"), F.collect_set("col").alias("_cols"), F.max("col").alias("_last_header")
     )
     tokens = file_ops.MISSING_CELL_TOKENS
     present = cells.filter(F.col("sheet_row") > 1).join(header, "path").filter(
@@ -144,7 +145,7 @@ def coverage_audit(landed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("text").isNotNull() & (F.col("text") != "") & ~F.col("text").isin(tokens), 1)).alias("_filled"),
     )
     all_rows = cells.filter(F.col("sheet_row") > 1).groupBy("path").agg(
-        F.countDistinct("sheet_row").alias("_n_rows")
+        F.countDistinct("sheet_row").alias("_n_rows"), F.max("col").alias("_last_col")
     )
     book_stats = books.join(header, "path", "left").join(body, "path", "left").join(all_rows, "path", "left")
     linhas = F.coalesce(F.col("_n_rows"), F.lit(0)).cast("long")
@@ -160,7 +161,7 @@ def coverage_audit(landed: DataFrame) -> DataFrame:
         ).alias("_p"),
         F.when(F.col("length") == 0, F.lit("arquivo vazio (0 bytes)")).when(
             F.col("colunas").isNull(), F.lit("pasta de trabalho ilegivel")
-        ).alias("message"),
+        ).when(F.col("_last_col") > F.col("_last_header"), F.lit("linha com mais campos que o cabecalho")).alias("message"),
     )
 
     # Legacy binary workbooks have no reader.

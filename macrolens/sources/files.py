@@ -21,9 +21,16 @@ XLSX_SUFFIX = r"(?i)\.xlsx$"
 XLS_SUFFIX = r"(?i)\.xls$"
 # Cell texts a CSV reader treats as missing by default.
 MISSING_CELL_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a", "#N/A", "<NA>"]
-# One record: unquoted text and quoted runs (which may hold line breaks),
-# then a line end. Possessive loops keep the regex from backtracking.
-_RECORD = r'([^"\r\n]*+(?:"[^"]*+"[^"\r\n]*+)*+)(?:\r\n|\n|\r|$)'
+
+
+def _field_pattern(sep: str, line_ends: str = "") -> str:
+    """One field: quotes are special only if the first stands at its start.
+
+    Text after the closing quote still belongs to the field, and a quote that
+    is never closed is plain text. Possessive loops prevent backtracking.
+    """
+    plain = f"[^{sep}{line_ends}]*+"
+    return f'(?:"[^"]*+(?:""[^"]*+)*+"{plain}|{plain})'
 
 
 def base_name(path) -> Column:
@@ -72,25 +79,25 @@ def decoded_text(content, encoding: str | None = None) -> Column:
     return F.regexp_replace(text, "^﻿", "")
 
 
-def split_records(text) -> Column:
+def split_records(text, sep: str) -> Column:
     """Records of a CSV text; quoted line breaks stay inside their record.
 
     Blank lines give empty records, including one after the final line end.
     """
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    field = _field_pattern(sep, r"\r\n")
+    return F.regexp_extract_all(text, F.lit(rf"({field}(?:{sep}{field})*+)(?:\r\n|\n|\r|$)"), 1)
 
 
 def split_fields(record, sep: str) -> Column:
     """Fields of one record, quotes kept; quoted separators stay in the field."""
-    s = "\\" + sep if sep in ".|" else sep
-    pattern = f'{s}("[^"]*+(?:""[^"]*+)*+"|[^"{s}]*+)'
-    return F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(pattern), 1)
+    return F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(f"{sep}({_field_pattern(sep)})"), 1)
 
 
 def unquote(field) -> Column:
-    """Field text without surrounding quotes; doubled quotes become one."""
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
-    return F.when(field.rlike(r'(?s)^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    """Field text without the quotes around its start; doubled quotes in there become one."""
+    quoted = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
+    inner = F.regexp_replace(F.regexp_extract(field, quoted, 1), '""', '"')
+    return F.when(field.rlike(quoted), F.concat(inner, F.regexp_extract(field, quoted, 2))).otherwise(field)
 
 
 def is_blank(record) -> Column:
@@ -112,7 +119,7 @@ def csv_files(landed: DataFrame, sources=("BCB", "IBGE")) -> DataFrame:
 def tokenized(files: DataFrame, sep: str = ",", encoding: str | None = "UTF-8") -> DataFrame:
     """Add header fields and the data records of each file."""
     text = decoded_text(F.col("content"), encoding)
-    with_records = files.withColumn("_records", split_records(text))
+    with_records = files.withColumn("_records", split_records(text, sep))
     return with_records.select(
         *[c for c in files.columns if c != "content"],
         F.transform(split_fields(F.col("_records")[0], sep), unquote).alias("header"),
@@ -165,16 +172,23 @@ def _dialect_fit(header_fields, record_fields) -> Column:
     return (n > 1) & (longest <= n)
 
 
-def detect_separator(records) -> Column:
-    """The first separator whose header splits into more than one field and
-    that no later non-blank record exceeds; null when none fits."""
-    rows = data_records(records)
-    choice = None
-    for sep in DIALECT_SEPARATORS:
-        head = split_fields(records[0], sep)
-        fit = _dialect_fit(head, F.transform(rows, _fields_of(sep)))
-        choice = F.when(fit, F.lit(sep)) if choice is None else choice.when(fit, F.lit(sep))
-    return choice
+def with_separator(files: DataFrame, text) -> DataFrame:
+    """Add ``separator`` and the ``_records`` that it gives.
+
+    It is the first separator whose header splits into more than one field and
+    that no later non-blank record exceeds; null when none fits.
+    """
+    split = files.withColumns({f"_split_{i}": split_records(text, sep) for i, sep in enumerate(DIALECT_SEPARATORS)})
+    choices = []
+    for i, sep in enumerate(DIALECT_SEPARATORS):
+        records = F.col(f"_split_{i}")
+        fit = _dialect_fit(split_fields(records[0], sep), F.transform(data_records(records), _fields_of(sep)))
+        choices.append(F.when(fit, F.struct(F.lit(sep).alias("separator"), records.alias("records"))))
+    chosen = split.withColumn("_chosen", F.coalesce(*choices))
+    # Without a separator any split tells whether the file has text.
+    return chosen.select(
+        *files.columns, "_chosen.separator", F.coalesce("_chosen.records", f"_split_{len(DIALECT_SEPARATORS) - 1}").alias("_records")
+    )
 
 
 def csv_dialects(landed: DataFrame, files: DataFrame | None = None) -> DataFrame:
@@ -185,12 +199,8 @@ def csv_dialects(landed: DataFrame, files: DataFrame | None = None) -> DataFrame
     if files is None:
         files = csv_files(landed, ("B3",))
     text = decoded_text(F.col("content"))
-    base = files.select(
-        "path",
-        F.is_valid_utf8("content").alias("_utf8"),
-        split_records(text).alias("_records"),
-    ).withColumn("_rows", data_records(F.col("_records")))
-    with_sep = base.withColumn("separator", detect_separator(F.col("_records")))
+    base = files.select("path", F.is_valid_utf8("content").alias("_utf8"), text.alias("_text"))
+    with_sep = with_separator(base, F.col("_text")).withColumn("_rows", data_records(F.col("_records")))
     ok = F.col("separator").isNotNull()
 
     def header_for(sep):
@@ -229,7 +239,9 @@ def market_export_lines(landed: DataFrame) -> DataFrame:
     lines = files.select(
         "path",
         F.when(F.col("_text").contains(";"), F.lit(";")).otherwise(F.lit(",")).alias("_sep"),
-        F.posexplode(split_records(F.col("_text"))).alias("line_no", "record"),
+        F.posexplode(
+            F.when(F.col("_text").contains(";"), split_records(F.col("_text"), ";")).otherwise(split_records(F.col("_text"), ","))
+        ).alias("line_no", "record"),
     ).filter(~is_blank(F.col("record")))
     fields = F.when(F.col("_sep") == ";", split_fields(F.col("record"), ";")).otherwise(
         split_fields(F.col("record"), ",")
@@ -311,7 +323,7 @@ def workbook_export_lines(landed: DataFrame) -> DataFrame:
     value; a numeric value cell is used as stored, text by the grouped-number
     rule.
     """
-    from macrolens.sources.workbook import sheet_cells
+    from macrolens.sources.workbook import FORMULA_TEXT, sheet_cells
 
     books = landed.filter(
         F.col("path").startswith("/landing/b3/") & base_name(F.col("path")).rlike(r"(?i)\.xlsx$")
@@ -324,7 +336,7 @@ def workbook_export_lines(landed: DataFrame) -> DataFrame:
     )
     whole = r"^\d+(\.0+)?$"
     m, y = strip_space(F.col("m")), strip_space(F.col("y"))
-    value = F.when(F.col("v.kind") == "string", parse_grouped_number(F.col("v.text"))).otherwise(
+    value = F.when(F.col("v.kind").isin("string", FORMULA_TEXT), parse_grouped_number(F.col("v.text"))).otherwise(
         F.col("v.text").try_cast("double")
     )
     return rows.filter(m.rlike(whole) & y.rlike(whole)).select(

@@ -24,6 +24,8 @@ XLSX_SUFFIX = r"(?i)\.xlsx$"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
+#: Kind of a cell whose formula gives text.
+FORMULA_TEXT = "str"
 CELL_SCHEMA = "path string, sheet_row int, col int, kind string, text string"
 
 

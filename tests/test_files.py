@@ -17,7 +17,7 @@ def _landed(spark, files):
 
 
 def _xlsx(rows_):
-    """A minimal workbook: the first row is the header; strings are shared."""
+    """A minimal workbook: the first row is the header; strings are shared, bytes are text that a formula gives."""
     strings, cells_xml = [], []
     for r, values in enumerate(rows_, start=1):
         cells = []
@@ -28,6 +28,8 @@ def _xlsx(rows_):
             if isinstance(v, str):
                 strings.append(v)
                 cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+            elif isinstance(v, bytes):
+                cells.append(f'<c r="{ref}" t="str"><v>{v.decode()}</v></c>')
             else:
                 cells.append(f'<c r="{ref}"><v>{v}</v></c>')
         cells_xml.append(f'<row r="{r}">{"".join(cells)}</row>')
@@ -63,6 +65,20 @@ def test_csv_scan_quoted_newline_and_short_rows(spark):
     ]
 
 
+def test_quotes_inside_fields_are_text(spark):
+    text = b'name,note\nBanco "X" SA,x 12" y\n"a ""b"", c"tail,"two\nlines"\n5" pipe,"open\n'
+    assert rows(FS.csv_scan(_landed(spark, [("/landing/bcb/q.csv", text)])), "row_no", "column_name", "cell") == [
+        (1, "name", 'Banco "X" SA'), (1, "note", 'x 12" y'), (2, "name", 'a "b", ctail'), (2, "note", "two\nlines"),
+        (3, "name", '5" pipe'), (3, "note", '"open')]
+
+
+def test_formula_text_and_long_rows_of_workbooks(spark):
+    book = _xlsx([["mes", "ano", "valor"], [1, 2020, b"1.234,5"]])
+    assert rows(FS.market_export_observations(_landed(spark, [("/landing/b3/f.xlsx", book)])), "value") == [(1234.5,)]
+    long_row = _xlsx([["mes", "ano"], [1, 2020, 7]])
+    assert rows(quality.coverage_audit(_landed(spark, [("/landing/b3/l.xlsx", long_row)])), "linhas", "status") == [(None, "ERRO")]
+
+
 def test_dialects(spark):
     table = "Mês;Ano;Valor\r\n1;2020;1.000,5\r\n"
     files = [
