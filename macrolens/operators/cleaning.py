@@ -74,7 +74,7 @@ def bcb_series_status(payloads: DataFrame) -> DataFrame:
     # Copies of a response collapse on the narrow key columns; bodies are
     # validated where they lie and never shuffled.
     validated = (
-        validate_payloads(payloads.filter(F.col("source") == "BCB"), distinct=False)
+        validate_payloads(payloads.filter(F.col("source") == "BCB"))
         .select("series_id", "block_no", "response_id", "accepted", "n_elements")
         .dropDuplicates(["response_id"])
     )

@@ -60,7 +60,7 @@ def quarantine_rejected(payloads: DataFrame, path: str) -> DataFrame:
     """Write every rejected response with its reason; return the quarantine table."""
     rejected = payload_ops.validate_payloads(payloads).filter(~F.col("accepted")).select(
         "response_id", "series_id", "source", "block_no", "http_status", "reason", "detail", "body", "fetched_at"
-    )
+    ).distinct()
     replace_table(rejected, path)
     return rejected.sparkSession.read.parquet(path)
 
@@ -380,7 +380,9 @@ def full_refresh_run(payloads: DataFrame, catalog: DataFrame, landed: DataFrame,
 # -- incremental merge ------------------------------------------------------------------
 
 def _block_flags(payloads: DataFrame) -> DataFrame:
-    validated = payload_ops.validate_payloads(payloads).select("series_id", "block_no", "accepted", "n_elements")
+    validated = payload_ops.validate_payloads(payloads).select(
+        "response_id", "series_id", "block_no", "accepted", "n_elements"
+    ).distinct()
     return validated.groupBy("series_id", "block_no").agg(
         F.bool_or("accepted").alias("block_ok"),
         F.sum(F.when(F.col("accepted"), F.col("n_elements")).otherwise(0)).cast("long").alias("n_el"),

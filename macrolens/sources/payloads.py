@@ -24,14 +24,6 @@ PAYLOAD_COLUMNS = [
 ]
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Rows repeated with one ``response_id`` are copies: keep one of each."""
-    # Copies are equal in every column, so a plain distinct removes them; it
-    # runs as a hash aggregate, without sorting the response bodies.
-    cols = [c for c in PAYLOAD_COLUMNS if c in payloads.columns]
-    return payloads.select(*cols).distinct()
-
-
 def _is_single_json_array(trimmed):
     # json_array_length ignores text after the first value, so the body is
     # also wrapped as the first element of two arrays of different length.
@@ -43,19 +35,16 @@ def _is_single_json_array(trimmed):
     return n.isNotNull() & (two == 2) & (three == 3), n
 
 
-def validate_payloads(payloads: DataFrame, distinct: bool = True) -> DataFrame:
-    """Accept or reject each distinct response, with the first failing check.
+def validate_payloads(payloads: DataFrame) -> DataFrame:
+    """Accept or reject each response, with the first failing check.
 
     Adds ``accepted``, ``reason``, ``detail`` (start of a non-JSON body) and
     ``n_elements`` (array length of an accepted body) to the payload columns,
-    plus ``json_body``, the trimmed body that later scans parse. With
-    ``distinct=False`` copies of a response are kept (and not shuffled);
-    callers whose aggregates ignore copies use that to skip the shuffle.
+    plus ``json_body``, the trimmed body that later scans parse. Copies of
+    a response (rows repeated with one ``response_id``) are kept: bodies are read
+    where they lie, and callers drop copies from the narrow rows they derive.
     """
-    if distinct:
-        df = distinct_payloads(payloads)
-    else:
-        df = payloads.select(*[c for c in PAYLOAD_COLUMNS if c in payloads.columns])
+    df = payloads.select(*[c for c in PAYLOAD_COLUMNS if c in payloads.columns])
     trimmed = strip_space(F.col("body"))
     df = df.withColumn("json_body", trimmed)
     valid, n = _is_single_json_array(F.col("json_body"))
@@ -82,12 +71,12 @@ def payload_validation(payloads: DataFrame) -> DataFrame:
     """One row per response: accepted, reason, detail and element count."""
     return validate_payloads(payloads).select(
         "response_id", "series_id", "source", "accepted", "reason", "detail", "n_elements"
-    )
+    ).distinct()
 
 
-def accepted_bodies(payloads: DataFrame, source: str, distinct: bool = True) -> DataFrame:
-    """Accepted responses of one source, with their parsed-ready body."""
-    return validate_payloads(payloads.filter(F.col("source") == source), distinct).filter("accepted")
+def accepted_bodies(payloads: DataFrame, source: str) -> DataFrame:
+    """Accepted responses of one source, copies included, with their parsed-ready body."""
+    return validate_payloads(payloads.filter(F.col("source") == source)).filter("accepted")
 
 
 def series_payload_scan(payloads: DataFrame, distinct: bool = True) -> DataFrame:
@@ -95,9 +84,10 @@ def series_payload_scan(payloads: DataFrame, distinct: bool = True) -> DataFrame
 
     ``pos`` is the element's 0-based index; ``data`` and ``valor`` are the
     element's fields as text (null when missing or when the element is not
-    an object).
+    an object). ``distinct=False`` keeps the elements of copied responses, for
+    callers whose aggregates ignore them.
     """
-    bodies = accepted_bodies(payloads, "BCB", distinct)
+    bodies = accepted_bodies(payloads, "BCB")
     elements = bodies.select(
         "response_id",
         "series_id",
@@ -106,24 +96,20 @@ def series_payload_scan(payloads: DataFrame, distinct: bool = True) -> DataFrame
     )
     # json_tuple reads both fields in one pass over each element; as a
     # generator its outputs are not re-derived by filters pushed below it.
-    return elements.select(
+    scan = elements.select(
         "response_id",
         "series_id",
         "block_no",
         F.col("pos").cast("int").alias("pos"),
         F.json_tuple("element", "data", "valor").alias("data", "valor"),
     )
+    return scan.distinct() if distinct else scan
 
 
 def latest_accepted_tables(payloads: DataFrame) -> DataFrame:
-    """Per IBGE series, the accepted response with the largest ``response_id``.
-
-    The choice is made on the narrow (series, response) key table so bodies
-    are not shuffled by series; the chosen ids then filter the bodies.
-    """
-    bodies = accepted_bodies(payloads, "IBGE")
-    latest = bodies.groupBy("series_id").agg(F.max("response_id").alias("response_id"))
-    return bodies.join(latest, ["series_id", "response_id"], "left_semi")
+    """Per IBGE series, id and element count of the accepted response with the largest ``response_id``."""
+    latest = F.max(F.struct("response_id", "n_elements")).alias("latest")
+    return accepted_bodies(payloads, "IBGE").groupBy("series_id").agg(latest).select("series_id", "latest.*")
 
 
 def labelled_payload_scan(payloads: DataFrame) -> DataFrame:
@@ -134,7 +120,7 @@ def labelled_payload_scan(payloads: DataFrame) -> DataFrame:
     ``label key``. ``column_pos`` is the key's 0-based position in element 0;
     keys absent from it follow, in the row's order.
     """
-    tables = latest_accepted_tables(payloads).select(
+    tables = accepted_bodies(payloads, "IBGE").select(
         "series_id",
         "response_id",
         F.from_json("json_body", "array<map<string,string>>").alias("elements"),
@@ -180,7 +166,7 @@ def labelled_payload_scan(payloads: DataFrame) -> DataFrame:
     column_pos = F.when(idx > 0, idx - 1).otherwise(
         F.size(hk) + F.array_position(F.col("absent_keys"), F.col("key")) - 1
     )
-    return with_absent.select(
+    cells = with_absent.select(
         "series_id",
         "response_id",
         F.col("row_no").cast("int").alias("row_no"),
@@ -188,6 +174,9 @@ def labelled_payload_scan(payloads: DataFrame) -> DataFrame:
         F.coalesce(F.try_element_at(F.col("labels"), F.col("key")), F.col("key")).alias("column_name"),
         F.col("cell"),
     )
+    # The latest response is chosen among cells, as choosing among bodies would shuffle them.
+    latest = latest_accepted_tables(payloads).select("series_id", "response_id")
+    return cells.join(latest, ["series_id", "response_id"]).distinct()
 
 
 def arrival_order(scan: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def stream_payload_ingest(spark: SparkSession, source: DataFrame, state_dir: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         rejected = payload_ops.validate_payloads(batch).filter(~F.col("accepted")).select(
             "response_id", "series_id", "source", "block_no", "http_status", "reason", "detail", "fetched_at"
-        )
+        ).distinct()
         replace_table(rejected, f"{state_dir}/quarantine/batch={batch_id}")
         ingest_ops.merge_payload_batch(spark, batch, state_dir)
 

@@ -87,3 +87,15 @@ def test_arrival_is_rank_within_series(spark):
     ])
     got = rows(P.arrival_order(P.series_payload_scan(df)), "series_id", "response_id", "pos", "arrival")
     assert got == [("s", 5, 0, 1), ("s", 5, 1, 2), ("s", 9, 0, 3), ("t", 7, 0, 1)]
+
+
+def test_bodies_are_never_shuffled_and_copies_count_once(spark):
+    # Made-up responses, each delivered twice.
+    records = [(1, "s", "BCB", 0, 200, '[{"data":"01/01/2020","valor":"1"}]', T0),
+               (2, "t", "IBGE", None, 200, '[{"V":"Valor"},{"V":"1"}]', T0)]
+    df = spark.createDataFrame(records * 2, SCHEMA)
+    for query in (P.payload_validation, P.series_payload_scan, P.labelled_payload_scan):
+        result = query(df)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Exchange" in line and "body" in line]
+        assert len(rows(result)) == (2 if query is P.payload_validation else 1)
