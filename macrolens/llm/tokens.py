@@ -90,13 +90,15 @@ def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]
             except UnicodeEncodeError:
                 pass
             split.append(text.replace("\n", " ").split(" "))
-        new = set().union(*split).difference(known)
+        # Each word is looked up once; most lookups wait for memory, as the dictionary is large.
+        found = [list(map(known.get, words)) for words in split]
+        new = {word for words, ids in zip(split, found) for word, x in zip(words, ids) if x is None}
         ends = {word: word[:-1] for word in new if word[-1:] in (".", ",") and word[:-1].isalpha()}
         # difference() looks words up in a dictionary; the minus sign would walk through all known words.
         learn(list(new.difference(ends).union(set(ends.values()).difference(known), {".", ","}.difference(known))))
         for word, start in ends.items():
             known[word] = known[start] + known[word[-1]]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        return [b"".join([known[word] if x is None else x for word, x in zip(words, ids)]) for words, ids in zip(split, found)]
 
     return encode
 
