@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -13,38 +11,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrolens.functions.time import month_index
-from macrolens.operators.releases import point_in_time_values
-from macrolens.operators.resilience import benchmark_drawdown, next_month_returns, stress_flags
-from macrolens.operators.timeseries import month_calendar
+from macrolens.operators.releases import ASOF_END, ASOF_START, point_in_time_values
+from macrolens.operators.resilience import benchmark_drawdown, correlation, next_month_returns, stress_flags, stress_months
 
 
 def feature_panel(index: DataFrame, releases: DataFrame) -> DataFrame:
     """Long panel: sector month, macro series, value known at the month's start.
 
     Every series appears in every sector month, with null before its first
-    release and in months outside the as-of calendar; the panel is as large
-    as its definition, no larger.
+    release; the panel is as large as its definition, no larger.
     """
-    known = point_in_time_values(releases, complete=True).select(
-        "series_id",
-        F.col("asof_date").alias("month"),
-        F.col("value").alias("known_value"),
-        F.col("ref_period").alias("known_period"),
+    known = _known_by_month(index, releases).select(
+        "series_id", "month", F.col("value").alias("known_value"), F.col("ref_period").alias("known_period")
     )
-    sector_months = next_month_returns(index)
-    # Calendar months of the index: a few hundred dates, however many series there are.
-    months = [r["month"] for r in index.select("month").distinct().collect()]
-    each = releases.select("series_id").distinct().withColumn("month", F.explode(F.lit(months).cast("array<date>")))
-    known = each.join(known, ["series_id", "month"], "left")
-    return sector_months.join(known, "month").select(
+    return next_month_returns(index).join(known, "month").select(
         "sector", "month", "series_id", "known_value", "known_period", "sector_return", "next_return"
     )
 
 
+def _known_by_month(index: DataFrame, releases: DataFrame) -> DataFrame:
+    """The value of every series known at the start of each month, from the month before the index begins to its last."""
+    low, high = index.agg(F.add_months(F.min("month"), -1), F.max("month")).first()
+    if low is None:
+        low, high = ASOF_START, ASOF_END
+    return point_in_time_values(releases, low, high, complete=True).withColumnRenamed("asof_date", "month")
+
+
+def sector_macro_sensitivity(index: DataFrame, releases: DataFrame, episodes: DataFrame) -> DataFrame:
+    """How sector returns follow news in each macro series, inside and outside benchmark stress.
+
+    News is the change of the value known at the start of the month since the
+    start of the month before. Correlation and slope need three months and
+    news that varies.
+    """
+    w = Window.partitionBy("series_id").orderBy("month")
+    news = _known_by_month(index, releases).select(
+        "series_id", "month", F.round(F.col("value") - F.lag("value").over(w), 6).alias("change")
+    ).filter("change IS NOT NULL")
+    active = index.filter("n_members > 0").select("sector", "month", "sector_return")
+    stress = stress_months(episodes).withColumn("_stress", F.lit(True))
+    rows = active.join(stress, "month", "left").join(news, "month").withColumn("in_stress", F.coalesce("_stress", F.lit(False)))
+    x, y = F.col("change"), F.col("sector_return")
+    enough = (F.count("*") >= 3) & (F.min(x) < F.max(x))
+    return rows.groupBy("sector", "series_id", "in_stress").agg(
+        F.count("*").alias("n_months"),
+        F.when(enough & (F.min(y) < F.max(y)), correlation(x, y)).alias("correlation"),
+        F.when(enough, F.try_divide(F.covar_samp(x, y), F.var_samp(x))).alias("slope"),
+    )
+
 
 TRAIN_FRACTION = 0.8
 MIN_TRAIN_MONTHS = 24
-RIDGE = 1e-6
+MAX_DEVIATIONS = 2.0
 
 
 def release_series(releases: DataFrame) -> list[str]:
@@ -141,76 +159,49 @@ def stress_month_classifier(releases: DataFrame, levels: DataFrame, fraction: fl
     )
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    k = int(pdf["k"].iloc[0])
-    xtx = np.zeros((k, k))
-    xty = np.zeros(k)
-    for i, j, v in zip(pdf["i"], pdf["j"], pdf["v"]):
-        if j < 0:
-            xty[i] = v
-        else:
-            xtx[i, j] = xtx[j, i] = v
-    beta = np.linalg.solve(xtx + RIDGE * np.eye(k), xty)
-    return pd.DataFrame({"month": [pdf["month"].iloc[0]], "n_train": [int(pdf["n"].iloc[0])], "beta": [beta.tolist()]})
-
-
-def walk_forward_backtest(index: DataFrame, releases: DataFrame, min_train: int = MIN_TRAIN_MONTHS) -> DataFrame:
-    """Month-by-month refit of the sector model on data known at the time.
-
-    The model regresses the next-month sector return on the sector's return
-    this month and the macro values known at the start of the month (nulls
-    as 0), with an intercept. The prediction for month m is made at its end,
-    from rows whose outcome was known by then: months up to m-1. Sums of
-    x x' and x y are accumulated over months (a window per matrix entry), so
-    each refit is a small linear solve. Each month's sectors are ranked by
-    the prediction.
+def walk_forward_backtest(index: DataFrame, releases: DataFrame, min_months: int = MIN_TRAIN_MONTHS) -> DataFrame:
+    """Predict each sector's next return month by month, from what was known at the time.
+
+    Every month, the sector's next return is regressed on each signal alone:
+    its return this month, and every macro value known at the month's start.
+    The forecast is the sector's mean return so far plus the average of what
+    the signals add. Combining one-signal models keeps many signals from
+    overfitting few months, and the work grows in proportion to the signals.
+
+    A signal is scaled by its past mean and deviation and limited to
+    ``MAX_DEVIATIONS``. Mean and slopes shrink by what chance alone would
+    explain (positive-part James-Stein), judged on past months only. The forecast for
+    month m uses outcomes known at its end, so rows up to m-1; it starts after
+    ``min_months`` such months. Sectors are ranked by forecast.
     """
-    series = release_series(releases)
-    features = [_feature_name(s) for s in series]
-    k = len(features) + 2
-    rows = wide_feature_panel(index, releases, series).select(
-        "sector", "month", "next_return",
-        F.array(
-            F.lit(1.0), F.col("sector_return"), *[F.coalesce(F.col(c), F.lit(0.0)) for c in features]
-        ).alias("x"),
-    )
-    train = rows.filter(F.col("next_return").isNotNull())
-    entries = train.select(
-        "month", F.posexplode("x").alias("i", "xi"), "x", "next_return"
-    ).select(
-        "month", "i",
-        F.explode(F.concat(
-            F.transform(F.sequence(F.lit(0), F.col("i")), lambda j: F.struct(j.alias("j"), (F.col("xi") * F.col("x")[j]).alias("v"))),
-            F.array(F.struct(F.lit(-1).alias("j"), (F.col("xi") * F.col("next_return")).alias("v"))),
-        )).alias("e"),
-    ).select("month", "i", "e.j", "e.v")
-    # Entry (-1, -1) counts the training rows.
-    counted = entries.unionByName(
-        train.select("month", F.lit(-1).alias("i"), F.lit(-1).alias("j"), F.lit(1.0).alias("v"))
-    )
-    per_month = counted.groupBy("month", "i", "j").agg(F.sum("v").alias("v"))
-    # Every matrix entry gets every calendar month (an explode, not a join),
-    # and each month takes the sums of all earlier months.
-    lo = rows.select(F.min("month")).scalar()
-    hi = rows.select(F.max("month")).scalar()
-    calendar = month_calendar(per_month.select("i", "j").distinct(), lo, hi)
-    w = Window.partitionBy("i", "j").orderBy(month_index("month")).rangeBetween(Window.unboundedPreceding, -1)
-    cum = calendar.join(per_month, ["month", "i", "j"], "left").select(
-        "month", "i", "j", F.sum("v").over(w).alias("v")
-    ).filter(F.col("v").isNotNull())
-    n_train = cum.filter(F.col("i") == -1).select("month", F.col("v").cast("long").alias("n"))
-    stats = cum.filter(F.col("i") >= 0).join(n_train, "month").filter(F.col("n") >= min_train)
-    betas = stats.withColumn("k", F.lit(k)).groupBy("month").applyInPandas(
-        _solve, "month date, n_train long, beta array<double>"
-    )
-    scored = rows.join(betas, "month").select(
-        "sector", "month", "n_train", "next_return",
-        F.aggregate(F.zip_with("x", "beta", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v).alias("prediction"),
+    panel = feature_panel(index, releases).select("sector", "month", "series_id", F.col("known_value").alias("x"), "next_return")
+    own = next_month_returns(index).select("sector", "month", F.lit(None).cast("string").alias("series_id"), F.col("sector_return").alias("x"), "next_return")
+    # One row per month in each window.
+    past = Window.partitionBy("sector", "series_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    both = F.col("x").isNotNull() & F.col("next_return").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("next_return"))
+    signals = panel.unionByName(own).select(
+        "sector", "month", "series_id", "x", "next_return",
+        F.count("next_return").over(past).alias("n_train"), F.avg("next_return").over(past).alias("mean_return"),
+        F.var_samp("next_return").over(past).alias("variance"),
+        F.count(x).over(past).alias("n"), F.avg(x).over(past).alias("mean_x"), F.stddev_samp(x).over(past).alias("dev_x"),
+        F.stddev_samp(y).over(past).alias("dev_y"), correlation(x, y, lambda aggregate: aggregate.over(past)).alias("r"),
+    ).filter(F.col("n_train") >= min_months)
+    mean = F.col("mean_return")
+    typical = mean * F.greatest(F.lit(0.0), 1 - F.try_divide("variance", F.col("n_train") * mean * mean))
+    r2 = F.col("r") * F.col("r")
+    kept = F.greatest(F.lit(0.0), 1 - F.try_divide(1 - r2, r2 * (F.col("n") - 2)))
+    scaled = F.try_divide(F.col("x") - F.col("mean_x"), F.col("dev_x"))
+    limited = F.greatest(F.lit(-MAX_DEVIATIONS), F.least(F.lit(MAX_DEVIATIONS), scaled))
+    usable = (F.col("n") >= min_months) & F.col("x").isNotNull() & (F.col("dev_x") > 0) & (r2 > 0)
+    forecasts = signals.withColumn("adds", F.when(usable, kept * F.col("r") * F.col("dev_y") * limited)).groupBy("sector", "month").agg(
+        F.max("n_train").alias("n_train"),
+        (F.max(F.when(mean == 0, 0.0).otherwise(typical)) + F.coalesce(F.avg("adds"), F.lit(0.0))).alias("prediction"),
+        F.max("next_return").alias("actual"),
     )
     rank_w = Window.partitionBy("month").orderBy(F.col("prediction").desc())
-    return scored.select(
-        "month", "sector", "n_train", "prediction", F.col("next_return").alias("actual"),
-        F.rank().over(rank_w).cast("int").alias("predicted_rank"),
+    return forecasts.select(
+        "month", "sector", "n_train", "prediction", "actual", F.rank().over(rank_w).cast("int").alias("predicted_rank")
     )
 
 

@@ -53,19 +53,31 @@ def revision_summary(releases: DataFrame) -> DataFrame:
     )
 
 
+def first_release_lags(first: DataFrame, catalog: DataFrame) -> DataFrame:
+    """First releases with ``lag_days``, the days from the end of the period to its publication."""
+    freq = catalog.select("series_id", fold_label("native_frequency").alias("_freq"))
+    months = F.when(F.col("_freq") == QUARTERLY, 3).otherwise(1)
+    period_end = F.date_sub(F.add_months("ref_period", months), 1)
+    return first.join(freq, "series_id", "left").select(
+        "series_id", "ref_period", "release_date", F.datediff("release_date", period_end).alias("lag_days")
+    )
+
+
+def release_calendar_check(first: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Periods whose first release came later than the series' usual (90th percentile) lag."""
+    usual = release_lag_stats(first, catalog).select("series_id", F.col("p90_lag").alias("usual_lag"))
+    return first_release_lags(first, catalog).join(usual, "series_id").filter("lag_days > usual_lag").select(
+        "series_id", "ref_period", "release_date", "lag_days", "usual_lag", (F.col("lag_days") - F.col("usual_lag")).alias("days_late")
+    )
+
+
 def release_lag_stats(first: DataFrame, catalog: DataFrame) -> DataFrame:
     """Days from period end to first publication, per series.
 
     ``p90_lag`` is the smallest lag at or below which at least 90% of the
     periods fall (the discrete 90th percentile).
     """
-    freq = catalog.select("series_id", fold_label("native_frequency").alias("_freq"))
-    months = F.when(F.col("_freq") == QUARTERLY, 3).otherwise(1)
-    period_end = F.date_sub(F.add_months("ref_period", months), 1)
-    lags = first.join(freq, "series_id", "left").select(
-        "series_id", F.datediff("release_date", period_end).alias("lag_days")
-    )
-    return lags.groupBy("series_id").agg(
+    return first_release_lags(first, catalog).groupBy("series_id").agg(
         F.count("*").alias("n_periods"),
         F.min("lag_days").cast("int").alias("min_lag"),
         F.max("lag_days").cast("int").alias("max_lag"),

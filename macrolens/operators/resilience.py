@@ -25,6 +25,11 @@ RANK_DECIMALS = 6
 _EXACT, _SHARE = "decimal(24,10)", "decimal(10,8)"
 
 
+def correlation(x, y, over=lambda aggregate: aggregate):
+    """Pearson correlation of two columns that are null together; null, not an error, when one is constant."""
+    return F.try_divide(over(F.covar_samp(x, y)), over(F.stddev_samp(x)) * over(F.stddev_samp(y)))
+
+
 def benchmark_levels(exports: DataFrame, path: str = BENCHMARK_FILE) -> DataFrame:
     """Non-null monthly levels of the benchmark export."""
     return exports.filter((F.col("path") == path) & F.col("value").isNotNull()).select(
@@ -61,6 +66,22 @@ def sector_drawdown(index: DataFrame) -> DataFrame:
     return index.select("sector", "month", "level", peak.alias("peak"), (F.col("level") / peak - 1).alias("drawdown"))
 
 
+def benchmark_relative_drawdown(index: DataFrame, levels: DataFrame) -> DataFrame:
+    """How far each sector stands below its own best level relative to the benchmark.
+
+    Months without a positive benchmark level have no relative level; the
+    peak carries on through them.
+    """
+    bench = levels.filter("level > 0").select("month", F.col("level").alias("_bench"))
+    w = Window.partitionBy("sector").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    rows = index.join(bench, "month", "left").withColumn("relative_level", F.col("level") / F.col("_bench"))
+    rows = rows.withColumn("relative_peak", F.max("relative_level").over(w))
+    return rows.select(
+        "sector", "month", "relative_level", "relative_peak",
+        (F.try_divide("relative_level", "relative_peak") - 1).alias("relative_drawdown"),
+    )
+
+
 def stress_flags(levels: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Benchmark months with peak, drawdown and whether the month is under stress."""
     w = Window.partitionBy("path").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -202,6 +223,51 @@ def sector_resilience_ranking(index: DataFrame, episodes: DataFrame) -> DataFram
     )
 
 
+def resilience_persistence(ranking: DataFrame, metrics: DataFrame, scenarios: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Whether sectors that were resilient in one scenario also held up in later ones.
+
+    One row per pair of scenarios, the earlier ended in a month before the
+    later began, that share ranked sectors: the correlation of the two ranks,
+    and how much more the earlier scenario's ``k`` best sectors returned in the
+    later one than the other shared sectors.
+    """
+    spans = scenarios.select("scenario_id", F.trunc("start_date", "month").alias("_from"), F.trunc("end_date", "month").alias("_to"))
+    ranked = ranking.join(spans, "scenario_id")
+    earlier = ranked.select("sector", F.col("scenario_id").alias("earlier_scenario_id"), "_to", F.col("resilience_rank").alias("_a"))
+    later = ranked.join(metrics.select("scenario_id", "sector", "compound_return"), ["scenario_id", "sector"]).select(
+        "sector", F.col("scenario_id").alias("later_scenario_id"), "_from", F.col("resilience_rank").alias("_b"), "compound_return"
+    )
+    top = F.col("_a") <= k
+    varies = (F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))
+    return earlier.join(later, "sector").filter("_to < _from").groupBy("earlier_scenario_id", "later_scenario_id").agg(
+        F.count("*").alias("n_sectors"),
+        F.when((F.count("*") >= 3) & varies, F.round(correlation(F.col("_a"), F.col("_b")), RANK_DECIMALS)).alias("rank_correlation"),
+        (F.avg(F.when(top, F.col("compound_return"))) - F.avg(F.when(~top, F.col("compound_return")))).alias("top_excess_return"),
+    )
+
+
+def sector_recovery_time(index: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Months after each scenario until a sector regains its level from before it.
+
+    ``recovery_month`` is null while the level is not regained or the scenario
+    is still open.
+    """
+    spans = scenarios.filter("end_date IS NULL OR start_date <= end_date").select(
+        "scenario_id",
+        F.add_months(F.trunc("start_date", "month"), -1).alias("month"),
+        F.trunc("end_date", "month").alias("_end"),
+    )
+    before = index.join(spans, "month").select("scenario_id", "sector", "_end", F.col("level").alias("pre_level"))
+    regained = (F.col("month") >= F.col("_end")) & (F.round("level", RANK_DECIMALS) >= F.round("pre_level", RANK_DECIMALS))
+    found = before.join(index.select("sector", "month", "level"), "sector").groupBy("scenario_id", "sector", "_end", "pre_level").agg(
+        F.min(F.when(regained, F.col("month"))).alias("recovery_month")
+    )
+    return found.select(
+        F.col("scenario_id").cast("int"), "sector", "pre_level", "recovery_month",
+        (month_index("recovery_month") - month_index("_end")).cast("int").alias("recovery_months"),
+    )
+
+
 def top_sectors_per_scenario(ranking: DataFrame, scenarios: DataFrame, kind: str | None = None, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The k most resilient sectors of each scenario, optionally of one kind."""
     kinds = scenarios.select("scenario_id", F.lower(F.trim("kind")).alias("kind"))

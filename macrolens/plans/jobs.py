@@ -476,6 +476,42 @@ def point_in_time_feature_panel_job(spark: SparkSession, data_dir: str) -> DataF
     return model_ops.feature_panel(_index(spark, data_dir), _releases(spark, data_dir))
 
 
+def benchmark_relative_drawdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawdown of every sector relative to the benchmark."""
+    return resilience_ops.benchmark_relative_drawdown(_index(spark, data_dir), _benchmark(spark, data_dir))
+
+
+def resilience_persistence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether resilient sectors held up again in later scenarios."""
+    metrics = _materialize(spark, _risk_return(spark, data_dir))
+    return resilience_ops.resilience_persistence(resilience_ops.resilience_ranking(metrics), metrics, _scenarios(spark, data_dir))
+
+
+def sector_recovery_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months every sector needed to recover from every scenario."""
+    return resilience_ops.sector_recovery_time(_index(spark, data_dir), _scenarios(spark, data_dir))
+
+
+def sector_macro_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sector returns follow macro news, inside and outside stress."""
+    episodes = resilience_ops.stress_periods(_benchmark(spark, data_dir))
+    return model_ops.sector_macro_sensitivity(_index(spark, data_dir), _releases(spark, data_dir), episodes)
+
+
+def release_calendar_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods published later than their series' usual lag."""
+    first = release_ops.first_release_series(_releases(spark, data_dir))
+    return release_ops.release_calendar_check(first, _catalog(spark, data_dir))
+
+
+def retry_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests to make again after a run."""
+    payloads, catalog = _payloads(spark, data_dir), _catalog(spark, data_dir)
+    tables = ingest_ops.ibge_status(payloads.filter("source = 'IBGE'"), catalog, _cells(spark, data_dir))
+    responses = payload_ops.validate_payloads(payloads, ("block_start", "block_end"))
+    return catalog_ops.retry_manifest(responses, catalog, tables.filter(F.col("status") == ingest_ops.ERROR), RUN_END)
+
+
 # -- publishing runs ----------------------------------------------------------------------
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrolens.functions.parsing import strip_space
@@ -49,13 +49,18 @@ def date_range_blocks(catalog: DataFrame, end: dt.date, start: dt.date = DEFAULT
     start moves to the 28th and stays there; each block ends the day before
     the next one starts and the last one at ``end``.
     """
+    series = catalog.filter(F.col("source") == "BCB").select("series_id")
+    return split_range(series, F.lit(start).cast("date"), F.lit(end).cast("date"))
+
+
+def split_range(df: DataFrame, s, e) -> DataFrame:
+    """The blocks of each row's date range from column ``s`` to column ``e``."""
     step = 12 * BLOCK_YEARS
-    s = F.lit(start).cast("date")
-    e = F.lit(end).cast("date")
+    df = df.select("series_id", s.alias("_s"), e.alias("_e"))
+    s, e = F.col("_s"), F.col("_e")
     n_max = F.floor(F.months_between(e, s) / step).cast("int") + 1
-    series = catalog.filter(F.col("source") == "BCB").select("series_id")
-    blocks = series.select(
-        "series_id",
+    blocks = df.select(
+        "series_id", "_s", "_e",
         F.explode(F.when(s <= e, F.sequence(F.lit(0), n_max)).otherwise(F.array().cast("array<int>"))).alias("block_no"),
     )
 
@@ -71,6 +76,55 @@ def date_range_blocks(catalog: DataFrame, end: dt.date, start: dt.date = DEFAULT
     )
 
 
+def retry_manifest(responses: DataFrame, catalog: DataFrame, failed_tables: DataFrame, end: dt.date, start: dt.date = DEFAULT_START) -> DataFrame:
+    """Requests to make again: date ranges and tables that no accepted response covers.
+
+    ``responses`` holds validated responses with ``block_start`` and
+    ``block_end``. A series' wanted range is [start, end], widened to hold every
+    block it has a response for. ``failed_tables`` lists the statistics series
+    (``series_id``) that gave no table. ``last_reason`` says why the latest
+    rejected response for the same days failed.
+    """
+    from_day, to_day = F.col("block_start"), F.col("block_end")
+    # One row per series and block, however many responses it had.
+    tried = responses.groupBy("series_id", "block_start", "block_end").agg(
+        F.max("accepted").alias("covered"),
+        F.max(F.when(~F.col("accepted"), F.struct("response_id", "reason"))).alias("rejected"),
+    )
+    blocks = tried.filter(from_day <= to_day)
+    wanted = catalog.filter(F.col("source") == "BCB").select("series_id").join(
+        blocks.groupBy("series_id").agg(F.min(from_day).alias("_low"), F.max(to_day).alias("_high")), "series_id", "left"
+    ).select(
+        "series_id",
+        F.least(F.lit(start).cast("date"), "_low").alias("range_start"),
+        F.greatest(F.lit(end).cast("date"), "_high").alias("range_end"),
+    )
+    # The day after the range closes the last gap.
+    marks = blocks.filter("covered").select("series_id", "block_start", "block_end").unionByName(
+        wanted.select("series_id", F.date_add("range_end", 1).alias("block_start"), F.date_add("range_end", 1).alias("block_end"))
+    )
+    before = Window.partitionBy("series_id").orderBy("block_start", "block_end").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = marks.withColumn("_covered_to", F.max("block_end").over(before)).join(wanted, "series_id").select(
+        "series_id",
+        F.coalesce(F.date_add("_covered_to", 1), "range_start").alias("gap_start"),
+        F.date_sub("block_start", 1).alias("gap_end"),
+    ).filter("gap_start <= gap_end")
+    requests = split_range(gaps, F.col("gap_start"), F.col("gap_end")).select(
+        "series_id", F.lit("BCB").alias("source"), F.col("block_start").alias("date_from"), F.col("block_end").alias("date_to")
+    )
+    failures = blocks.filter("rejected IS NOT NULL").select(F.col("series_id").alias("_id"), "block_start", "block_end", "rejected")
+    shares_day = (F.col("series_id") == F.col("_id")) & (from_day <= F.col("date_to")) & (to_day >= F.col("date_from"))
+    dated = requests.join(failures, shares_day, "left")
+    nothing = F.lit(None).cast("date")
+    tables = catalog.filter(F.col("source") == "IBGE").join(failed_tables, "series_id", "left_semi").select(
+        "series_id", F.lit("IBGE").alias("source"), nothing.alias("date_from"), nothing.alias("date_to")
+    ).join(tried.select("series_id", "rejected"), "series_id", "left")
+    key = ["series_id", "source", "date_from", "date_to"]
+    return dated.select(*key, "rejected").unionByName(tables.select(*key, "rejected")).groupBy(*key).agg(
+        F.max("rejected").getField("reason").alias("last_reason")
+    )
+
+
 def request_manifest(catalog: DataFrame, end: dt.date, start: dt.date = DEFAULT_START) -> DataFrame:
     """Every API request of a full run: BCB per series and block, IBGE per table."""
     cat = catalog.select(

@@ -35,7 +35,7 @@ def _is_single_json_array(trimmed):
     return n.isNotNull() & (two == 2) & (three == 3), n
 
 
-def validate_payloads(payloads: DataFrame) -> DataFrame:
+def validate_payloads(payloads: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Accept or reject each response, with the first failing check.
 
     Adds ``accepted``, ``reason``, ``detail`` (start of a non-JSON body) and
@@ -43,8 +43,9 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     plus ``json_body``, the trimmed body that later scans parse. Copies of
     a response (rows repeated with one ``response_id``) are kept: bodies are read
     where they lie, and callers drop copies from the narrow rows they derive.
+    ``also`` names further payload columns to carry along.
     """
-    df = payloads.select(*[c for c in PAYLOAD_COLUMNS if c in payloads.columns])
+    df = payloads.select(*[c for c in PAYLOAD_COLUMNS if c in payloads.columns], *also)
     trimmed = strip_space(F.col("body"))
     df = df.withColumn("json_body", trimmed)
     valid, n = _is_single_json_array(F.col("json_body"))

@@ -20,32 +20,66 @@ def _macro(spark, months, values):
     return spark.createDataFrame(rows, REL)
 
 
-def test_walk_forward_matches_expanding_least_squares(spark):
-    months = _months(40)
+def _sector_rows(returns, start=dt.date(2010, 1, 1)):
+    """Index rows of sectors with the given monthly returns."""
+    rows = []
+    for sector, values in returns.items():
+        level = 100.0
+        for month, value in zip(_months(len(values), start), values):
+            level *= 1 + value
+            rows.append((sector, month, 3, float(value), level))
+    return rows
+
+
+def _brute_forecast(returns, macro, i):
+    """Forecast of one sector at month i by the one-signal models, from pairs before i."""
+    y = np.array(returns[1 : i + 1])
+    adds = []
+    for signal in (returns, macro):
+        x = np.array(signal[:i])
+        r = np.corrcoef(x, y)[0, 1]
+        kept = max(0.0, 1 - (1 - r * r) / (r * r * (len(x) - 2)))
+        adds.append(kept * r * y.std(ddof=1) * np.clip((signal[i] - x.mean()) / x.std(ddof=1), -2, 2))
+    return y.mean() * max(0.0, 1 - y.var(ddof=1) / (len(y) * y.mean() ** 2)) + np.mean(adds)
+
+
+def test_walk_forward_matches_brute_force_and_beats_the_mean(spark):
+    months = _months(60)
     rng = np.random.default_rng(7)
-    macro = rng.normal(size=len(months))
-    sectors = ["a", "b"]
-    ret = {(s, i): float(0.3 * macro[i - 1] + (0.1 if s == "a" else -0.1) + 0.01 * rng.normal()) if i > 0 else 0.0
-           for s in sectors for i in range(len(months))}
-    idx_rows, level = [], {}
-    for s in sectors:
-        lv = 100.0
-        for i, m in enumerate(months):
-            lv *= 1 + ret[(s, i)]
-            idx_rows.append((s, m, 3, ret[(s, i)], lv))
-    index = spark.createDataFrame(idx_rows, IDX)
-    got = {(r.sector, r.month): (r.prediction, r.n_train)
-           for r in models.walk_forward_backtest(index, _macro(spark, months, macro), min_train=10).collect()}
-    assert got
-    # Brute force: refit for each month on rows of earlier months with a known next return.
-    for (s, m), (pred, n_train) in got.items():
-        i = months.index(m)
-        train = [(sec, j) for sec in sectors for j in range(i) if j + 1 < len(months)]
-        x = np.array([[1.0, ret[(sec, j)], macro[j]] for sec, j in train])
-        y = np.array([ret[(sec, j + 1)] for sec, j in train])
-        beta = np.linalg.solve(x.T @ x + 1e-6 * np.eye(3), x.T @ y)
-        assert n_train == len(train)
-        assert abs(pred - np.array([1.0, ret[(s, i)], macro[i]]) @ beta) < 1e-6
+    macro = rng.normal(size=len(months)).tolist()
+    returns = {s: [0.0] + [0.03 * macro[i - 1] + shift + 0.01 * rng.normal() for i in range(1, len(months))]
+               for s, shift in (("a", 0.01), ("b", -0.01))}
+    index = spark.createDataFrame(_sector_rows(returns), IDX)
+    got = models.walk_forward_backtest(index, _macro(spark, months, macro), min_months=10).collect()
+    assert len(got) == 2 * (len(months) - 10)
+    error = mean_error = 0.0
+    for row in got:
+        i = months.index(row.month)
+        assert row.n_train == i
+        assert abs(row.prediction - _brute_forecast(returns[row.sector], macro, i)) < 1e-9
+        if row.actual is not None:
+            error += (row.prediction - row.actual) ** 2
+            mean_error += (np.mean(returns[row.sector][1 : i + 1]) - row.actual) ** 2
+    assert error < 0.6 * mean_error
+
+
+def test_walk_forward_with_constant_signals_is_the_mean(spark):
+    index = spark.createDataFrame(_sector_rows({"a": [0.01] * 20}), IDX)
+    got = models.walk_forward_backtest(index, _macro(spark, _months(20), [5.0] * 20), min_months=10).collect()
+    assert got and all(abs(r.prediction - 0.01) < 1e-12 for r in got)
+
+
+def test_macro_sensitivity(spark):
+    macro = [1.0, 2.0, 4.0, 4.0, 7.0, 7.0]
+    returns = [0.0, 0.01, 0.02, 0.0, 0.03, 0.0]
+    index = spark.createDataFrame(_sector_rows({"a": returns, "flat": [0.0] * 6}), IDX)
+    # The last month is under stress.
+    stress = spark.createDataFrame([(dt.date(2010, 6, 1), dt.date(2010, 6, 1))], "start_month date, end_month date")
+    got = {(r.sector, r.in_stress): r for r in models.sector_macro_sensitivity(index, _macro(spark, _months(6), macro), stress).collect()}
+    calm = got["a", False]
+    assert calm.n_months == 4 and abs(calm.slope - 0.01) < 1e-12 and abs(calm.correlation - 1) < 1e-12
+    assert got["a", True].n_months == 1 and got["a", True].slope is None
+    assert got["flat", False].correlation is None and got["flat", False].slope == 0
 
 
 def test_resilience_model_generalises_to_later_months(spark):
