@@ -1,19 +1,19 @@
-"""Removing passages that documents share, by content-defined chunks of lines.
-
-Texts are cut into short lines at line breaks and after punctuation. A rolling
-hash over the last two line hashes chooses where chunks end, so a passage that is
-inserted elsewhere is cut alike again after its first lines. Chunks that occur in
-several places are found by hash over the whole corpus. A run of such chunks is
-removed everywhere but in its first document if it spans several lines and
-enough words. Chunks count as equal only if their bytes are.
+"""Removing passages that documents share, by overlapping pairs of lines.
+
+Texts are cut into short lines at line breaks and after punctuation; long lines
+are cut again after words that a hash chooses, so a passage is cut alike wherever
+it stands, but for its first and last line. Every pair of neighbouring lines that
+occurs in several places is found by hash over the whole corpus. Overlapping pairs
+join to runs, which reach as far as whole lines are shared. A run is removed
+everywhere but in its first document if it has enough words. Pairs count as equal
+only if the bytes of their lines are.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,43 +21,49 @@ from pyspark.sql import functions as F
 from macrolens.llm.tables import slices, with_small, written
 
 _LINE = re.compile(r"[^.,;:!?\n]*[.,;:!?\n]*\s*")
-#: One in so many lines ends a chunk.
-LINES_PER_CHUNK = 2
-#: Lines and words from which a run of repeated chunks is a passage.
-LEAST_LINES, LEAST_WORDS = 2, 20
-
-
-def chunks(text: str | None) -> list[tuple[int, int, int, int]]:
-    """Chunks of a text as (hash, start, end, lines), without surrounding white space."""
+#: Lines of more words are cut after one in so many of their words.
+LONG_LINE, WORDS_PER_PART = 8, 4
+#: Words from which a run of repeated lines is a passage.
+LEAST_WORDS = 20
+_WORD = re.compile(r"\S+\s*")
+_MIX = 0x9E37_79B9_7F4A_7C15
+
+
+def lines_of(text: str | None) -> list[str]:
+    """Short lines of a text, with the white space after them; joined they give the text."""
+    from zlib import crc32
+
+    found = []
+    for line in _LINE.findall(text or ""):
+        if line.count(" ") < LONG_LINE:
+            found.append(line)
+            continue
+        part = ""
+        for word in _WORD.findall(line) if line[0] > " " else re.findall(r"\s*\S+\s*|\s+", line):
+            part += word
+            if crc32(word.strip().encode("utf-8", "replace")) % WORDS_PER_PART == 0:
+                found.append(part)
+                part = ""
+        found.append(part)
+    return [line for line in found if line]
+
+
+def pair_hashes(lines: list[str]):
+    """A hash of every line and the next one, as signed 64-bit integers; white space around lines doesn't count."""
+    import numpy as np
     import xxhash
 
-    found, start, at, lines, before = [], 0, 0, 0, 0
-    text = text or ""
-
-    def close(end: int) -> None:
-        part = text[start:end]
-        if bare := part.strip():
-            low = start + len(part) - len(part.lstrip())
-            found.append((xxhash.xxh3_64_intdigest(bare.encode("utf-8", "replace")) - (1 << 63), low, low + len(bare), lines))
+    digest = xxhash.xxh3_64_intdigest
+    own = np.array([digest(line.strip().encode("utf-8", "replace")) for line in lines], np.uint64)
+    return (own[:-1] * np.uint64(_MIX) + own[1:]).view(np.int64)
 
-    for line in _LINE.findall(text):
-        at += len(line)
-        own = xxhash.xxh3_64_intdigest(line.strip().encode("utf-8", "replace"))
-        lines += 1
-        if (own + 31 * before) % 65_521 % LINES_PER_CHUNK == 0:
-            close(at)
-            start, lines = at, 0
-        before = own
-    close(len(text))
-    return found
 
-
-def _chunk_hashes(docs: DataFrame) -> DataFrame:
+def _pairs(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in slices(batches):
-            hashes = [[c[0] for c in chunks(text)] for text in batch.column(1).to_pylist()]
+            hashes = [pair_hashes(lines_of(text)) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.list_(pa.int64()))], ["doc_id", "hashes"])
 
     return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, hashes array<long>")
@@ -66,41 +72,38 @@ def _chunk_hashes(docs: DataFrame) -> DataFrame:
 def remove_passages(text: str, repeated: set[int], first_here: set[int]) -> tuple[str, int, bool, list[tuple[int, bytes]]]:
     """A text without its repeated passages.
 
-    ``repeated`` holds hashes of chunks that occur elsewhere too, ``first_here`` those
+    ``repeated`` holds hashes of pairs that occur elsewhere too, ``first_here`` those
     whose first document this is. Returns the text, the characters removed, whether
-    the document holds a shared passage at all, and the bytes of its chunks to compare.
+    the document holds a shared passage at all, and the bytes of its pairs to compare.
     """
+    lines = lines_of(text)
+    hashes = pair_hashes(lines).tolist()
+    starts = [0, *accumulate(map(len, lines))]
     kept, last, removed, shares, compared, seen = [], 0, 0, False, [], set()
-    run: list[tuple[int, int, int, int]] = []
-
-    def enough(part: list[tuple[int, int, int, int]]) -> bool:
-        return sum(c[3] for c in part) >= LEAST_LINES and len(text[part[0][1] : part[-1][2]].split()) >= LEAST_WORDS
-
-    def close() -> None:
-        nonlocal last, removed, shares
-        if not enough(run):
-            return
-        shares, earlier = True, []
-        for chunk in run:
-            compared.append((chunk[0], text[chunk[1] : chunk[2]].encode("utf-8", "replace")))
-            earlier.append(chunk[0] not in first_here or chunk[0] in seen)
-            seen.add(chunk[0])
+
+    def enough(low: int, high: int) -> bool:
+        return len(text[starts[low] : starts[high]].split()) >= LEAST_WORDS
+
+    for shared, run in groupby(range(len(hashes)), key=lambda i: hashes[i] in repeated):
+        run = list(run)
+        # The last pair ends with the line after it.
+        low, high = run[0], run[-1] + 2
+        if not shared or not enough(low, high):
+            continue
+        shares, earlier = True, [False] * (high - low)
+        for i in run:
+            compared.append((hashes[i], f"{lines[i].strip()}\n{lines[i + 1].strip()}".encode("utf-8", "replace")))
+            if hashes[i] not in first_here or hashes[i] in seen:
+                earlier[i - low] = earlier[i - low + 1] = True
+            seen.add(hashes[i])
         # A passage that starts here may hold a short phrase known from before, which stays with it.
-        for known, part in groupby(zip(earlier, run), key=itemgetter(0)):
-            part = [chunk for _, chunk in part]
-            if known and enough(part):
-                for _, start, end, _ in part:
-                    kept.append(text[last:start])
-                    removed, last = removed + end - start, end
-
-    for chunk in chunks(text):
-        if chunk[0] in repeated:
-            run.append(chunk)
-        elif run:
-            close()
-            run = []
-    if run:
-        close()
+        for known, part in groupby(range(low, high), key=lambda i: earlier[i - low]):
+            part = list(part)
+            if known and enough(part[0], part[-1] + 1):
+                start = max(last, starts[part[0]])
+                end = starts[part[-1]] + len(lines[part[-1]].rstrip())
+                kept.append(text[last:start])
+                removed, last = removed + end - start, end
     return "".join(kept) + text[last:], removed, shares, compared
 
 
@@ -108,13 +111,13 @@ def _clean(docs: DataFrame, marks: DataFrame, n_marks: int) -> DataFrame:
     def scan(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        kind = pa.list_(pa.struct([("hash", pa.int64()), ("chunk", pa.binary())]))
+        kind = pa.list_(pa.struct([("hash", pa.int64()), ("lines", pa.binary())]))
         for batch in slices(batches):
             out = []
             for text, repeated, first in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 if repeated:
                     new, removed, shares, compared = remove_passages(text or "", set(repeated), set(first))
-                    out.append((new, removed, shares, [{"hash": h, "chunk": c} for h, c in compared]))
+                    out.append((new, removed, shares, [{"hash": h, "lines": c} for h, c in compared]))
                 else:
                     out.append((text or "", 0, False, []))
             columns = list(zip(*out)) or [[]] * 4
@@ -123,7 +126,7 @@ def _clean(docs: DataFrame, marks: DataFrame, n_marks: int) -> DataFrame:
                 ["doc_id", "text", "removed_chars", "shares_passage", "compared"])
 
     joined = docs.join(with_small(marks, n_marks * 8), "doc_id", "left").select("doc_id", "text", "repeated", "first_here")
-    return joined.mapInArrow(scan, "doc_id long, text string, removed_chars long, shares_passage boolean, compared array<struct<hash: long, chunk: binary>>")
+    return joined.mapInArrow(scan, "doc_id long, text string, removed_chars long, shares_passage boolean, compared array<struct<hash: long, lines: binary>>")
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -136,19 +139,19 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     repeat an id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    cut = written(_chunk_hashes(docs), "passages-chunks")
+    cut = written(_pairs(docs), "passages-pairs")
     each = cut.where("doc_id is not null").select("doc_id", F.explode("hashes").alias("hash"))
     repeated = each.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
     repeated = written(repeated.select("hash", "first"), "passages-repeated")
     different: list[int] = []
     while True:
-        # A chunk that very many documents share is a large key; adaptive execution splits it in this join.
+        # A pair that very many documents share is a large key; adaptive execution splits it in this join.
         known = each.join(repeated.where(~F.col("hash").isin(different)) if different else repeated, "hash")
         here = F.when(F.col("first") == F.col("doc_id"), F.col("hash"))
         marks = written(known.groupBy("doc_id").agg(F.collect_set("hash").alias("repeated"), F.collect_set(here).alias("first_here")), "passages-marks")
         cleaned = written(_clean(docs, marks, marks.count()), "passages-cleaned")
-        # Byte comparison: equal hashes must come with one distinct chunk.
-        pairs = cleaned.select(F.explode("compared").alias("c")).select("c.hash", "c.chunk").distinct()
+        # Byte comparison: equal hashes must come with one distinct pair of lines.
+        pairs = cleaned.select(F.explode("compared").alias("c")).select("c.hash", "c.lines").distinct()
         more = [r["hash"] for r in pairs.groupBy("hash").count().where("count > 1").select("hash").collect()]
         if not more:
             return cleaned.drop("compared")
