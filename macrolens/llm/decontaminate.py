@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from macrolens.llm.tables import slices, written
 
 #: Benchmark passages that one search holds in memory; more are searched in several goes.
-ITEMS_AT_ONCE = 10_000
-DIMENSIONS, OVERSAMPLING, POWER_STEPS = 128, 16, 2
+ITEMS_AT_ONCE = 2_000
+DIMENSIONS, OVERSAMPLING, POWER_STEPS = 256, 16, 2
 #: Words in a block; a window is two neighbouring blocks.
 BLOCK = 16
 #: Words in more than this share of documents don't help the search, unless a passage has few others.
 COMMON, LEAST_WORDS = 0.05, 8
-COSINE = 0.6
+#: Cosine from which a passage is a candidate. Passages of fewer words than a window fill less of it, so theirs is lower.
+COSINE = 0.45
 #: Shares of a passage's words, in order, that make a copy, and a paraphrase if ``ANSWER`` of its last words are there.
 COPY, PARAPHRASE, ANSWER, ANSWER_WORDS = 0.8, 0.6, 0.6, 5
 
@@ -139,7 +140,8 @@ def _search(numbered: DataFrame, items: list[tuple], vectors) -> DataFrame:
 
     places = unit(np.stack([vectors[ids].sum(axis=0) for _, ids in items]))
     indexed = np.any(vectors != 0, axis=1)
-    shared = numbered.sparkSession.sparkContext.broadcast((items, vectors, places, indexed))
+    least = np.array([COSINE * min(1.0, len(ids) / (2 * BLOCK)) ** 0.5 for _, ids in items], np.float32)
+    shared = numbered.sparkSession.sparkContext.broadcast((items, vectors, places, indexed, least))
 
     def verify(ids, window: int, words: list[int]) -> tuple[float, float]:
         """Shares of the passage, and of its end, that stand in order around a window."""
@@ -156,7 +158,7 @@ def _search(numbered: DataFrame, items: list[tuple], vectors) -> DataFrame:
     def scan(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        items, vectors, places, indexed = shared.value
+        items, vectors, places, indexed, least = shared.value
         lists = [ids.tolist() for _, ids in items]
         for batch in batches:
             out = []
@@ -176,7 +178,7 @@ def _search(numbered: DataFrame, items: list[tuple], vectors) -> DataFrame:
                 for part in range(0, len(likely), 4096):
                     rows = likely[part : part + 4096]
                     cosines = unit(windows[rows]) @ places.T
-                    for row, item in zip(*np.nonzero(cosines >= COSINE)):
+                    for row, item in zip(*np.nonzero(cosines >= least)):
                         if item in best and best[item][1] >= COPY:
                             continue
                         share, end = verify(ids, int(blocks[rows[row]]), lists[item])
