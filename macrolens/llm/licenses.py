@@ -61,7 +61,8 @@ def word_order(docs: DataFrame, vocabulary: list[str]) -> list[str]:
 def matching_templates(docs: DataFrame, templates: tuple = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """Per document with a matching block: ``method_labels`` and the highest ``containment``.
 
-    A block is a sentence or line. ``docs`` has ``row`` and ``text``.
+    A block is a sentence, which may run over several lines, or what blank lines
+    enclose. ``docs`` has ``row`` and ``text``.
     """
     sets = [(label, {w for w in text.replace(".", " ").split()}) for label, text in templates]
     order = word_order(docs, sorted(set().union(*(s for _, s in sets))))
@@ -80,7 +81,7 @@ def matching_templates(docs: DataFrame, templates: tuple = TEMPLATES, threshold:
         return reduce(or_, (text.contains(w) for w in first_words))
 
     likely = docs.where(F.exists(F.array(F.lower("text")), has_any))
-    blocks = likely.select("row", F.posexplode(F.split("text", r"\n|(?<=[.!?;:])\s+")).alias("nth", "block"))
+    blocks = likely.select("row", F.posexplode(F.split("text", r"\n\s*\n|(?<=[.!?])\s+")).alias("nth", "block"))
     blocks = blocks.select("row", "nth", F.array_distinct(words(F.col("block"))).alias("words"))
     numbers = F.lit(order)
     known = F.array_intersect("words", numbers)
