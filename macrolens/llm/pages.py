@@ -5,7 +5,8 @@ of text are built. Each block has a ratio of text to tags. Smoothed by a Gaussia
 over neighbouring blocks and split at a threshold, the ratios show where running
 text lies. The element that holds most of that text is the article, and all its
 blocks belong to the result, short ones too. Menus, adverts, forms, comments and the
-like are left out by their element or by the names in class, id and role.
+like are left out by their element or by the names in class, id and role, unless
+what is named so encloses the article.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from macrolens.llm.tables import slices
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: Elements that never hold article text.
-LEFT_OUT = frozenset("head script style noscript template nav footer aside form button select textarea option iframe object svg canvas menu dialog audio video".split())
-#: Words in class, id or role that say the same of any element.
+LEFT_OUT = frozenset("head script style noscript template nav footer aside button select textarea option iframe object svg canvas menu dialog audio video".split())
+#: Words in class, id or role of elements that hold no article text, unless they enclose the article.
 NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation sidebar footer masthead breadcrumb "
     "breadcrumbs cookie cookies consent notice notices alert popup modal overlay newsletter subscribe subscription signup login search share sharing social "
     "comment comments disqus replies related recommended widget toolbar pagination pager skip".split())
+#: Those of texts by readers or about other pages, which are often longer than the article.
+OTHER_TEXTS = frozenset("comment comments disqus replies related recommended".split())
 ARTICLE = frozenset(("article", "main"))
 #: A start tag of a block ends an open element of these kinds.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -46,6 +49,8 @@ class Blocks(HTMLParser):
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
         self.tags: dict[int, str] = {0: "page"}
         self.open: list[tuple[str, int, bool]] = [("page", 0, False)]
+        #: Elements that are left out unless they enclose the article, and whether they hold other texts.
+        self.doubtful: dict[int, bool] = {}
         self.parts: list[str] = []
         self.inside = 0
 
@@ -67,14 +72,18 @@ class Blocks(HTMLParser):
             if self.open[-1][0] == "p" or self.open[-1][0] == tag and tag in SELF_CLOSING:
                 self.open.pop()
         out = self.open[-1][2] or tag in LEFT_OUT or tag == "header" and not any(t in ARTICLE for t, _, _ in self.open)
+        number, doubtful = len(self.tags), tag == "form"
+        given = {}
         if not out and tag not in ("html", "body", "article", "main"):
             given = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden", "style")}
             if given:
                 names = _NAME.findall(" ".join(given.get(k, "") for k in ("class", "id", "role")))
-                out = bool(NAMES.intersection(names)) or "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
+                doubtful = doubtful or bool(NAMES.intersection(names))
+                out = doubtful and tag in INLINE or "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
         if out and not self.open[-1][2]:
             self.end_block()
-        number = len(self.tags)
+        if doubtful and not out:
+            self.doubtful[number] = bool(given) and bool(OTHER_TEXTS.intersection(names))
         self.tags[number] = tag
         self.open.append((tag, number, out))
 
@@ -111,13 +120,43 @@ def running_text(ratios: list[float]) -> list[bool]:
     return [r >= limit for r in smooth]
 
 
+def without_doubtful(parser: Blocks) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The blocks outside doubtful elements; one that encloses the article counts as any other element."""
+    blocks, doubtful = parser.blocks, dict(parser.doubtful)
+    running = None
+    while True:
+        outer = [next((n for n in path if n in doubtful), None) for _, _, path in blocks]
+        outside = [block for block, n in zip(blocks, outer) if n is None]
+        if len(outside) == len(blocks):
+            return outside
+        if running is None:
+            if 2 * sum(len(text) for text, _, _ in outside) > sum(len(text) for text, _, _ in blocks):
+                return outside
+            running = [len(b[0]) * r for b, r in zip(blocks, running_text([len(text) / (1 + tags) for text, tags, _ in blocks]))]
+        held: dict[int | None, int] = {None: 0}
+        for n, size in zip(outer, running):
+            held[n] = held.get(n, 0) + size
+        articles = {n for _, _, path in outside for n in path if parser.tags[n] in ARTICLE}
+        enclosing = None
+        for n in held.keys() - {None}:
+            paths = [path for _, _, path in blocks if n in path]
+            if doubtful[n] and outside or articles.difference(paths[0]):
+                continue
+            has_article = any(parser.tags[k] in ARTICLE for path in paths for k in path[path.index(n) :])
+            if held[n] >= MOST * sum(running) or has_article and held[n] > held[None]:
+                enclosing = n if enclosing is None or held[n] > held[enclosing] else enclosing
+        if enclosing is None:
+            return outside
+        del doubtful[enclosing]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one per line; empty if there is none."""
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = without_doubtful(parser)
     chosen = running_text([len(text) / (1 + tags) for text, tags, _ in blocks])
     held: dict[int, int] = {}
     for (text, _, path), running in zip(blocks, chosen):
