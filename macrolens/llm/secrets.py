@@ -1,7 +1,7 @@
 """Secrets in documents: known patterns, and strings that their surroundings don't explain.
 
 The patterns find assignments, access keys and long hexadecimal strings. Beyond
-them, strings near a sensitive word are candidates. A candidate is compressed by
+them, strings on both sides of a sensitive word are candidates. A candidate is compressed by
 zstandard with a dictionary of common identifiers and the text around it; words,
 names and repeated values cost few bytes then, while random keys stay
 incompressible and are reported.
@@ -23,12 +23,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: Words that make the strings after them sensitive.
+#: Words that make the strings around them sensitive.
 SENSITIVE = ("passw", "passphrase", "secret", "token", "apikey", "api_key", "api key", "credential", "private_key", "private key", "bearer", "authorization", "signature")
 _CONTEXT = re.compile(f"(?:{'|'.join(SENSITIVE)})", re.IGNORECASE | re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Characters after a sensitive word in which a candidate starts, and characters of surroundings on each side.
-REACH, SURROUNDINGS = 48, 2_048
+#: Characters on each side of a sensitive word that hold candidates, and of a candidate that may explain it.
+SURROUNDINGS = 2_048
 #: Marginal compressed bytes for each character, from which a string is reported. Random base64 takes 0.75, random hexadecimal 0.5.
 NOVEL = 0.6
 
@@ -60,17 +60,17 @@ def spans(text: str) -> list[tuple[int, str, int]]:
         found += [(m.start(), "access", m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in _HEX.finditer(text)]
     if any(word in lowered for word in SENSITIVE):
-        base, reported = list(found), set()
-        for context in _CONTEXT.finditer(text):
-            for m in _CANDIDATE.finditer(text, context.end()):
+        base = list(found)
+        contexts = [m.span() for m in _CONTEXT.finditer(text)]
+        # Candidates lie between sensitive words, near the one before or the one after.
+        for (_, low), (high, _) in zip([(0, None), *contexts], [*contexts, (None, 0)]):
+            for m in _CANDIDATE.finditer(text, low or 0, len(text) if high is None else high):
                 start, end = m.span()
-                if start > context.end() + REACH:
-                    break
-                if start in reported or any(a < end and start < b for a, _, b in base):
+                near = low is not None and start <= low + SURROUNDINGS or high is not None and end >= high - SURROUNDINGS
+                if not near or any(a < end and start < b for a, _, b in base):
                     continue
                 cost = marginal_bytes(m[0], text[max(0, start - SURROUNDINGS) : start], text[end : end + SURROUNDINGS])
                 if cost >= NOVEL * len(m[0]):
-                    reported.add(start)
                     found.append((start, "novel", end))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
