@@ -62,7 +62,7 @@ def matching_templates(docs: DataFrame, templates: tuple = TEMPLATES, threshold:
     """Per document with a matching block: ``method_labels`` and the highest ``containment``.
 
     A block is a sentence, which may run over several lines, or what blank lines
-    enclose. ``docs`` has ``row`` and ``text``.
+    enclose. Every license that a block names counts. ``docs`` has ``row`` and ``text``.
     """
     sets = [(label, {w for w in text.replace(".", " ").split()}) for label, text in templates]
     order = word_order(docs, sorted(set().union(*(s for _, s in sets))))
@@ -92,9 +92,18 @@ def matching_templates(docs: DataFrame, templates: tuple = TEMPLATES, threshold:
     joined = joined.where((F.col("n") >= F.col("need")) & (left + F.least("at", "place") >= F.col("need")))
     shared = F.size(F.array_intersect("known", "template"))
     found = joined.withColumn("shared", shared).where("shared >= need")
-    # Similar licenses share most words; a block is labelled by the template that explains most of it.
     found = found.withColumn("containment", F.col("shared") / F.size("template"))
-    best = found.groupBy("row", "nth").agg(F.max(F.struct("shared", "containment", "label")).alias("best"))
+    match = F.struct("label", F.array_intersect("known", "template").alias("own"), "containment")
+    found = found.groupBy("row", "nth").agg(F.collect_set(match).alias("matches"))
+
+    # Similar licenses share most words; a match gives way to one that explains all its words and more, or the same by a fuller match.
+    def explained(m):
+        def by(o):
+            more = F.size(o["own"]) > F.size(m["own"])
+            return (F.size(F.array_except(m["own"], o["own"])) == 0) & (more | (o["containment"] > m["containment"]))
+        return F.exists("matches", by)
+
+    best = found.select("row", F.explode(F.filter("matches", lambda m: ~explained(m))).alias("best"))
     return best.groupBy("row").agg(F.collect_set("best.label").alias("method_labels"), F.max("best.containment").alias("containment"))
 
 
