@@ -18,8 +18,8 @@ from macrolens.llm.tables import written
 
 WORD_BUCKETS = 1 << 15
 FACTORS = 8
-#: Most labelled documents that a model is fitted on, and the most features kept of each.
-TRAIN_DOCS, TRAIN_FEATURES = 6_000, 512
+#: Most labelled documents that a model is fitted on, each with all its features.
+TRAIN_DOCS = 6_000
 EPOCHS, RATE, PENALTY = 12, 0.1, 1e-4
 ACCEPTED = 0.7
 
@@ -122,7 +122,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
 
         for batch in batches:
             rows = [features(text) for text in batch.column(1).to_pylist()]
-            rows = [(i[:TRAIN_FEATURES].astype(np.int32), v[:TRAIN_FEATURES]) for i, v in rows]
+            rows = [(i.astype(np.int32), v) for i, v in rows]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([i.tobytes() for i, _ in rows], pa.binary()), pa.array([v.tobytes() for _, v in rows], pa.binary())],
                 ["quality", "number", "value"])
