@@ -26,6 +26,8 @@ DIMENSIONS, OVERSAMPLING, POWER_STEPS = 256, 16, 2
 BLOCK = 16
 #: Words in more than this share of documents don't help the search, unless a passage has few others.
 COMMON, LEAST_WORDS = 0.05, 8
+#: Weight of a word that every document has, so that a passage that all documents hold is found.
+EVERYWHERE = 0.1
 #: Cosine from which a passage is a candidate. Passages of fewer words than a window fill less of it, so theirs is lower.
 COSINE = 0.45
 #: Shares of a passage's words, in order, that make a copy, and a paraphrase if ``ANSWER`` of its last words are there.
@@ -216,7 +218,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = [(item, np.array([numbers[w] for w in words], np.int32)) for item, words in texts]
         numbered = written(_numbered(docs, numbers), "benchmark-words")
         frequencies, n = document_frequencies(numbered, len(numbers) + 1)
-        weights = np.log((1 + n) / (1 + frequencies)).astype(np.float32)
+        weights = (EVERYWHERE + np.log((1 + n) / (1 + frequencies))).astype(np.float32)
         useful = frequencies <= COMMON * n
         for _, ids in items:
             rarest = np.unique(ids)
