@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolens.llm import decontaminate, licenses, mixing, pages, passages, quality, secrets, simhash, sketches, tokens
+from macrolens.llm import alignment, decontaminate, licenses, mixing, pages, passages, quality, secrets, simhash, sketches, tokens
 from macrolens.session import new_run_dir
 from macrolens.tables import read_table
 
@@ -80,3 +80,15 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the licenses that documents name or grant."""
     return licenses.scan(read_table(spark, sf_dir, "documents"))
+
+
+def aligned_tokenizers() -> tuple[str, bytes]:
+    """The files of the two tokenizers that are compared, in the folder that TOKENIZER_DIR names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        return a.read(), b.read()
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare how two tokenizers cut every document, to carry what one model learned over to another vocabulary."""
+    return alignment.link_statistics(read_table(spark, sf_dir, "documents"), *aligned_tokenizers())

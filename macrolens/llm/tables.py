@@ -32,6 +32,17 @@ def slices(batches: Iterator, rows: int = 256) -> Iterator:
             yield batch.slice(at, rows)
 
 
+def lasting(name: str) -> dict:
+    """A dictionary that outlasts the task, as Spark reuses Python workers.
+
+    Functions reach the workers by value, so their globals are new in each task.
+    """
+    import sys
+    from types import ModuleType
+
+    return vars(sys.modules.setdefault("_macrolens_worker", ModuleType("_macrolens_worker"))).setdefault(name, {})
+
+
 def with_small(df: DataFrame, rows: int) -> DataFrame:
     """Mark ``df`` for broadcasting if its ``rows`` are few enough to hold everywhere."""
     return F.broadcast(df) if rows <= BROADCAST_IDS else df

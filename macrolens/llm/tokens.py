@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrolens.llm.tables import id_range, slices
+from macrolens.llm.tables import id_range, lasting, slices
 
 #: Documents, and the longest of them in characters, that the dictionary is trained on.
 SAMPLE_DOCS, SAMPLE_CHARS = 500, 8_192
@@ -35,17 +35,6 @@ BLOCKS = ("shard int, first_doc long, last_doc long, shard_start long, doc_ids a
           "offsets array<long>, payload binary, id_bytes int, dictionary_hash string")
 
 
-def _lasting(name: str) -> dict:
-    """A dictionary that outlasts the task, as Spark reuses Python workers.
-
-    Functions reach the workers by value, so their globals are new in each task.
-    """
-    import sys
-    from types import ModuleType
-
-    return vars(sys.modules.setdefault("_macrolens_worker", ModuleType("_macrolens_worker"))).setdefault(name, {})
-
-
 def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]:
     """Encode texts word by word, each distinct word once.
 
@@ -59,7 +48,7 @@ def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]
     kind = np.dtype("<u2" if id_bytes == 2 else "<u4")
     ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
     ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-    known: dict[str, bytes] = _lasting(f"words of {hashlib.sha256(tokenizer.to_str().encode()).hexdigest()}")
+    known: dict[str, bytes] = lasting(f"words of {hashlib.sha256(tokenizer.to_str().encode()).hexdigest()}")
 
     def learn(words: list[str]) -> None:
         # Words of letters are encoded together, which is faster; each ends with a token that says so.
