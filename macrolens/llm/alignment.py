@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,9 +32,11 @@ COUNTED_PAIRS = 2_000_000
 #: Distinct pairs that a task counts before it passes them on.
 COUNTING_PAIRS = 4_000_000
 
-#: Neither tokenizer joins a space with what stands before it, unless that is white space too.
-_WORDS = re.compile(r"(?<=\S)(?= )")
-_SPACES = re.compile(r"\s ")
+#: Neither tokenizer joins a space or line break with what stands before it, unless that is white space too.
+_WORDS = re.compile(r"(?<=\S)(?=[ \n])")
+_SPACES = re.compile(r"\s\s")
+#: A word with one character of white space, at its start.
+_PLAIN = re.compile(r"[ \n]\S+")
 
 
 def _byte_values() -> dict[str, int]:
@@ -61,16 +64,39 @@ class TokenizerPair:
             piece = self.b.id_to_piece(i)
             self.bytes_b.append(bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode())
         self.length_a, self.length_b = (np.array([len(x) for x in known], np.int64) for known in (self.bytes_a, self.bytes_b))
-        self.space = self.b.piece_to_id("▁")
-        #: Ids of both tokenizers for a space and the word; None if their bytes differ from it.
+        self.spaced_a, self.spaced_b = (np.array([x[:1] in (b" ", b"\n") for x in known]) for known in (self.bytes_a, self.bytes_b))
+        #: Decimal digits of each id, after zero bytes, and room for a mark.
+        size = max(len(self.bytes_a), len(self.bytes_b))
+        self.digits = np.array([list(str(i).encode().rjust(len(str(size)), b"\0")) + [0] for i in range(size)], np.uint8)
+        self.shown = (self.digits > 0).sum(axis=1) + 1
+        if any(re.search(rb"[^ \n][ \n]", x) for x in self.bytes_b):
+            raise ValueError("the second tokenizer joins words")
+        self.first_a, self.first_b = len(self.a.encode(" a").ids), len(self.b.encode("a"))
+        #: Ids of both tokenizers for a word with the white space before it, which is a space if the key has none; None if their bytes differ from it.
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
 
-    def learn(self, words: list[str]) -> None:
-        found = self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, found, self.b.encode(words, num_threads=1)):
-            a, b, want = a.ids, b if word else [self.space], b" " + word.encode()
-            same = b"".join([self.bytes_a[i] for i in a]) == want == b"".join([self.bytes_b[i] for i in b])
-            self.known[word] = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else None
+    def learn(self, keys: list[str]) -> None:
+        """Encode new words, many plain ones at once."""
+        words = {key: key if key[:1].isspace() else " " + key for key in keys}
+        plain = [key for key, word in words.items() if _PLAIN.fullmatch(word)]
+        for at in range(0, len(plain), 256):
+            part = plain[at : at + 256]
+            for a, b in self._encoded(["".join([words[key] for key in part])]):
+                starts = [[*(4 * np.flatnonzero(spaced[np.frombuffer(ids, "<u4")])).tolist(), len(ids)] for ids, spaced in ((a, self.spaced_a), (b, self.spaced_b))]
+                if len(starts[0]) == len(starts[1]) == len(part) + 1:
+                    self.known.update((key, (a[i:j], b[k:m])) for key, i, j, k, m in zip(part, starts[0], starts[0][1:], starts[1], starts[1][1:]))
+        apart = [key for key in words if key not in self.known]
+        self.known.update(zip(apart, [x if x[0] else None for x in self._encoded([words[key] for key in apart])]))
+
+    def _encoded(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Ids of both tokenizers, after a first word that is left out again; none if the tokens' bytes differ from the text."""
+        out, first = [], "a"
+        both = zip(texts, self.a.encode_batch_fast([" " + first + t for t in texts], add_special_tokens=False), self.b.encode([first + t for t in texts], num_threads=1))
+        for text, a, b in both:
+            a, b = a.ids[self.first_a :], b[self.first_b :]
+            same = b"".join([self.bytes_a[i] for i in a]) == text.encode() == b"".join([self.bytes_b[i] for i in b])
+            out.append((array("I", a).tobytes(), array("I", b).tobytes()) if same else (b"", b""))
+        return out
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes] | None]:
         """Ids of both tokenizers for each text; None for texts that are empty or that a tokenizer changes."""
@@ -78,7 +104,7 @@ class TokenizerPair:
             # Words learned early are the frequent ones.
             for word in list(self.known)[KNOWN_WORDS // 2 :]:
                 del self.known[word]
-        split = [[w[1:] for w in _WORDS.split(" " + t)] if _SPACES.search(" " + t) else t.split(" ") for t in texts]
+        split = [_WORDS.split(" " + t) if _SPACES.search(" " + t) else t.replace("\n", " \n").split(" ") for t in texts]
         new = {w for words in split for w in words}.difference(self.known)
         if new:
             self.learn(list(new))
@@ -101,7 +127,7 @@ def tokenizer_pair(tokenizer_json: str, model: bytes) -> TokenizerPair:
 def _near_middle(low: np.ndarray, high: np.ndarray, near: int, far: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions at a distance of ``near`` to ``far`` (exclusive) from the middle of each interval, and whose they are."""
     middle = (low + high) // 2
-    first = np.concatenate([np.maximum(low, middle - far + 1), np.maximum(low, middle + max(near, 1))])
+    first = np.concatenate([np.maximum(low, middle - far + 1), np.maximum(low, middle + near)])
     stop = np.concatenate([np.minimum(high, middle - near + 1), np.minimum(high, middle + far)])
     sizes = np.maximum(0, stop - first)
     owner = np.repeat(np.arange(2 * len(low)), sizes)
@@ -117,21 +143,26 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray, stop
     then at twice the distance again and again, until it has a shared end.
     """
     cuts, low, high = [np.empty(0, np.int64)], starts, stops
+    last = len(ends_b) - 1
+
+    def shared(place: np.ndarray) -> np.ndarray:
+        value = ends_a[place]
+        return ends_b[np.minimum(np.searchsorted(ends_b, value), last)] == value
+
     while len(low):
-        cut = np.full(len(low), -1)
-        open_, near, far = np.arange(len(low)), 0, 1
-        while len(open_):
-            place, owner = _near_middle(low[open_], high[open_], near, far)
-            value = ends_a[place]
-            at = np.searchsorted(ends_b, value)
-            shared = ends_b[np.minimum(at, len(ends_b) - 1)] == value
-            cut[open_[owner[shared]]] = place[shared]
-            middle = (low[open_] + high[open_]) // 2
-            left = (cut[open_] < 0) & ((middle - far >= low[open_]) | (middle + far < high[open_]))
-            open_, near, far = open_[left], far, 2 * far
+        cut = (low + high) // 2
+        open_ = np.flatnonzero(~shared(cut))
+        cut[open_] = -1
+        near = 1
+        while len(open_ := open_[(cut[open_] < 0) & (high[open_] - low[open_] >= 2 * near)]):
+            place, owner = _near_middle(low[open_], high[open_], near, 2 * near)
+            found = shared(place)
+            cut[open_[owner[found]]] = place[found]
+            near *= 2
         low, high, cut = low[cut >= 0], high[cut >= 0], cut[cut >= 0]
         cuts.append(cut)
-        low, high = np.concatenate([low, cut + 1]), np.concatenate([cut, high])
+        # Both halves stay side by side, so that the next search goes through the bytes in order.
+        low, high = np.stack([low, cut + 1], axis=1).ravel(), np.stack([cut, high], axis=1).ravel()
         low, high = low[high > low], high[high > low]
     return np.sort(np.concatenate(cuts))
 
@@ -175,9 +206,8 @@ def links(t: Aligned) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.arange(len(t.a)), np.searchsorted(t.ends_a, t.ends_b[b])]), np.concatenate([np.searchsorted(t.ends_b, t.ends_a), b])
 
 
-def written_groups(t: Aligned) -> list[bytes]:
+def written_groups(t: Aligned, pair: TokenizerPair) -> list[bytes]:
     """For each text its groups as ``a1,a2|b1;a3|b2,b3``."""
-    groups = len(t.cuts_a)
     size_a, size_b = np.diff(t.cuts_a, prepend=-1), np.diff(t.cuts_b, prepend=-1)
     # A group's first ids follow all groups before it, its second ids follow the first.
     place_a = np.arange(len(t.a)) + np.repeat(t.cuts_b + 1 - size_b, size_a)
@@ -185,16 +215,11 @@ def written_groups(t: Aligned) -> list[bytes]:
     ids, mark = np.empty(len(t.a) + len(t.b), np.int64), np.full(len(t.a) + len(t.b), ord(","), np.uint8)
     ids[place_a], ids[place_b] = t.a, t.b
     mark[place_a[t.cuts_a]], mark[place_b[t.cuts_b]] = ord("|"), ord(";")
-    width = len(str(ids.max())) if groups else 1
-    digits = np.zeros((len(ids), width + 1), np.uint8)
-    digits[:, width] = mark
-    rest = ids
-    for column in range(width - 1, -1, -1):
-        # Zero bytes fill up short numbers and are left out below.
-        digits[:, column] = np.where((rest > 0) | (column == width - 1), rest % 10 + ord("0"), 0)
-        rest = rest // 10
-    stops = np.concatenate([[0], np.cumsum(t.n_a + t.n_b)])
-    return [(part := digits[low:high].ravel())[part > 0].tobytes()[:-1] for low, high in zip(stops[:-1], stops[1:])]
+    shown = pair.digits[ids]
+    shown[:, -1] = mark
+    shown = shown.tobytes().translate(None, b"\0")
+    stops, lengths = np.cumsum(t.n_a + t.n_b), np.concatenate([[0], np.cumsum(pair.shown[ids])])
+    return [shown[low : high - 1] if high > low else b"" for low, high in zip(lengths[stops - t.n_a - t.n_b].tolist(), lengths[stops].tolist())]
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -236,7 +261,7 @@ def _encoded(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFrame:
             keys, times = (keys & ((1 << 48) - 1)).astype("<i8"), times.astype("<u4")
             cut = list(zip(np.concatenate([[0], stops[:-1]]), stops))
             n_groups = np.diff(np.searchsorted(t.cuts_a, np.concatenate([[0], np.cumsum(t.n_a)])))
-            digests = [hashlib.sha256(g).hexdigest() if g else "" for g in written_groups(t)]
+            digests = [hashlib.sha256(g).hexdigest() if g else "" for g in written_groups(t, pair)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(t.n_a), pa.array(t.n_b), pa.array(n_groups), pa.array(t.n_a + t.n_b - n_groups), pa.array(digests),
                  # Neighbours in sorted order are near each other, so their distances compress well.

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolens.llm import alignment, decontaminate, licenses, mixing, pages, passages, quality, secrets, simhash, sketches, tokens
+from macrolens.llm import alignment, bpe, decontaminate, licenses, mixing, pages, passages, quality, secrets, simhash, sketches, tokens
 from macrolens.session import new_run_dir
 from macrolens.tables import read_table
 
@@ -92,3 +92,11 @@ def aligned_tokenizers() -> tuple[str, bytes]:
 def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare how two tokenizers cut every document, to carry what one model learned over to another vocabulary."""
     return alignment.link_statistics(read_table(spark, sf_dir, "documents"), *aligned_tokenizers())
+
+
+def encoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document and decode it again, with digests to compare with other tools' results."""
+    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer_json())
+    decoded = bpe.decode(encoded, tokenizer_json())
+    n_tokens = F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
