@@ -41,14 +41,14 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         settings = json.loads(tokenizer_json)
-        self.whole = Tokenizer.from_str(tokenizer_json)
+        self.normalizer = Tokenizer.from_str(tokenizer_json).normalizer
         # Normal text is not made normal a second time, and special tokens are found before.
         self.normal = Tokenizer.from_str(json.dumps(settings | {"normalizer": None}))
         self.normal.encode_special_tokens = True
         self.by_word = word_encoder(self.normal, 4)
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.at_special = re.compile("|".join(f"({re.escape(t)})" for t in sorted(self.special, key=len, reverse=True)) or "(?!)")
-        self.length = [0] * self.whole.get_vocab_size()
+        self.length = [0] * self.normal.get_vocab_size()
         for token, i in self.normal.get_vocab(with_added_tokens=False).items():
             # Each character of a byte-level token is one byte.
             self.length[i] = len(token.removesuffix(WORD_END))
@@ -64,9 +64,9 @@ class TextEncoder:
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
-            return self.whole.normalizer.normalize_str(text)
+            return self.normalizer.normalize_str(text)
         # Python takes four control characters for white space as well.
-        return self.whole.normalizer.normalize_str(text) if _CONTROL.search(text) else " ".join(text.lower().split())
+        return self.normalizer.normalize_str(text) if _CONTROL.search(text) else " ".join(text.lower().split())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian 32-bit integers."""
@@ -202,7 +202,12 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     def restore(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        tokenizer = text_encoder(tokenizer_json).whole
+        from tokenizers import Tokenizer
+
+        known = lasting("decoders")
+        if tokenizer_json not in known:
+            known[tokenizer_json] = Tokenizer.from_str(tokenizer_json)
+        tokenizer = known[tokenizer_json]
         for batch in slices(batches, 64):
             texts = tokenizer.decode_batch([array("I", x).tolist() for x in batch.column("ids").to_pylist()], skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
