@@ -71,13 +71,14 @@ def bcb_series_status(payloads: DataFrame) -> DataFrame:
     response (``block_failed``), or when its accepted responses hold no
     element at all (``no_data``). Computed on the narrow validation columns.
     """
+    return response_status(validate_payloads(payloads.filter(F.col("source") == "BCB")))
+
+
+def response_status(responses: DataFrame) -> DataFrame:
+    """``bcb_series_status`` from validated responses or ``observation_responses``."""
     # Copies of a response collapse on the narrow key columns; bodies are
     # validated where they lie and never shuffled.
-    validated = (
-        validate_payloads(payloads.filter(F.col("source") == "BCB"))
-        .select("series_id", "block_no", "response_id", "accepted", "n_elements")
-        .dropDuplicates(["response_id"])
-    )
+    validated = responses.select("series_id", "block_no", "response_id", "accepted", "n_elements").dropDuplicates(["response_id"])
     blocks = validated.groupBy("series_id", "block_no").agg(
         F.bool_or("accepted").alias("block_ok"),
         F.sum(F.when(F.col("accepted"), F.col("n_elements")).otherwise(0)).alias("n_el"),
@@ -111,10 +112,17 @@ def clean_series(payloads: DataFrame) -> DataFrame:
     would make Spark evaluate the JSON extraction twice (once in the pushed
     filter, once in the projection).
     """
-    ok = bcb_series_status(payloads).filter("ok").select("series_id")
-    observations = parse_observations(series_payload_scan(payloads, distinct=False))
+    return _ordered(parse_observations(series_payload_scan(payloads, distinct=False)), bcb_series_status(payloads))
+
+
+def clean_responses(responses: DataFrame) -> DataFrame:
+    """``clean_series`` from stored ``observation_responses``, without parsing a body again."""
+    return _ordered(parse_observations(responses.filter("pos is not null")), response_status(responses))
+
+
+def _ordered(observations: DataFrame, status: DataFrame) -> DataFrame:
     rows = dedup_keep_last(observations).filter(F.col("obs_date").isNotNull())
-    return sort_series(rows.join(ok, "series_id", "left_semi"))
+    return sort_series(rows.join(status.filter("ok").select("series_id"), "series_id", "left_semi"))
 
 
 # Check SQL (DuckDB dialect) over a ``payloads`` view: accepted BCB

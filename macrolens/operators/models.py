@@ -86,10 +86,9 @@ def wide_feature_panel(index: DataFrame, releases: DataFrame, series: list[str])
     )
 
 
-def monthly_macro_features(releases: DataFrame, series: list[str]) -> DataFrame:
-    """One row per as-of month with one known-value column per macro series."""
-    known = point_in_time_values(releases, complete=True)
-    wide = known.groupBy(F.col("asof_date").alias("month")).pivot("series_id", series).agg(F.first("value"))
+def monthly_macro_features(months: DataFrame, releases: DataFrame, series: list[str]) -> DataFrame:
+    """One row for each month from the first to the last of ``months``, with the known value of each macro series in a column."""
+    wide = _known_by_month(months, releases).groupBy("month").pivot("series_id", series).agg(F.first("value"))
     return wide.select("month", *[F.col(f"`{s}`").alias(_feature_name(s)) for s in series])
 
 
@@ -146,12 +145,12 @@ def resilience_model(index: DataFrame, releases: DataFrame, levels: DataFrame, f
 
 
 def stress_month_classifier(releases: DataFrame, levels: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Logistic model of whether next month is a benchmark stress month."""
+    """Logistic model of whether next month is a benchmark stress month, for every month of the benchmark but its last."""
     series = release_series(releases)
     flags = stress_flags(levels).select(
         F.add_months("month", -1).alias("month"), F.col("stress").cast("double").alias("label")
     )
-    rows = monthly_macro_features(releases, series).join(flags, "month")
+    rows = monthly_macro_features(flags, releases, series).join(flags, "month")
     features = [_feature_name(s) for s in series]
     scored = _fit_and_score(rows, features, LogisticRegression(regParam=0.01), chronological_cutoff(rows, fraction))
     return scored.select(

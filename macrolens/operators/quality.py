@@ -99,7 +99,7 @@ def coverage_audit(landed: DataFrame) -> DataFrame:
 
     BCB and IBGE CSVs are UTF-8 with commas; B3 CSVs use the detected
     dialect; workbooks use their first sheet; ``.xls`` files are unreadable.
-    A file is ``ERRO`` when it is empty, cannot be decoded, has no usable
+    A file is ``ERRO`` when it is empty or has blank lines only, cannot be decoded, has no usable
     dialect or has a row longer than its header; otherwise ``OK`` with data
     rows or ``VAZIO`` without.
     """
@@ -118,6 +118,7 @@ def coverage_audit(landed: DataFrame) -> DataFrame:
     api_error = (
         F.when(F.col("length") == 0, F.lit("arquivo vazio (0 bytes)"))
         .when(~F.col("_valid"), F.lit("texto nao decodificavel como UTF-8"))
+        .when(~F.exists("_records", lambda r: ~file_ops.is_blank(r)), F.lit("apenas linhas em branco"))
         .when(F.col("_p.longest") > F.col("_p.colunas"), F.lit("linha com mais campos que o cabecalho"))
     )
     api_report = api.select("source", "file_name", "_p", api_error.alias("message"))

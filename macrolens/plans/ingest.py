@@ -14,9 +14,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from macrolens.operators import cleaning, quality, selection
-from macrolens.plans.storage import is_done, mark_done, partition_folder, path_exists, publish_partitions, replace_table
+from macrolens.plans.storage import is_done, mark_done, partition_folder, path_exists, publish_partitions, replace_table, stored
 from macrolens.sources import files as file_ops
 from macrolens.sources import payloads as payload_ops
 
@@ -65,10 +66,10 @@ def quarantine_rejected(payloads: DataFrame, path: str) -> DataFrame:
     return rejected.sparkSession.read.parquet(path)
 
 
-def bcb_status(payloads: DataFrame, catalog: DataFrame, clean: DataFrame) -> DataFrame:
-    """One status row per BCB catalog series, from its clean rows and failure reason."""
+def bcb_status(responses: DataFrame, catalog: DataFrame, clean: DataFrame) -> DataFrame:
+    """One status row per BCB catalog series, from its ``observation_responses`` and clean rows."""
     expected = catalog.filter(F.col("source") == "BCB").select("series_id").distinct()
-    status = cleaning.bcb_series_status(payloads)
+    status = cleaning.response_status(responses)
     counts = clean.groupBy("series_id").agg(
         F.count("*").alias("n_rows"), F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
     )
@@ -101,7 +102,8 @@ def ingest_bcb_series(payloads: DataFrame, catalog: DataFrame, out_dir: str) ->
     bcb = payloads.filter(F.col("source") == "BCB")
     spark = payloads.sparkSession
     quarantine_rejected(bcb, f"{out_dir}/quarantine")
-    clean = cleaning.clean_series(bcb)
+    responses = stored(payload_ops.observation_responses(bcb), "series-responses")
+    clean = cleaning.clean_responses(responses)
     ledger = f"{out_dir}/_ledger/series"
     todo = pending_series(series_fingerprints(bcb), ledger)
     replace_table(todo, f"{out_dir}/_ledger_pending/series")
@@ -109,17 +111,15 @@ def ingest_bcb_series(payloads: DataFrame, catalog: DataFrame, out_dir: str) ->
     publish_partitions(clean.join(todo.select("series_id"), "series_id", "left_semi"), f"{out_dir}/series", ["series_id"])
     record_published(todo, ledger)
     # The stored table may hold rows of earlier responses, so the outcome comes from the current ones.
-    return bcb_status(bcb, catalog, clean).drop("error_reason")
+    return bcb_status(responses, catalog, clean).drop("error_reason")
 
 
 # -- statistics tables ----------------------------------------------------------------
 
-def ibge_status(payloads: DataFrame, catalog: DataFrame, cells: DataFrame) -> DataFrame:
-    """OK with data-row and label counts, or ERRO with the reason, per IBGE series."""
-    ibge = payloads.filter(F.col("source") == "IBGE")
-    validated = payload_ops.validate_payloads(ibge)
-    reached = validated.groupBy("series_id").agg(F.bool_or("accepted").alias("any_accepted"))
-    latest = payload_ops.latest_accepted_tables(ibge).select(
+def ibge_status(responses: DataFrame, catalog: DataFrame, cells: DataFrame) -> DataFrame:
+    """OK with data-row and label counts, or ERRO with the reason, per IBGE series, from its ``labelled_responses``."""
+    reached = responses.groupBy("series_id").agg(F.bool_or("accepted").alias("any_accepted"))
+    latest = payload_ops.latest_tables(responses).select(
         "series_id", (F.col("n_elements") - 1).cast("long").alias("data_rows")
     )
     shape = cells.groupBy("series_id").agg(F.countDistinct("column_name").alias("n_columns"))
@@ -143,71 +143,80 @@ def ibge_status(payloads: DataFrame, catalog: DataFrame, cells: DataFrame) -> Da
     )
 
 
-def _stage_cells(cells: DataFrame, path: str) -> DataFrame:
-    """Write the labelled cells once, partitioned by series, and read them back.
+#: Rows of one statistics table that go to one file.
+ROWS_PER_FILE = 100_000
 
-    Later per-series writes read one partition each instead of re-parsing
-    every response.
-    """
-    cells.repartition("series_id").write.mode("overwrite").partitionBy("series_id").parquet(path)
-    return cells.sparkSession.read.schema(cells.schema).parquet(path)
+
+def _labelled(ibge: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored responses of statistics tables, and the stored cells of the latest ones."""
+    responses = stored(payload_ops.labelled_responses(ibge), "table-responses")
+    return responses, stored(payload_ops.latest_cells(responses), "table-cells")
 
 
-def _labels_by_series(cells: DataFrame) -> dict[str, list[str]]:
-    """Column labels of each series in column order (small metadata)."""
-    cols = selection.table_columns(cells).collect()
-    out: dict[str, list[str]] = {}
-    for r in sorted(cols, key=lambda r: (r["series_id"], r["column_pos"], r["column_name"])):
-        out.setdefault(r["series_id"], []).append(r["column_name"])
-    return out
+def table_names(cells: DataFrame, taken: list[str]) -> DataFrame:
+    """Column names of every table: ``series_id``, ``position``, ``label`` and ``name``.
 
+    A name is the label; one that equals an earlier name or one of ``taken``,
+    ignoring case, gets a number.
+    """
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("column_pos", "column_name"))), lambda c: c["column_name"])
+    labels = selection.table_columns(cells).groupBy("series_id").agg(in_order.alias("labels"))
 
-def _layouts(cells: DataFrame) -> dict[tuple[str, ...], list[str]]:
-    """Series grouped by identical column layout."""
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for series_id, labels in _labels_by_series(cells).items():
-        groups.setdefault(tuple(labels), []).append(series_id)
-    return groups
+    def named(names, label):
+        tries = F.transform(F.sequence(F.lit(1), F.size(names) + 1), lambda n: F.when(n == 1, label).otherwise(F.concat(label, F.lit(" "), n.cast("string"))))
+        used = F.transform(names, F.lower)
+        return F.array_append(names, F.filter(tries, lambda t: ~F.array_contains(used, F.lower(t)))[0])
 
+    names = F.aggregate("labels", F.lit(taken).cast("array<string>"), named)
+    columns = labels.select("series_id", F.posexplode(F.arrays_zip("labels", F.slice(names, len(taken) + 1, F.size("labels")).alias("names"))).alias("position", "column"))
+    return columns.select("series_id", "position", F.col("column.labels").alias("label"), F.col("column.names").alias("name"))
 
-def unique_names(labels: tuple[str, ...], taken: list[str]) -> list[str]:
-    """Column names for labels; one that equals an earlier name, ignoring case, gets a number."""
-    names, seen = [], {name.lower() for name in taken}
-    for label in labels:
-        name, number = label, 1
-        while name.lower() in seen:
-            number += 1
-            name = f"{label} {number}"
-        seen.add(name.lower())
-        names.append(name)
-    return names
 
+def _as_object(*parts) -> F.Column:
+    """JSON objects, none of them empty, as one."""
+    inner = [F.substring(p, F.lit(2), F.length(p) - 2) for p in parts]
+    return F.concat(F.lit("{"), F.concat_ws(",", *inner), F.lit("}"))
 
-def write_wide_tables(cells: DataFrame, path: str, extra: DataFrame | None = None, todo: DataFrame | None = None) -> None:
-    """One table per series under ``path/series_id=<id>``, labels as column names.
 
-    Series that share a column layout are pivoted and written together, one
-    job per layout; dynamic partition overwrite replaces only the series
-    written, so a series missing from ``cells`` keeps its previous table.
-    ``extra`` adds columns by (series_id, row_no) and keeps only its rows; a
-    series without any gets an empty table. ``todo`` limits the write to the series it lists.
+def write_wide_tables(cells: DataFrame, path: str, extra: DataFrame | None = None, todo: DataFrame | None = None) -> None:
+    """One table per series under ``path/series_id=<id>``, labels as column names; ``read_wide_table`` reads one.
+
+    Every row is a JSON object, so tables with different columns are written
+    together, however many layouts there are; a large table takes several files.
+    Dynamic partition overwrite replaces only the series written, so a series
+    missing from ``cells`` keeps its previous table. ``extra`` adds columns by
+    (series_id, row_no) and keeps only its rows; a series without any gets an
+    empty table. ``todo`` limits the write to the series it lists.
     """
     if todo is not None:
         cells = cells.join(todo.select("series_id"), "series_id", "left_semi")
-    keys = ["series_id", "row_no"]
-    filled = None if extra is None else {r["series_id"] for r in extra.select("series_id").distinct().collect()}
-    for labels, series in _layouts(cells).items():
-        # Labels may differ in case only, so columns are pivoted by number and named afterwards.
-        place = F.array_position(F.lit(list(labels)), F.col("column_name"))
-        rows = cells.filter(F.col("series_id").isin(series)).withColumn("place", place)
-        wide = rows.groupBy(*keys).pivot("place", list(range(1, len(labels) + 1))).agg(F.first("cell"))
-        names = unique_names(labels, keys if extra is None else extra.columns)
-        wide = wide.select(*keys, *[F.col(str(i)).alias(name) for i, name in enumerate(names, 1)])
-        if extra is not None:
-            wide = wide.join(extra, keys)
-        publish_partitions(wide, path, ["series_id"])
-        for series_id in sorted(set(series) - filled) if extra is not None else []:
-            replace_table(wide.filter("false").drop("series_id"), f"{path}/{partition_folder('series_id', series_id)}")
+    keys, keep_nulls = ["series_id", "row_no"], {"ignoreNullFields": "false"}
+    added = [] if extra is None else [f for f in extra.schema if f.name not in keys]
+    names = stored(table_names(cells, [*keys, *[f.name for f in added]]), "table-names")
+    placed = cells.join(names.withColumnRenamed("label", "column_name"), ["series_id", "column_name"])
+    in_order = F.array_sort(F.collect_list(F.struct("position", "name", "cell")))
+    rows = placed.groupBy(*keys).agg(F.map_from_entries(F.transform(in_order, lambda c: F.struct(c["name"], c["cell"]))).alias("cells"))
+    parts = [F.to_json(F.struct("row_no")), F.to_json("cells", keep_nulls)]
+    if extra is not None:
+        rows = rows.join(extra, keys)
+        parts.append(F.to_json(F.struct(*[f.name for f in added]), keep_nulls))
+    lines = rows.select(*keys, _as_object(*parts).alias("value"))
+    if extra is not None:
+        # A blank line is no row, but makes the table's folder.
+        lines = lines.unionByName(names.select("series_id").distinct().join(extra.select("series_id"), "series_id", "left_anti").select("series_id", F.lit(0).alias("row_no"), F.lit("").alias("value")))
+    dealt = lines.repartition("series_id", F.floor(F.col("row_no") / ROWS_PER_FILE)).sortWithinPartitions(*keys).drop("row_no")
+    publish_partitions(dealt, path, ["series_id"], "text")
+    types = [("row_no", "int", -1), *[(f.name, f.dataType.simpleString(), 1_000_000 + i) for i, f in enumerate(added)]]
+    other = F.explode(F.array(*[F.struct(F.lit(p).alias("position"), F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t, p in types])).alias("c")
+    columns = names.select("series_id", "position", "name", F.lit("string").alias("type")).union(names.select("series_id").distinct().select("series_id", other).select("series_id", "c.*"))
+    publish_partitions(columns.repartition("series_id"), f"{path}_columns", ["series_id"])
+
+
+def read_wide_table(spark: SparkSession, path: str, series_id: str) -> DataFrame:
+    """One of the tables that ``write_wide_tables`` wrote, with its columns in order."""
+    folder = partition_folder("series_id", series_id)
+    columns = spark.read.schema("position int, name string, type string").parquet(f"{path}_columns/{folder}").orderBy("position").collect()
+    return spark.read.schema(StructType([StructField(c["name"], StructType.fromDDL(f"c {c['type']}")[0].dataType) for c in columns])).json(f"{path}/{folder}")
 
 
 def ingest_sidra_tables(payloads: DataFrame, catalog: DataFrame, out_dir: str, staging_dir: str) -> DataFrame:
@@ -217,8 +226,8 @@ def ingest_sidra_tables(payloads: DataFrame, catalog: DataFrame, out_dir: str, s
     previous raw table.
     """
     ibge = payloads.filter(F.col("source") == "IBGE")
-    cells = _stage_cells(payload_ops.labelled_payload_scan(ibge), f"{staging_dir}/cells")
-    status = ibge_status(ibge, catalog, cells)
+    responses, cells = _labelled(ibge)
+    status = ibge_status(responses, catalog, cells)
     ledger = f"{out_dir}/_ledger/raw"
     todo = pending_series(series_fingerprints(ibge), ledger)
     replace_table(todo, f"{staging_dir}/pending_raw")
@@ -231,7 +240,7 @@ def ingest_sidra_tables(payloads: DataFrame, catalog: DataFrame, out_dir: str, s
 def select_sidra_indicators(payloads: DataFrame, out_dir: str, staging_dir: str) -> DataFrame:
     """Write one selection table per IBGE series: kept rows, all columns, ``valor_numerico``."""
     ibge = payloads.filter(F.col("source") == "IBGE")
-    cells = _stage_cells(payload_ops.labelled_payload_scan(ibge), f"{staging_dir}/cells")
+    _, cells = _labelled(ibge)
     replace_table(selection.select_indicators(cells), f"{staging_dir}/selected")
     selected = cells.sparkSession.read.parquet(f"{staging_dir}/selected")
     ledger = f"{out_dir}/_ledger/selected"
@@ -247,8 +256,9 @@ def ingestion_run_summary(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """One status line per BCB and IBGE catalog series of a run."""
     bcb = payloads.filter(F.col("source") == "BCB")
     ibge = payloads.filter(F.col("source") == "IBGE")
-    clean = cleaning.clean_series(bcb)
-    b = bcb_status(bcb, catalog, clean).select(
+    series_responses = stored(payload_ops.observation_responses(bcb), "series-responses")
+    clean = stored(cleaning.clean_responses(series_responses), "clean-series")
+    b = bcb_status(series_responses, catalog, clean).select(
         "series_id",
         F.lit("BCB").alias("source"),
         "status",
@@ -256,9 +266,9 @@ def ingestion_run_summary(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("selected_rows"),
         "error_reason",
     )
-    cells = payload_ops.labelled_payload_scan(ibge)
+    table_responses, cells = _labelled(ibge)
     selected = selection.select_indicators(cells).groupBy("series_id").agg(F.count("*").alias("_sel"))
-    i = ibge_status(ibge, catalog, cells).join(selected, "series_id", "left").select(
+    i = ibge_status(table_responses, catalog, cells).join(selected, "series_id", "left").select(
         "series_id",
         F.lit("IBGE").alias("source"),
         "status",
@@ -312,7 +322,7 @@ def export_series_csv(clean: DataFrame, out_dir: str) -> DataFrame:
     ).repartition("series_id").sortWithinPartitions("series_id", "obs_date").drop("obs_date")
     publish_partitions(lines, f"{out_dir}/csv", ["series_id"], fmt="csv", header="true", emptyValue="", quoteAll="false")
     spark = clean.sparkSession
-    written = spark.read.option("header", "true").csv(f"{out_dir}/csv")
+    written = spark.read.schema("data string, valor string, series_id string").option("header", "true").csv(f"{out_dir}/csv")
     fresh = clean.select("series_id").distinct()
     return written.join(fresh, "series_id", "left_semi").groupBy("series_id").agg(F.count("*").alias("n_lines"))
 
@@ -445,6 +455,8 @@ def merge_payload_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -
         newest = F.greatest(newest, F.lit(spark.read.parquet(f"{state_dir}/watermark").first()["response_id"]).cast("long"))
     newest = batch.agg(newest.alias("response_id"))
     replace_table(newest, f"{state_dir}/watermark")
+    # Written last: a stop before it only merges these responses again.
+    batch.select("response_id").distinct().write.mode("append").parquet(f"{state_dir}/merged")
 
 
 def read_state_series(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -462,19 +474,15 @@ def incremental_series_refresh(
 ) -> DataFrame:
     """Build the state from responses fetched before ``cutoff``, then merge the rest.
 
-    A rerun reads the stored watermark and merges only responses with a
-    larger ``response_id``; merging is idempotent either way.
+    The state lists the responses merged into it, so a rerun merges exactly
+    those that are new, in whatever order they land; merging is idempotent either way.
     """
-    before = payloads.filter(F.col("fetched_at") < F.lit(cutoff))
-    after = payloads.filter(F.col("fetched_at") >= F.lit(cutoff))
-    if not path_exists(spark, f"{state_dir}/_schema/observations"):
-        merge_payload_batch(spark, before, state_dir)
-    if path_exists(spark, f"{state_dir}/merged_watermark"):
-        mark = spark.read.parquet(f"{state_dir}/merged_watermark").first()["response_id"]
-        if mark is not None:
-            after = after.filter(F.col("response_id") > F.lit(mark))
-    merge_payload_batch(spark, after, state_dir)
-    replace_table(spark.read.parquet(f"{state_dir}/watermark"), f"{state_dir}/merged_watermark")
+    if not path_exists(spark, f"{state_dir}/merged"):
+        merge_payload_batch(spark, payloads.filter(F.col("fetched_at") < F.lit(cutoff)), state_dir)
+    merged = spark.read.schema("response_id bigint").parquet(f"{state_dir}/merged")
+    # Stored first, as merging adds to the list that this reads.
+    pending = stored(payloads.filter(F.col("source") == "BCB").join(merged, "response_id", "left_anti"), "new-responses")
+    merge_payload_batch(spark, pending, state_dir)
     return read_state_series(spark, state_dir)
 
 

@@ -26,6 +26,7 @@ from macrolens.operators import sectors as sector_ops
 from macrolens.operators import timeseries as ts_ops
 from macrolens.operators import trades as trade_ops
 from macrolens.plans import ingest as ingest_ops
+from macrolens.plans.storage import stored
 from macrolens.session import shared_dir
 from macrolens.session import output_dir as _output_dir
 from macrolens.sources import catalog as catalog_ops
@@ -48,7 +49,8 @@ def _catalog(spark, data_dir):
 
 
 def _cells(spark, data_dir):
-    return payload_ops.labelled_payload_scan(_payloads(spark, data_dir))
+    """Labelled cells, stored: column choices and row selections read them several times."""
+    return stored(payload_ops.latest_cells(stored(payload_ops.labelled_responses(_payloads(spark, data_dir)), "table-responses")), "table-cells")
 
 
 # -- catalog -----------------------------------------------------------------
@@ -77,7 +79,7 @@ def series_payload_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_payload_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled cells of the latest accepted statistics-table response per series."""
-    return _cells(spark, data_dir)
+    return payload_ops.latest_cells(stored(payload_ops.labelled_responses(_payloads(spark, data_dir)), "table-responses"))
 
 
 def parse_day_first_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +122,7 @@ def sort_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full cleaning of every central-bank series that did not fail."""
-    return cleaning.clean_series(_payloads(spark, data_dir))
+    return _clean(spark, data_dir)
 
 
 # -- statistics tables -----------------------------------------------------------
@@ -287,11 +289,11 @@ def unpivot_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_vintages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier exported series against freshly cleaned ones."""
     old = ts_ops.previous_vintage(file_ops.csv_scan(_landed(spark, data_dir)))
-    return ts_ops.reconcile_vintages(old, cleaning.clean_series(_payloads(spark, data_dir)))
+    return ts_ops.reconcile_vintages(old, _clean(spark, data_dir))
 
 
 def _clean(spark, data_dir):
-    return cleaning.clean_series(_payloads(spark, data_dir))
+    return cleaning.clean_responses(stored(payload_ops.observation_responses(_payloads(spark, data_dir)), "series-responses"))
 
 
 def resample_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrolens.session import new_run_dir
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -51,3 +53,10 @@ def mark_done(spark: SparkSession, marker_dir: str, step: str) -> None:
 
 def is_done(spark: SparkSession, marker_dir: str, step: str) -> bool:
     return path_exists(spark, f"{marker_dir}/{step}/_SUCCESS")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back, so that several results can derive from it."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

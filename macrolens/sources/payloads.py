@@ -107,77 +107,86 @@ def series_payload_scan(payloads: DataFrame, distinct: bool = True) -> DataFrame
     return scan.distinct() if distinct else scan
 
 
-def latest_accepted_tables(payloads: DataFrame) -> DataFrame:
-    """Per IBGE series, id and element count of the accepted response with the largest ``response_id``."""
-    latest = F.max(F.struct("response_id", "n_elements")).alias("latest")
-    return accepted_bodies(payloads, "IBGE").groupBy("series_id").agg(latest).select("series_id", "latest.*")
+def observation_responses(payloads: DataFrame) -> DataFrame:
+    """Every BCB response with its elements: what cleaning and status reports need, from one pass over the bodies.
 
+    One row per element as in ``series_payload_scan``, beside ``accepted`` and
+    ``n_elements`` of its response; a response without elements has one row with
+    a null ``pos``. Store it when several results derive from it.
+    """
+    responses = validate_payloads(payloads.filter(F.col("source") == "BCB"))
+    elements = responses.select(
+        "response_id", "series_id", "block_no", "accepted", "n_elements",
+        F.posexplode_outer(F.when(F.col("accepted"), F.from_json("json_body", "array<string>"))).alias("pos", "element"),
+    )
+    return elements.select(
+        "response_id", "series_id", "block_no", "accepted", "n_elements", "pos", F.json_tuple("element", "data", "valor").alias("data", "valor")
+    )
 
-def labelled_payload_scan(payloads: DataFrame) -> DataFrame:
-    """Labelled cells of the latest accepted response of each IBGE series.
 
-    Element 0 maps keys to labels; elements 1.. are rows. ``column_name`` is
-    the key's label (or the key when unmapped); keys sharing a label become
-    ``label key``. ``column_pos`` is the key's 0-based position in element 0;
-    keys absent from it follow, in the row's order.
-    """
-    tables = accepted_bodies(payloads, "IBGE").select(
-        "series_id",
-        "response_id",
-        F.from_json("json_body", "array<map<string,string>>").alias("elements"),
-    ).filter(F.size("elements") >= 2)
+def labelled_responses(payloads: DataFrame) -> DataFrame:
+    """Every IBGE response with its labelled cells, from one pass over the bodies.
 
-    header = F.col("elements")[0]
-    header_keys = F.array_distinct(F.map_keys(header))  # a body may repeat a key
-    values = F.map_values(header)
+    Cells are those of ``labelled_payload_scan``, of all accepted responses; a
+    response or element without cells has one row with a null ``column_name``.
+    Elements that are no objects have no cells and leave the others alone.
+    Store it when several results derive from it.
+    """
+    responses = validate_payloads(payloads.filter(F.col("source") == "IBGE"))
+    known = ["series_id", "response_id", "accepted", "n_elements"]
+    tables = responses.select(*known, F.when(F.col("n_elements") >= 2, F.from_json("json_body", "array<string>")).alias("elements"))
+    no_labels = F.create_map().cast("map<string,string>")
+    header = F.coalesce(F.from_json(F.get("elements", F.lit(0)), "map<string,string>"), no_labels)
+    header_keys = F.array_distinct(F.map_keys(F.col("header")))  # a body may repeat a key
+    values = F.map_values(F.col("header"))
 
     def label_for(k):
-        label = F.coalesce(F.try_element_at(header, k), k)
+        label = F.coalesce(F.try_element_at(F.col("header"), k), k)
         shared = F.size(F.filter(values, lambda v: v.eqNullSafe(label))) > 1
         return F.when(shared, F.concat(label, F.lit(" "), k)).otherwise(label)
 
     # Header metadata is computed in its own projection before the explode,
     # so generated rows carry the small label map, not the parsed array.
-    with_header = tables.select(
-        "series_id",
-        "response_id",
-        header_keys.alias("header_keys"),
-        F.map_from_arrays(header_keys, F.transform(header_keys, label_for)).alias("labels"),
-        "elements",
+    with_header = tables.select(*known, "elements", header.alias("header")).select(
+        *known, header_keys.alias("header_keys"), F.map_from_arrays(header_keys, F.transform(header_keys, label_for)).alias("labels"), "elements"
     )
-    labelled = with_header.select(
-        "series_id",
-        "response_id",
-        "header_keys",
-        "labels",
-        F.posexplode("elements").alias("row_no", "row"),
-    ).filter(F.col("row_no") > 0)
-
-    hk = F.col("header_keys")
-    with_absent = labelled.select(
-        "series_id",
-        "response_id",
-        "row_no",
-        "header_keys",
-        "labels",
-        F.filter(F.map_keys("row"), lambda k: ~F.array_contains(hk, k)).alias("absent_keys"),
-        F.explode("row").alias("key", "cell"),
+    rows = with_header.select(*known, "header_keys", "labels", F.posexplode_outer("elements").alias("row_no", "element"))
+    rows = rows.select(*known, "header_keys", "labels", "row_no", F.when(F.col("row_no") > 0, F.from_json("element", "map<string,string>")).alias("row"))
+    hk, key = F.col("header_keys"), F.col("key")
+    cells = rows.select(
+        *known, "header_keys", "labels", "row_no",
+        F.filter(F.map_keys("row"), lambda k: ~F.array_contains(hk, k)).alias("absent_keys"), F.explode_outer("row").alias("key", "cell"),
     )
-    idx = F.array_position(hk, F.col("key"))
-    column_pos = F.when(idx > 0, idx - 1).otherwise(
-        F.size(hk) + F.array_position(F.col("absent_keys"), F.col("key")) - 1
+    idx = F.array_position(hk, key)
+    column_pos = F.when(idx > 0, idx - 1).otherwise(F.size(hk) + F.array_position(F.col("absent_keys"), key) - 1)
+    return cells.select(
+        *known, F.col("row_no").cast("int").alias("row_no"), column_pos.cast("int").alias("column_pos"),
+        F.coalesce(F.try_element_at(F.col("labels"), key), key).alias("column_name"), "cell",
     )
-    cells = with_absent.select(
-        "series_id",
-        "response_id",
-        F.col("row_no").cast("int").alias("row_no"),
-        column_pos.cast("int").alias("column_pos"),
-        F.coalesce(F.try_element_at(F.col("labels"), F.col("key")), F.col("key")).alias("column_name"),
-        F.col("cell"),
-    )
-    # The latest response is chosen among cells, as choosing among bodies would shuffle them.
-    latest = latest_accepted_tables(payloads).select("series_id", "response_id")
-    return cells.join(latest, ["series_id", "response_id"]).distinct()
+
+
+def latest_tables(responses: DataFrame) -> DataFrame:
+    """Per IBGE series, id and element count of the accepted response with the largest ``response_id``."""
+    latest = F.max(F.struct("response_id", "n_elements")).alias("latest")
+    return responses.filter("accepted").groupBy("series_id").agg(latest).select("series_id", "latest.*")
+
+
+def latest_cells(responses: DataFrame) -> DataFrame:
+    """The cells of each series' latest accepted response, from ``labelled_responses``."""
+    cells = responses.filter(F.col("column_name").isNotNull()).select("series_id", "response_id", "row_no", "column_pos", "column_name", "cell")
+    # Cells are joined, as choosing among bodies would shuffle them.
+    return cells.join(latest_tables(responses).select("series_id", "response_id"), ["series_id", "response_id"]).distinct()
+
+
+def labelled_payload_scan(payloads: DataFrame) -> DataFrame:
+    """Labelled cells of the latest accepted response of each IBGE series.
+
+    Element 0 maps keys to labels; elements 1.. are rows. ``column_name`` is
+    the key's label (or the key when unmapped); keys sharing a label become
+    ``label key``. ``column_pos`` is the key's 0-based position in element 0;
+    keys absent from it follow, in the row's order.
+    """
+    return latest_cells(labelled_responses(payloads))
 
 
 def arrival_order(scan: DataFrame) -> DataFrame:

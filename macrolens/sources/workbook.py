@@ -10,18 +10,23 @@ and text, shared strings resolved). Header matching and the reshaping into
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
+import struct
+import xml.etree.ElementTree as ET
 import zipfile
 import zlib
-import xml.etree.ElementTree as ET
+from array import array
+from collections import deque
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 XLSX_SUFFIX = r"(?i)\.xlsx$"
-_CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+_CELL_REF = re.compile(r"^([A-Z]{1,4})([0-9]{1,9})$")
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 #: Kind of a cell whose formula gives text.
@@ -64,59 +69,111 @@ def _text_of(el) -> str:
     return "".join(t.text or "" for t in el.iter() if _local(t.tag) == "t")
 
 
-#: What reading a damaged part of a zip archive raises.
-DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError)
+#: What reading a damaged, encrypted or foreign file raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError, LookupError, ET.ParseError)
 
-
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    try:
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    except (KeyError, ET.ParseError, *DAMAGED):
-        return []
-    return [_text_of(si) for si in sst if _local(si.tag) == "si"]
+#: Cells that a task holds at once.
+BATCH_CELLS = 20_000
 
 
-def _sheet_cells(path: str, data: bytes):
-    """(path, row, column, kind, text) of the first sheet's stored cells.
+def _elements(zf: zipfile.ZipFile, part: str, tags: set[str]):
+    """``start`` and ``end`` events of some elements of an XML part, which is never held as a whole.
 
-    Shared and inline strings have kind ``string``; other cells keep their
-    stored type (``n`` for numbers) and stored text. An unreadable workbook
-    gives no cells.
+    Content is forgotten once its outermost wanted element ends.
     """
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(data))
-        sheet = ET.fromstring(zf.read(_first_sheet_part(zf)))
-    except (KeyError, ET.ParseError, ValueError, *DAMAGED):
-        return []
-    strings = _shared_strings(zf)
-    cells = []
+    open_, wanted = [], 0
+    with zf.open(part) as stream:
+        for event, el in ET.iterparse(stream, events=("start", "end")):
+            is_wanted = _local(el.tag) in tags
+            if event == "start":
+                open_.append(el)
+                wanted += is_wanted
+                if is_wanted:
+                    yield event, el
+                continue
+            open_.pop()
+            if is_wanted:
+                yield event, el
+                wanted -= 1
+            if not wanted and open_:
+                open_[-1].clear()
+
+
+class _Strings:
+    """A workbook's shared texts, as one string of bytes."""
+
+    def __init__(self, zf: zipfile.ZipFile):
+        self.text, self.ends = bytearray(), array("q", [0])
+        try:
+            for event, el in _elements(zf, "xl/sharedStrings.xml", {"si"}):
+                if event == "end":
+                    self.text += _text_of(el).encode("utf-8", "surrogatepass")
+                    self.ends.append(len(self.text))
+        except UNREADABLE:
+            self.ends = array("q", [0])
+
+    def get(self, number: str | None) -> str | None:
+        at = _whole_number(number, -1)
+        return self.text[self.ends[at] : self.ends[at + 1]].decode("utf-8", "surrogatepass") if 0 <= at < len(self.ends) - 1 else None
+
+
+def _whole_number(text: str | None, default: int) -> int:
+    text = (text or "").strip()
+    return int(text) if text.isascii() and text.isdigit() and len(text) < 10 else default
+
+
+def _parsed_cells(zf: zipfile.ZipFile, part: str, strings: _Strings):
+    """(row, column, kind, text) of a sheet's stored cells, one after another."""
     row = col = 0
-    for c in sheet.iter():
-        if _local(c.tag) == "row":
-            row, col = int(c.get("r", row + 1)), 0
-        if _local(c.tag) != "c":
+    for event, el in _elements(zf, part, {"row", "c"}):
+        if _local(el.tag) == "row":
+            if event == "start":
+                row, col = _whole_number(el.get("r"), row + 1), 0
+            continue
+        if event == "start":
             continue
-        # References are optional; a cell without one follows the cell before it.
-        m = _CELL_REF.match(c.get("r", ""))
+        # References are optional; a cell without a valid one follows the cell before it.
+        m = _CELL_REF.match(el.get("r", ""))
         row, col = (int(m.group(2)), _column_number(m.group(1))) if m else (row, col + 1)
-        kind = c.get("t", "n")
-        v = next((x for x in c if _local(x.tag) == "v"), None)
+        kind = el.get("t", "n")
         if kind == "inlineStr":
-            inline = next((x for x in c if _local(x.tag) == "is"), None)
-            cells.append((path, row, col, "string", _text_of(inline) if inline is not None else None))
-        elif kind == "s":
-            idx = int(v.text) if v is not None and v.text is not None else -1
-            cells.append((path, row, col, "string", strings[idx] if 0 <= idx < len(strings) else None))
-        else:
-            cells.append((path, row, col, kind, v.text if v is not None else None))
-    return cells
+            inline = next((x for x in el if _local(x.tag) == "is"), None)
+            yield row, col, "string", None if inline is None else _text_of(inline)
+            continue
+        v = next((x.text for x in el if _local(x.tag) == "v"), None)
+        yield (row, col, "string", strings.get(v)) if kind == "s" else (row, col, kind, v)
+
+
+def _sheet_cells(data: bytes):
+    """(row, column, kind, text) of the first sheet's stored cells.
+
+    Shared and inline strings have kind ``string``; other cells keep their
+    stored type (``n`` for numbers) and stored text. A cell whose text can't be
+    found has none; an unreadable workbook gives no cells at all, so a sheet
+    that is too large to hold is read to its end before any cell is given.
+    """
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(data))
+        part, strings = _first_sheet_part(zf), _Strings(zf)
+        cells = _parsed_cells(zf, part, strings)
+        first = list(islice(cells, BATCH_CELLS))
+        if len(first) == BATCH_CELLS:
+            deque(cells, maxlen=0)
+            first = _parsed_cells(zf, part, strings)
+    except UNREADABLE:
+        return
+    yield from first
 
 
 def _cells_batches(batches):
     for pdf in batches:
         rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(_sheet_cells(path, bytes(content)))
+            for cell in _sheet_cells(bytes(content)):
+                rows.append((path, *cell))
+                if len(rows) == BATCH_CELLS:
+                    yield pd.DataFrame(rows, columns=["path", "sheet_row", "col", "kind", "text"])
+                    rows = []
         yield pd.DataFrame(rows, columns=["path", "sheet_row", "col", "kind", "text"])
 
 

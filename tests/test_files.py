@@ -144,3 +144,44 @@ def test_inventory_ignores_subfolders(spark):
                              ("/landing/b3/ifnc.csv", b"x"), ("/landing/b3/ifncx.csv", b"x")])
     got = rows(quality.b3_inventory(catalog, landed))
     assert got == [("ibovespa", None, "PENDENTE"), ("ifnc", "ifnc.csv", "OK")]
+
+
+def _book(sheet, strings=""):
+    import io
+    import zipfile
+
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet><sheetData>{sheet}</sheetData></worksheet>")
+        z.writestr("xl/sharedStrings.xml", f"<sst>{strings}</sst>")
+    return out.getvalue()
+
+
+def test_damaged_cells_leave_their_neighbours(spark):
+    # Made-up damage: a text number that is none, a row number that is none, and a reference that is none.
+    head = '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+    odd = '<row r="two"><c r="A2" t="s"><v>none</v></c><c r="?"><v>5</v></c></row><row r="3"><c r="A3"><v>6</v></c></row>'
+    good = _book(head + odd, "<si><t>a</t></si><si><r><t>b</t></r><r><t>c</t></r></si>")
+    cut = _book(head + "<row r='2'><c r='A2'><v>1</v></c></rows>")
+    landed = _landed(spark, [("/landing/b3/w.xlsx", good), ("/landing/b3/x.xlsx", cut), ("/landing/b3/y.xlsx", good[:200])])
+    assert rows(WB.workbook_scan(landed), "path", "row_no", "column_name", "cell") == [
+        ("/landing/b3/w.xlsx", 1, "a", None), ("/landing/b3/w.xlsx", 1, "bc", "5"), ("/landing/b3/w.xlsx", 2, "a", "6"), ("/landing/b3/w.xlsx", 2, "bc", None)]
+
+
+def test_large_sheets_are_never_held_as_a_whole():
+    import tracemalloc
+
+    # Made-up sheet of 400,000 cells, about 30 MB as text.
+    n = 100_000
+    sheet = "".join(f'<row r="{i}"><c><v>{i}</v></c><c t="inlineStr"><is><t>some text {i}</t></is></c><c/><c><v>1</v></c></row>' for i in range(1, n + 1))
+    book, broken = _book(sheet), _book(sheet + "<row>")
+    del sheet
+    tracemalloc.start()
+    assert sum(1 for _ in WB._sheet_cells(book)) == 4 * n and sum(1 for _ in WB._sheet_cells(broken)) == 0
+    assert tracemalloc.get_traced_memory()[1] < 20e6
+    tracemalloc.stop()
+
+
+def test_files_of_blank_lines_are_errors(spark):
+    landed = _landed(spark, [("/landing/bcb/blank.csv", b"\n  \n\n"), ("/landing/b3/blank.csv", b"\r\n\r\n"), ("/landing/ibge/head.csv", b"a,b\n\n")])
+    assert rows(quality.coverage_audit(landed), "fonte", "status") == [("B3", "ERRO"), ("BCB", "ERRO"), ("IBGE", "VAZIO")]

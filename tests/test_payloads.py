@@ -99,3 +99,18 @@ def test_bodies_are_never_shuffled_and_copies_count_once(spark):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not [line for line in plan.splitlines() if "Exchange" in line and "body" in line]
         assert len(rows(result)) == (2 if query is P.payload_validation else 1)
+
+
+def test_odd_elements_leave_the_other_rows(spark):
+    # Made-up responses: numbers, text, lists and nulls among the rows, or in place of the labels.
+    df = _payloads_of(spark, ['[{"V":"Valor"},{"V":"1"},5,{"V":"2"},"x",null,[1],{"V":null},{}]', '[7,{"V":"1"}]'])
+    got = P.labelled_payload_scan(df).collect()
+    assert sorted((r.series_id, r.row_no, r.column_name, r.cell) for r in got if r.cell) == [("s0", 1, "Valor", "1"), ("s0", 3, "Valor", "2"), ("s1", 1, "V", "1")]
+    assert [(r.row_no, r.column_pos) for r in got if r.cell is None] == [(7, 0)]
+
+
+def _payloads_of(spark, bodies):
+    import datetime as dt
+
+    schema = "response_id bigint, series_id string, source string, block_no int, http_status int, body string, fetched_at timestamp"
+    return spark.createDataFrame([(i, f"s{i}", "IBGE", None, 200, body, dt.datetime(2026, 7, 1)) for i, body in enumerate(bodies)], schema)

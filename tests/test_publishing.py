@@ -95,18 +95,55 @@ def test_raw_tables_use_labels_and_survive_failures(spark, tmp_dir):
     status = {r.series_id: (r.status, r.n_rows, r.n_columns)
               for r in ingest.ingest_sidra_tables(first, catalog, tmp_dir, os.path.join(tmp_dir, "stage1")).collect()}
     assert status == {"t": ("OK", 2, 2), "u": ("ERRO", 0, 0)}
-    raw = spark.read.parquet(os.path.join(tmp_dir, "raw", "series_id=t"))
+    raw = ingest.read_wide_table(spark, os.path.join(tmp_dir, "raw"), "t")
     assert raw.columns == ["row_no", "Valor", "Mês (Código)"]
     assert rows(raw) == [(1, "1.5", "202001"), (2, "...", "202002")]
     broken = _payloads(spark, [(3, "t", "IBGE", None, 500, "")])
     ingest.ingest_sidra_tables(broken, catalog, tmp_dir, os.path.join(tmp_dir, "stage2")).collect()
-    assert rows(spark.read.parquet(os.path.join(tmp_dir, "raw", "series_id=t"))) == rows(raw)
+    assert rows(ingest.read_wide_table(spark, os.path.join(tmp_dir, "raw"), "t")) == rows(raw)
     selected = ingest.select_sidra_indicators(first, tmp_dir, os.path.join(tmp_dir, "stage3"))
     assert rows(selected, "series_id", "row_no", "valor_numerico") == [("t", 1, 1.5), ("t", 2, None)]
-    table = spark.read.parquet(os.path.join(tmp_dir, "selected", "series_id=t"))
+    table = ingest.read_wide_table(spark, os.path.join(tmp_dir, "selected"), "t")
     assert table.columns == ["row_no", "Valor", "Mês (Código)", "valor_numerico"]
 
 
+def test_tables_of_any_layout_are_written_together(spark, tmp_dir):
+    def jobs_for(n):
+        # Made-up tables; each has a label of its own, a null cell and text that JSON must escape.
+        cells = spark.createDataFrame(
+            [(f"t{i} é/x", 1, row, pos, label, cell) for i in range(n) for row in (1, 2)
+             for pos, (label, cell) in enumerate([("Valor", f"{row}.50"), (f'own "{i}"', None), ("valor", 'a\\b\n"')])],
+            "series_id string, response_id bigint, row_no int, column_pos int, column_name string, cell string")
+        tracker = spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup(f"layouts-{n}", "")
+        ingest.write_wide_tables(cells, os.path.join(tmp_dir, str(n)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        table = ingest.read_wide_table(spark, os.path.join(tmp_dir, str(n)), f"t{n - 1} é/x")
+        assert table.columns == ["row_no", "Valor", f'own "{n - 1}"', "valor 2"]
+        assert rows(table) == [(1, "1.50", None, 'a\\b\n"'), (2, "2.50", None, 'a\\b\n"')]
+        return len(tracker.getJobIdsForGroup(f"layouts-{n}"))
+
+    assert jobs_for(12) == jobs_for(2)
+
+
+def test_export_without_clean_series(spark, tmp_dir):
+    clean = spark.createDataFrame([], "series_id string, obs_date date, value double, position bigint")
+    assert ingest.export_series_csv(clean, tmp_dir).count() == 0
+
+
+def test_responses_that_land_late_are_merged(spark, tmp_dir):
+    import datetime
+
+    # Made-up responses: the one with the largest id lands first.
+    late = [(n, "a", "BCB", 0, 200, f'[{{"data":"0{n}/01/2020","valor":"{n}"}},{{"data":"09/01/2020","valor":"{n}"}}]') for n in (2, 3)]
+    first = [(1, "a", "BCB", 0, 200, '[{"data":"01/01/2020","valor":"1"}]'), (5, "a", "BCB", 0, 200, '[{"data":"09/01/2020","valor":"5"}]')]
+    for landed in (first, first + late, first + late):
+        payloads = _payloads(spark, landed)
+        got = ingest.incremental_series_refresh(spark, payloads, tmp_dir, datetime.datetime(2030, 1, 1))
+        assert rows(got) == rows(cleaning.clean_series(payloads))
+    assert spark.read.parquet(os.path.join(tmp_dir, "merged")).count() == 4
+
+
 def test_runs_with_nothing_to_publish(spark, tmp_dir):
     failed = _payloads(spark, [(1, "a", "BCB", 0, 500, "")])
     status = rows(ingest.ingest_bcb_series(failed, _catalog(spark), tmp_dir), "series_id", "status")

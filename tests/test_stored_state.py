@@ -35,7 +35,7 @@ def test_selection_that_becomes_empty_replaces_the_old_one(spark, tmp_dir):
     sizes = []
     for number, body in enumerate((kept, other)):
         ingest.select_sidra_indicators(_response(spark, number, "desemprego", "IBGE", body), tmp_dir, f"{tmp_dir}/stage{number}")
-        table = spark.read.parquet(f"{tmp_dir}/selected/series_id=desemprego")
+        table = ingest.read_wide_table(spark, f"{tmp_dir}/selected", "desemprego")
         assert table.columns == ["row_no", "Valor", "Variável", "valor_numerico"]
         sizes.append(table.count())
     assert sizes == [1, 0]
@@ -45,7 +45,7 @@ def test_labels_that_differ_in_case_only_become_two_columns(spark, tmp_dir):
     catalog = spark.createDataFrame([("t", "IBGE", "x", "9", "mensal", "feature", None)], CATALOG)
     body = '[{"A":"Valor","B":"valor","C":"row_no"},{"A":"1","B":"2","C":"3"}]'
     ingest.ingest_sidra_tables(_response(spark, 1, "t", "IBGE", body), catalog, tmp_dir, f"{tmp_dir}/stage")
-    table = spark.read.parquet(f"{tmp_dir}/raw/series_id=t")
+    table = ingest.read_wide_table(spark, f"{tmp_dir}/raw", "t")
     assert table.columns == ["row_no", "Valor", "valor 2", "row_no 2"] and rows(table) == [(1, "1", "2", "3")]
 
 
