@@ -21,7 +21,7 @@ SOURCE_ORDER = ["BCB", "IBGE", "B3"]
 REPORT_COLUMNS = ["fonte", "arquivo", "linhas", "colunas", "missing_cells", "status", "message"]
 
 
-def _name_stems(name) -> Column:
+def name_stems(name) -> Column:
     """Every prefix of a file name that ends just before a dot."""
     parts = F.split(name, r"\.")
     return F.transform(
@@ -41,7 +41,7 @@ def b3_inventory(catalog: DataFrame, landed: DataFrame) -> DataFrame:
         "path", file_ops.base_name(F.col("path")).alias("file_name")
     ).filter(F.col("path").rlike(r"^/landing/b3/[^/]+$"))
     stems = files.filter(F.col("file_name").contains(".")).select(
-        "file_name", F.explode(_name_stems(F.col("file_name"))).alias("serie")
+        "file_name", F.explode(name_stems(F.col("file_name"))).alias("serie")
     )
     found = stems.groupBy("serie").agg(F.min("file_name").alias("arquivo_encontrado"))
     expected = catalog.filter(F.col("source") == "B3").select(F.col("series_id").alias("serie")).distinct()

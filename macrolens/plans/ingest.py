@@ -279,6 +279,54 @@ def ingestion_run_summary(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     return b.unionByName(i)
 
 
+# -- repeated refreshes ------------------------------------------------------------------
+
+SERIES_ROWS = "series_id string, obs_date date, value double"
+TABLE_ROWS = "series_id string, row_no int, column_pos int, column_name string, cell string"
+
+
+def refresh_tables(payloads: DataFrame, catalog: DataFrame, store: str) -> DataFrame:
+    """Replace the stored table of every series that loads; the others keep theirs. Returns each series' ``status``."""
+    responses = stored(payload_ops.observation_responses(payloads), "series-responses")
+    clean = stored(cleaning.clean_responses(responses), "clean-series")
+    table_responses, cells = _labelled(payloads)
+    publish_partitions(clean.select("series_id", "obs_date", "value"), f"{store}/series", ["series_id"])
+    dealt = cells.repartition("series_id", F.floor(F.col("row_no") / ROWS_PER_FILE)).drop("response_id")
+    publish_partitions(dealt, f"{store}/tables", ["series_id"])
+    status = bcb_status(responses, catalog, clean).select("series_id", "status")
+    return status.unionByName(ibge_status(table_responses, catalog, cells).select("series_id", "status"))
+
+
+def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Rows of all stored tables: ``series_id``, ``key`` (date or row number) and ``content``."""
+    def read(name, schema):
+        path = f"{store}/{name}"
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+    series = read("series", SERIES_ROWS).select("series_id", F.col("obs_date").cast("string").alias("key"), F.col("value").cast("string").alias("content"))
+    cells = F.sort_array(F.collect_list(F.struct("column_name", "cell")))
+    tables = read("tables", TABLE_ROWS).groupBy("series_id", F.col("row_no").cast("string").alias("key")).agg(F.to_json(cells).alias("content"))
+    return series.unionByName(tables)
+
+
+def refresh_changes(payloads: DataFrame, catalog: DataFrame, store: str) -> DataFrame:
+    """Refresh the stored tables and report what changed in each.
+
+    One row for each API series of the catalog: ``status`` of this refresh, and
+    ``n_added``, ``n_revised``, ``n_removed`` and ``n_same`` rows.
+    """
+    spark = payloads.sparkSession
+    before = stored(_stored_rows(spark, store), "rows-before")
+    status = refresh_tables(payloads, catalog, store)
+    old = before.select("series_id", "key", F.col("content").alias("old"), F.lit(True).alias("was"))
+    new = _stored_rows(spark, store).select("series_id", "key", F.col("content").alias("new"), F.lit(True).alias("is"))
+    both = F.col("was").isNotNull() & F.col("is").isNotNull()
+    same = F.col("old").eqNullSafe(F.col("new"))
+    kinds = {"n_added": F.col("was").isNull(), "n_revised": both & ~same, "n_removed": F.col("is").isNull(), "n_same": both & same}
+    counts = old.join(new, ["series_id", "key"], "full").groupBy("series_id").agg(*[F.count_if(c).alias(name) for name, c in kinds.items()])
+    return status.join(counts, "series_id", "left").select("series_id", "status", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in kinds])
+
+
 # -- files ----------------------------------------------------------------------------
 
 def ingest_market_exports(landed: DataFrame, out_dir: str) -> DataFrame:

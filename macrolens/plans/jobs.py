@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from macrolens.functions.text import fold_text as _fold
 from macrolens.operators import cleaning, selection
+from macrolens.operators import integrated as integrated_ops
 from macrolens.operators import models as model_ops
 from macrolens.operators import quality as quality_ops
 from macrolens.operators import regional as regional_ops
@@ -26,8 +27,8 @@ from macrolens.operators import sectors as sector_ops
 from macrolens.operators import timeseries as ts_ops
 from macrolens.operators import trades as trade_ops
 from macrolens.plans import ingest as ingest_ops
-from macrolens.plans.storage import stored
-from macrolens.session import shared_dir
+from macrolens.plans.storage import replace_table, stored
+from macrolens.session import new_run_dir, shared_dir
 from macrolens.session import output_dir as _output_dir
 from macrolens.sources import catalog as catalog_ops
 from macrolens.sources import files as file_ops
@@ -38,6 +39,8 @@ from macrolens.tables import read_table
 
 # End of the requested range in a full run.
 RUN_END = dt.date(2026, 6, 30)
+# Catalog name of the benchmark index.
+BENCHMARK_SERIES = "ibovespa"
 
 
 def _payloads(spark, data_dir):
@@ -596,6 +599,44 @@ def incremental_series_refresh_job(spark: SparkSession, data_dir: str) -> DataFr
     return ingest_ops.incremental_series_refresh(spark, _payloads(spark, data_dir), state, INCREMENTAL_CUTOFF)
 
 
+def _nth_smallest(ids: DataFrame, n: int) -> int | None:
+    """The ``n``-th smallest (from 1) of distinct numbers, from counts of ever smaller ranges."""
+    column = ids.columns[0]
+    low, high = ids.agg(F.min(column), F.max(column)).first()
+    while low is not None and low < high:
+        width = (high - low) // 1_000 + 1
+        ranges = ids.filter(F.col(column).between(low, high)).groupBy(F.floor((F.col(column) - low) / width).alias("at")).count().orderBy("at").collect()
+        for r in ranges:
+            if n <= r["count"]:
+                low, high = low + r["at"] * width, min(high, low + (r["at"] + 1) * width - 1)
+                break
+            n -= r["count"]
+    return low
+
+
+def repeated_refresh_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all API series with the older half of the responses, then with all, and report what the second run changed."""
+    payloads, catalog = _payloads(spark, data_dir), _catalog(spark, data_dir)
+    ids = payloads.select("response_id").distinct()
+    last = _nth_smallest(ids, (ids.count() + 1) // 2)
+    # A store of its own, as the first run must not see an earlier call's tables.
+    store = new_run_dir(spark, "refreshed-series")
+    ingest_ops.refresh_tables(payloads.filter(F.col("response_id") <= F.lit(last)), catalog, store)
+    return ingest_ops.refresh_changes(payloads, catalog, store)
+
+
+def integrated_monthly_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every catalogued series of all sources at monthly frequency as one table."""
+    landed = _landed(spark, data_dir)
+    exports = stored(file_ops.market_export_observations(landed), "market-exports")
+    rows = integrated_ops.integrated_monthly_dataset(
+        _catalog(spark, data_dir), _clean(spark, data_dir), _cells(spark, data_dir), exports, _benchmark(spark, data_dir), BENCHMARK_SERIES
+    )
+    out = _out(spark, "integrated_monthly_dataset", data_dir)
+    replace_table(rows, f"{out}/dataset")
+    return spark.read.schema(rows.schema).parquet(f"{out}/dataset")
+
+
 # -- streaming ----------------------------------------------------------------------------
 
 
