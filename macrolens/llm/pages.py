@@ -31,6 +31,8 @@ NAMES = frozenset(
     "comment comments disqus replies related recommended widget toolbar pagination pager skip".split())
 #: Those of texts by readers or about other pages, which are often longer than the article.
 OTHER_TEXTS = frozenset("comment comments disqus replies related recommended".split())
+#: Elements and names of what frames a page's article.
+FRAME = frozenset("nav footer header menu navbar navigation sidebar masthead breadcrumb breadcrumbs".split())
 ARTICLE = frozenset(("article", "main"))
 #: A start tag of a block ends an open element of these kinds.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -51,13 +53,18 @@ class Blocks(HTMLParser):
         self.open: list[tuple[str, int, bool]] = [("page", 0, False)]
         #: Elements that are left out unless they enclose the article, and whether they hold other texts.
         self.doubtful: dict[int, bool] = {}
+        #: Elements around each part of the page's frame.
+        self.frames: list[tuple[int, ...]] = []
         self.parts: list[str] = []
         self.inside = 0
+        #: Inline elements with doubtful names, and whether the block has text outside them.
+        self.named: set[int] = set()
+        self.plain = False
 
     def end_block(self) -> None:
-        if self.parts and (text := " ".join("".join(self.parts).split())):
+        if self.plain and (text := " ".join("".join(self.parts).split())):
             self.blocks.append((text, self.inside, tuple(n for tag, n, _ in self.open if tag not in INLINE)))
-        self.parts, self.inside = [], 0
+        self.parts, self.inside, self.plain = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.inside += 1
@@ -73,16 +80,20 @@ class Blocks(HTMLParser):
                 self.open.pop()
         out = self.open[-1][2] or tag in LEFT_OUT or tag == "header" and not any(t in ARTICLE for t, _, _ in self.open)
         number, doubtful = len(self.tags), tag == "form"
-        given = {}
+        given, names = {}, []
         if not out and tag not in ("html", "body", "article", "main"):
             given = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden", "style")}
             if given:
                 names = _NAME.findall(" ".join(given.get(k, "") for k in ("class", "id", "role")))
                 doubtful = doubtful or bool(NAMES.intersection(names))
-                out = doubtful and tag in INLINE or "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
+                out = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
         if out and not self.open[-1][2]:
             self.end_block()
-        if doubtful and not out:
+        if not self.open[-1][2] and FRAME.intersection((tag, *names)):
+            self.frames.append(tuple(n for _, n, _ in self.open))
+        if doubtful and not out and tag in INLINE:
+            self.named.add(number)
+        elif doubtful and not out:
             self.doubtful[number] = bool(given) and bool(OTHER_TEXTS.intersection(names))
         self.tags[number] = tag
         self.open.append((tag, number, out))
@@ -104,6 +115,7 @@ class Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.parts.append(data)
+            self.plain = self.plain or not data.isspace() and not (self.named and any(n in self.named for _, n, _ in self.open))
 
 
 def running_text(ratios: list[float]) -> list[bool]:
@@ -171,8 +183,12 @@ def main_text(html: str | None) -> str:
     outer = [n for n in path[: path.index(best) + 1] if parser.tags[n] in ARTICLE]
     if outer:
         best = outer[-1]
-    elif parser.tags[best] in SELF_CLOSING or re.fullmatch("h[1-6]|pre|blockquote", parser.tags[best]):
-        best = path[path.index(best) - 1]
+    else:
+        if parser.tags[best] in SELF_CLOSING or re.fullmatch("h[1-6]|pre|blockquote", parser.tags[best]):
+            best = path[path.index(best) - 1]
+        # The outermost element around it that adds no part of the page's frame.
+        framed = [sum(n in around for around in parser.frames) for n in path]
+        best = path[framed.index(framed[path.index(best)])]
     return "\n".join(text for text, _, path in blocks if best in path)
 
 
