@@ -104,5 +104,6 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_
     """
     taken = written(mix(docs, weights, most).where("taken > 0 and doc_id is not null").select(
         "doc_id", (F.col("taken") / F.col("size")).cast("int").alias("mix_times")).distinct(), "mix-taken")
-    chosen = docs.join(with_small(taken, taken.count()), "doc_id")
-    return chosen.withColumn("mix_time", F.explode(F.sequence(F.lit(1), "mix_times"))).select(docs.columns)
+    # Packed, so that columns of any name pass through.
+    chosen = docs.select("doc_id", F.struct("*").alias("document")).join(with_small(taken, taken.count()), "doc_id")
+    return chosen.select("document", F.explode(F.sequence(F.lit(1), "mix_times"))).select("document.*")

@@ -165,6 +165,13 @@ def score(docs: DataFrame, model: FactorisationMachine, keep: list[str]) -> Data
     return chosen.mapInArrow(scan, f"{fields}, score double")
 
 
+def accepted(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
+    """The rows of ``docs`` that score at least ``ACCEPTED``, whatever their columns are called."""
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    renamed = docs.toDF(*names).withColumn("text", F.col(names[docs.columns.index("text")]))
+    return score(renamed, model, names).where(F.col("score") >= ACCEPTED).select(names).toDF(*docs.columns)
+
+
 def held_out():
     """Whether a document is kept from training, to measure the model on it: one in four by its id's CRC-32."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -26,7 +26,9 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Words that make the strings around them sensitive.
 SENSITIVE = ("passw", "passphrase", "secret", "token", "apikey", "api_key", "api key", "credential", "private_key", "private key", "bearer", "authorization", "signature")
 _CONTEXT = re.compile(f"(?:{'|'.join(SENSITIVE)})", re.IGNORECASE | re.ASCII)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Characters of the shortest string that can be novel.
+LEAST_CHARS = 16
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_CHARS)
 #: Characters on each side of a sensitive word that hold candidates, and of a candidate that may explain it.
 SURROUNDINGS = 2_048
 #: Marginal compressed bytes for each character, from which a string is reported. Random base64 takes 0.75, random hexadecimal 0.5.
@@ -51,6 +53,12 @@ def marginal_bytes(candidate: str, before: str, after: str) -> int:
     return len(primed.compress(candidate.encode())) - len(primed.compress(b""))
 
 
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether what stands around a string leaves most of it unexplained."""
+    cost = marginal_bytes(text[start:end], text[max(0, start - SURROUNDINGS) : start], text[end : end + SURROUNDINGS])
+    return cost >= NOVEL * (end - start)
+
+
 def spans(text: str) -> list[tuple[int, str, int]]:
     """Start, kind and end (exclusive, in code points) of every secret, in order."""
     lowered, found = text.lower(), []
@@ -60,25 +68,38 @@ def spans(text: str) -> list[tuple[int, str, int]]:
         found += [(m.start(), "access", m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in _HEX.finditer(text)]
     if any(word in lowered for word in SENSITIVE):
-        base = list(found)
         contexts = [m.span() for m in _CONTEXT.finditer(text)]
-        # Candidates lie between sensitive words, near the one before or the one after.
-        for (_, low), (high, _) in zip([(0, None), *contexts], [*contexts, (None, 0)]):
-            for m in _CANDIDATE.finditer(text, low or 0, len(text) if high is None else high):
-                start, end = m.span()
-                near = low is not None and start <= low + SURROUNDINGS or high is not None and end >= high - SURROUNDINGS
-                if not near or any(a < end and start < b for a, _, b in base):
-                    continue
-                cost = marginal_bytes(m[0], text[max(0, start - SURROUNDINGS) : start], text[end : end + SURROUNDINGS])
-                if cost >= NOVEL * len(m[0]):
-                    found.append((start, "novel", end))
+        known, ends = sorted((start, end) for start, _, end in found), []
+        for start, end in known:
+            ends.append(max(end, ends[-1] if ends else 0))
+        before = after = 0
+        # Candidates, sensitive words and known spans are all in order, so each list is walked through once.
+        for m in _CANDIDATE.finditer(text):
+            start, end = m.span()
+            while before < len(contexts) and contexts[before][1] < start - SURROUNDINGS:
+                before += 1
+            if before == len(contexts):
+                break
+            while after < len(known) and known[after][0] < end:
+                after += 1
+            if contexts[before][0] > end + SURROUNDINGS or after and ends[after - 1] > start:
+                continue
+            if is_novel(text, start, end):
+                found.append((start, "novel", end))
+                continue
+            # A key may be joined to the word that names it.
+            inner = [c.span() for c in _CONTEXT.finditer(text, start, end)]
+            for (_, low), (high, _) in zip([(0, start), *inner], [*inner, (end, 0)]) if inner else []:
+                if high - low >= LEAST_CHARS and is_novel(text, low, high):
+                    found.append((low, "novel", high))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``found`` (array of ``start``, ``kind``, ``end``) for every document, whole texts.
 
-    One row per input row; null and empty texts have an empty array.
+    One row per input row, repeated ones too; null and empty texts have an empty
+    array, and an empty table gives no rows.
     """
     def scan(batches: Iterator) -> Iterator:
         import pyarrow as pa
