@@ -9,7 +9,6 @@ earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from macrolens.llm import decontaminate, mixing, quality, simhash, tokens
 from macrolens.llm.queries import END_ID, tokenizer_json
@@ -21,7 +20,7 @@ from macrolens.tables import read_table
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the folder's ``labels``."""
     model = quality.fit(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score(docs, model, docs.columns).where(F.col("score") >= quality.ACCEPTED).select(docs.columns)
+    return quality.accepted(docs, model)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
