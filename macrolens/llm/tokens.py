@@ -75,7 +75,8 @@ def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]
         for text in texts:
             try:
                 text.encode("latin-1")
-                text = text.lower()
+                # In lower case, "<|EndOfText|>" would look like a special token.
+                text = text if "<|" in text else text.lower()
             except UnicodeEncodeError:
                 pass
             split.append(text.replace("\n", " ").split(" "))
