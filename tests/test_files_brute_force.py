@@ -138,11 +138,11 @@ def test_coverage_audit(spark, folder):
         if len(data) == 0 or lower.endswith(".xls"):
             result = None
         elif lower.endswith(".xlsx"):
-            cells = _sheet_cells(path, data)
-            head = {c for _, r, c, _, _ in cells if r == 1}
+            cells = list(_sheet_cells(data))
+            head = {c for r, c, _, _ in cells if r == 1}
             if head:
-                rows = {r for _, r, c, _, _ in cells if r > 1}
-                filled = sum(1 for _, r, c, _, t in cells if r > 1 and c in head and t not in (None, "") and t not in NA_TOKENS)
+                rows = {r for r, c, _, _ in cells if r > 1}
+                filled = sum(1 for r, c, _, t in cells if r > 1 and c in head and t not in (None, "") and t not in NA_TOKENS)
                 result = (len(rows), len(head), len(rows) * len(head) - filled)
         elif fonte in ("BCB", "IBGE"):
             text = _utf8(data)

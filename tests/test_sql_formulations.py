@@ -88,9 +88,9 @@ def _jobs():
         "sector_turnover_monthly": (lambda s, d: sectors.sector_turnover_monthly(trades.daily_vwap(effective(s, d)), t(s, d, "tickers")),
                                     sectors.SECTOR_TURNOVER_SQL, 2),
         "rolling_sector_volatility": (lambda s, d: sectors.rolling_sector_volatility(index(s, d)), sectors.ROLLING_VOLATILITY_SQL, 2),
-        "bcb_status": (lambda s, d: ingest.bcb_status(t(s, d, "payloads").filter("source = 'BCB'"), t(s, d, "series_catalog"),
+        "bcb_status": (lambda s, d: ingest.bcb_status(payloads.observation_responses(t(s, d, "payloads")), t(s, d, "series_catalog"),
                                                      clean(s, d)).drop("error_reason"), ingest.INGEST_BCB_SERIES_SQL, 1),
-        "ibge_status": (lambda s, d: ingest.ibge_status(t(s, d, "payloads"), t(s, d, "series_catalog"), cells(s, d)).drop("error_reason"),
+        "ibge_status": (lambda s, d: ingest.ibge_status(payloads.labelled_responses(t(s, d, "payloads")), t(s, d, "series_catalog"), cells(s, d)).drop("error_reason"),
                         ingest.INGEST_SIDRA_TABLES_SQL, 1),
         "ingestion_run_summary": (lambda s, d: ingest.ingestion_run_summary(t(s, d, "payloads"), t(s, d, "series_catalog")),
                                   ingest.INGESTION_RUN_SUMMARY_SQL, 1),
