@@ -48,7 +48,7 @@ def word_encoder(tokenizer, id_bytes: int) -> Callable[[list[str]], list[bytes]]
     kind = np.dtype("<u2" if id_bytes == 2 else "<u4")
     ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
     ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-    known: dict[str, bytes] = lasting(f"words of {hashlib.sha256(tokenizer.to_str().encode()).hexdigest()}")
+    known: dict[str, bytes] = lasting(f"{id_bytes}-byte words of {hashlib.sha256(tokenizer.to_str().encode()).hexdigest()}")
 
     def learn(words: list[str]) -> None:
         # Words of letters are encoded together, which is faster; each ends with a token that says so.
