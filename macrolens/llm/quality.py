@@ -129,16 +129,36 @@ def fit(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
 
     # The sample has a fixed bound, so it can be sent to every task.
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id").select("quality", "text")
-    found = texts.mapInArrow(describe, "quality int, number binary, value binary").limit(2 * TRAIN_DOCS).toPandas()
-    found = found.sort_values(["quality", "number", "value"], ignore_index=True)
-    good, n = int((found.quality == 1).sum()), len(found)
-    model = FactorisationMachine(WORD_BUCKETS + LEVELS * len(STATISTICS), min(0.98, (good + 1) / (n + 1)) if n else 0.98)
-    if n:
+    described = texts.mapInArrow(describe, "quality int, number binary, value binary").limit(2 * TRAIN_DOCS)
+
+    def train(frames: Iterator) -> Iterator:
+        import pandas as pd
+
+        frames = list(frames)
+        found = pd.concat(frames) if frames else pd.DataFrame()
+        if not len(found):
+            return
+        found = found.sort_values(["quality", "number", "value"], ignore_index=True)
+        good, n = int((found.quality == 1).sum()), len(found)
+        model = _untrained((good + 1) / (n + 1))
         rows = [(np.frombuffer(i, np.int32), np.frombuffer(v, np.float32)) for i, v in zip(found.number, found.value)]
         model.fit(rows, found.quality.to_numpy(np.float32))
+        yield pd.DataFrame({"good": [(good + 1) / (n + 1)], "weights": [model.table.tobytes()]})
+
+    # One task trains on the bounded sample, so that the driver holds the weights only.
+    trained = described.coalesce(1).mapInPandas(train, "good double, weights binary").first()
+    if trained is None:
+        return _untrained(1.0)
+    model = _untrained(trained.good)
+    model.table = np.frombuffer(trained.weights, np.float32).reshape(model.table.shape).copy()
     return model
 
 
+def _untrained(good: float) -> FactorisationMachine:
+    """A model that gives every text the share of good ones, or a little less than certainty."""
+    return FactorisationMachine(WORD_BUCKETS + LEVELS * len(STATISTICS), min(0.98, good))
+
+
 def score(docs: DataFrame, model: FactorisationMachine, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of every document beside its ``score`` between 0 and 1.
 
