@@ -1,158 +1,279 @@
-"""Removing passages that documents share, by overlapping pairs of lines.
-
-Texts are cut into short lines at line breaks and after punctuation; long lines
-are cut again after words that a hash chooses, so a passage is cut alike wherever
-it stands, but for its first and last line. Every pair of neighbouring lines that
-occurs in several places is found by hash over the whole corpus. Overlapping pairs
-join to runs, which reach as far as whole lines are shared. A run is removed
-everywhere but in its first document if it has enough words. Pairs count as equal
-only if the bytes of their lines are.
+"""Removing passages that documents share, by content-defined chunks of lines.
+
+Copies of a text often break its lines elsewhere, so texts are first wrapped anew into
+short lines, which end after words that a hash chooses. A rolling hash over the hashes of neighbouring lines ends a chunk wherever
+it is smaller than just before and after, so a passage is cut alike wherever it
+stands. Chunks that occur several times in the corpus are compared with the text of
+their first document and grow into the lines around them as far as both texts agree.
+What then has enough words is removed everywhere but in the first document.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolens.llm.tables import slices, with_small, written
+from macrolens.llm.tables import slices, written
 
-_LINE = re.compile(r"[^.,;:!?\n]*[.,;:!?\n]*\s*")
-#: Lines of more words are cut after one in so many of their words.
-LONG_LINE, WORDS_PER_PART = 8, 4
-#: Words from which a run of repeated lines is a passage.
+#: Words from which repeated text is a passage.
 LEAST_WORDS = 20
-_WORD = re.compile(r"\S+\s*")
-_MIX = 0x9E37_79B9_7F4A_7C15
+#: Words in a row that must agree with one place. Common phrases that happen to follow each other have fewer.
+SURE_WORDS = 10
+#: Chunks on each side into which one can grow. Near its ends a passage may be cut once more in one text than in another.
+CONTEXT = 2
+#: White space that separates words.
+SPACE = b" \t\n\v\f\r"
+_BASE, _MIX = 0x9E37_79B9_7F4A_7C15, 0xD6E8_FEB8_6659_FD93
+_BLOCK = 1 << 17
+_WORD = re.compile(rb"\S+")
 
 
-def lines_of(text: str | None) -> list[str]:
-    """Short lines of a text, with the white space after them; joined they give the text."""
-    from zlib import crc32
+class Chunks(NamedTuple):
+    """Chunks of several texts in order: the number of their text, their first and last byte and their hash."""
 
-    found = []
-    for line in _LINE.findall(text or ""):
-        if line.count(" ") < LONG_LINE:
-            found.append(line)
-            continue
-        part = ""
-        for word in _WORD.findall(line) if line[0] > " " else re.findall(r"\s*\S+\s*|\s+", line):
-            part += word
-            if crc32(word.strip().encode("utf-8", "replace")) % WORDS_PER_PART == 0:
-                found.append(part)
-                part = ""
-        found.append(part)
-    return [line for line in found if line]
-
-
-def pair_hashes(lines: list[str]):
-    """A hash of every line and the next one, as signed 64-bit integers; white space around lines doesn't count."""
+    text: object
+    start: object
+    end: object
+    hash: object
+
+
+def range_hashes(values, starts, ends):
+    """64-bit hashes of ``values[start:end]`` for ascending ranges; equal ranges have equal hashes wherever they stand."""
+    import numpy as np
+
+    found, at, powers = np.empty(len(starts), np.uint64), 0, np.empty(0, np.uint64)
+    while at < len(starts):
+        stop = max(at + 1, int(np.searchsorted(starts, starts[at] + _BLOCK)))
+        low, high = int(starts[at]), int(ends[stop - 1])
+        if high - low > len(powers):
+            size = max(high - low, min(2 * _BLOCK, int(ends[-1]) - low))
+            powers = np.cumprod(np.full(size, _BASE, np.uint64))
+            inverse = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum((values[low:high].astype(np.uint64) + np.uint64(1)) * powers[: high - low], out=sums[1:])
+        first = starts[at:stop] - low
+        found[at:stop] = (sums[ends[at:stop] - low] - sums[first]) * inverse[first]
+        at = stop
+    for shift in (32, 29):
+        found = (found ^ (found >> np.uint64(shift))) * np.uint64(_MIX)
+    return found ^ (found >> np.uint64(32))
+
+
+def chunks_of(data, offsets) -> Chunks:
+    """Cut texts into chunks; text ``i`` is ``data[offsets[i]:offsets[i + 1]]``. Texts without words have none."""
     import numpy as np
-    import xxhash
 
-    digest = xxhash.xxh3_64_intdigest
-    own = np.array([digest(line.strip().encode("utf-8", "replace")) for line in lines], np.uint64)
-    return (own[:-1] * np.uint64(_MIX) + own[1:]).view(np.int64)
+    is_space = np.zeros(256, bool)
+    is_space[list(SPACE)] = True
+    space = is_space[data]
+    first, last = ~space, ~space
+    first[1:] &= space[:-1]
+    last[:-1] &= space[1:]
+    filled = offsets[1:] > offsets[:-1]
+    for edge, ends in ((offsets[:-1][filled], first), (offsets[1:][filled] - 1, last)):
+        ends[edge] = ~space[edge]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    if not len(starts):
+        return Chunks(*[np.empty(0, np.int64)] * 3, np.empty(0, np.uint64))
+    text = np.searchsorted(offsets, starts, side="right") - 1
+
+    words = range_hashes(data, starts, ends)
+    closes = words >> np.uint64(63) == 1
+    closes[:-1] |= text[1:] != text[:-1]
+    closes[-1] = True
+    line_ends = np.flatnonzero(closes) + 1
+    line_starts = np.append(0, line_ends[:-1])
+
+    lines, text = range_hashes(words, line_starts, line_ends), text[line_starts]
+    opens = np.append(True, text[1:] != text[:-1])
+    rolling = lines.copy()
+    rolling[1:] += lines[:-1] * np.uint64(_BASE)
+    rolling[opens] = np.iinfo(np.uint64).max
+    cut = np.append(opens[1:], True)
+    cut[1:-1] |= (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:])
+    chunk_ends = np.flatnonzero(cut) + 1
+    chunk_starts = np.append(0, chunk_ends[:-1])
+    return Chunks(text[chunk_starts], starts[line_starts[chunk_starts]], ends[line_ends[chunk_ends - 1] - 1], range_hashes(lines, chunk_starts, chunk_ends))
+
+
+def _buffers(column):
+    """The bytes of a binary Arrow column and where each value starts."""
+    import numpy as np
+    import pyarrow as pa
+
+    _, offsets, data = column.buffers()
+    kind = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    offsets = np.frombuffer(offsets, kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
+def _neighbours(chunks: Chunks):
+    """For each chunk 32 bits of the hash of the chunk before and after it; 0 at both ends of a text."""
+    import numpy as np
+
+    short, same = chunks.hash.astype(np.uint32).view(np.int32), chunks.text[1:] == chunks.text[:-1]
+    before, after = np.zeros((2, len(short)), np.int32)
+    before[1:], after[:-1] = np.where(same, short[:-1], 0), np.where(same, short[1:], 0)
+    return before, after
+
 
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """Each document's different chunks, how often it has them and what surrounds their first place."""
 
-def _pairs(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator) -> Iterator:
+        import numpy as np
         import pyarrow as pa
 
         for batch in slices(batches):
-            hashes = [pair_hashes(lines_of(text)) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.list_(pa.int64()))], ["doc_id", "hashes"])
+            chunks = chunks_of(*_buffers(batch.column(1)))
+            before, after = _neighbours(chunks)
+            ids = batch.column(0).to_numpy()
+            _, at, n = np.unique(chunks.hash + chunks.text.astype(np.uint64) * np.uint64(_MIX), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (ids[chunks.text[at]], chunks.hash[at].view(np.int64), n.astype(np.int32), before[at], after[at])],
+                ["doc_id", "hash", "n", "before", "after"])
+
+    return docs.where("doc_id is not null").mapInArrow(scan, "doc_id long, hash long, n int, before int, after int")
+
+
+def _first_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of repeated chunks in their first document, with the ``CONTEXT`` chunks on both sides."""
+
+    def scan(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+
+        names = ["hash", "first", "first_before", "first_after", "left", "own", "right"]
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        for batch in slices(batches):
+            data, offsets = _buffers(batch.column(1))
+            chunks = chunks_of(data, offsets)
+            before, after = _neighbours(chunks)
+            bounds = np.searchsorted(chunks.text, np.arange(batch.num_rows + 1))
+            rows = []
+            for i, doc_id in enumerate(batch.column(0).to_pylist()):
+                low, high = bounds[i], bounds[i + 1]
+                hashes, at = np.unique(chunks.hash[low:high].view(np.int64), return_index=True)
+                for k in (low + at[np.isin(hashes, batch.column(2)[i].values.to_numpy())]).tolist():
+                    start, end = chunks.start[k], chunks.end[k]
+                    left = data[chunks.start[max(k - CONTEXT, low)] : start].tobytes()
+                    right = data[end : chunks.end[min(k + CONTEXT, high - 1)]].tobytes()
+                    rows.append((chunks.hash[k].view(np.int64), doc_id, before[k], after[k], left, data[start:end].tobytes(), right))
+            columns = list(zip(*rows)) or [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, hashes array<long>")
+    found = docs.join(wanted, "doc_id").select("doc_id", "text", "hashes").mapInArrow(
+        scan, "hash long, first long, first_before int, first_after int, left binary, own binary, right binary")
+    return found.dropDuplicates(["hash"])
 
 
-def remove_passages(text: str, repeated: set[int], first_here: set[int]) -> tuple[str, int, bool, list[tuple[int, bytes]]]:
-    """A text without its repeated passages.
+def agreeing(text: bytes, at: int, context: bytes) -> int:
+    """The end of the words that ``text`` has from ``at`` on and that ``context`` starts with too."""
+    for here, there in zip(_WORD.finditer(text, at), context.split()):
+        if here.group() != there:
+            break
+        at = here.end()
+    return at
 
-    ``repeated`` holds hashes of pairs that occur elsewhere too, ``first_here`` those
-    whose first document this is. Returns the text, the characters removed, whether
-    the document holds a shared passage at all, and the bytes of its pairs to compare.
+
+def shared_spans(text: bytes, places: list[tuple[int, int, int]], doc_id: int, known: dict[int, dict]) -> list[tuple[int, int, set[int]]]:
+    """Passages of a text that stand elsewhere before: start, end and the documents that keep them.
+
+    ``places`` are the start, end and hash of the text's chunks, ``known`` the first
+    occurrence of the repeated ones. Where a side of it is null, the next chunk there
+    is the same in both texts.
     """
-    lines = lines_of(text)
-    hashes = pair_hashes(lines).tolist()
-    starts = [0, *accumulate(map(len, lines))]
-    kept, last, removed, shares, compared, seen = [], 0, 0, False, [], set()
-
-    def enough(low: int, high: int) -> bool:
-        return len(text[starts[low] : starts[high]].split()) >= LEAST_WORDS
-
-    for shared, run in groupby(range(len(hashes)), key=lambda i: hashes[i] in repeated):
-        run = list(run)
-        # The last pair ends with the line after it.
-        low, high = run[0], run[-1] + 2
-        if not shared or not enough(low, high):
+    matches: list[dict | None] = []
+    seen = set()
+    for low, high, value in places:
+        first, own = known.get(value), text[low:high]
+        if first and first["first"] == doc_id and value not in seen:
+            seen.add(value)
+            first = None
+        matches.append(first if first and (own == first["own"] or own.split() == first["own"].split()) else None)
+
+    def words(low: int, high: int) -> int:
+        return len(text[low:high].split())
+
+    spans: list[tuple[int, int, set[int]]] = []
+    backwards = text[::-1]
+    for k, first in enumerate(matches):
+        if not first:
+            continue
+        low, high, _ = places[k]
+        if first["right"] is not None:
+            high = agreeing(text, high, first["right"])
+        elif k + 1 < len(places) and matches[k + 1]:
+            high = places[k + 1][1]
+        if first["left"] is not None:
+            low = len(text) - agreeing(backwards, len(text) - low, first["left"][::-1])
+        elif k and matches[k - 1]:
+            low = places[k - 1][0]
+        if words(low, high) < SURE_WORDS:
             continue
-        shares, earlier = True, [False] * (high - low)
-        for i in run:
-            compared.append((hashes[i], f"{lines[i].strip()}\n{lines[i + 1].strip()}".encode("utf-8", "replace")))
-            if hashes[i] not in first_here or hashes[i] in seen:
-                earlier[i - low] = earlier[i - low + 1] = True
-            seen.add(hashes[i])
-        # A passage that starts here may hold a short phrase known from before, which stays with it.
-        for known, part in groupby(range(low, high), key=lambda i: earlier[i - low]):
-            part = list(part)
-            if known and enough(part[0], part[-1] + 1):
-                start = max(last, starts[part[0]])
-                end = starts[part[-1]] + len(lines[part[-1]].rstrip())
-                kept.append(text[last:start])
-                removed, last = removed + end - start, end
-    return "".join(kept) + text[last:], removed, shares, compared
-
-
-def _clean(docs: DataFrame, marks: DataFrame, n_marks: int) -> DataFrame:
+        sources = {first["first"]}
+        while spans and low < spans[-1][1]:
+            start, end, more = spans.pop()
+            low, high, sources = min(start, low), max(end, high), sources | more
+        spans.append((low, high, sources))
+    return [span for span in spans if words(*span[:2]) >= LEAST_WORDS]
+
+
+def _clean(docs: DataFrame, marks: DataFrame) -> DataFrame:
     def scan(batches: Iterator) -> Iterator:
+        import numpy as np
         import pyarrow as pa
 
-        kind = pa.list_(pa.struct([("hash", pa.int64()), ("lines", pa.binary())]))
         for batch in slices(batches):
             out = []
-            for text, repeated, first in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
-                if repeated:
-                    new, removed, shares, compared = remove_passages(text or "", set(repeated), set(first))
-                    out.append((new, removed, shares, [{"hash": h, "lines": c} for h, c in compared]))
-                else:
-                    out.append((text or "", 0, False, []))
-            columns = list(zip(*out)) or [[]] * 4
+            for doc_id, text, known in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                kept, last, removed, sources = [], 0, 0, set()
+                if known:
+                    chunks = chunks_of(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+                    places = list(zip(chunks.start.tolist(), chunks.end.tolist(), chunks.hash.view(np.int64).tolist()))
+                    for low, high, firsts in shared_spans(text, places, doc_id, {k["hash"]: k for k in known}):
+                        kept.append(text[last:low])
+                        removed, last = removed + len(text[low:high].decode("utf-8", "replace")), high
+                        sources |= firsts
+                out.append((b"".join(kept) + text[last:], removed, sorted(sources)))
+            columns = list(zip(*out)) or [[]] * 3
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.bool_()), pa.array(columns[3], kind)],
-                ["doc_id", "text", "removed_chars", "shares_passage", "compared"])
+                [batch.column(0), pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64()))],
+                ["doc_id", "text", "removed_chars", "sources"])
 
-    joined = docs.join(with_small(marks, n_marks * 8), "doc_id", "left").select("doc_id", "text", "repeated", "first_here")
-    return joined.mapInArrow(scan, "doc_id long, text string, removed_chars long, shares_passage boolean, compared array<struct<hash: long, lines: binary>>")
+    joined = docs.join(marks, "doc_id", "left").select("doc_id", "text", "known")
+    return joined.mapInArrow(scan, "doc_id long, text binary, removed_chars long, sources array<long>")
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Every document without the passages that an earlier document (by ``doc_id``) has too.
 
     Returns ``doc_id``, the remaining ``text``, ``removed_chars`` and
-    ``shares_passage``, which is also true for the first document of a passage. One
-    row per input row; null texts count as empty. A passage repeated inside one
-    document stays once. Rows without ``doc_id`` are left unchanged, and rows that
-    repeat an id count as one document.
+    ``shares_passage``, which is also true for the document that keeps a passage. One
+    row per input row, none for an empty table; null texts count as empty. A passage
+    repeated inside one document stays once; a run of one repeated word is never cut,
+    so it counts as repeated only where an equal run stands before. Rows without ``doc_id`` are left
+    unchanged, and rows that repeat an id count as one document.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    cut = written(_pairs(docs), "passages-pairs")
-    each = cut.where("doc_id is not null").select("doc_id", F.explode("hashes").alias("hash"))
-    repeated = each.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    repeated = written(repeated.select("hash", "first"), "passages-repeated")
-    different: list[int] = []
-    while True:
-        # A pair that very many documents share is a large key; adaptive execution splits it in this join.
-        known = each.join(repeated.where(~F.col("hash").isin(different)) if different else repeated, "hash")
-        here = F.when(F.col("first") == F.col("doc_id"), F.col("hash"))
-        marks = written(known.groupBy("doc_id").agg(F.collect_set("hash").alias("repeated"), F.collect_set(here).alias("first_here")), "passages-marks")
-        cleaned = written(_clean(docs, marks, marks.count()), "passages-cleaned")
-        # Byte comparison: equal hashes must come with one distinct pair of lines.
-        pairs = cleaned.select(F.explode("compared").alias("c")).select("c.hash", "c.lines").distinct()
-        more = [r["hash"] for r in pairs.groupBy("hash").count().where("count > 1").select("hash").collect()]
-        if not more:
-            return cleaned.drop("compared")
-        different += more
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
+    chunks = _occurrences(docs)
+    repeated = chunks.groupBy("hash").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id")).where("n > 1")
+    wanted = written(repeated.groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")), "passages-wanted")
+    first = written(_first_texts(docs, wanted), "passages-first")
+    # A chunk that very many documents share is a large key; adaptive execution splits it in this join.
+    later = chunks.join(first, "hash").where("doc_id != first or n > 1")
+
+    def unless_same(side: str, here: str, there: str):
+        # Equal neighbours are chunks of their own, so nothing is left to grow into.
+        return F.when((F.col("n") > 1) | (F.col(here) != F.col(there)), F.col(side)).alias(side)
+
+    known = F.struct("hash", "first", "own", unless_same("left", "before", "first_before"), unless_same("right", "after", "first_after"))
+    cleaned = written(_clean(docs, later.groupBy("doc_id").agg(F.collect_list(known).alias("known"))), "passages-cleaned")
+    keeps = cleaned.select(F.explode("sources").alias("doc_id")).distinct().withColumn("keeps", F.lit(True))
+    shares = (F.size("sources") > 0) | F.coalesce("keeps", F.lit(False))
+    return cleaned.join(keeps, "doc_id", "left").select("doc_id", F.col("text").cast("string").alias("text"), "removed_chars", shares.alias("shares_passage"))
