@@ -17,12 +17,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolens.llm.tables import slices, written
+from macrolens.llm.tables import slices, with_small, written
 
 #: Words from which repeated text is a passage.
 LEAST_WORDS = 20
 #: Words in a row that must agree with one place. Common phrases that happen to follow each other have fewer.
 SURE_WORDS = 10
+#: Words that a chunk has at least, but for the last one of a text.
+CHUNK_WORDS = 4
 #: Chunks on each side into which one can grow. Near its ends a passage may be cut once more in one text than in another.
 CONTEXT = 2
 #: White space that separates words.
@@ -95,6 +97,10 @@ def chunks_of(data, offsets) -> Chunks:
     rolling[opens] = np.iinfo(np.uint64).max
     cut = np.append(opens[1:], True)
     cut[1:-1] |= (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:])
+    # Very short chunks are common phrases, so they belong to the chunk after them.
+    chunk_ends = np.flatnonzero(cut) + 1
+    sizes = np.diff(line_ends[chunk_ends - 1], prepend=0)
+    cut[chunk_ends - 1] = (sizes >= CHUNK_WORDS) | np.append(opens[1:], True)[chunk_ends - 1]
     chunk_ends = np.flatnonzero(cut) + 1
     chunk_starts = np.append(0, chunk_ends[:-1])
     return Chunks(text[chunk_starts], starts[line_starts[chunk_starts]], ends[line_ends[chunk_ends - 1] - 1], range_hashes(lines, chunk_starts, chunk_ends))
@@ -112,18 +118,8 @@ def _buffers(column):
     return data, offsets - offsets[0]
 
 
-def _neighbours(chunks: Chunks):
-    """For each chunk 32 bits of the hash of the chunk before and after it; 0 at both ends of a text."""
-    import numpy as np
-
-    short, same = chunks.hash.astype(np.uint32).view(np.int32), chunks.text[1:] == chunks.text[:-1]
-    before, after = np.zeros((2, len(short)), np.int32)
-    before[1:], after[:-1] = np.where(same, short[:-1], 0), np.where(same, short[1:], 0)
-    return before, after
-
-
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Each document's different chunks, how often it has them and what surrounds their first place."""
+    """Each document's different chunks and how often it has them."""
 
     def scan(batches: Iterator) -> Iterator:
         import numpy as np
@@ -131,45 +127,42 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
         for batch in slices(batches):
             chunks = chunks_of(*_buffers(batch.column(1)))
-            before, after = _neighbours(chunks)
             ids = batch.column(0).to_numpy()
             _, at, n = np.unique(chunks.hash + chunks.text.astype(np.uint64) * np.uint64(_MIX), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (ids[chunks.text[at]], chunks.hash[at].view(np.int64), n.astype(np.int32), before[at], after[at])],
-                ["doc_id", "hash", "n", "before", "after"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[chunks.text[at]], chunks.hash[at].view(np.int64), n.astype(np.int32))], ["doc_id", "hash", "n"])
 
-    return docs.where("doc_id is not null").mapInArrow(scan, "doc_id long, hash long, n int, before int, after int")
+    return docs.where("doc_id is not null").mapInArrow(scan, "doc_id long, hash long, n int")
 
 
 def _first_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text of repeated chunks in their first document, with the ``CONTEXT`` chunks on both sides."""
+    """The text of repeated chunks in their first document, near the ends of a run of them with the ``CONTEXT`` next chunks."""
 
     def scan(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
-        names = ["hash", "first", "first_before", "first_after", "left", "own", "right"]
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        names = ["hash", "first", "at", "left", "own", "right"]
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
         for batch in slices(batches):
             data, offsets = _buffers(batch.column(1))
-            chunks = chunks_of(data, offsets)
-            before, after = _neighbours(chunks)
-            bounds = np.searchsorted(chunks.text, np.arange(batch.num_rows + 1))
+            chunks, text = chunks_of(data, offsets), data.tobytes()
+            starts, ends, values = chunks.start.tolist(), chunks.end.tolist(), chunks.hash.view(np.int64)
+            bounds = np.searchsorted(chunks.text, np.arange(batch.num_rows + 1)).tolist()
             rows = []
             for i, doc_id in enumerate(batch.column(0).to_pylist()):
                 low, high = bounds[i], bounds[i + 1]
-                hashes, at = np.unique(chunks.hash[low:high].view(np.int64), return_index=True)
-                for k in (low + at[np.isin(hashes, batch.column(2)[i].values.to_numpy())]).tolist():
-                    start, end = chunks.start[k], chunks.end[k]
-                    left = data[chunks.start[max(k - CONTEXT, low)] : start].tobytes()
-                    right = data[end : chunks.end[min(k + CONTEXT, high - 1)]].tobytes()
-                    rows.append((chunks.hash[k].view(np.int64), doc_id, before[k], after[k], left, data[start:end].tobytes(), right))
+                hashes, at = np.unique(values[low:high], return_index=True)
+                places = at[np.isin(hashes, batch.column(2)[i].values.to_numpy())] + low
+                among = set(places.tolist())
+                for k in among:
+                    inner = [among.issuperset(side) for side in (range(max(k - CONTEXT - 1, low), k), range(k + 1, min(k + CONTEXT + 2, high)))]
+                    left = None if inner[0] else text[starts[max(k - CONTEXT, low)] : starts[k]]
+                    right = None if inner[1] else text[ends[k] : ends[min(k + CONTEXT, high - 1)]]
+                    rows.append((int(values[k]), doc_id, k - low, left, text[starts[k] : ends[k]], right))
             columns = list(zip(*rows)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
 
-    found = docs.join(wanted, "doc_id").select("doc_id", "text", "hashes").mapInArrow(
-        scan, "hash long, first long, first_before int, first_after int, left binary, own binary, right binary")
-    return found.dropDuplicates(["hash"])
+    return docs.join(wanted, "doc_id").select("doc_id", "text", "hashes").mapInArrow(scan, "hash long, first long, at int, left binary, own binary, right binary")
 
 
 def agreeing(text: bytes, at: int, context: bytes) -> int:
@@ -181,47 +174,53 @@ def agreeing(text: bytes, at: int, context: bytes) -> int:
     return at
 
 
-def shared_spans(text: bytes, places: list[tuple[int, int, int]], doc_id: int, known: dict[int, dict]) -> list[tuple[int, int, set[int]]]:
+class First(NamedTuple):
+    """The first place of a repeated chunk: its document, its number there, its text and what surrounds it.
+
+    A side is null where the next chunks are repeated ones too.
+    """
+
+    doc_id: int
+    at: int
+    left: bytes | None
+    own: bytes
+    right: bytes | None
+
+
+def shared_spans(text: bytes, places: list[tuple[int, int, int]], doc_id: int, known: dict[int, First]) -> list[tuple[int, int, set[int]]]:
     """Passages of a text that stand elsewhere before: start, end and the documents that keep them.
 
-    ``places`` are the start, end and hash of the text's chunks, ``known`` the first
-    occurrence of the repeated ones. Where a side of it is null, the next chunk there
-    is the same in both texts.
+    ``places`` are the start, end and hash of the text's chunks.
     """
-    matches: list[dict | None] = []
-    seen = set()
+    # Chunks that follow each other here and in one earlier place: start, end, first and last of them.
+    runs: list[tuple[int, int, First, First]] = []
+    seen, previous = set(), None
     for low, high, value in places:
         first, own = known.get(value), text[low:high]
-        if first and first["first"] == doc_id and value not in seen:
+        if first and first.doc_id == doc_id and value not in seen:
             seen.add(value)
             first = None
-        matches.append(first if first and (own == first["own"] or own.split() == first["own"].split()) else None)
-
-    def words(low: int, high: int) -> int:
-        return len(text[low:high].split())
+        if first and own != first.own and own.split() != first.own.split():
+            first = None
+        if first and previous and (first.doc_id, first.at) == (previous.doc_id, previous.at + 1):
+            runs[-1] = (runs[-1][0], high, runs[-1][2], first)
+        elif first:
+            runs.append((low, high, first, first))
+        previous = first
 
     spans: list[tuple[int, int, set[int]]] = []
-    backwards = text[::-1]
-    for k, first in enumerate(matches):
-        if not first:
-            continue
-        low, high, _ = places[k]
-        if first["right"] is not None:
-            high = agreeing(text, high, first["right"])
-        elif k + 1 < len(places) and matches[k + 1]:
-            high = places[k + 1][1]
-        if first["left"] is not None:
-            low = len(text) - agreeing(backwards, len(text) - low, first["left"][::-1])
-        elif k and matches[k - 1]:
-            low = places[k - 1][0]
-        if words(low, high) < SURE_WORDS:
+    backwards = text[::-1] if runs else b""
+    for low, high, first, last in runs:
+        high = agreeing(text, high, last.right or b"")
+        low = len(text) - agreeing(backwards, len(text) - low, (first.left or b"")[::-1])
+        if len(text[low:high].split()) < SURE_WORDS:
             continue
-        sources = {first["first"]}
+        sources = {first.doc_id}
         while spans and low < spans[-1][1]:
             start, end, more = spans.pop()
             low, high, sources = min(start, low), max(end, high), sources | more
         spans.append((low, high, sources))
-    return [span for span in spans if words(*span[:2]) >= LEAST_WORDS]
+    return [span for span in spans if len(text[span[0] : span[1]].split()) >= LEAST_WORDS]
 
 
 def _clean(docs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -230,20 +229,30 @@ def _clean(docs: DataFrame, marks: DataFrame) -> DataFrame:
         import pyarrow as pa
 
         for batch in slices(batches):
-            out = []
-            for doc_id, text, known in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                kept, last, removed, sources = [], 0, 0, set()
-                if known:
-                    chunks = chunks_of(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-                    places = list(zip(chunks.start.tolist(), chunks.end.tolist(), chunks.hash.view(np.int64).tolist()))
-                    for low, high, firsts in shared_spans(text, places, doc_id, {k["hash"]: k for k in known}):
-                        kept.append(text[last:low])
-                        removed, last = removed + len(text[low:high].decode("utf-8", "replace")), high
-                        sources |= firsts
-                out.append((b"".join(kept) + text[last:], removed, sorted(sources)))
-            columns = list(zip(*out)) or [[]] * 3
+            data, offsets = _buffers(batch.column(1))
+            texts, lists = batch.column(1).to_pylist(), batch.column(2)
+            firsts = lists.flatten()
+            hashes, *fields = (firsts.field(name).to_pylist() for name in ("hash", "first", "at", "left", "own", "right"))
+            known = list(zip(hashes, map(First, *fields)))
+            sizes = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).tolist()
+            chunks = chunks_of(data, offsets) if known else None
+            if known:
+                bounds = np.searchsorted(chunks.text, np.arange(batch.num_rows + 1)).tolist()
+            removed, sources = [0] * len(texts), [[] for _ in texts]
+            for i, doc_id in enumerate(batch.column(0).to_pylist()):
+                if sizes[i] == sizes[i + 1]:
+                    continue
+                text, part = texts[i], slice(bounds[i], bounds[i + 1])
+                places = zip((chunks.start[part] - offsets[i]).tolist(), (chunks.end[part] - offsets[i]).tolist(), chunks.hash[part].view(np.int64).tolist())
+                kept, last = [], 0
+                for low, high, found in shared_spans(text, list(places), doc_id, dict(known[sizes[i] : sizes[i + 1]])):
+                    kept.append(text[last:low])
+                    removed[i] += len(text[low:high].decode("utf-8", "replace"))
+                    sources[i] += found
+                    last = high
+                texts[i] = b"".join(kept) + text[last:]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64()))],
+                [batch.column(0), pa.array(texts, pa.binary()), pa.array(removed, pa.int64()), pa.array(sources, pa.list_(pa.int64()))],
                 ["doc_id", "text", "removed_chars", "sources"])
 
     joined = docs.join(marks, "doc_id", "left").select("doc_id", "text", "known")
@@ -264,16 +273,16 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     chunks = _occurrences(docs)
     repeated = chunks.groupBy("hash").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id")).where("n > 1")
     wanted = written(repeated.groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")), "passages-wanted")
-    first = written(_first_texts(docs, wanted), "passages-first")
+    n_hashes = wanted.agg(F.sum(F.size("hashes"))).first()[0] or 0
+    first = _first_texts(docs, with_small(wanted, n_hashes))
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count():
+        # Rows that repeat an id would each give the text of its chunks.
+        first = first.dropDuplicates(["hash"])
     # A chunk that very many documents share is a large key; adaptive execution splits it in this join.
-    later = chunks.join(first, "hash").where("doc_id != first or n > 1")
-
-    def unless_same(side: str, here: str, there: str):
-        # Equal neighbours are chunks of their own, so nothing is left to grow into.
-        return F.when((F.col("n") > 1) | (F.col(here) != F.col(there)), F.col(side)).alias(side)
-
-    known = F.struct("hash", "first", "own", unless_same("left", "before", "first_before"), unless_same("right", "after", "first_after"))
-    cleaned = written(_clean(docs, later.groupBy("doc_id").agg(F.collect_list(known).alias("known"))), "passages-cleaned")
-    keeps = cleaned.select(F.explode("sources").alias("doc_id")).distinct().withColumn("keeps", F.lit(True))
+    later = chunks.join(written(first, "passages-first"), "hash").where("doc_id != first or n > 1")
+    marks = later.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "first", "at", "left", "own", "right")).alias("known"))
+    cleaned = written(_clean(docs, marks), "passages-cleaned")
+    keeps = written(cleaned.select(F.explode("sources").alias("doc_id")).distinct().withColumn("keeps", F.lit(True)), "passages-kept")
     shares = (F.size("sources") > 0) | F.coalesce("keeps", F.lit(False))
-    return cleaned.join(keeps, "doc_id", "left").select("doc_id", F.col("text").cast("string").alias("text"), "removed_chars", shares.alias("shares_passage"))
+    joined = cleaned.join(with_small(keeps, keeps.count()), "doc_id", "left")
+    return joined.select("doc_id", F.col("text").cast("string").alias("text"), "removed_chars", shares.alias("shares_passage"))
