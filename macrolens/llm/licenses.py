@@ -21,7 +21,8 @@ from macrolens.llm.tables import with_small, written
 
 THRESHOLD = 0.8
 
-#: Sentences by which licenses are granted or named, as label and text.
+#: Sentences by which licenses are granted or named, as label and text. Word order doesn't count, so each needs
+#: several telling words; "all rights reserved" stands in free licenses too.
 TEMPLATES = (
     ("apache", "licensed under the apache license version 2.0"),
     ("gpl", "this work is licensed under the gnu general public license version 3"),
@@ -36,7 +37,8 @@ TEMPLATES = (
     ("cc-by-sa", "licensed under cc by sa 4.0"),
     ("cc-by-nc", "licensed under cc by nc 4.0"),
     ("cc0", "dedicated to the public domain under cc0 1.0"),
-    ("proprietary", "all rights reserved"),
+    ("proprietary", "unauthorized copying of this file via any medium is strictly prohibited"),
+    ("proprietary", "this software is the confidential and proprietary information of"),
 )
 #: Phrases that name a license wherever their words stand together.
 PHRASES = (("mit", ("mit", "license")), ("apache", ("apache", "license")), ("gpl", ("general", "public", "license")))
