@@ -23,8 +23,6 @@ from macrolens.llm.tables import slices, with_small, written
 LEAST_WORDS = 20
 #: Words in a row that must agree with one place. Common phrases that happen to follow each other have fewer.
 SURE_WORDS = 10
-#: Words that a chunk has at least, but for the last one of a text.
-CHUNK_WORDS = 4
 #: Chunks on each side into which one can grow. Near its ends a passage may be cut once more in one text than in another.
 CONTEXT = 2
 #: White space that separates words.
@@ -97,10 +95,6 @@ def chunks_of(data, offsets) -> Chunks:
     rolling[opens] = np.iinfo(np.uint64).max
     cut = np.append(opens[1:], True)
     cut[1:-1] |= (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:])
-    # Very short chunks are common phrases, so they belong to the chunk after them.
-    chunk_ends = np.flatnonzero(cut) + 1
-    sizes = np.diff(line_ends[chunk_ends - 1], prepend=0)
-    cut[chunk_ends - 1] = (sizes >= CHUNK_WORDS) | np.append(opens[1:], True)[chunk_ends - 1]
     chunk_ends = np.flatnonzero(cut) + 1
     chunk_starts = np.append(0, chunk_ends[:-1])
     return Chunks(text[chunk_starts], starts[line_starts[chunk_starts]], ends[line_ends[chunk_ends - 1] - 1], range_hashes(lines, chunk_starts, chunk_ends))
