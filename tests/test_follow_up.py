@@ -4,6 +4,7 @@ import datetime as dt
 
 from conftest import rows
 from macrolens.operators import releases, resilience
+from macrolens.plans import jobs
 from macrolens.sources import catalog
 
 D = dt.date
@@ -64,3 +65,24 @@ def test_requests_to_repeat(spark):
         ("b", "BCB", D(2017, 1, 1), D(2020, 12, 31), None),
         ("t", "IBGE", None, None, "not_json_array"),
     ]
+
+
+def test_requests_to_repeat_from_landed_responses(spark, tmp_dir):
+    spark.createDataFrame([("a", "BCB"), ("good", "IBGE"), ("empty", "IBGE"), ("silent", "IBGE"), ("broken", "IBGE"), ("x", "B3")],
+                          "series_id string, source string").write.parquet(f"{tmp_dir}/series_catalog.parquet")
+    # Response bodies made up for this test.
+    landed = dt.datetime(2026, 7, 1)
+    spark.createDataFrame([
+        (1, "a", "BCB", 0, D(2012, 1, 1), D(2024, 12, 31), 200, "[]", landed),
+        (2, "a", "BCB", 1, D(2025, 1, 1), D(2026, 6, 30), 500, "", landed),
+        (3, "good", "IBGE", None, None, None, 200, '[{"V": "Valor"}, {"V": "1"}]', landed),
+        (4, "empty", "IBGE", None, None, None, 200, '[{"V": "Valor"}]', landed),
+        (5, "broken", "IBGE", None, None, None, 200, "<html>", landed),
+    ], "response_id long, series_id string, source string, block_no int, block_start date, block_end date, http_status int, body string, fetched_at timestamp",
+    ).write.parquet(f"{tmp_dir}/payloads.parquet")
+    assert rows(jobs.retry_manifest_job(spark, tmp_dir)) == [
+        ("a", "BCB", D(2025, 1, 1), D(2026, 6, 30), "http_error"),
+        ("broken", "IBGE", None, None, "not_json_array"),
+        ("empty", "IBGE", None, None, None),
+        ("silent", "IBGE", None, None, None),
+    ]
