@@ -120,3 +120,31 @@ def test_stress_classifier_generalises_to_later_months(spark):
     test = out[out.split == "test"]
     assert len(test) > 5
     assert ((test.probability > 0.5) == (test.label > 0.5)).mean() >= 0.8
+
+
+def test_macro_vectors_stand_for_all_series_and_stay_short(spark):
+    months = _months(8)
+    known = np.random.default_rng(2).normal(size=(40, 8))
+    known[3] = 5.0
+    values = [(f"s{i}", m, float(v)) for i, row in enumerate(known) for m, v in zip(months, row) if i != 7 or m > months[2]]
+    values += [("s7", m, None) for m in months[:3]]
+    rows = spark.createDataFrame([(m,) for m in months] + [(months[1],)], "month date")
+    got = models.macro_components(spark.createDataFrame(values, "series_id string, month date, value double"), rows, months[6]).orderBy("month").collect()
+    found = np.array([r.macro.toArray() for r in got])
+    assert found.shape[1] <= len(months)
+    # The second month has two rows.
+    known[7, :3] = known[7, 3:6].mean()
+    train = known[:, [0, 1, 1, 2, 3, 4, 5]]
+    deviation = train.std(axis=1, ddof=1)
+    deviation[3] = np.inf
+    scaled = ((known - train.mean(axis=1)[:, None]) / deviation[:, None]).T
+    assert np.allclose(found @ found.T, scaled @ scaled.T, atol=1e-6)
+
+
+def test_stress_classifier_takes_series_that_begin_late(spark):
+    months = _months(40)
+    macro = [(-1.0) ** (i // 3) for i in range(40)]
+    levels = [("b3", m, 60.0 if i and macro[i - 1] < 0 else 100.0) for i, m in enumerate(months)]
+    late = spark.createDataFrame([(100, "late", months[-2], months[-2], 1.0)], REL)
+    out = models.stress_month_classifier(_macro(spark, months, macro).union(late), spark.createDataFrame(levels, "path string, month date, level double")).collect()
+    assert len(out) == 40 and all((r.probability > 0.5) == (r.label > 0.5) for r in out if r.split == "train" and r.month >= months[0])
