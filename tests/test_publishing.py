@@ -64,6 +64,16 @@ def test_merging_a_batch_twice_changes_nothing(spark, tmp_dir):
     assert rows(ingest.read_state_series(spark, tmp_dir)) == once == rows(cleaning.clean_series(batch))
 
 
+def test_stored_series_share_folders(spark, tmp_dir):
+    many = _payloads(spark, [(i, f"s{i}", "BCB", 0, 200, '[{"data":"01/01/2020","valor":"1"}]') for i in range(300)])
+    late = _payloads(spark, [(300, "s7", "BCB", 0, 200, '[{"data":"01/01/2020","valor":"2"}]')])
+    for batch in (many, late):
+        ingest.merge_payload_batch(spark, batch, tmp_dir)
+    for name in ("observations", "blocks"):
+        assert len([f for f in os.listdir(f"{tmp_dir}/{name}") if "=" in f]) <= ingest.STATE_PARTS
+    assert rows(ingest.read_state_series(spark, tmp_dir)) == rows(cleaning.clean_series(many.union(late)))
+
+
 def test_release_stream_equals_latest_known(spark, tmp_dir):
     schema = "release_id bigint, series_id string, ref_period date, release_date date, value double"
     data = [(1, "s", dt.date(2020, 1, 1), dt.date(2020, 2, 1), 1.0), (2, "s", dt.date(2020, 1, 1), dt.date(2020, 3, 1), None),
