@@ -176,3 +176,12 @@ def test_unchanged_series_are_not_rewritten(spark, tmp_dir):
     assert sorted(os.listdir(folder_a)) == before
     published = rows(spark.read.parquet(os.path.join(tmp_dir, "series")), "series_id", "value")
     assert published == [("a", 1.0), ("b", 9.0)]
+
+
+def test_ledger_keeps_no_folder_for_a_series_and_counts_its_last_entry(spark, tmp_dir):
+    ledger = f"{tmp_dir}/ledger"
+    for prints in ([("a", 1), ("b", 5)], [("a", 2)], [("a", 1)]):
+        ingest.record_published(spark.createDataFrame(prints, "series_id string, fingerprint bigint"), ledger)
+    assert not [f for f in os.listdir(ledger) if "=" in f]
+    now = spark.createDataFrame([("a", 2), ("b", 5), ("c", 3)], "series_id string, fingerprint bigint")
+    assert rows(ingest.pending_series(now, ledger), "series_id", "fingerprint") == [("a", 2), ("c", 3)]
