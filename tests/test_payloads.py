@@ -114,3 +114,22 @@ def _payloads_of(spark, bodies):
 
     schema = "response_id bigint, series_id string, source string, block_no int, http_status int, body string, fetched_at timestamp"
     return spark.createDataFrame([(i, f"s{i}", "IBGE", None, 200, body, dt.datetime(2026, 7, 1)) for i, body in enumerate(bodies)], schema)
+
+
+def test_odd_elements_leave_the_others_alone(spark):
+    # Response bodies made up for this test.
+    good = '{"data": "01/02/2020", "valor": "1,5"}'
+    bodies = [f"[{good}, {good}]", f'[{good}, 7, {good}]', f'[{good}, {{"valor": 1E400}}]', f'[{good}, {{"data": "x", "data": null, "valor": 2}}]', " [] ", f"[{good}"]
+    landed = _payloads(spark, [(i, "s", "BCB", i, 200, body) for i, body in enumerate(bodies)])
+    whole = ("01/02/2020", "1,5")
+    found = [(0, 0, *whole), (0, 1, *whole), (1, 0, *whole), (1, 1, None, None), (1, 2, *whole), (2, 0, *whole), (2, 1, None, "Infinity"), (3, 0, *whole), (3, 1, "x", "2")]
+    assert rows(P.series_payload_scan(landed), "response_id", "pos", "data", "valor") == sorted(found, key=repr)
+    none = rows(P.observation_responses(landed).filter("pos is null"), "response_id", "accepted", "n_elements")
+    assert none == [(4, True, 0), (5, False, None)]
+
+
+def test_bodies_are_not_validated_again_by_a_filter(spark, capsys):
+    landed = _payloads(spark, [(1, "s", "BCB", 0, 200, "[]")])
+    P.series_payload_scan(landed).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("body" in line for line in filters)
