@@ -1,6 +1,9 @@
 """Shared passages against a search for every run of repeated words."""
 
+import os
 import random
+import re
+from pathlib import Path
 
 import numpy as np
 
@@ -72,3 +75,27 @@ def test_chunks_do_not_depend_on_their_place():
     found = passages.chunks_of(np.frombuffer(b"".join(texts), np.uint8), offsets)
     first, other = (set(found.hash[found.text == i].tolist()) for i in (0, 2))
     assert set(found.text.tolist()) == {0, 2} and len(first - other) <= 3 and len(first) > 50
+
+
+def test_texts_are_shuffled_once_and_never_stored(spark, tmp_dir):
+    rng = random.Random(3)
+    passage = words(rng, 100)
+    rows = [(i, " ".join(words(rng, 400) + passage * (i % 50 == 0)), 1, 1) for i in range(400)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(os.path.join(tmp_dir, "docs"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def stored():
+        return sum(p.stat().st_size for p in shared.rglob("*.parquet"))
+
+    before, limit = stored(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # large tables are never broadcast
+    try:
+        found = passages.without_repeated_passages(spark.read.parquet(os.path.join(tmp_dir, "docs")))
+        got = {r.doc_id: r for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {i for i, r in got.items() if r.shares_passage} == set(range(0, 400, 50))
+    assert {i for i, r in got.items() if r.removed_chars} == set(range(50, 400, 50))
+    assert stored() - before < 0.05 * sum(len(r[1]) for r in rows)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L, text#\d+\]", plan)) == 2
